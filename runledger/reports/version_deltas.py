@@ -18,7 +18,7 @@ def version_deltas(registry: Registry) -> DataFrame:
     """
     versions = with_means(with_algorithm(version_totals(registry), registry))
     earlier = {"previous_f1": previous("avg_f1"), "previous_vloss": previous("avg_vloss")}
-    at_most = registry.model_version.count()
+    at_most = registry.row_count("model_version")
     compared = scan(versions, ["model_id"], ["version_no"], earlier, at_most)
     return (
         with_model(compared, registry)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from runledger.operators.joins import union_all
 from runledger.schema import REGISTRY_WRITE, STORED_TABLES, TABLES
 from runledger.session import SKEW_SETTINGS, for_each, set_defaults
 from runledger.sources import normalized
@@ -16,7 +17,7 @@ class SchemaMismatch(ValueError):
 
 
 class Registry:
-    """The tables of `runledger.schema`, as `registry.model` or `registry["model"]`.
+    """The tables of `runledger.schema`, as `registry.model` or `registry.table("model")`.
 
     A table is opened when it is first used, so a job needs only the tables that it reads.
     """
@@ -33,7 +34,7 @@ class Registry:
         empty = cls(spark, lambda name: empty_table(spark, TABLES[name].spark_schema))
         return empty.replacing(tables)
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def table(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._open_table(name)
         return self._opened[name]
@@ -41,16 +42,22 @@ class Registry:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise AttributeError(f"a registry has no table named {name!r}")
-        return self[name]
+        return self.table(name)
 
     def replacing(self, tables: Mapping[str, DataFrame]) -> "Registry":
         """A registry like this one, with some tables exchanged."""
-        return Registry(self.spark, lambda name: tables[name] if name in tables else self[name])
+        changed = Registry(self.spark, self.table)
+        changed._opened.update(tables)
+        return changed
+
+    def row_count(self, *names: str) -> int:
+        """The rows in the named tables together. Parquet answers this from its footers."""
+        return union_all(self.table(name).select() for name in names).count()
 
     def create_views(self) -> None:
         """Make the stored tables available to `spark.sql` by name."""
         for table in STORED_TABLES:
-            self[table.name].createOrReplaceTempView(table.name)
+            self.table(table.name).createOrReplaceTempView(table.name)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -80,7 +87,7 @@ def load_registry(spark: SparkSession, registry_dir: AnyPath, verify: bool = Fal
     """Open a folder of Parquet tables, in the stored layout or the normalized one.
 
     Spark fills a column that the files lack with nulls. `verify` raises SchemaMismatch instead,
-    at the price of reading every file's footer.
+    at the price of reading the footer of every file of every stored table up front.
     """
     folder = Location(spark, registry_dir)
     is_normalized = table_location(folder, "dataset").exists()
@@ -93,7 +100,10 @@ def load_registry(spark: SparkSession, registry_dir: AnyPath, verify: bool = Fal
             return normalized.fold(name, read_normalized)
         return read_table(folder, name, TABLES[name].spark_schema, verify)
 
-    return Registry(spark, open_table)
+    registry = Registry(spark, open_table)
+    if verify:
+        for_each(spark, registry.table, [table.name for table in STORED_TABLES])
+    return registry
 
 
 def write_tables(folder: Location, tables: Mapping[str, DataFrame]) -> None:

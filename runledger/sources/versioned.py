@@ -85,3 +85,8 @@ class VersionedTable:
         self._publish(rows, "changes" if self._current() else "full", label)
         if len(self._current()) > CHANGES_BEFORE_REWRITE:
             self._publish(self.read(), "full", label)
+
+
+def replace_table(location: Location, rows: DataFrame) -> DataFrame:
+    """Publish `rows` as the table's next version. A stop leaves the one before it readable."""
+    return VersionedTable(location, rows.schema).replace(rows)
