@@ -1,6 +1,6 @@
 """Exact ranks and medians, taken from counts per distinct value instead of from sorted rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,12 +35,18 @@ def _value_positions(
 
 
 def with_average_rank(
-    rows: DataFrame, by: Sequence[str], value: str, name: str, at_most: int | None = None
+    rows: DataFrame, by: Sequence[str], names: Mapping[str, str], at_most: int | None = None
 ) -> DataFrame:
-    """Add the ascending rank of `value` within its group; ties get the mean of their ranks."""
+    """Add the ascending rank of some columns within each group, under the `names` they map to.
+
+    Ties get the mean of their ranks. `rows` is read once more for each column.
+    """
     rank = (F.col("_first") + F.col("_last")) / 2
-    ranks = _value_positions(rows, by, value, at_most).select(*by, value, rank.alias(name))
-    return lookup(rows, ranks, [*by, value], "left")
+    ranked = rows
+    for value, name in names.items():
+        ranks = _value_positions(rows, by, value, at_most).select(*by, value, rank.alias(name))
+        ranked = lookup(ranked, ranks, [*by, value], "left")
+    return ranked
 
 
 def exact_median(
