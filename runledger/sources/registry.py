@@ -66,6 +66,12 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).where("false").selectExpr(*nulls)
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns of `rows`, in its order and cast to its types."""
+    casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    return rows.selectExpr(*casts)
+
+
 def table_location(folder: Location, name: str) -> Location:
     """Where a registry folder keeps a table: one Parquet file, or a folder of them."""
     return folder / f"{name}.parquet"

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -45,6 +47,16 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return saved
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the table lasts only for the block, as a stream's batches need."""
+    folder = _scratch_folder(rows.sparkSession)
+    try:
+        yield folder.write_parquet(rows)
+    finally:
+        folder.remove()
+
+
 def keep_in_order(rows: DataFrame) -> DataFrame:
     """Compute sorted rows once, as a reliable checkpoint that keeps their order."""
     shared_folder(rows.sparkSession)

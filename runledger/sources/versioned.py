@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from runledger.operators.joins import lookup, union_all
 from runledger.sources.location import Location
 from runledger.sources.publish import publishing
-from runledger.sources.registry import empty_table
+from runledger.sources.registry import conform, empty_table
 
 _VERSION_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>full|changes)-(?P<label>[\w.-]*)")
 
@@ -50,7 +50,7 @@ class VersionedTable:
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits and '_.-', not {label!r}")
         with publishing(self.location / name) as staging:
-            rows.select(*self.schema.names).write.parquet(staging.path)
+            conform(rows, self.schema).write.parquet(staging.path)
 
     def labels(self) -> list[str]:
         """The labels of all versions, oldest first. They tell a rerun what is already done."""
@@ -75,6 +75,11 @@ class VersionedTable:
         latest = lookup(changed, newest, [*self.key, "_age"], "left_semi").drop("_age")
         return unchanged.unionByName(latest).select(*self.schema.names)
 
+    def written_as(self, label: str) -> DataFrame:
+        """The rows that were first written under a label."""
+        version = self._versions()[self.labels().index(label)]
+        return (self.location / version.string).read_parquet(self.schema)
+
     def replace(self, rows: DataFrame, label: str = "table") -> DataFrame:
         """Make `rows` the whole table, and return it as saved."""
         self._publish(rows, "full", label)

@@ -40,7 +40,7 @@ class VersionMeans:
             sums = [F.sum(name).alias(name) for name in (*TOTALS, "added_snapshots")]
             totals = added.unionByName(known, allowMissingColumns=True).groupBy("run_id").agg(*sums)
         changed = totals.withColumns({"run_count": F.lit(1), "load": F.lit(load)})
-        self._state.upsert(changed.to(self._state.schema), load)
+        self._state.upsert(changed, load)
 
     def read(self, registry: Registry) -> DataFrame:
         """Means over the registry's completed runs; `added_snapshots` is the last load's share."""
