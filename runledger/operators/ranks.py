@@ -9,18 +9,19 @@ from runledger.operators.joins import lookup
 from runledger.operators.scan import group_sum, running_sum, scan
 
 
-def with_score_rank(rows: DataFrame, score: str, name: str) -> DataFrame:
-    """Add 1 plus the number of rows in the whole table with a higher score.
+def with_score_rank(rows: DataFrame, score: str, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add 1 plus the number of rows with a higher score, in the group or in the whole table.
 
-    A decimal(5,4) score has at most 199,999 values. So, however many rows there are, the counts
-    per score fit in one task and in a broadcast. `rows` is read twice.
+    A decimal(5,4) score has at most 199,999 values. So, however many rows a group has, its counts
+    per score fit in one task, and those of the whole table in a broadcast. `rows` is read twice.
     """
     if dict(rows.dtypes)[score] != "decimal(5,4)":
         raise TypeError(f"{score} must be a decimal(5,4) for its distinct values to be bounded")
-    higher = Window.orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, -1)
-    rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
-    ranks = rows.groupBy(score).count().select(score, rank.alias(name))
-    return rows.join(F.broadcast(ranks), score)
+    downwards = Window.partitionBy(*by).orderBy(F.desc(score))
+    rank = F.sum("count").over(downwards) - F.col("count") + 1
+    ranks = rows.groupBy(*by, score).count().select(*by, score, rank.alias(name))
+    ranked = lookup(rows, ranks, [*by, score]) if by else rows.join(F.broadcast(ranks), score)
+    return ranked.select(*rows.columns, name)
 
 
 def _value_positions(

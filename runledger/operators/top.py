@@ -1,8 +1,4 @@
-"""The leading rows of each group.
-
-Spark applies a rank limit inside every map task before the shuffle, so a huge group sends only
-its local leaders to the task that decides.
-"""
+"""The leading rows of each group."""
 
 from collections.abc import Sequence
 
@@ -10,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import ColumnOrName
+from runledger.operators.joins import lookup
+from runledger.sources.scratch import materialize
 
 
 def top_per_group(
@@ -21,7 +19,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first `count` rows of each group, numbered from 1.
 
-    Spark stops pruning before the shuffle once `count` exceeds 1,000.
+    For a count below 1,000, Spark applies the limit in every map task before the shuffle, so a
+    huge group sends only its local leaders to the task that decides.
     """
     window = Window.partitionBy(*by).orderBy(*order)
     return rows.withColumn(position, F.row_number().over(window)).where(F.col(position) <= count)
@@ -34,9 +33,12 @@ def first_per_group(
     return top_per_group(rows, by, order, 1, "_position").drop("_position")
 
 
-def top_with_ties(
-    rows: DataFrame, by: Sequence[ColumnOrName], order: Sequence[ColumnOrName]
-) -> DataFrame:
-    """Every row that ties for first place in its group. The ties of a group share one task."""
-    window = Window.partitionBy(*by).orderBy(*order)
-    return rows.withColumn("_rank", F.rank().over(window)).where("_rank = 1").drop("_rank")
+def top_with_ties(rows: DataFrame, by: Sequence[str], score: str) -> DataFrame:
+    """Every row that has the highest score of its group.
+
+    The ties themselves may be most of the table, so they are found by joining each group's
+    maximum back, which Spark can split, and not by a rank, which gathers them in one task.
+    """
+    rows = materialize(rows)
+    peaks = rows.groupBy(*by).agg(F.max(score).alias(score))
+    return lookup(rows, peaks, [*by, score], "left_semi").select(*rows.columns)

@@ -1,6 +1,6 @@
 """Models ranked by the best F1 score they ever reached."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger.operators.joins import lookup
@@ -10,7 +10,6 @@ from runledger.plans.runs import completed_runs, with_algorithm, with_model
 from runledger.reports.export import export_report
 from runledger.sources.location import AnyPath
 from runledger.sources.registry import Registry, load_registry
-from runledger.sources.scratch import materialize
 
 SNAPSHOT_BLOCK_BITS = 16
 
@@ -20,9 +19,7 @@ def model_leaderboard(registry: Registry) -> DataFrame:
 
     All four scores come from that one snapshot. Equal scores share a rank and leave a gap.
     """
-    contenders = materialize(_contenders(registry))
-    peaks = contenders.groupBy("model_id").agg(F.max("best_f1").alias("best_f1"))
-    winners = lookup(contenders, with_model(peaks, registry), ["model_id", "best_f1"])
+    winners = with_model(top_with_ties(_contenders(registry), ["model_id"], "best_f1"), registry)
     return (
         with_score_rank(winners, "best_f1", "global_rank")
         .select(
@@ -45,7 +42,8 @@ def _contenders(registry: Registry) -> DataFrame:
     """The snapshots that lead their own run: about one per run, found in a single scan."""
     # A run whose F1 never changes ties on every snapshot, so long runs are taken in blocks.
     block = F.shiftright("snapshot_id", SNAPSHOT_BLOCK_BITS)
-    leaders = top_with_ties(registry.evaluation_metric, ["run_id", block], [F.desc("f1_score")])
+    standing = F.rank().over(Window.partitionBy("run_id", block).orderBy(F.desc("f1_score")))
+    leaders = registry.evaluation_metric.withColumn("standing", standing).where("standing = 1")
     runs = with_algorithm(completed_runs(registry), registry)
     return lookup(leaders, runs, ["run_id"]).selectExpr(
         "model_id",
