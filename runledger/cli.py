@@ -32,7 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run_job(spark: SparkSession, name: str, registry_dir: str, output_dir: str | None) -> DataFrame:
+def run_named(spark: SparkSession, name: str, registry_dir: str, output_dir: str | None) -> DataFrame:
     """Run a job by name. One without outputs of its own has its rows saved under that name."""
     job = jobs()[name]
     if writes_files(job):
@@ -50,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(options.master)
     if options.verify:
         load_registry(spark, options.registry_dir, verify=True)
-    result = run_job(spark, options.job, options.registry_dir, options.output_dir)
+    result = run_named(spark, options.job, options.registry_dir, options.output_dir)
     if options.show:
         result.show(options.show, truncate=40)
     if options.job == "registry_audit" and not result.where("bad_rows > 0").isEmpty():

@@ -21,9 +21,9 @@ def problem_type_champions(registry: Registry) -> DataFrame:
     """
     versions = with_model(with_algorithm(version_totals(registry), registry), registry)
     mean_f1 = precise_mean_score("f1_total", "snapshots")
-    champions = top_with_ties(roll_up(versions, _GROUP), ["problem_type"], [mean_f1.desc()])
+    entrants = with_means(roll_up(versions, _GROUP)).withColumn("mean_f1", mean_f1)
     return (
-        with_means(champions)
+        top_with_ties(entrants, ["problem_type"], "mean_f1")
         .select(*_GROUP, "avg_f1", "avg_acc", "avg_vloss", "run_count")
         .orderBy(*_GROUP)
     )
