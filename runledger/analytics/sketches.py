@@ -82,8 +82,10 @@ def approx_frequent_settings(registry: Registry, min_share: float = 0.0045) -> D
             F.count("*").alias("settings"),
         )
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {SETTINGS_TRACKED}) AS sketch", "sum(settings) AS total"
+    # Grouping by a constant gives no row for an empty table, where merging no sketches would fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {SETTINGS_TRACKED}) AS sketch"),
+        F.sum("settings").alias("total"),
     )
     most = min(int(1 / min_share) + 1, SETTINGS_TRACKED)
     return (

@@ -13,6 +13,15 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def computed_once(value: ColumnOrName) -> Column:
+    """The same value, in a form that the optimizer will not copy into later filters and joins.
+
+    Spark substitutes a column's expression wherever it pushes a condition down, however costly
+    that is. It never does so for the output of a generator. Use at most one per `select`.
+    """
+    return F.explode(F.array(value))
+
+
 def sql_string(value: str) -> str:
     """A Spark SQL literal for the text."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runledger.functions.columns import computed_once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -13,10 +15,8 @@ def _with_object(rows: DataFrame, text: str, name: str, shape: str, member: str)
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{member}":"'), sentinel, F.lit('"}]'))
     parsed = F.from_json(wrapped, f"array<{shape}>", _STRICT)
     is_whole = (F.size(name) == 2) & (F.get(name, 1)[member].cast("string") == sentinel)
-    # A generator's output is never inlined into later filters, so each text is parsed once.
-    return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(
-        name, F.when(is_whole, F.get(name, 0))
-    )
+    rows = rows.withColumn(name, computed_once(parsed))
+    return rows.withColumn(name, F.when(is_whole, F.get(name, 0)))
 
 
 def with_json_map(rows: DataFrame, text: str, name: str) -> DataFrame:

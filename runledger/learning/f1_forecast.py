@@ -1,6 +1,6 @@
 """A run's final F1, predicted from its first three snapshots."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,10 +20,14 @@ from runledger.sources.location import AnyPath
 from runledger.sources.registry import Registry, fingerprint, load_registry
 from runledger.sources.scratch import materialize, output_folder
 
-CURVE_FEATURES = ["level", "first_rise", "second_rise", "loss_trend", "is_flat"]
+CURVE_FEATURES = ["level", "first_rise", "second_rise", "still_rising", "loss_trend", "is_flat"]
 FEATURES = [*CURVE_FEATURES, *SETTING_FEATURES]
 HASHED_FEATURES = 256
 
+REWEIGHTINGS = 2
+# Errors below this all weigh the same, so that no run gets a huge weight by luck.
+SMALL_ERROR = 0.01
+
 
 def _openings(snapshots: DataFrame) -> DataFrame:
     """Per run, `third_f1` and the `CURVE_FEATURES`. Scores out of range count as unknown."""
@@ -39,6 +43,7 @@ def _openings(snapshots: DataFrame) -> DataFrame:
         F.coalesce(third, second, first, F.lit(0.5)).alias("level"),
         (second - first).alias("first_rise"),
         (third - second).alias("second_rise"),
+        F.greatest(third - second, F.lit(0)).alias("still_rising"),
         clamp(loss_trend, -1.0, 1.0).alias("loss_trend"),
         ((first == second) & (second == third)).cast("double").alias("is_flat"),
     )
@@ -54,15 +59,25 @@ def early_features(registry: Registry) -> DataFrame:
 
 
 def fit_forecast_model(history: DataFrame) -> PipelineModel:
-    """A ridge regression of the F1 that a run still gains, solved in one pass over the runs."""
+    """A linear model of the F1 that a run typically still gains.
+
+    Some runs collapse late and without warning, and would drag a least-squares fit down. Fitting
+    again with each run weighted by the inverse of its error aims at the median gain instead. Each
+    fit is a single pass over the runs.
+    """
     gains = history.where("final_f1 BETWEEN 0 AND 1").selectExpr("*", "final_f1 - level AS label")
     # One blank run that gains nothing acts as a prior, which an empty history falls back on.
     prior = history.sparkSession.range(1, numPartitions=1).selectExpr("0D AS label")
-    stages = [
-        FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES),
-        LinearRegression(solver="normal", regParam=0.0005),
-    ]
-    return Pipeline(stages=stages).fit(gains.unionByName(prior, allowMissingColumns=True))
+    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
+    examples = hasher.transform(gains.unionByName(prior, allowMissingColumns=True))
+
+    regression = LinearRegression(solver="normal", regParam=0.0005, weightCol="weight")
+    model = regression.fit(examples.withColumn("weight", F.lit(1.0)))
+    weight = F.expr(f"1 / greatest(abs(label - prediction), {SMALL_ERROR})")
+    for _ in range(REWEIGHTINGS):
+        reweighted = model.transform(examples).select("features", "label", weight.alias("weight"))
+        model = regression.fit(reweighted)
+    return PipelineModel([hasher, model])
 
 
 def forecast_final_f1(model: PipelineModel, runs: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def with_average_rank(
     for value, name in names.items():
         ranks = _value_positions(rows, by, value, at_most).select(*by, value, rank.alias(name))
         ranked = lookup(ranked, ranks, [*by, value], "left")
-    return ranked
+    return ranked.select(*rows.columns, *names.values())
 
 
 def exact_median(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from runledger.functions.columns import ColumnOrName, as_column
 from runledger.operators.segments import (
     GROUP,
+    IS_SPLIT,
     PLACE,
     SEGMENT,
     group_of,
@@ -192,7 +193,7 @@ def _scan_segments(
 def _carries(segmented: DataFrame, calculations: Mapping[str, Calculation]) -> DataFrame:
     """For each segment of a large group, a struct of what every calculation carries into it."""
     key = [GROUP, SEGMENT]
-    large = segmented.where(F.col(SEGMENT).isNotNull())
+    large = segmented.where(IS_SPLIT)
     parts = []
     for tail in {c.tail for c in calculations.values()}:
         rows = top_per_group(large, key, [F.desc(PLACE)], tail, "_from_end") if tail else large

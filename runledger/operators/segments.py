@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runledger.functions.columns import computed_once
 from runledger.sources.scratch import materialize
 
-GROUP, PLACE, SEGMENT = "_group", "_place", "_segment"
+GROUP, PLACE, SEGMENT, IS_SPLIT = "_group", "_place", "_segment", "_is_split"
 
 MIN_ROWS_SETTING = "spark.runledger.minSegmentRows"
 DEFAULT_MIN_ROWS = 250_000
@@ -30,7 +31,7 @@ def split_large_groups(
 ) -> DataFrame | None:
     """Number the segments of each large group in `SEGMENT`; None if no group is large.
 
-    `SEGMENT` is null in the other groups. `GROUP` and `PLACE` hold `by` and `order` as structs.
+    `IS_SPLIT` marks the rows of those groups. `GROUP` and `PLACE` hold `by` and `order` as structs.
     A sample only chooses where to cut: it affects the balance of tasks, never a result.
     """
     spark = rows.sparkSession
@@ -45,14 +46,14 @@ def split_large_groups(
 
     # There are about `most_segments` cuts at most, whatever the size of the table.
     placed = placed.join(F.broadcast(cuts), GROUP, "left")
-    placed = placed.withColumn(SEGMENT, F.when(F.col("_cuts").isNotNull(), 0))
+    placed = placed.withColumns({IS_SPLIT: F.col("_cuts").isNotNull(), SEGMENT: F.lit(0)})
     # Binary search for the number of cuts that lie before the row.
     segment = F.col(SEGMENT)
     for bit in reversed(range(most_cuts.bit_length())):
         further = segment + (1 << bit)
         is_past = F.try_element_at("_cuts", further) < F.col(PLACE)
         placed = placed.withColumn(SEGMENT, F.when(is_past, further).otherwise(segment))
-    return placed.drop("_cuts")
+    return placed.drop("_cuts").withColumn(SEGMENT, computed_once(segment))
 
 
 def _cut_points(placed: DataFrame, segment_rows: int) -> DataFrame:

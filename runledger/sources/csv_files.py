@@ -10,6 +10,7 @@ _DIALECT = {
     "encoding": "UTF-8",
     "nullValue": "NULL",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

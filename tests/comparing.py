@@ -1,6 +1,7 @@
 """Comparing a Spark result with the same result stated in plain SQL."""
 
 import math
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -26,8 +27,12 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float | None)]
-    return repr(exact), [value for value in row if isinstance(value, float)], repr(row)
+    exact = [
+        value.normalize() + 0 if isinstance(value, Decimal) else value
+        for value in row
+        if not isinstance(value, float)
+    ]
+    return repr(exact), [value for value in row if isinstance(value, float)]
 
 
 def _same_value(actual, expected) -> bool:
@@ -43,11 +48,13 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), (len(actual), len(expected))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, registry_dir: Path | str) -> None:
-    """The result has the statement's column names, types and rows."""
+def assert_matches_sql(result: DataFrame, sql: str, registry_dir: Path | str) -> int:
+    """The result has the statement's column names, types and rows. Returns their number."""
     with duckdb_over(registry_dir) as connection:
         expected = connection.sql(sql)
         type_names = (str(column_type).lower() for column_type in expected.types)
         types = [_SPARK_TYPE_NAMES.get(name, name) for name in type_names]
         assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, types)
-        assert_same_rows(rows_of(result), expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(rows_of(result), rows)
+    return len(rows)
