@@ -9,7 +9,8 @@ WITH sizes AS (
     SELECT problem_type, size, score,
            (rank() OVER by_size + count(*) OVER by_size) / 2 AS size_rank,
            (rank() OVER by_score + count(*) OVER by_score) / 2 AS score_rank
-    FROM training_run JOIN model USING (model_id) JOIN sizes USING (run_id) JOIN finals USING (run_id)
+    FROM training_run JOIN model USING (model_id) JOIN sizes USING (run_id)
+    JOIN finals USING (run_id)
     WHERE status = 'Completed'
     WINDOW by_size AS (PARTITION BY problem_type ORDER BY size),
            by_score AS (PARTITION BY problem_type ORDER BY score)

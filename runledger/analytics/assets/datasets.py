@@ -62,7 +62,9 @@ def dataset_version_staleness(registry: Registry) -> DataFrame:
     """
     versions = registry.dataset_version
     releases = versions.selectExpr(
-        "dataset_id", "created_at AS released_at", "struct(created_at, version_no, num_rows) AS release"
+        "dataset_id",
+        "created_at AS released_at",
+        "struct(created_at, version_no, num_rows) AS release",
     )
     at_most = registry.row_count("dataset_used", "dataset_version", "dataset_version")
     released = running_sum(F.col("release").isNotNull().cast("int"))
@@ -71,7 +73,8 @@ def dataset_version_staleness(registry: Registry) -> DataFrame:
         return as_of(moments, time, releases, "released_at", {("dataset_id",): totals}, at_most)
 
     numbered = at(versions.select(*_KEY, "created_at", "num_rows"), "created_at", number=released)
-    uses = registry.dataset_used.join(registry.training_run.select("run_id", "start_time"), "run_id")
+    starts = registry.training_run.select("run_id", "start_time")
+    uses = registry.dataset_used.join(starts, "run_id")
     dated_uses = at(uses, "start_time", available=released, newest=running_max("release"))
     return (
         lookup(dated_uses, numbered, _KEY)
@@ -91,7 +94,8 @@ def dataset_co_usage(registry: Registry) -> DataFrame:
     """Each pair of datasets that some run read together, and the Jaccard index of their runs."""
     uses = registry.dataset_used.select("run_id", "dataset_id").distinct()
     runs = uses.groupBy("dataset_id").count()
-    pairs = co_occurrences(uses, "run_id", "dataset_id").toDF("dataset_a", "dataset_b", "shared_runs")
+    pairs = co_occurrences(uses, "run_id", "dataset_id")
+    pairs = pairs.toDF("dataset_a", "dataset_b", "shared_runs")
     for side in "ab":
         pairs = lookup(pairs, runs.toDF(f"dataset_{side}", f"runs_{side}"), [f"dataset_{side}"])
     return pairs.selectExpr(

@@ -33,8 +33,9 @@ def lineage_components(registry: Registry) -> DataFrame:
         .join(registry.model, "model_id", "left_semi")
         .transform(lookup, datasets, ["dataset_id"], "left_semi")
     )
-    components = connected_components(links.selectExpr(f"{_MODEL_NODE} a", f"{_DATASET_NODE} b"))
-    nodes = registry.model.selectExpr(f"{_MODEL_NODE} node").union(datasets.selectExpr(_DATASET_NODE))
+    components = connected_components(links.selectExpr(_MODEL_NODE, _DATASET_NODE))
+    models = registry.model.selectExpr(f"{_MODEL_NODE} AS node")
+    nodes = models.union(datasets.selectExpr(_DATASET_NODE))
     members = nodes.join(components, "node", "left").selectExpr(
         *_NODE_PARTS, "ifnull(component, node) AS component"
     )

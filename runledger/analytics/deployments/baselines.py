@@ -14,11 +14,11 @@ def baseline_chain_roots(registry: Registry) -> DataFrame:
     lead to another model. A chain that never ends has `loops` set and nulls elsewhere.
     """
     deployments = registry.deployment
-    baselines = deployments.selectExpr("deployment_id AS compared_with", "model_id AS baseline_model")
+    baselines = deployments.selectExpr("deployment_id AS compared_with", "model_id AS other_model")
     steps = deployments.join(baselines, "compared_with", "left").selectExpr(
         "deployment_id AS node",
-        "if(baseline_model IS NULL, NULL, compared_with) AS parent",
-        "int(model_id <> baseline_model) AS cost",
+        "if(other_model IS NULL, NULL, compared_with) AS parent",
+        "int(model_id <> other_model) AS cost",
     )
     return follow_chains(steps).toDF("deployment_id", "root_id", "depth", "model_switches", "loops")
 

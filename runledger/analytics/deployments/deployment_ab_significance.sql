@@ -10,7 +10,8 @@ WITH finals AS (
     FROM deployment LEFT JOIN finals USING (model_id, version_number)
     GROUP BY ALL
 )
-SELECT c.deployment_id, b.deployment_id AS baseline_id, c.n AS challenger_runs, b.n AS baseline_runs,
+SELECT c.deployment_id, b.deployment_id AS baseline_id, c.n AS challenger_runs,
+       b.n AS baseline_runs,
        (c.mean - b.mean) / 10000 AS mean_difference,
        (c.mean - b.mean) / sqrt(nullif(c.error + b.error, 0)) AS t_statistic,
        nullif(c.error + b.error, 0) ** 2 / (c.error ** 2 / (c.n - 1) + b.error ** 2 / (b.n - 1))

@@ -84,8 +84,8 @@ def deployment_ab_significance(registry: Registry) -> DataFrame:
     )
     samples = scored_runs(registry).groupBy(*VERSION_KEY).agg(sample.alias("sample"))
     deployments = lookup(deployments_by_version(registry), samples, VERSION_KEY, "left")
-    challengers = deployments.selectExpr("deployment_id", "compared_with AS baseline_id", "sample a")
-    baselines = deployments.selectExpr("deployment_id AS baseline_id", "sample b")
+    challengers = deployments.withColumnsRenamed({"compared_with": "baseline_id", "sample": "a"})
+    baselines = deployments.selectExpr("deployment_id AS baseline_id", "sample AS b")
     pairs = challengers.join(baselines, "baseline_id").selectExpr(
         "*",
         # The exact numerator makes equal means differ by exactly zero.

@@ -13,7 +13,8 @@ WITH serving AS (
 ), periods AS (
     SELECT serving.model_id, period_start, nullif(max(until), 'infinity') AS period_end,
            count(*) AS deployments, count(DISTINCT version_number) AS versions
-    FROM serving ASOF JOIN starts ON serving.model_id = starts.model_id AND deployed_at >= period_start
+    FROM serving ASOF JOIN starts
+        ON serving.model_id = starts.model_id AND deployed_at >= period_start
     GROUP BY ALL
 )
 SELECT *, date_diff(

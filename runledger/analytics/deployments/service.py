@@ -24,9 +24,11 @@ def production_periods(registry: Registry) -> DataFrame:
     Failed rollouts and those retired before they began are left out. A period with a rollout that
     was never retired has no end.
     """
-    serving = registry.deployment.where(
-        "environment = 'Production' AND status <> 'Failed' AND (retired_at < deployed_at) IS NOT TRUE"
-    ).select("model_id", "deployment_id", "version_number", "deployed_at", "retired_at")
+    serving = (
+        registry.deployment.where("environment = 'Production' AND status <> 'Failed'")
+        .where("retired_at IS NULL OR retired_at >= deployed_at")
+        .select("model_id", "deployment_id", "version_number", "deployed_at", "retired_at")
+    )
     # As a struct, a missing end sorts after every real one.
     end = F.expr("struct(retired_at IS NULL AS is_open, retired_at AS at)")
     order = ["deployed_at", "deployment_id"]

@@ -17,14 +17,15 @@ def user_roles(registry: Registry) -> DataFrame:
     A dataset goes by the name on its lowest version, and a deployment by that of its model.
     """
     datasets = first_per_group(registry.dataset_version, ["dataset_id"], ["version_no"])
-    named = [
-        ("model", registry.model, "model_name"),
-        ("dataset", datasets, "dataset_name"),
-        ("deployment", with_model(registry.deployment, registry), "model_name"),
-    ]
+    deployments = with_model(registry.deployment, registry)
+    names = {
+        "model": registry.model.select("model_id", "model_name"),
+        "dataset": datasets.select("dataset_id", "dataset_name"),
+        "deployment": deployments.select("deployment_id", "model_name"),
+    }
     objects = union_all(
-        rows.selectExpr(f"'{kind}' AS object_type", f"{kind}_id AS object_id", f"{name} AS object_name")
-        for kind, rows, name in named
+        rows.select(F.lit(kind), "*").toDF("object_type", "object_id", "object_name")
+        for kind, rows in names.items()
     )
     users = registry.users.selectExpr("user_id", "email", "role AS user_role")
     links = registry.user_link.where(F.col("object_type").isin(*LINK_ROLES)).join(users, "user_id")
@@ -43,7 +44,8 @@ def model_access_review(registry: Registry) -> DataFrame:
     roles = links.selectExpr("object_id AS model_id", "user_id", "role")
     runs = registry.training_run.groupBy("model_id", "user_id").count()
     known_users = registry.users.selectExpr("user_id", "true AS is_known")
-    people = lookup(runs.join(roles, ["model_id", "user_id"], "full"), known_users, ["user_id"], "left")
+    involved = runs.join(roles, ["model_id", "user_id"], "full")
+    people = lookup(involved, known_users, ["user_id"], "left")
 
     is_known, has_run = F.col("is_known").isNotNull(), F.col("count").isNotNull()
     may_write = F.coalesce(F.col("role").isin("Owner", "Editor"), F.lit(False))
@@ -64,7 +66,8 @@ def model_access_review(registry: Registry) -> DataFrame:
         F.count_if(is_known & ~may_write & has_run).alias("outside_users"),
         F.count_if(is_known & may_write & ~has_run).alias("idle_writers"),
     )
-    return registry.model.select("model_id", "model_name").join(counts, "model_id", "left").fillna(0)
+    models = registry.model.select("model_id", "model_name")
+    return models.join(counts, "model_id", "left").fillna(0)
 
 
 def user_roles_job(spark: SparkSession, registry_dir: AnyPath) -> DataFrame:

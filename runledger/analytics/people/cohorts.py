@@ -20,9 +20,9 @@ def user_cohort_activity(registry: Registry) -> DataFrame:
         month_number("created_at").alias("first_month"),
     )
     sizes = users.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
-    user_months = registry.training_run.groupBy("user_id", month_number("start_time").alias("month"))
     activity = (
-        user_months.count()
+        registry.training_run.groupBy("user_id", month_number("start_time").alias("month"))
+        .count()
         .join(users, "user_id")
         .groupBy("cohort_month", (F.col("month") - F.col("first_month")).alias("months_since"))
         .agg(F.count("*").alias("active_users"), F.sum("count").alias("runs"))

@@ -58,8 +58,9 @@ def approx_score_quantiles(registry: Registry) -> DataFrame:
         for metric in metrics
     )
     columns = (f"CAST(values[{i}] AS DECIMAL(10,4)) AS {name}" for i, name in enumerate(QUANTILES))
+    runs = with_model(completed_runs(registry), registry)
     return (
-        lookup(registry.evaluation_metric, with_model(completed_runs(registry), registry), ["run_id"])
+        lookup(registry.evaluation_metric, runs, ["run_id"])
         .groupBy(*group)
         .agg(F.count("*").alias("snapshots"), *estimates)
         .unpivot([*group, "snapshots"], metrics, "metric", "values")

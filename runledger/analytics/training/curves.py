@@ -1,6 +1,6 @@
 """Each run's snapshots in the order of their numbers. Long runs are split over many tasks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.decimals import mean_loss
@@ -53,7 +53,7 @@ def early_stopping_points(registry: Registry, patience: int = 3) -> DataFrame:
     )
     stop_position = F.expr("if(lowest.snapshot_id = waiting_since, position, NULL)")
 
-    def kept(column: str):
+    def kept(column: str) -> Column:
         value = f"lowest.{column}"
         return F.coalesce(F.min_by(value, stop_position), F.max_by(value, "position"))
 

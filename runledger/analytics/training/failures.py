@@ -1,6 +1,6 @@
 """Failed runs in series and in bursts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.calendar import day_of
@@ -16,17 +16,18 @@ def failure_streaks(registry: Registry, min_length: int = 3) -> DataFrame:
     Runs that neither failed nor completed do not extend or break a series.
     """
     runs = decided_runs(registry).withColumn("success", F.expr("int(NOT failed)"))
-    counted = scan(runs, ["model_id"], ["start_time", "run_id"], {"successes": running_sum("success")})
+    in_time = ["start_time", "run_id"]
+    counted = scan(runs, ["model_id"], in_time, {"successes": running_sum("success")})
     # A series shares the number of earlier successes with the success that ends it.
     series = F.col("successes") - F.col("success")
 
-    def if_failed(column: str):
+    def if_failed(column: str) -> Column:
         return F.when(F.col("failed"), F.col(column))
 
     return (
         counted.groupBy("model_id", series.alias("series"))
         .agg(
-            F.min_by("run_id", F.struct("start_time", "run_id")).alias("first_run_id"),
+            F.min_by("run_id", F.struct(*in_time)).alias("first_run_id"),
             F.count_if("failed").alias("failures"),
             F.min("start_time").alias("first_start"),
             F.max(if_failed("start_time")).alias("last_start"),

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runledger.functions.calendar import day_of
 from runledger.operators.joins import lookup
 from runledger.operators.scan import earlier_max, scan
 from runledger.operators.top import first_per_group
@@ -13,6 +14,7 @@ from runledger.plans.scores import version_totals, with_means
 from runledger.schema import VERSION_KEY
 from runledger.sources.location import AnyPath
 from runledger.sources.registry import Registry, load_registry
+from runledger.sources.scratch import materialize
 
 NUMERIC_VERSION = r"\Av[0-9]{1,9}[.][0-9]{1,9}[.][0-9]{1,9}\z"
 
@@ -26,9 +28,9 @@ def version_regressions(registry: Registry, tolerance: str = "0.02") -> DataFram
     is taken. A version has regressed if it is more than `tolerance` worse.
     """
     numbered = registry.model_version.where(F.col("version_no").rlike(NUMERIC_VERSION))
-    versions = with_means(version_totals(registry)).join(numbered, list(VERSION_KEY)).selectExpr(
-        *VERSION_KEY, "avg_f1", "try_cast(split(substr(version_no, 2), '[.]') AS ARRAY<INT>) AS parts"
-    )
+    parts = "try_cast(split(substr(version_no, 2), '[.]') AS ARRAY<INT>) AS parts"
+    means = with_means(version_totals(registry)).join(numbered, list(VERSION_KEY))
+    versions = means.selectExpr(*VERSION_KEY, "avg_f1", parts)
     at_most = registry.row_count("model_version")
 
     def with_earlier_max(rows: DataFrame, name: str, value: str) -> DataFrame:
@@ -54,31 +56,41 @@ def precision_recall_front(registry: Registry) -> DataFrame:
     Each comes with its number of snapshots and the lowest of them. Only the best recall for each
     precision can be on the front, which leaves the window at most 199,999 rows per model.
     """
+    lowest_snapshot = F.min(F.struct("run_id", "snapshot_id")).alias("lowest")
     points = (
-        registry.evaluation_metric.join(completed_runs(registry), "run_id")
+        _front_contenders(registry)
         .groupBy("model_id", "precision_score", "recall")
-        .agg(F.count("*").alias("snapshots"), F.min(F.struct("run_id", "snapshot_id")).alias("first"))
+        .agg(F.count("*").alias("snapshots"), lowest_snapshot)
     )
     tops = first_per_group(points, ["model_id", "precision_score"], [F.desc("recall")])
     more_precise = Window.partitionBy("model_id").orderBy(F.desc("precision_score"))
     return (
         tops.withColumn("rival_recall", F.max("recall").over(more_precise.rowsBetween(*_BEFORE)))
         .where("rival_recall IS NULL OR recall > rival_recall")
-        .select("model_id", "precision_score", "recall", "snapshots", "first.*")
+        .select("model_id", "precision_score", "recall", "snapshots", "lowest.*")
     )
 
 
+def _front_contenders(registry: Registry) -> DataFrame:
+    """The snapshots of completed runs, less the many that their model's most even point beats."""
+    snapshots = registry.evaluation_metric
+    weaker = F.least("precision_score", "recall")
+    reached = snapshots.groupBy("run_id").agg(F.max(weaker).alias("bar"))
+    completed = completed_runs(registry).select("run_id", "model_id")
+    runs = materialize(completed.join(reached, "run_id"))
+    bars = runs.groupBy("model_id").agg(F.max("bar").alias("bar"))
+    judged = lookup(snapshots, lookup(runs.drop("bar"), bars, ["model_id"]), ["run_id"])
+    return judged.where("greatest(precision_score, recall) >= bar")
+
+
 def f1_record_history(registry: Registry) -> DataFrame:
     """Every snapshot of a completed run that set a new F1 record for its problem type.
 
     Only the first snapshot to reach a score can be a record, and it is one if no higher score
     came by then. That leaves the windows at most 199,999 rows per problem type.
     """
-    runs = with_model(completed_runs(registry), registry)
-    snapshots = lookup(registry.evaluation_metric, runs, ["run_id"])
-    firsts = first_per_group(
-        snapshots, ["f1_score", "problem_type"], ["recorded_at", "run_id", "snapshot_id"]
-    )
+    in_time = ["recorded_at", "run_id", "snapshot_id"]
+    firsts = first_per_group(_record_contenders(registry), ["f1_score", "problem_type"], in_time)
     downwards = Window.partitionBy("problem_type").orderBy(F.desc("f1_score"))
     return (
         firsts.withColumn("beaten_at", F.min("recorded_at").over(downwards.rowsBetween(*_BEFORE)))
@@ -96,6 +108,24 @@ def f1_record_history(registry: Registry) -> DataFrame:
     )
 
 
+def _record_contenders(registry: Registry) -> DataFrame:
+    """The snapshots that beat the record which stood at the start of their day.
+
+    Daily peaks tell which few runs and days have any, so the snapshots need not be shuffled.
+    """
+    snapshots = registry.evaluation_metric.withColumn("day", day_of("recorded_at"))
+    run_peaks = snapshots.groupBy("run_id", "day").agg(F.max("f1_score").alias("peak"))
+    typed = with_model(run_peaks.join(completed_runs(registry), "run_id"), registry)
+    peaks = materialize(typed.select(*run_peaks.columns, "model_id", "problem_type"))
+    earlier_days = Window.partitionBy("problem_type").orderBy("day").rowsBetween(*_BEFORE)
+    standing = F.max(F.max("peak")).over(earlier_days).alias("standing")
+    records = peaks.groupBy("problem_type", "day").agg(standing)
+    compared = lookup(peaks, records, ["problem_type", "day"])
+    hopeful = materialize(compared.where("standing IS NULL OR peak > standing"))
+    contenders = snapshots.join(hopeful, ["run_id", "day"])
+    return contenders.where("standing IS NULL OR f1_score > standing")
+
+
 def version_regressions_job(spark: SparkSession, registry_dir: AnyPath) -> DataFrame:
     """Flag model versions that score clearly below the best earlier one."""
     return version_regressions(load_registry(spark, registry_dir))

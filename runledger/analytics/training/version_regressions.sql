@@ -12,7 +12,8 @@ WITH means AS (
     GROUP BY model_id, version_no
 )
 SELECT own.model_id, own.version_no, own.avg_f1,
-       first(earlier.version_no ORDER BY earlier.avg_f1 DESC, earlier.place) AS best_earlier_version,
+       first(earlier.version_no ORDER BY earlier.avg_f1 DESC, earlier.place)
+           AS best_earlier_version,
        own.avg_f1 - max(earlier.avg_f1) AS f1_vs_best,
        coalesce(f1_vs_best < -0.02, false) AS regressed
 FROM means own

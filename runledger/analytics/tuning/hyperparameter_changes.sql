@@ -6,7 +6,8 @@ WITH successions AS (
 ), names AS (
     SELECT successions.*, parameter_name FROM successions JOIN hyperparameter USING (run_id)
     UNION
-    SELECT s.*, parameter_name FROM successions s JOIN hyperparameter h ON h.run_id = previous_run_id
+    SELECT s.*, parameter_name FROM successions s JOIN hyperparameter h
+        ON h.run_id = previous_run_id
 )
 SELECT n.*,
        CASE WHEN was.value IS NULL THEN 'added' WHEN now.value IS NULL THEN 'removed'

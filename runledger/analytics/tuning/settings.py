@@ -31,29 +31,25 @@ def hyperparameter_changes(registry: Registry) -> DataFrame:
     Texts and type tags compare exactly, so 0.001 after 1e-3 is a change.
     """
     earlier = {"previous_run_id": previous("run_id")}
-    successions = (
+    successions = materialize(
         scan(registry.training_run, ["model_id"], ["start_time", "run_id"], earlier)
         .where("previous_run_id IS NOT NULL")
         .select("model_id", "run_id", "previous_run_id")
     )
-
-    def settings_of(run: str, side: str) -> DataFrame:
-        settings = registry.hyperparameter.selectExpr(
-            f"run_id AS {run}", "parameter_name", f"struct(value, data_type) AS {side}"
-        )
-        return lookup(settings, successions, [run])
-
-    key = [*successions.columns, "parameter_name"]
-    return (
-        settings_of("run_id", "new")
-        .join(settings_of("previous_run_id", "old"), key, "full")
+    key = ["run_id", "parameter_name"]
+    settings = registry.hyperparameter.select(*key, F.struct("value", "data_type"))
+    inherited = lookup(settings.toDF("previous_run_id", key[1], "old"), successions, list(earlier))
+    differences = (
+        settings.toDF(*key, "new")
+        .join(inherited.select(*key, "old"), key, "full")
         .where("new IS DISTINCT FROM old")
-        .selectExpr(
-            *key,
-            "if(old IS NULL, 'added', if(new IS NULL, 'removed', 'changed')) AS change_type",
-            "old.value AS old_value",
-            "new.value AS new_value",
-        )
+    )
+    return lookup(differences, successions, ["run_id"]).selectExpr(
+        *successions.columns,
+        "parameter_name",
+        "if(old IS NULL, 'added', if(new IS NULL, 'removed', 'changed')) AS change_type",
+        "old.value AS old_value",
+        "new.value AS new_value",
     )
 
 

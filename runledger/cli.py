@@ -32,7 +32,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run_named(spark: SparkSession, name: str, registry_dir: str, output_dir: str | None) -> DataFrame:
+def run_named(
+    spark: SparkSession, name: str, registry_dir: str, output_dir: str | None
+) -> DataFrame:
     """Run a job by name. One without outputs of its own has its rows saved under that name."""
     job = jobs()[name]
     if writes_files(job):

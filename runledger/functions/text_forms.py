@@ -6,6 +6,7 @@ anything else, so bad text never fails a job. `text` is a column name or a SQL e
 """
 
 from decimal import Decimal
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from runledger.schema import ValueType
 UUID_FORM = "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 INTEGER_FORM = " *+[+-]?[0-9]++ *+"
 NUMERAL_FORM = " *+[+-]?([0-9]++[.]?+[0-9]*+|[.][0-9]++)([eE][+-]?[0-9]++)? *+"
+FLAG_FORM = "(?i:true|false)"
 TIME_FORM = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?"
 
 
@@ -37,6 +39,11 @@ def _decimal(text: str, target: str) -> str:
 
 def parse_value(text: str, value_type: ValueType) -> Column:
     """The text as a value of the type, or null if it is none. Decimals are rounded half-up."""
+    return F.expr(parse_sql(text, value_type))
+
+
+def parse_sql(text: str, value_type: ValueType) -> str:
+    """`parse_value` as SQL, for use inside a larger expression."""
     target = value_type.spark_type.simpleString()
     match value_type.spark_type:
         case T.StringType() if value_type.is_uuid:
@@ -52,12 +59,18 @@ def parse_value(text: str, value_type: ValueType) -> Column:
         case T.DoubleType():
             value = f"CASE WHEN abs({_double(text)}) < double('Infinity') THEN double({text}) END"
         case T.BooleanType():
-            value = f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+            value = _in_form(text, FLAG_FORM, f"left({text}, 1) IN ('t', 'T')")
         case T.TimestampNTZType():
             value = _in_form(text, TIME_FORM, f"try_cast({text} AS {target})")
         case _:
             raise ValueError(f"{target} has no text form")
-    return F.expr(value)
+    return value
+
+
+def plain_spelling(text: str) -> Column:
+    """The text without surrounding spaces and with ASCII letters in lower case."""
+    # Spark's `lower` first spends seconds on each executor setting up Unicode tables.
+    return F.expr(f"translate(trim({text}), '{ascii_uppercase}', '{ascii_lowercase}')")
 
 
 def is_numeral(text: str) -> Column:
@@ -65,7 +78,7 @@ def is_numeral(text: str) -> Column:
     return F.expr(f"{_double(text)} IS NOT NULL")
 
 
-def significant_digits(text: str) -> Column:
+def _significant_digits(text: str) -> Column:
     """A numeral's digits without its sign, point, exponent and leading or trailing zeros."""
     return F.expr(f"trim(BOTH '0' FROM regexp_replace({text}, '[eE].*|[^0-9]', ''))")
 
@@ -78,7 +91,7 @@ def compare_magnitude(text: str, bound: str) -> Column:
     the bound's. Text that is no numeral gives null.
     """
     size, limit = F.expr(f"abs({_double(text)})"), float(bound)
-    digits = significant_digits(text)
+    digits = _significant_digits(text)
     bound_digits = "".join(map(str, Decimal(bound).normalize().as_tuple().digits))
     close_call = (
         F.when(digits == bound_digits, 0).when(digits.startswith(bound_digits), 1).otherwise(-1)

@@ -4,20 +4,18 @@ The audit's folder holds:
 
     summary.parquet       one row of counts per table
     violations.parquet    table_name, rule, row_key and the kind of check, for every broken rule
-    <table>.parquet       the table's rows, under verdict=passing and verdict=quarantined
+    passing/              a registry of the rows that keep all rules
+    quarantined/          a registry of the others, each with its `broken_rules`
 """
 
-from typing import Literal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from runledger.integrity.foreign_keys import missing_parents, parent_address
 from runledger.integrity.row_checks import failures, list_checks, names_where, row_key
 from runledger.integrity.unique_values import repeated_values
 from runledger.operators.joins import lookup, union_all
-from runledger.schema import STORED_TABLES, TABLES, Table
+from runledger.schema import STORED_TABLES, Table
 from runledger.session import for_each
 from runledger.sources.location import AnyPath, Location
 from runledger.sources.publish import publish_once
@@ -25,7 +23,6 @@ from runledger.sources.registry import (
     Registry,
     fingerprint,
     load_registry,
-    read_table,
     table_location,
     write_tables,
 )
@@ -34,8 +31,8 @@ from runledger.sources.scratch import output_folder
 CHECK_KINDS = ("unique", "orphan", "enum", "range", "row_rule")
 
 
-def judge_rows(table: Table, rows: DataFrame, missing: DataFrame) -> DataFrame:
-    """Add `broken_rules`, each as 'kind:rule', and a `verdict`, given the missing parents."""
+def bad_rows(table: Table, rows: DataFrame, missing: DataFrame) -> DataFrame:
+    """The rows with `broken_rules`, each as 'kind:rule', given the registry's missing parents."""
     repeats, orphans = {}, {}
     for number, column in enumerate(table.unique_columns):
         repeats[column] = f"_repeated_{number}"
@@ -44,69 +41,54 @@ def judge_rows(table: Table, rows: DataFrame, missing: DataFrame) -> DataFrame:
     for number, key in enumerate(table.foreign_keys):
         found = f"_missing_{number}"
         orphans[key.name] = f"{found} IS NOT NULL"
-        rows = rows.join(missing.toDF(found), F.expr(f"{found} = {parent_address(key)}"), "left")
-    by_row = (failures(list_checks(table.fields)), failures(table.ranges), failures(table.row_rules))
+        rows = rows.join(missing.toDF(found), F.col(found) == F.expr(parent_address(key)), "left")
+    by_row = map(failures, (list_checks(table.fields), table.ranges, table.row_rules))
     conditions = {
         f"{kind}:{rule}": condition
         for kind, rules in zip(CHECK_KINDS, (repeats, orphans, *by_row))
         for rule, condition in rules.items()
     }
-    judged = rows.select(*table.columns, names_where(conditions).alias("broken_rules"))
-    return judged.selectExpr("*", "if(size(broken_rules) > 0, 'quarantined', 'passing') AS verdict")
+    bad = rows.where(" OR ".join(conditions.values()))
+    return bad.select(*table.columns, names_where(conditions).alias("broken_rules"))
 
 
 def write_audit(registry: Registry, folder: Location) -> None:
-    """Fill a new audit folder. Each table is split in a single pass.
+    """Fill a new audit folder. The rules are evaluated once; the rest follows from the bad rows.
 
     All checks see the tables as stored, so a row is not bad merely because its parent is.
     """
     missing = missing_parents(registry)
 
-    def split(table: Table) -> tuple[DataFrame, DataFrame]:
-        judged = judge_rows(table, registry.table(table.name), missing)
-        saved = table_location(folder, table.name).write_parquet(judged, "verdict")
-        return _summary(table, saved), _violations(table, saved)
-
-    summaries, violations = zip(*for_each(registry.spark, split, STORED_TABLES))
-    write_tables(folder, {"summary": union_all(summaries), "violations": union_all(violations)})
-
-
-def _summary(table: Table, judged: DataFrame) -> DataFrame:
-    return judged.selectExpr(
-        f"'{table.name}' AS table_name",
-        "count(*) AS row_count",
-        *(
-            f"count_if(exists(broken_rules, rule -> startswith(rule, '{kind}:'))) AS {kind}_rows"
-            for kind in CHECK_KINDS
-        ),
-        "count_if(verdict = 'quarantined') AS bad_rows",
+    def split(table: Table) -> DataFrame:
+        rows = registry.table(table.name)
+        quarantine = table_location(folder / "quarantined", table.name)
+        bad = quarantine.write_parquet(bad_rows(table, rows, missing))
+        passing = rows.join(bad, list(table.key), "left_anti").select(*table.columns)
+        passing.write.parquet(table_location(folder / "passing", table.name).path)
+        name, key = F.lit(table.name).alias("table_name"), row_key(table).alias("row_key")
+        return bad.select(name, key, "broken_rules")
+
+    all_bad = union_all(for_each(registry.spark, split, STORED_TABLES))
+    violations = all_bad.withColumn("broken", F.explode("broken_rules")).selectExpr(
+        "table_name",
+        "split_part(broken, ':', 2) AS rule",
+        "row_key",
+        "split_part(broken, ':', 1) AS kind",
     )
+    write_tables(folder, {"summary": _summary(registry, all_bad), "violations": violations})
 
 
-def _violations(table: Table, judged: DataFrame) -> DataFrame:
-    return (
-        judged.where("verdict = 'quarantined'")
-        .select(row_key(table).alias("row_key"), F.explode("broken_rules").alias("broken"))
-        .selectExpr(
-            f"'{table.name}' AS table_name",
-            "split_part(broken, ':', 2) AS rule",
-            "row_key",
-            "split_part(broken, ':', 1) AS kind",
-        )
+def _summary(registry: Registry, all_bad: DataFrame) -> DataFrame:
+    sizes = union_all(
+        registry.table(table.name).selectExpr(f"'{table.name}' AS table_name", "count(*) row_count")
+        for table in STORED_TABLES
     )
-
-
-def read_audited(
-    spark: SparkSession, audit_dir: AnyPath, verdict: Literal["passing", "quarantined"]
-) -> Registry:
-    """The passing or the quarantined rows of an audit, as a registry that any query can read."""
-
-    def open_table(name: str) -> DataFrame:
-        schema = TABLES[name].spark_schema.add("broken_rules", ArrayType(StringType()))
-        rows = read_table(Location(spark, audit_dir), name, schema.add("verdict", StringType()))
-        return rows.where(F.col("verdict") == verdict).select(*TABLES[name].columns)
-
-    return Registry(spark, open_table)
+    per_kind = (
+        F.expr(f"count_if(exists(broken_rules, rule -> rule LIKE '{kind}:%')) AS {kind}_rows")
+        for kind in CHECK_KINDS
+    )
+    counts = all_bad.groupBy("table_name").agg(*per_kind, F.count("*").alias("bad_rows"))
+    return sizes.join(counts, "table_name", "left").fillna(0)
 
 
 def registry_audit_job(

@@ -26,7 +26,8 @@ SELECT 'model_artifact', 'run_id', artifact_id
 FROM model_artifact ANTI JOIN training_run USING (run_id) WHERE run_id IS NOT NULL
 UNION ALL
 SELECT 'deployment', 'model_id,version_number', deployment_id
-FROM deployment d ANTI JOIN model_version v ON v.model_id = d.model_id AND version_no = version_number
+FROM deployment d ANTI JOIN model_version v
+    ON v.model_id = d.model_id AND version_no = version_number
 UNION ALL
 SELECT 'deployment', 'compared_with', deployment_id
 FROM deployment WHERE compared_with NOT IN (SELECT deployment_id FROM deployment)

@@ -4,16 +4,13 @@ Redelivered writes are removed from the findings rather than from the feed, so o
 findings are shuffled and never the payloads.
 """
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from runledger.functions.columns import sql_strings
-from runledger.functions.text_forms import parse_value
-from runledger.integrity.foreign_keys import stored_addresses
-from runledger.schema import TARGET_TABLES, Table
+from runledger.functions.columns import computed_once
+from runledger.functions.text_forms import parse_sql, parse_value
+from runledger.integrity.foreign_keys import address, stored_addresses
+from runledger.schema import BIGINT, TARGET_TABLES, Table
 from runledger.sources.location import AnyPath
 from runledger.sources.registry import Registry, load_registry
 from runledger.sources.scratch import materialize
@@ -28,32 +25,29 @@ def check_types(feed: DataFrame) -> DataFrame:
     A write to an unknown table gives only the rule 'table_name', and an unreadable one only
     'payload'. Nulls and unknown column names pass.
     """
-    columns_by_type = defaultdict(list)
-    for table in TARGET_TABLES.values():
-        for field in table.writable_fields:
-            columns_by_type[field.type].append(f"{table.name}.{field.name}")
-    is_malformed = F.coalesce(
-        *(
-            F.when(
-                F.expr(f"table_name || '.' || name IN ({sql_strings(columns)})"),
-                parse_value("text", value_type).isNull(),
-            )
-            for value_type, columns in columns_by_type.items()
-        )
-    )
-    rule = (
-        F.when(~F.col("table_name").isin(*TARGET_TABLES), "table_name")
-        .when(F.col("is_unreadable"), "payload")
-        .when(F.col("text").isNotNull() & is_malformed, F.col("name"))
-    )
-    values = with_fields(feed.where(F.col("write_kind").isin(*_CHANGES))).selectExpr(
-        "table_name",
-        "write_id",
-        "fields IS NULL AS is_unreadable",
-        "explode_outer(fields) AS (name, text)",
+    types = {
+        f"{table.name}.{field.name}": field.type
+        for table in TARGET_TABLES.values()
+        for field in table.writable_fields
+    }
+    forms = list(dict.fromkeys(types.values()))
+    form_of = ", ".join(f"'{column}', {forms.index(types[column])}" for column in types)
+    rule = F.when(~F.col("is_target"), "table_name").when(F.col("is_unreadable"), "payload")
+    for number, value_type in enumerate(forms):
+        is_malformed = F.col("text").isNotNull() & parse_value("text", value_type).isNull()
+        rule = rule.when(F.col("form") == number, F.when(is_malformed, F.col("name")))
+    write = ["table_name", "write_id", "is_target", "is_unreadable"]
+    form = F.expr(f"map({form_of})[table_name || '.' || name]")
+    return (
+        with_fields(feed.where(F.col("write_kind").isin(*_CHANGES)))
+        .withColumn("is_target", F.col("table_name").isin(*TARGET_TABLES))
+        .withColumn("is_unreadable", F.col("fields").isNull())
+        .select(*write, F.explode_outer("fields").alias("name", "text"))
+        .withColumn("form", computed_once(form))
+        .select("table_name", computed_once(rule).alias("rule"), "write_id")
+        .where("rule IS NOT NULL")
+        .distinct()
     )
-    findings = values.select("table_name", rule.alias("rule"), "write_id")
-    return findings.where("rule IS NOT NULL").distinct()
 
 
 def check_not_null(feed: DataFrame) -> DataFrame:
@@ -77,9 +71,10 @@ def check_not_null(feed: DataFrame) -> DataFrame:
     )
     is_named = "map_contains_key(fields, rule)"
     is_needed = "if(write_kind = 'insert', insert_needs, update_needs)"
+    reason = f"if({is_named}, 'null', 'omitted') AS reason"
     return (
         columns.where(f"fields[rule] IS NULL AND ({is_named} OR {is_needed})")
-        .selectExpr("table_name", "rule", "write_id", f"if({is_named}, 'null', 'omitted') AS reason")
+        .selectExpr("table_name", "rule", "write_id", reason)
         .distinct()
     )
 
@@ -90,37 +85,32 @@ def check_primary_keys(registry: Registry) -> DataFrame:
     Text keys compare exactly, well-formed or not; numbers compare as numbers.
     """
 
-    def key_address(table: Table):
+    def key_of(table: Table) -> str:
         types = {field.name: field.type for field in table.fields}
-        parts = (
-            F.expr(given(name))
-            if types[name].spark_type == StringType()
-            else parse_value(given(name), types[name]).cast("string")
+        parts = [
+            parse_sql(given(name), BIGINT) if types[name] == BIGINT else given(name)
             for name in table.key
-        )
-        return F.when(F.col("table_name") == table.name, F.array("table_name", *parts))
+        ]
+        row_key = f"concat_ws('|', {', '.join(parts)}) AS row_key"
+        return f"WHEN '{table.name}' THEN ({row_key}, {address('table_name', parts)} AS address)"
 
-    inserts = readable_writes(registry.registry_write, ["insert"], TARGET_TABLES)
+    cases = " ".join(map(key_of, TARGET_TABLES.values()))
     claimed = materialize(
-        inserts.withColumn("address", F.coalesce(*map(key_address, TARGET_TABLES.values())))
-        .where("array_compact(address) = address")
-        .groupBy("address")
+        readable_writes(registry.registry_write, ["insert"], TARGET_TABLES)
+        .selectExpr("table_name", "write_id", f"inline(array(CASE table_name {cases} END))")
+        .where("address IS NOT NULL")
+        .groupBy("table_name", "row_key", "address")
         .agg(
             F.count_distinct("write_id").alias("inserts"), F.min("write_id").alias("first_write_id")
         )
     )
     # The stored keys are filtered by the pending ones, which are usually few enough to broadcast.
-    taken = stored_addresses(registry, TARGET_TABLES).join(claimed, "address", "left_semi")
+    taken = stored_addresses(registry, TARGET_TABLES).join(claimed.select("address"), "address")
     return (
         claimed.join(taken.withColumn("stored", F.lit(True)), "address", "left")
         .where("stored OR inserts > 1")
-        .selectExpr(
-            "address[0] AS table_name",
-            "array_join(slice(address, 2, size(address)), '|') AS row_key",
-            "stored IS NOT NULL AS stored",
-            "inserts",
-            "first_write_id",
-        )
+        .fillna(False, ["stored"])
+        .select("table_name", "row_key", "stored", "inserts", "first_write_id")
     )
 
 

@@ -26,7 +26,7 @@ class Signal(NamedTuple):
 
 SIGNALS = {
     "starting_f1": Signal("leak", "min_by(f1, if(f1 IS NULL, NULL, snapshot_id))", 0.03),
-    "late_f1_jump": Signal("leak", "max(if(steps_in > 2, f1_step, NULL))", 0.03),
+    "late_f1_jump": Signal("leak", "max(if(place > 3, f1_step, NULL))", 0.03),
     "near_perfect_f1": Signal("leak", "-log10(1.0001 - max(f1))", 0.2),
     "loss_blow_up": Signal("divergence", "max_by(log_loss, snapshot_id) - min(log_loss)", 0.2),
     "f1_collapse": Signal("divergence", "max(f1) - max_by(f1, snapshot_id)", 0.03),
@@ -56,7 +56,7 @@ def curve_signals(snapshots: DataFrame) -> DataFrame:
     )
     earlier = {"last_f1": previous("f1"), "last_at": previous("recorded_at"), "place": position()}
     steps = scan(readings, ["run_id"], ["snapshot_id"], earlier).selectExpr(
-        "*", "f1 - last_f1 AS f1_step", "recorded_at < last_at AS went_back", "place - 1 AS steps_in"
+        "*", "f1 - last_f1 AS f1_step", "recorded_at < last_at AS went_back"
     )
     measures = (F.expr(f"double({signal.measure}) AS {name}") for name, signal in SIGNALS.items())
     return steps.groupBy("run_id").agg(F.count("*").alias("snapshots"), *measures)

@@ -36,7 +36,8 @@ def _openings(snapshots: DataFrame) -> DataFrame:
     def at(position: int, column: str, condition: str = "true") -> Column:
         return F.expr(f"max({column}) FILTER (WHERE position = {position} AND {condition})")
 
-    first, second, third = (at(i, "double(f1_score)", "f1_score BETWEEN 0 AND 1") for i in (1, 2, 3))
+    in_range = "f1_score BETWEEN 0 AND 1"
+    first, second, third = (at(place, "double(f1_score)", in_range) for place in (1, 2, 3))
     loss_trend = at(3, "ln(validation_loss)") - at(2, "ln(validation_loss)")
     return first_three.groupBy("run_id").agg(
         at(3, "f1_score").alias("third_f1"),

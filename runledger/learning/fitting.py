@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runledger.functions.text_forms import plain_spelling
 from runledger.plans.settings import with_settings
 from runledger.sources.location import Location
 from runledger.sources.publish import publish_once
@@ -39,7 +40,7 @@ def with_setting_features(runs: DataFrame, registry: Registry) -> DataFrame:
     scaled = {name: decades_from(name, typical) for name, (_, typical) in _NUMERIC_SETTINGS.items()}
     return (
         with_settings(runs, registry, {**tags, "optimizer": "string"})
-        .withColumns({**scaled, "optimizer": F.lower(F.trim("optimizer"))})
+        .withColumns({**scaled, "optimizer": plain_spelling("optimizer")})
         .withColumns({f"no_{name}": F.col(name).isNull().cast("double") for name in scaled})
     )
 

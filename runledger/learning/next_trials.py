@@ -39,36 +39,17 @@ def next_trial_suggestions(registry: Registry, count: int = 3) -> DataFrame:
     all_settings = run_levels(registry, outcomes)
     effects = materialize(_level_effects(outcomes, all_settings))
     settings = lookup(all_settings, effects.select(*PARAMETER).distinct(), PARAMETER, "left_semi")
-    runs = materialize(_configurations(settings))
-    experience = settings.groupBy("model_id", *LEVEL).agg(
-        F.count("lift").alias("own_runs"), F.sum("lift").cast("double").alias("own_lift")
-    )
-
-    def with_effect(rows: DataFrame, name: str) -> DataFrame:
-        prior = f"{PRIOR_RUNS} * zeroifnull(effect)"
-        blend = F.expr(f"({prior} + zeroifnull(own_lift)) / ({PRIOR_RUNS} + zeroifnull(own_runs))")
-        known = lookup(rows, experience, ["model_id", *LEVEL], "left")
-        return known.withColumn(name, blend).drop("effect", "own_runs", "own_lift")
 
+    combination = F.bit_xor(_level_hash("level")).alias("combination")
+    runs = settings.groupBy("run_id", "model_id", "algorithm", "final_f1").agg(combination)
+    runs = materialize(runs)
     bases = first_per_group(runs, ["model_id"], [F.desc_nulls_last("final_f1"), "run_id"])
-    current = bases.selectExpr("*", "inline(chosen)").join(effects.select(*LEVEL, "effect"), LEVEL)
-    current = with_effect(current, "old_effect").withColumnsRenamed(
-        {"level": "old_level", "value": "current_value"}
-    )
-    changes = current.join(effects.where("is_proposed"), PARAMETER).withColumn(
-        "combination",
-        F.col("combination").bitwiseXOR(_level_hash("old_level")).bitwiseXOR(_level_hash("level")),
-    )
-    tried = runs.select("model_id", "algorithm", "combination").distinct()
-    untried = changes.join(tried, tried.columns, "left_anti")
+    base_settings = materialize(settings.join(bases.select("run_id", "combination"), "run_id"))
 
-    gain = F.col("new_effect") - F.col("old_effect")
-    score = (gain + OPTIMISM * F.col("uncertainty")) * (1 - F.col("failure_rate"))
-    scored = with_effect(untried, "new_effect").withColumn("score", F.round(score, 9))
-    best_first = [F.desc("score"), "parameter_name", "level"]
-    trial = """transform(chosen, own -> (
-        own.parameter_name, if(own.parameter_name = parameter_name, usual_value, own.value)))"""
-    return top_per_group(scored.where("score > 0"), ["model_id"], best_first, count).select(
+    tried = runs.select("model_id", "algorithm", "combination").distinct()
+    untried = _single_changes(base_settings, settings, effects).join(tried, tried.columns, "anti")
+    best = top_per_group(untried, ["model_id"], [F.desc("score"), "parameter_name", "level"], count)
+    return _with_full_settings(best, base_settings).select(
         "model_id",
         "position",
         F.col("run_id").alias("base_run_id"),
@@ -76,23 +57,45 @@ def next_trial_suggestions(registry: Registry, count: int = 3) -> DataFrame:
         "parameter_name",
         "current_value",
         F.col("usual_value").alias("suggested_value"),
-        F.to_json(F.map_from_entries(F.expr(trial))).alias("settings"),
-        clamp(F.col("final_f1") + gain, 0.0, 1.0).alias("expected_f1"),
+        "settings",
+        clamp(F.col("final_f1") + F.col("gain"), 0.0, 1.0).alias("expected_f1"),
         "failure_rate",
         "score",
     )
 
 
-def _level_hash(level: str) -> Column:
-    return F.xxhash64("parameter_name", level)
+def _single_changes(base_settings: DataFrame, settings: DataFrame, effects: DataFrame) -> DataFrame:
+    """Each promising move of one base setting to another level, and the resulting combination."""
+    experience = settings.groupBy("model_id", *LEVEL).agg(
+        F.count("lift").alias("own_runs"), F.sum("lift").cast("double").alias("own_lift")
+    )
 
+    def with_effect(rows: DataFrame, name: str) -> DataFrame:
+        prior = f"{PRIOR_RUNS} * zeroifnull(effect)"
+        blend = F.expr(f"({prior} + zeroifnull(own_lift)) / ({PRIOR_RUNS} + zeroifnull(own_runs))")
+        known = lookup(rows, experience, ["model_id", *LEVEL], "left")
+        return known.withColumn(name, blend).drop("effect", "own_runs", "own_lift")
+
+    current = with_effect(base_settings.join(effects.select(*LEVEL, "effect"), LEVEL), "old_effect")
+    current = current.withColumnsRenamed({"level": "old_level", "value": "current_value"})
+    moves = with_effect(current.join(effects.where("is_proposed"), PARAMETER), "new_effect")
+    gain = F.col("new_effect") - F.col("old_effect")
+    score = (gain + OPTIMISM * F.col("uncertainty")) * (1 - F.col("failure_rate"))
+    swap = _level_hash("old_level").bitwiseXOR(_level_hash("level"))
+    scored = moves.withColumns({"gain": gain, "score": F.round(score, 9)}).where("score > 0")
+    return scored.withColumn("combination", F.col("combination").bitwiseXOR(swap))
+
+
+def _with_full_settings(trials: DataFrame, base_settings: DataFrame) -> DataFrame:
+    """Add the base run's tunable settings, which are few, with the trial's change applied."""
+    chosen = F.sort_array(F.collect_list(F.struct("parameter_name", "value")))
+    maps = base_settings.groupBy("run_id").agg(F.map_from_entries(chosen).alias("chosen"))
+    changed = "transform_values(chosen, (name, old) -> if(name = parameter_name, usual_value, old))"
+    return trials.join(maps, "run_id").withColumn("settings", F.to_json(F.expr(changed)))
 
-def _configurations(settings: DataFrame) -> DataFrame:
-    """Each run's tunable settings, which are few, and a hash of their `combination` of levels."""
-    return settings.groupBy("run_id", "model_id", "algorithm", "final_f1").agg(
-        F.sort_array(F.collect_list(F.struct("parameter_name", "level", "value"))).alias("chosen"),
-        F.bit_xor(_level_hash("level")).alias("combination"),
-    )
+
+def _level_hash(level: str) -> Column:
+    return F.xxhash64("parameter_name", level)
 
 
 def _level_effects(outcomes: DataFrame, settings: DataFrame) -> DataFrame:
@@ -100,7 +103,9 @@ def _level_effects(outcomes: DataFrame, settings: DataFrame) -> DataFrame:
     failure_rate = (F.count_if("failed") + 1) / (F.count("failed") + 2)
     level_sums = settings.groupBy(*LEVEL).agg(*lift_sums(), failure_rate.alias("failure_rate"))
     tunable = parameter_effects(outcomes, level_sums).where("is_common AND explained > 0")
-    priors = tunable.selectExpr(*PARAMETER, "runs AS all_runs", "noise", "explained / runs AS spread")
+    priors = tunable.selectExpr(
+        *PARAMETER, "runs AS all_runs", "noise", "explained / runs AS spread"
+    )
     spellings = settings.groupBy(*LEVEL, "value").count()
     usual = first_per_group(spellings, LEVEL, [F.desc("count"), "value"])
     trust = "zeroifnull(try_divide(runs * spread, runs * spread + noise))"

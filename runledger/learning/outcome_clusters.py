@@ -22,7 +22,8 @@ def run_outcome_clusters(registry: Registry, clusters: int = 6) -> DataFrame:
     courses = materialize(scored_runs(registry).select("run_id", *_COURSE).where(in_range))
     if courses.isEmpty():
         return courses.withColumn("cluster_id", F.lit(0))
-    points = courses.withColumn("features", array_to_vector(F.array(*_COURSE).cast("array<double>")))
+    coordinates = F.array(*_COURSE).cast("array<double>")
+    points = courses.withColumn("features", array_to_vector(coordinates))
     model = KMeans(k=clusters, seed=0, maxIter=40, tol=2e-3).fit(points)
 
     centres = model.clusterCenters()

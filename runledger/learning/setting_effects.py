@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.text_forms import parse_value
+from runledger.functions.text_forms import parse_value, plain_spelling
 from runledger.operators.joins import lookup
 from runledger.plans.runs import with_algorithm
 from runledger.plans.scores import with_final_f1
@@ -48,12 +48,14 @@ def run_levels(registry: Registry, outcomes: DataFrame) -> DataFrame:
     Numbers share a level with the nearest power of two, whatever their spelling. Other text goes
     by itself, ignoring case and surrounding spaces.
     """
-    settings = registry.hyperparameter.withColumn("number", parse_value("value", TYPE_OF_TAG["float"]))
+    number = parse_value("value", TYPE_OF_TAG["float"])
+    readings = {"number": number, "word": plain_spelling("value")}
     level = """CASE
-        WHEN number IS NULL THEN lower(trim(value))
+        WHEN number IS NULL THEN word
         WHEN number = 0 THEN '0'
         ELSE string(sign(number) * pow(2, round(log2(abs(number)))))
     END AS level"""
+    settings = registry.hyperparameter.withColumns(readings)
     levels = settings.selectExpr("run_id", "parameter_name", "value", level)
     return materialize(lookup(levels, outcomes, ["run_id"]))
 

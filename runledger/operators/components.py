@@ -18,8 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That lowest node itself has no row, just as a node without edges has none.
     """
     state = LoopState()
-    ends = edges.columns
-    links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    links = edges.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     links = links.where("high > low").distinct()
     checksum_before = None
     while True:

@@ -8,6 +8,8 @@ merely counted, and members that always occur together become one weighted bundl
   is the best partner for it, so each subset needs only that one, and no pairs are formed at all.
 - A set of many bundles is matched by prefix filtering (Bayardo et al., "Scaling Up All Pairs
   Similarity Search", 2007): similar sets must share one of their rarest bundles.
+
+Sets, bundles and subsets are all told apart by 128-bit hashes.
 """
 
 from pyspark.sql import DataFrame
@@ -17,10 +19,13 @@ from runledger.operators.joins import lookup
 from runledger.operators.scan import running_sum, scan
 from runledger.operators.sets import set_fingerprints
 from runledger.operators.top import first_per_group
+from runledger.session import shuffle_partitions
 from runledger.sources.scratch import materialize
 
 MAX_LISTED_BUNDLES = 10
 
+_KIND = ["block", "is_probe", "fingerprint"]
+_HASH = ["high", "low"]
 _SIMILARITY = "overlap / (size + match_size - overlap) AS similarity"
 
 
@@ -30,97 +35,104 @@ def nearest_sets(
     """Give (owner, block, match, similarity) for every probe that has members.
 
     `owners` has (owner, block, is_probe) and `members` has distinct (owner, member). The match is
-    a candidate of the same block; it is null if none reaches `threshold`, which must be above 0.
+    any best candidate of the same block, or null if none reaches `threshold`, which is above 0.
     """
     sets = materialize(owners.join(set_fingerprints(members, "owner", ["member"]), "owner"))
-    kind = ["block", "is_probe", "fingerprint"]
-    delegates = sets.groupBy(*kind).agg(F.min("owner").alias("owner"))
-    bundles = materialize(_shared_bundles(lookup(members, delegates, ["owner"])))
-    widths = bundles.groupBy("owner").agg((F.count("*") > max_listed).alias("is_wide"))
-    bundles = lookup(bundles, widths, ["owner"])
-
-    matches = _match_by_subsets(bundles.where("NOT is_wide"), threshold, max_listed)
-    if not widths.where("is_wide").isEmpty():
-        matches = matches.unionByName(_match_by_prefixes(materialize(bundles), threshold))
+    delegates = sets.groupBy(*_KIND).agg(F.min("owner").alias("owner"))
+    delegates = materialize(delegates.withColumn("set_id", F.monotonically_increasing_id()))
+    bundles = materialize(_shared_bundles(members.join(delegates, "owner")))
+
+    wide = bundles.groupBy("set_id").count().where(F.col("count") > max_listed)
+    if wide.isEmpty():
+        matches = _match_by_subsets(bundles, threshold, max_listed)
+    else:
+        marked = lookup(bundles, wide, ["set_id"], "left")
+        marked = materialize(marked.selectExpr("* EXCEPT (count)", "count IS NOT NULL AS is_wide"))
+        matches = _match_by_subsets(marked.where("NOT is_wide"), threshold, max_listed)
+        matches = matches.unionByName(_match_by_prefixes(marked, threshold))
+
     matches = matches.where(F.col("similarity") >= threshold)
-    best = first_per_group(matches, ["owner"], [F.desc("similarity"), "match"])
-    answers = delegates.join(best, "owner").drop("owner")
-    answered = lookup(sets.where("is_probe"), answers, kind, "left")
+    answers = (
+        first_per_group(matches, ["set_id"], [F.desc("similarity"), "match_id"])
+        .join(delegates.select("set_id", *_KIND), "set_id")
+        .join(delegates.selectExpr("set_id AS match_id", "owner AS match"), "match_id")
+    )
+    answered = lookup(sets.where("is_probe"), answers, _KIND, "left")
     return answered.select("owner", "block", "match", "similarity")
 
 
 def _shared_bundles(rows: DataFrame) -> DataFrame:
     """Each set's members that both sides have, bundled by the sets that they occur in."""
+    member = [F.xxhash64(F.lit(half), "block", "member").alias(f"member_{half}") for half in _HASH]
+    key = [f"member_{half}" for half in _HASH]
+    rows = materialize(rows.select("set_id", "is_probe", "fingerprint.size", *member))
+    sets = {half: F.bit_xor(F.xxhash64(F.lit(half), "set_id")) for half in _HASH}
+    # Hashing once more keeps the XORs of different subsets of bundles from cancelling out.
+    bundle = (F.xxhash64(sets[half]).alias(half) for half in _HASH)
     occurrences = (
-        rows.groupBy("block", "member")
-        .agg(
-            F.xxhash64(F.bit_xor(F.xxhash64("owner"))).alias("bundle"),
-            F.count("*").alias("frequency"),
-            F.count_if("is_probe").alias("probes"),
-        )
+        rows.groupBy(*key)
+        .agg(*bundle, F.count("*").alias("frequency"), F.count_if("is_probe").alias("probes"))
         .where("probes > 0 AND probes < frequency")
     )
-    size = F.col("fingerprint.size").alias("size")
-    bundled = lookup(rows, occurrences, ["block", "member"])
-    return bundled.groupBy("owner", "is_probe", size, "bundle", "frequency").agg(
-        F.count("*").alias("weight")
+    return (
+        lookup(rows, occurrences, key)
+        .groupBy("set_id", "is_probe", "size", *_HASH, "frequency")
+        .agg(F.count("*").alias("weight"))
     )
 
 
 def _match_by_subsets(bundles: DataFrame, threshold: float, max_listed: int) -> DataFrame:
     """Lower bounds on similarity, among which is each probe's true best."""
-
-    def over_chosen(field: str, operator: str) -> str:
-        terms = (f"if(getbit(chosen, {i}) = 1, parts[{i}].{field}, 0)" for i in range(max_listed))
-        return f" {operator} ".join(terms)
-
+    # Each bundle doubles the list: every subset so far, without it and with it.
+    all_subsets = """aggregate(
+        parts,
+        array((0L AS high, 0L AS low, 0L AS overlap)),
+        (found, part) -> found || transform(found, s -> (
+            s.high ^ part.high AS high, s.low ^ part.low AS low, s.overlap + part.weight AS overlap
+        ))
+    )"""
     # The subsets outnumber the sets, so Spark must not size these tasks by their input.
-    tasks = int(bundles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     subsets = (
-        bundles.repartition(tasks, "owner", "is_probe")
-        .groupBy("owner", "is_probe", "size")
-        .agg(F.collect_list(F.struct("bundle", "weight")).alias("parts"))
-        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(parts)) - 1)) AS chosen")
-        .selectExpr(
-            "owner",
-            "is_probe",
-            "size",
-            f"{over_chosen('bundle', '^')} AS subset",
-            f"{over_chosen('weight', '+')} AS overlap",
-        )
+        bundles.repartition(shuffle_partitions(bundles.sparkSession), "set_id")
+        .groupBy("set_id", "is_probe", "size")
+        .agg(F.collect_list(F.struct(*_HASH, "weight")).alias("parts"))
+        .selectExpr("set_id", "is_probe", "size", f"inline({all_subsets})")
         .where(F.col("overlap") / F.col("size") >= threshold)
     )
-    smallest = first_per_group(subsets.where("NOT is_probe"), ["subset"], ["size", "owner"])
-    partners = smallest.selectExpr("subset", "owner AS match", "size AS match_size")
-    return lookup(subsets.where("is_probe"), partners, ["subset"]).selectExpr(
-        "owner", "match", _SIMILARITY
+    smallest = (
+        subsets.where("NOT is_probe")
+        .groupBy(*_HASH)
+        .agg(F.min_by("set_id", "size").alias("match_id"), F.min("size").alias("match_size"))
     )
+    matched = lookup(subsets.where("is_probe"), smallest, _HASH)
+    return matched.selectExpr("set_id", "match_id", _SIMILARITY)
 
 
 def _match_by_prefixes(bundles: DataFrame, threshold: float) -> DataFrame:
     """The similarity of every pair that has a wide set in it and could reach the threshold."""
-    commonest_first = bundles.withColumn("rarity", -F.col("frequency"))
-    summed = scan(commonest_first, ["owner"], ["rarity", "bundle"], {"rest": running_sum("weight")})
-    # A pair's overlap is at most the weight from its rarest shared bundle on.
+    ranked = bundles.withColumn("rarity", -F.col("frequency"))
+    summed = scan(ranked, ["set_id"], ["rarity", *_HASH], {"rest": running_sum("weight")})
+    # A pair's overlap is at most the weight of its rarest shared bundle and all commoner ones.
     prefixes = summed.where(F.col("rest") / F.col("size") >= threshold)
     probes = prefixes.where("is_probe")
     candidates = prefixes.where("NOT is_probe").selectExpr(
-        "bundle", "owner AS match", "size AS match_size", "rest AS match_rest", "is_wide AS wide_match"
+        *_HASH, "set_id match_id", "size match_size", "rest match_rest", "is_wide match_is_wide"
     )
-    meetings = probes.where("is_wide").join(candidates, "bundle")
-    meetings = meetings.union(probes.where("NOT is_wide").join(candidates.where("wide_match"), "bundle"))
-    pair = ["owner", "size", "match", "match_size"]
+    of_wide_probes = probes.where("is_wide").join(candidates, _HASH)
+    of_others = probes.where("NOT is_wide").join(candidates.where("match_is_wide"), _HASH)
+    pair = ["set_id", "size", "match_id", "match_size"]
     pairs = (
-        meetings.selectExpr(*pair, "least(rest, match_rest) AS overlap")
+        of_wide_probes.union(of_others)
+        .selectExpr(*pair, "least(rest, match_rest) AS overlap")
         .selectExpr(*pair, _SIMILARITY)
         .where(F.col("similarity") >= threshold)
         .select(*pair)
         .distinct()
     )
     return (
-        pairs.join(bundles.select("owner", "bundle", "weight"), "owner")
-        .join(bundles.selectExpr("owner AS match", "bundle"), ["match", "bundle"])
+        pairs.join(bundles.select("set_id", *_HASH, "weight"), "set_id")
+        .join(bundles.selectExpr("set_id AS match_id", *_HASH), ["match_id", *_HASH])
         .groupBy(*pair)
         .agg(F.sum("weight").alias("overlap"))
-        .selectExpr("owner", "match", _SIMILARITY)
+        .selectExpr("set_id", "match_id", _SIMILARITY)
     )

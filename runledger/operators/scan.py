@@ -94,7 +94,7 @@ def group_sum(value: ColumnOrName) -> Calculation:
     )
 
 
-def _looking_back(value: ColumnOrName, reach: int, within: Callable, merge: Callable) -> Calculation:
+def _look_back(value: ColumnOrName, reach: int, within: Callable, merge: Callable) -> Calculation:
     """A calculation that carries the `reach` values before each segment, the latest first."""
 
     def carry(summary: Column, segments: WindowSpec) -> Column:
@@ -113,7 +113,7 @@ def previous(value: ColumnOrName, offset: int = 1) -> Calculation:
     def merge(within: Column, carried: Column, rows: WindowSpec) -> Column:
         return F.coalesce(within, F.get(carried, offset - F.row_number().over(rows)))
 
-    return _looking_back(value, offset, lambda rows: F.lag(value, offset).over(rows), merge)
+    return _look_back(value, offset, lambda rows: F.lag(value, offset).over(rows), merge)
 
 
 def moving_sum(value: ColumnOrName, length: int) -> Calculation:
@@ -128,7 +128,7 @@ def moving_sum(value: ColumnOrName, length: int) -> Calculation:
             total = total + F.coalesce(F.when(lacking > back, F.get(carried, back)), F.lit(0))
         return total
 
-    return _looking_back(value, length, within, merge)
+    return _look_back(value, length, within, merge)
 
 
 def following(value: ColumnOrName) -> Calculation:
@@ -181,13 +181,15 @@ def _scan_segments(
     types = dict(local.dtypes)
     # One row per segment, and their number is bounded by the number of shuffle partitions.
     carries = F.broadcast(_carries(segmented, calculations))
-    joined = local.withColumn(GROUP, group_of(by)).join(carries, [GROUP, SEGMENT], "left")
-    return joined.withColumns(
-        {
-            name: c.merge(F.col(name), F.col("_carried")[name], window).cast(types[name])
-            for name, c in calculations.items()
-        }
-    )
+    key = [GROUP, SEGMENT]
+    carried = F.col("_carried")
+
+    def result(name: str) -> Column:
+        merged = calculations[name].merge(F.col(name), carried[name], window).cast(types[name])
+        return F.when(carried.isNull(), F.col(name)).otherwise(merged)
+
+    joined = local.withColumn(GROUP, group_of(by)).join(carries, key, "left")
+    return joined.withColumns({name: result(name) for name in calculations})
 
 
 def _carries(segmented: DataFrame, calculations: Mapping[str, Calculation]) -> DataFrame:

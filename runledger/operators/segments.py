@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import computed_once
+from runledger.session import shuffle_partitions
 from runledger.sources.scratch import materialize
 
 GROUP, PLACE, SEGMENT, IS_SPLIT = "_group", "_place", "_segment", "_is_split"
@@ -35,7 +36,7 @@ def split_large_groups(
     A sample only chooses where to cut: it affects the balance of tasks, never a result.
     """
     spark = rows.sparkSession
-    most_segments = SEGMENTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_segments = SEGMENTS_PER_PARTITION * shuffle_partitions(spark)
     segment_rows = max(min_segment_rows(spark), row_count // most_segments)
     placed = rows.withColumns({GROUP: group_of(by), PLACE: F.struct(*order)})
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.operators.joins import lookup
+from runledger.session import shuffle_partitions
 from runledger.sources.scratch import materialize
 
 PAIR_BLOCK_SIZE = 1_000
@@ -53,6 +54,6 @@ def co_occurrences(
     seconds = dealt.drop("owners").toDF(owner, "second", "second_block", "first_block")
     key = [owner, "first_block", "second_block"]
     # The join's output dwarfs its input, so Spark must not size the tasks by the input.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     pairs = firsts.repartition(tasks, *key).join(seconds, key).where("first < second")
     return pairs.groupBy("first", "second").agg(F.sum("owners").alias("shared"))

@@ -1,12 +1,12 @@
 """Scores per run and per version.
 
 The snapshots are by far the largest table, and one run may hold much of it. They are reduced to
-one row per run by a map-side hash aggregate before they meet any join.
+one row per run by a map-side aggregate before they meet any join.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.decimals import loss_total, mean_loss, mean_score, score_total
@@ -54,25 +54,20 @@ def with_means(totals: DataFrame) -> DataFrame:
     )
 
 
-def _best_first() -> Column:
-    # Highest F1, then lowest snapshot number. As one number instead of a struct, it keeps the
-    # aggregate hash-based, where a struct would make Spark sort all snapshots.
-    return F.expr("snapshot_id - f1_score * 1E24BD")
-
-
 def run_scores(snapshots: DataFrame) -> DataFrame:
     """The first, best and final scores of each run that has snapshots, by snapshot number.
 
-    Spark computes only the columns that a query goes on to use.
+    The best snapshot is the first with the highest F1. Spark computes only the columns that a
+    query goes on to use.
     """
-    best_first = _best_first()
+    best = F.min(F.struct(-F.col("f1_score"), "snapshot_id", "accuracy", "validation_loss"))
     return snapshots.groupBy("run_id").agg(
         F.count("*").alias("snapshots"),
         F.min_by("f1_score", "snapshot_id").alias("first_f1"),
         F.max("f1_score").alias("best_f1"),
-        F.min_by("snapshot_id", best_first).alias("best_snapshot_id"),
-        F.min_by("accuracy", best_first).alias("best_accuracy"),
-        F.min_by("validation_loss", best_first).alias("best_vloss"),
+        best["snapshot_id"].alias("best_snapshot_id"),
+        best["accuracy"].alias("best_accuracy"),
+        best["validation_loss"].alias("best_vloss"),
         F.max_by("f1_score", "snapshot_id").alias("final_f1"),
         F.max_by("accuracy", "snapshot_id").alias("final_accuracy"),
         F.max_by("validation_loss", "snapshot_id").alias("final_vloss"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -27,14 +27,22 @@ def with_settings(
     runs: DataFrame, registry: Registry, settings: Mapping[str, str] = COMMON_SETTINGS
 ) -> DataFrame:
     """Add a column per setting; null if the run lacks it, tags it otherwise or spells it badly."""
-    name, tag = F.col("parameter_name"), F.col("data_type")
-    columns = (
-        F.max(F.when((name == setting) & (tag == kind), parse_value("value", TYPE_OF_TAG[kind])))
-        for setting, kind in settings.items()
-    )
-    wide = (
-        registry.hyperparameter.where(name.isin(*settings))
-        .groupBy("run_id")
-        .agg(*(column.alias(setting) for setting, column in zip(settings, columns)))
-    )
-    return runs.join(wide, "run_id", "left")
+
+    def is_setting(name: str) -> Column:
+        return (F.col("parameter_name") == name) & (F.col("data_type") == settings[name])
+
+    def typed(name: str) -> Column:
+        return F.when(is_setting(name), parse_value("value", TYPE_OF_TAG[settings[name]]))
+
+    # Text is joined as it is: with text among them, the aggregates below would need a sort.
+    texts = [name for name in settings if settings[name] == "string"]
+    others = [name for name in settings if name not in texts]
+    rows, wide = registry.hyperparameter, runs
+    for name in texts:
+        text = rows.where(is_setting(name)).select("run_id", F.col("value").alias(name))
+        wide = wide.join(text, "run_id", "left")
+    if others:
+        per_run = rows.where(F.col("parameter_name").isin(others)).groupBy("run_id")
+        values = per_run.agg(*(F.max(typed(name)).alias(name) for name in others))
+        wide = wide.join(values, "run_id", "left")
+    return wide.select(*runs.columns, *(f"`{name}`" for name in settings))

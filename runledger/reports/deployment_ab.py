@@ -82,11 +82,11 @@ def _side(scores: DataFrame, side: str, impute: bool) -> DataFrame:
 def deployment_ab_job(
     spark: SparkSession, registry_dir: AnyPath, output_dir: AnyPath | None = None
 ) -> DataFrame:
-    """Judge challengers, assuming scores where there are none, and export the report as CSV."""
+    """Compare challengers with baselines, assuming missing scores, and export that as CSV."""
     report = deployment_ab(load_registry(spark, registry_dir)).drop("deployment_id")
     return export_report(report, "deployment_ab", registry_dir, output_dir)
 
 
 def deployment_ab_observed_job(spark: SparkSession, registry_dir: AnyPath) -> DataFrame:
-    """Judge challengers against their baselines on observed scores only."""
+    """Compare challengers with their baselines on observed scores only."""
     return deployment_ab(load_registry(spark, registry_dir), impute=False)

@@ -59,11 +59,16 @@ def _best_results(registry: Registry) -> DataFrame:
 
 def dataset_lists(registry: Registry) -> DataFrame:
     """Per model, the sorted names of the datasets that its completed runs read in any split."""
-    uses = registry.dataset_used.select("run_id", "dataset_id")
-    pairs = uses.join(completed_runs(registry), "run_id").select("model_id", "dataset_id").distinct()
     names = registry.dataset_version.select("dataset_id", "dataset_name").distinct()
     listed = F.array_join(F.sort_array(F.collect_set("dataset_name")), " | ")
-    return lookup(pairs, names, ["dataset_id"]).groupBy("model_id").agg(listed.alias("datasets_used"))
+    return (
+        registry.dataset_used.join(completed_runs(registry), "run_id")
+        .select("model_id", "dataset_id")
+        .distinct()
+        .transform(lookup, names, ["dataset_id"])
+        .groupBy("model_id")
+        .agg(listed.alias("datasets_used"))
+    )
 
 
 def latest_deployments(registry: Registry) -> DataFrame:

@@ -2,7 +2,8 @@ WITH counted AS (
     SELECT u.*,
            (SELECT count(*) FROM training_run WHERE user_id = u.user_id) AS runs,
            (SELECT count(*) FROM model_artifact WHERE user_id = u.user_id) AS artifacts,
-           (SELECT coalesce(sum(file_size), 0) FROM model_artifact WHERE user_id = u.user_id) AS size,
+           (SELECT coalesce(sum(file_size), 0) FROM model_artifact WHERE user_id = u.user_id)
+               AS size,
            links.*
     FROM users u, LATERAL (
         SELECT count(*) FILTER (object_type = 'model') AS models,

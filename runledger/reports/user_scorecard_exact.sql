@@ -1,4 +1,5 @@
-SELECT user_id, concat_ws(' ', first_name, middle_name) || ' ' || last_name AS full_name, role, email,
+SELECT user_id, concat_ws(' ', first_name, middle_name) || ' ' || last_name AS full_name, role,
+       email,
        (SELECT count(*) FROM training_run WHERE user_id = u.user_id) AS runs_triggered,
        (SELECT count(*) FROM user_link
         WHERE user_id = u.user_id AND object_type = 'model' AND role = 'Owner') AS models_owned,

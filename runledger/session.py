@@ -10,9 +10,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# One run, model or account may hold a large share of a table. Unless forced, Spark leaves a
-# skewed join alone whenever splitting it would cost the next step a shuffle.
-SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+PLAN_SETTINGS = {
+    # One run, model or account may hold a large share of a table. Unless forced, Spark leaves a
+    # skewed join alone whenever splitting it would cost the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method. Stages that parse many columns reach this size, and
+    # run faster if Spark does not fuse them into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -32,7 +37,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    set_defaults(spark, SKEW_SETTINGS)
+    set_defaults(spark, PLAN_SETTINGS)
     return spark
 
 
@@ -43,6 +48,11 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def for_each(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -16,9 +16,16 @@ class Location:
     def __init__(self, spark: SparkSession, path: AnyPath):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        # Paths derived from this one share its file system, which is slow to look up.
+        self._origin = path._origin if isinstance(path, Location) else self
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        return self._related(f"{self.path}/{name}")
+
+    def _related(self, path: str) -> "Location":
+        location = Location(self.spark, path)
+        location._origin = self._origin
+        return location
 
     def __str__(self) -> str:
         return self.path
@@ -32,6 +39,8 @@ class Location:
 
     @cached_property
     def _file_system(self):
+        if self._origin is not self:
+            return self._origin._file_system
         settings = self.spark._jsparkSession.sessionState().newHadoopConf()
         return self._hadoop_path.getFileSystem(settings)
 
@@ -42,7 +51,7 @@ class Location:
     @property
     def parent(self) -> "Location":
         qualified = self._file_system.makeQualified(self._hadoop_path)
-        return Location(self.spark, qualified.getParent().toString())
+        return self._related(qualified.getParent().toString())
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from runledger.operators.joins import union_all
 from runledger.schema import REGISTRY_WRITE, STORED_TABLES, TABLES
-from runledger.session import SKEW_SETTINGS, for_each, set_defaults
+from runledger.session import PLAN_SETTINGS, for_each, set_defaults
 from runledger.sources import normalized
 from runledger.sources.location import AnyPath, Location
 
@@ -23,7 +23,7 @@ class Registry:
     """
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
-        set_defaults(spark, SKEW_SETTINGS)
+        set_defaults(spark, PLAN_SETTINGS)
         self.spark = spark
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}

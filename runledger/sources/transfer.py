@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runledger.operators.joins import union_all
 from runledger.schema import DEPLOYMENT
+from runledger.session import for_each
 from runledger.sources import normalized
 from runledger.sources.csv_files import export_csv, import_csv
 from runledger.sources.location import AnyPath, Location
@@ -40,6 +41,16 @@ def open_saved_registry(spark: SparkSession, path: AnyPath) -> dict[str, DataFra
     return tables
 
 
+def export_registry(registry: Registry, csv_dir: AnyPath) -> None:
+    """Write one `<table>.csv` folder per normalized table into a new folder: all or none."""
+    with publishing(Location(registry.spark, csv_dir)) as staging:
+
+        def export(name: str) -> None:
+            export_csv(normalized.unfold(name, registry.table), staging / f"{name}.csv")
+
+        for_each(registry.spark, export, normalized.SCHEMAS)
+
+
 def import_registry(spark: SparkSession, csv_dir: AnyPath, path: AnyPath) -> None:
     """Save a database dump of one `<table>.csv` per normalized table as a Parquet registry."""
     dump = Location(spark, csv_dir)
@@ -74,6 +85,15 @@ def registry_load_save_job(
     return describe_tables(open_saved_registry(spark, saved))
 
 
+def import_csv_dump_job(
+    spark: SparkSession, registry_dir: AnyPath, output_dir: AnyPath | None = None
+) -> DataFrame:
+    """Turn a CSV dump of the 15 normalized tables into a registry that all jobs can read."""
+    imported = output_folder(spark, output_dir) / "imported_registry"
+    import_registry(spark, registry_dir, imported)
+    return describe_tables(open_saved_registry(spark, imported))
+
+
 def deployment_csv_round_trip_job(
     spark: SparkSession, registry_dir: AnyPath, output_dir: AnyPath | None = None
 ) -> DataFrame:

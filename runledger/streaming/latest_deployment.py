@@ -14,7 +14,7 @@ _KEY = ["model_id", "environment"]
 
 
 def latest_per_environment(deployments: DataFrame) -> DataFrame:
-    """The latest deployment per model and environment, and their number; ties go to the lowest id."""
+    """Per model and environment: the rollouts, and the latest one; ties go to the lowest id."""
     newest_first = F.struct(timestamp("1970-01-01") - F.col("deployed_at"), "deployment_id")
     details = F.struct("deployment_id", "version_number", "status", "deployed_at")
     return (

@@ -1,6 +1,7 @@
 """New runs in the write feed, each paired with the update that finishes it."""
 
 from datetime import timedelta
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,4 +65,4 @@ def stream_run_turnaround_job(
     feed = read_stream(spark, registry_dir, REGISTRY_WRITE)
     output = output_folder(spark, output_dir) / "stream_run_turnaround"
     view = View(["run_id"], run_turnaround)
-    return keep_merged(feed, run_milestones, lambda rows: rows.distinct(), ["write_id"], output, view)
+    return keep_merged(feed, run_milestones, methodcaller("distinct"), ["write_id"], output, view)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from runledger.schema import Table
-from runledger.session import SKEW_SETTINGS, set_defaults
+from runledger.session import PLAN_SETTINGS, set_defaults
 from runledger.sources.location import AnyPath, Location
 from runledger.sources.registry import table_location
 
@@ -24,7 +24,7 @@ POLL_INTERVAL_SETTING = "spark.runledger.stream.pollInterval"
 
 def read_stream(spark: SparkSession, registry_dir: AnyPath, table: Table) -> DataFrame:
     """A table's files as a stream, with its declared schema."""
-    set_defaults(spark, {**SKEW_SETTINGS, **STATE_SETTINGS})
+    set_defaults(spark, {**PLAN_SETTINGS, **STATE_SETTINGS})
     folder = Location(spark, registry_dir)
     # A stream's path must be a folder or a pattern, and a table may be a single file.
     pattern = folder / f"{{{table_location(folder, table.name).name}}}"

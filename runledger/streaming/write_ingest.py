@@ -1,13 +1,23 @@
-"""Landing the raw write feed, once per write."""
+"""Landing the raw write feed, once per write.
 
+A write may be delivered again after any delay, so no watermark could bound the state of a
+streaming deduplication. The landed files serve as that state instead. Each batch is published as
+`writes/batch=<number>_<lowest id>_<highest id>/destination=<table>`, and a new batch is compared
+only with those whose range of ids overlaps its own.
+"""
+
+import re
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.calendar import duration
 from runledger.schema import DELETABLE, REGISTRY_WRITE, TARGET_TABLES
-from runledger.sources.location import AnyPath
+from runledger.sources.location import AnyPath, Location
+from runledger.sources.publish import publishing
+from runledger.sources.registry import empty_table
 from runledger.sources.scratch import output_folder
 from runledger.sources.write_feed import with_fields
 from runledger.streaming.runner import read_stream, run_stream
@@ -15,33 +25,62 @@ from runledger.streaming.runner import read_stream, run_stream
 DEAD_LETTER = "dead_letter"
 LATE_AFTER = timedelta(minutes=10)
 
+_BATCH_NAME = re.compile(r"batch=(?P<number>\d+)_(?P<lowest>-?\d+)_(?P<highest>-?\d+)")
+
 
-def route_writes(feed: DataFrame) -> DataFrame:
-    """Each write once, with its `destination` and whether it `is_late`.
+def route_writes(writes: DataFrame) -> DataFrame:
+    """Add each write's `destination`, and whether it `is_late`.
 
     A readable write of a kind that its table takes goes to that table, and any other to
-    `DEAD_LETTER`. A write may come again after any delay, so the stream remembers every write_id.
+    `DEAD_LETTER`.
     """
     table, kind = F.col("table_name"), F.col("write_kind")
     is_change = kind.isin("insert", "update") & table.isin(*TARGET_TABLES)
     is_delete = (kind == "delete") & table.isin(*DELETABLE)
     is_usable = F.col("fields").isNotNull() & (is_change | is_delete)
-    return with_fields(feed.dropDuplicates(["write_id"])).select(
-        *feed.columns,
+    return with_fields(writes).select(
+        *writes.columns,
         (F.col("received_at") - F.col("sent_at") > duration(LATE_AFTER)).alias("is_late"),
         F.when(is_usable, table).otherwise(DEAD_LETTER).alias("destination"),
     )
 
 
+def _landed_batches(landed: Location) -> list[re.Match]:
+    return [match for match in map(_BATCH_NAME.fullmatch, landed.child_names()) if match]
+
+
+def land_batch(landed: Location, delivered: DataFrame, number: int) -> None:
+    """Publish the writes that were not landed before, unless this very batch already was."""
+    earlier = _landed_batches(landed)
+    lowest, highest = delivered.agg(F.min("write_id"), F.max("write_id")).first()
+    if lowest is None or any(int(batch["number"]) == number for batch in earlier):
+        return
+    overlapping = [
+        (landed / batch.string).path
+        for batch in earlier
+        if int(batch["lowest"]) <= highest and lowest <= int(batch["highest"])
+    ]
+    fresh = delivered.distinct()
+    if overlapping:
+        reader = landed.spark.read.schema("write_id bigint").option("recursiveFileLookup", "true")
+        fresh = fresh.join(reader.parquet(*overlapping), "write_id", "left_anti")
+    with publishing(landed / f"batch={number}_{lowest}_{highest}") as staging:
+        route_writes(fresh).write.partitionBy("destination").parquet(staging.path)
+
+
+def read_landed(landed: Location) -> DataFrame:
+    """All landed writes, with their payloads and destinations."""
+    nothing = route_writes(empty_table(landed.spark, REGISTRY_WRITE.spark_schema))
+    return landed.read_parquet(nothing.schema).drop("batch") if _landed_batches(landed) else nothing
+
+
 def stream_write_ingest_job(
     spark: SparkSession, registry_dir: AnyPath, output_dir: AnyPath | None = None
 ) -> DataFrame:
     """Land each write once under its table, with unusable ones set aside as dead letters."""
     output = output_folder(spark, output_dir) / "stream_write_ingest"
-    routed = route_writes(read_stream(spark, registry_dir, REGISTRY_WRITE))
-    landed = output / "writes"
-    writer = routed.writeStream.format("parquet").partitionBy("destination")
-    run_stream(writer.option("path", landed.path), output)
-    return landed.read_parquet(routed.schema).select(
+    feed = read_stream(spark, registry_dir, REGISTRY_WRITE)
+    run_stream(feed.writeStream.foreachBatch(partial(land_batch, output / "writes")), output)
+    return read_landed(output / "writes").select(
         "write_id", "table_name", "write_kind", "sent_at", "destination", "is_late"
     )

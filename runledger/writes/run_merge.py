@@ -20,7 +20,10 @@ _VALUES = [column for column in TRAINING_RUN.columns if column != "run_id"]
 
 
 def screen_run_writes(feed: DataFrame) -> DataFrame:
-    """The writes to training_run, typed, with a `skip_reason` for those that cannot apply."""
+    """The writes to training_run, typed and computed once, with the columns that each `named`.
+
+    Those that cannot apply have a `skip_reason`, and only they keep their payload.
+    """
     fields = TRAINING_RUN.fields
     required = [field for field in fields if not field.nullable]
     nulled = (f"({is_named(f.name)} AND {given(f.name)} IS NULL)" for f in required)
@@ -37,7 +40,10 @@ def screen_run_writes(feed: DataFrame) -> DataFrame:
     cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in reasons.items())
     writes = with_fields(feed.where(F.col("table_name") == TRAINING_RUN.name))
     typed = writes.withColumns(typed_columns(TRAINING_RUN))
-    return typed.withColumn("skip_reason", F.expr(f"CASE {cases} END"))
+    skip_reason = F.expr(f"CASE {cases} END")
+    screened = typed.withColumns({"named": F.map_keys("fields"), "skip_reason": skip_reason})
+    skipped_payload = F.expr("if(skip_reason IS NULL, NULL, payload)")
+    return materialize(screened.drop("fields").withColumn("payload", skipped_payload))
 
 
 def _net_changes(writes: DataFrame) -> DataFrame:
@@ -47,7 +53,8 @@ def _net_changes(writes: DataFrame) -> DataFrame:
     reset = f"struct(write_id, write_kind, {', '.join(_VALUES)})"
     updates = (
         f"max(struct(write_id, {column} AS value))"
-        f" FILTER (WHERE write_kind = 'update' AND {is_named(column)}) AS new_{column}"
+        f" FILTER (WHERE write_kind = 'update' AND array_contains(named, '{column}'))"
+        f" AS new_{column}"
         for column in _VALUES
     )
     aggregates = [f"max({reset}) FILTER (WHERE write_kind <> 'update') AS reset", *updates]
@@ -60,7 +67,7 @@ def merge_runs(runs: DataFrame, writes: DataFrame) -> DataFrame:
     An insert adds or replaces a run, an update changes the columns it names if the run is there
     at that point, and a delete removes it. Merging the same writes again changes nothing.
     """
-    changes = materialize(_net_changes(writes))
+    changes = _net_changes(writes)
     kept = runs.join(changes, "run_id", "left").where("reset IS NULL")
     inserted = changes.where("reset.write_kind = 'insert'").select(
         "*", *(f"reset.{column}" for column in _VALUES)

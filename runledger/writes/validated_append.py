@@ -104,7 +104,7 @@ def _resolve(findings: DataFrame, registry: Registry) -> DataFrame:
     Of the inserts that claim an address only the first can be accepted, so a foreign key that
     the stored tables do not satisfy depends on exactly one other batch.
     """
-    stored = _addresses_in_store(registry).join(findings, "address", "left_semi")
+    stored = _addresses_in_store(registry).join(findings.select("address").distinct(), "address")
     claims = findings.where("needs = 'free'").select("address", "write_id", "batch_id")
     holders = (
         claims.unionByName(stored, allowMissingColumns=True)
@@ -118,14 +118,15 @@ def _resolve(findings: DataFrame, registry: Registry) -> DataFrame:
     is_settled = """CASE needs
         WHEN 'free' THEN NOT is_stored AND write_id = first_write
         WHEN 'held' THEN is_stored END"""
+    parent_table = "substring_index(address, '|', -1)"
     # A row may not lean on a pending row of its own table.
-    can_wait = "needs = 'held' AND address[0] <> table_name"
+    can_wait = f"needs = 'held' AND {parent_table} <> table_name"
     return (
         lookup(findings, holders, ["address"], "left")
         .where(f"({is_settled}) IS NOT TRUE")
         .selectExpr(
             *_FAULT,
-            "address[0] AS parent_table",
+            f"{parent_table} AS parent_table",
             f"if({can_wait}, first_batch, NULL) AS parent_batch",
         )
     )
@@ -147,7 +148,7 @@ def find_faults(inserts: DataFrame, registry: Registry) -> DataFrame:
     # A refusal passes down one generation of tables at a time.
     for _ in range(max(map(_ancestry, TARGET_TABLES))):
         refused = faults.selectExpr("table_name AS parent_table", "batch_id AS parent_batch")
-        stranded = unsettled.join(refused, ["parent_table", "parent_batch"], "left_semi")
+        stranded = lookup(unsettled, refused.distinct(), refused.columns, "left_semi")
         faults = own_faults.unionByName(stranded.select(*_FAULT))
     return materialize(faults)
 
@@ -162,7 +163,8 @@ def validated_append(registry: Registry) -> dict[str, DataFrame]:
     faults = find_faults(inserts, registry)
     broken = faults.groupBy("write_id").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
     judged = inserts.join(broken, "write_id", "left")
-    accepted = inserts.join(faults, _BATCH, "left_anti")
+    refused = materialize(faults.select(*_BATCH).distinct())
+    accepted = inserts.join(refused, _BATCH, "left_anti")
 
     def appended(table: Table) -> DataFrame:
         empty_lists = {field.name: F.array() for field in table.fields if field.type == TEXT_LIST}
@@ -176,7 +178,7 @@ def validated_append(registry: Registry) -> dict[str, DataFrame]:
             F.count("rules").alias("bad_rows"),
             (F.count("rules") == 0).alias("accepted"),
         ),
-        "quarantine": judged.join(faults, _BATCH, "left_semi").select(
+        "quarantine": judged.join(refused, _BATCH, "left_semi").select(
             *_WRITE, "payload", F.coalesce("rules", F.array()).alias("broken_rules")
         ),
     }

@@ -86,7 +86,7 @@ class _Maker:
         if name in KINDS or name == "compared_with":
             return self.id(name if name in KINDS else "deployment_id")
         if name == "object_id":
-            return self.id("user_id" if row["object_type"] == "users" else f"{row['object_type']}_id")
+            return self.id(row["object_type"].removesuffix("s") + "_id")
         if name in ("data_type", "value"):
             tag, values = SETTINGS[row["parameter_name"]]
             return self.pick([tag], ["string"]) if name == "data_type" else self.pick(values)
@@ -94,11 +94,13 @@ class _Maker:
             start = row.get("start_time") or row["deployed_at"]
             return start + self.pick(OFFSETS, [timedelta(days=3), timedelta(seconds=-1)], 0.15)
         if name == "file_types":
-            return [self.pick(["log", "onnx"], [None, "", "LOG"], 0.3) for _ in range(self.pick([0, 1, 3]))]
+            entries = range(self.pick([0, 1, 3]))
+            return [self.pick(["log", "onnx"], [None, "", "LOG"], 0.3) for _ in entries]
         if (table, name) == ("training_run", "status") and self.chance(0.8):
             return self.pick(["Completed", "Completed", "Completed", "Failed", "Failed"])
         if field.allowed:
-            listed = field.allowed.get(row["object_type"], ["Owner"]) if field.allowed_by else field.allowed
+            lists = field.allowed
+            listed = lists.get(row["object_type"], ["Owner"]) if field.allowed_by else lists
             return self.pick(listed[: 2 if table == "model" else 5], [listed[0].upper(), ""])
         return self.plain_value(field)
 
@@ -177,7 +179,9 @@ class _Maker:
 
         def is_given(field: schema.Field) -> bool:
             if kind == "update":
-                return field.name in table.key or self.chance(0.8 if field.name == "status" else 0.3)
+                return field.name in table.key or self.chance(
+                    0.8 if field.name == "status" else 0.3
+                )
             return not (field.default or field.nullable) or self.chance(0.75)
 
         return {field.name: row[field.name] for field in table.writable_fields if is_given(field)}
@@ -211,6 +215,8 @@ class _Maker:
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of all tables, the write feed included."""
     maker = _Maker(seed)
-    stored = {table.name: complete(table.name, maker.table(table)) for table in schema.STORED_TABLES}
+    stored = {
+        table.name: complete(table.name, maker.table(table)) for table in schema.STORED_TABLES
+    }
     maker.add_reruns(stored)
     return {**stored, "registry_write": maker.feed(stored)}

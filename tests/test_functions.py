@@ -21,13 +21,17 @@ from tests.comparing import rows_of
 TEXTS = [None, "", " ", "5", "5.", ".5", ".", "+.5E+0", " 1e-3 ", "\t1", "1\n", "1e", "e1", "--1"]
 TEXTS += ["1e-3f", "0,5", "NaN", "Infinity", "0x10", "1_0", "١", "1 1", "-0", "0" * 60 + "7"]
 TEXTS += ["9.99994", "9.99995", "-9.99995", "0.00005", "-0.00005", "0.0000" + "4" + "9" * 60]
-TEXTS += ["999999.99994", "999999.99995", "0e99", "1e-999999999", "1e999999999", "1" + "0" * 50 + "e-50"]
+TEXTS += [
+    "999999.99994", "999999.99995", "0e99", "1e-999999999", "1e999999999", "1" + "0" * 50 + "e-50"
+]
 TEXTS += [str(number) for number in (2**63 - 1, 2**63, -(2**63), -(2**63) - 1)]
 TEXTS += ["true", "FALSE", "tRuE", " true", "yes", "t", "\U0001f600" * 20, "\U0001f600" * 21]
 TEXTS += [uuid_of(10, 1), uuid_of(10, 1).upper(), uuid_of(10, 1) + "\n", uuid_of(10, 1)[1:]]
 TEXTS += [f"2024-02-29 23:59:59{end}" for end in ("", ".", ".5", ".123456", ".1234567", "Z", " ")]
 TEXTS += ["2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01 23:59:60", "2024-1-1 00:00:00"]
-TEXTS += ["2024-01-01T00:00:00", "0000-01-01 00:00:00", "1582-10-10 00:00:00", "2025-03-09 02:30:00"]
+TEXTS += [
+    "2024-01-01T00:00:00", "0000-01-01 00:00:00", "1582-10-10 00:00:00", "2025-03-09 02:30:00"
+]
 
 
 def half_up(value: Fraction, places: int) -> Fraction:
@@ -61,8 +65,12 @@ def test_magnitudes_compare_exactly_beyond_double_precision(spark):
 def test_only_one_complete_json_object_is_read(spark):
     # The broken texts are made up for the test.
     broken = [None, "", "null", "7", '"text"', '{"a": "1"', '{"a": "1"} x', '{"a": "1"}{"b": "2"}']
-    broken += ['{"a": "1"}, {"end": "0"}]', '[{"a": "1"}]', "{'a': '1'}", '{"a": "1",}', '{"a": "\n"}']
-    sound = {"{}": {}, ' {"a": null, "A": "\\u00e9", "end": ""}\n': {"a": None, "A": "é", "end": ""}}
+    broken += [
+        '{"a": "1"}, {"end": "0"}]', '[{"a": "1"}]', "{'a': '1'}", '{"a": "1",}', '{"a": "\n"}'
+    ]
+    sound = {
+        "{}": {}, ' {"a": null, "A": "\\u00e9", "end": ""}\n': {"a": None, "A": "é", "end": ""}
+    }
     texts = frame(spark, [(text,) for text in [*broken, *sound]], "text string")
 
     assert dict(rows_of(with_json_map(texts, "text", "fields"))) == dict.fromkeys(broken) | sound

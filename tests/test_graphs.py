@@ -66,7 +66,9 @@ def test_lineage_components_ignore_missing_ends_and_keep_types_apart(registry_of
 
 
 def test_lineage_influence_is_weighted_page_rank(spark, awkward, awkward_dir):
-    models = {r["run_id"]: r["model_id"] for r in awkward["training_run"] if r["status"] == "Completed"}
+    models = {
+        r["run_id"]: r["model_id"] for r in awkward["training_run"] if r["status"] == "Completed"
+    }
     links = defaultdict(Counter)
     for run, dataset in {(use["run_id"], use["dataset_id"]) for use in awkward["dataset_used"]}:
         if run in models:
@@ -74,7 +76,9 @@ def test_lineage_influence_is_weighted_page_rank(spark, awkward, awkward_dir):
             links["dataset", dataset]["model", models[run]] += 1
     scores = dict.fromkeys(links, 1 / len(links))
     for _ in range(20):
-        inflow = {n: sum(scores[o] * w / links[o].total() for o, w in links[n].items()) for n in links}
+        inflow = {
+            n: sum(scores[o] * w / links[o].total() for o, w in links[n].items()) for n in links
+        }
         scores = {node: 0.15 / len(links) + 0.85 * inflow[node] for node in links}
 
     found = rows_of(lineage_influence(load_registry(spark, awkward_dir)))

@@ -3,12 +3,14 @@
 from collections import defaultdict
 
 from runledger import load_registry
-from runledger.integrity.audit import CHECK_KINDS, read_audited, registry_audit_job
+from runledger.integrity.audit import CHECK_KINDS, registry_audit_job
 from runledger.integrity.pending_writes import check_types_job
 from runledger.integrity.row_checks import check_enums
+from runledger.integrity.stored_rows import check_stored_rows
 from runledger.plain_sql import plain_sql
 from runledger.schema import STORED_TABLES, TARGET_TABLES
 from tests.brute_force import in_effect_order, key_of, malformed_columns, unlisted_values
+from tests.building import setting, uuid_of
 from tests.comparing import assert_same_rows, duckdb_over, rows_of
 
 
@@ -46,9 +48,26 @@ def test_each_malformed_value_is_reported_once_per_write(spark, awkward, awkward
     assert_same_rows(rows_of(check_types_job(spark, awkward_dir)), expected)
 
 
+def test_stored_rows_are_checked_for_types_nulls_and_repeated_keys(registry_of):
+    run = uuid_of(1, 1)
+    settings = [(run, "sound", "1"), (run, "twice", "1"), (run, "twice", "2"), (run, "empty", None)]
+    settings += [(run, "long", "é" * 256), (run, "just fits", "é" * 255), ("17", "sound", "1")]
+
+    found = check_stored_rows(registry_of(hyperparameter=[setting(*row) for row in settings]))
+
+    assert sorted(rows_of(found)) == [
+        ("hyperparameter", "key", f"{run}|twice"),
+        ("hyperparameter", "not_null:value", f"{run}|empty"),
+        ("hyperparameter", "type:run_id", "17|sound"),
+        ("hyperparameter", "type:value", f"{run}|long"),
+    ]
+
+
 def test_the_audit_agrees_with_the_single_checks(spark, awkward, awkward_dir, tmp_path):
     found = [(*row[:3], "enum") for row in all_unlisted_values(awkward)]
-    checks = {"unique": "unique", "orphan": "foreign_keys", "range": "ranges", "row_rule": "row_rules"}
+    checks = {
+        "unique": "unique", "orphan": "foreign_keys", "range": "ranges", "row_rule": "row_rules"
+    }
     with duckdb_over(awkward_dir) as connection:
         for kind, check in checks.items():
             rows = connection.sql(plain_sql()[f"check_{check}"]).fetchall()
@@ -66,9 +85,11 @@ def test_the_audit_agrees_with_the_single_checks(spark, awkward, awkward_dir, tm
     ]
     assert_same_rows(rows_of(summary), counts)
     audit = tmp_path / "registry_audit"
-    assert_same_rows(rows_of(spark.read.parquet(str(audit / "violations.parquet"))), list(set(found)))
+    assert_same_rows(
+        rows_of(spark.read.parquet(str(audit / "violations.parquet"))), list(set(found))
+    )
     for verdict, is_bad in [("passing", False), ("quarantined", True)]:
-        part = read_audited(spark, audit, verdict)
+        part = load_registry(spark, audit / verdict)
         for table in STORED_TABLES:
             bad = bad_keys[table.name, "any"]
             rows = [row for row in awkward[table.name] if (row_key(table, row) in bad) == is_bad]

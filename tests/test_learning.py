@@ -111,7 +111,9 @@ def test_recommendations_beat_popularity_on_later_use(spark, data_dir):
     assert suggested.keys() == past.keys()
     assert all(len((suggested[user] - past[user]) & users.keys()) == 5 for user in past)
     hits = sum(bool(suggested[user] & later[user]) for user in past)
-    plain = sum(bool(later[u].intersection([d for d in popular if d not in past[u]][:5])) for u in past)
+    plain = sum(
+        bool(later[u].intersection([d for d in popular if d not in past[u]][:5])) for u in past
+    )
     assert hits > 1.5 * plain
 
 
@@ -179,7 +181,9 @@ def test_suggested_trials_borrow_from_other_models_and_are_untried(tuned):
     suggestions = sorted(next_trial_suggestions(tuned).collect())
 
     best = next(row for row in suggestions if row.model_id == "novice")
-    assert (best.position, best.parameter_name, best.suggested_value) == (1, "learning_rate", "0.01")
+    assert (
+        best.position, best.parameter_name, best.suggested_value
+    ) == (1, "learning_rate", "0.01")
     assert json.loads(best.settings)["learning_rate"] == "0.01"
     assert best.expected_f1 - float(best.base_f1) == pytest.approx(0.16, abs=0.05)
 

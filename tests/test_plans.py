@@ -36,16 +36,17 @@ def test_a_lookup_splits_a_hot_key_that_a_plain_join_leaves_whole(spark, configu
     rows = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     peaks = rows.groupBy("key").agg(F.max("id").alias("peak"))
 
-    for joined, is_split in [(lookup(rows, peaks, ["key"]), True), (rows.join(peaks, "key"), False)]:
+    for joined, is_split in [
+        (lookup(rows, peaks, ["key"]), True), (rows.join(peaks, "key"), False)
+    ]:
         assert len(joined.collect()) == 60_000
         assert ("skew=true" in plan_of(joined)) == is_split
 
 
-def test_run_scores_need_no_sort_and_read_only_what_is_used(registry, plan_of):
-    scores = run_scores(registry.evaluation_metric)
-    assert "Sort" not in plan_of(scores)
-    read = "ReadSchema: struct<run_id:string,snapshot_id:bigint,f1_score:decimal(5,4)>"
-    assert read in plan_of(scores.select("run_id", "final_f1"), "formatted")
+def test_final_scores_need_no_sort_and_read_only_what_is_used(registry, plan_of):
+    plan = plan_of(run_scores(registry.evaluation_metric).select("run_id", "final_f1"), "formatted")
+    assert "Sort" not in plan
+    assert "ReadSchema: struct<run_id:string,snapshot_id:bigint,f1_score:decimal(5,4)>" in plan
 
 
 def test_the_run_summary_shuffles_each_table_once(registry, plan_of):

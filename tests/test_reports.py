@@ -27,13 +27,17 @@ def shown(result, *columns):
 
 
 def test_a_model_appears_once_per_tie_and_ranks_leave_gaps(registry_of):
-    runs = [("1", "A", "v", [0.9, 0.1, 0.9]), ("2", "B", "v", [0.8]), ("3", "B", "v", [1], "Failed")]
+    runs = [
+        ("1", "A", "v", [0.9, 0.1, 0.9]), ("2", "B", "v", [0.8]), ("3", "B", "v", [1], "Failed")
+    ]
     report = model_leaderboard(registry_of(**experiment(*runs)))
     assert shown(report, "model_name", "global_rank") == ["A 1", "A 1", "B 3"]
 
 
 def test_version_means_weigh_snapshots_and_versions_sort_as_text(registry_of):
-    first = [("1", "A", "v1.0.0", [0.2, 0.4, 0.6]), ("2", "A", "v1.0.0", [1]), ("3", "A", "v1.0.0", [])]
+    first = [
+        ("1", "A", "v1.0.0", [0.2, 0.4, 0.6]), ("2", "A", "v1.0.0", [1]), ("3", "A", "v1.0.0", [])
+    ]
     later = [("4", "A", "v1.2.0", [0.6]), ("5", "A", "v1.10.0", [0.9])]
     report = version_deltas(registry_of(**experiment(*first, *later)))
     assert shown(report, "version_no", "avg_f1", "run_count", "f1_delta_vs_prev") == [
@@ -47,7 +51,9 @@ def test_storage_is_fanned_out_or_exact(registry_of):
     registry = registry_of(
         users=[{"first_name": "A", "middle_name": "", "last_name": "B"}, {"user_id": "idle"}],
         training_run=[{"run_id": run, "user_id": "x"} for run in "123"],
-        user_link=[{"object_type": "model", "object_id": r, "role": r} for r in ("Owner", "Viewer")],
+        user_link=[
+            {"object_type": "model", "object_id": r, "role": r} for r in ("Owner", "Viewer")
+        ],
         model_artifact=[{"user_id": "x", "file_size": 2**30}],
     )
     columns = ("full_name", "models_owned", "total_storage_gb")
@@ -134,7 +140,9 @@ def test_lifecycle_status_follows_the_latest_deployment(registry_of):
 
 @pytest.mark.parametrize("baseline_runs, is_spike", [(10, False), (11, True)])
 def test_a_day_exactly_on_the_failure_limit_is_no_spike(registry_of, baseline_runs, is_spike):
-    runs = [{"run_id": str(n), "status": "Completed" if n else "Failed"} for n in range(baseline_runs)]
+    runs = [
+        {"run_id": str(n), "status": "Completed" if n else "Failed"} for n in range(baseline_runs)
+    ]
     runs += [{"status": "Failed", "start_time": START + timedelta(28)}]
     days = failure_spike_days(registry_of(training_run=runs)).orderBy("day")
     assert rows_of(days, "is_spike") == [(False,), (is_spike,)]
@@ -169,7 +177,9 @@ def test_a_stopped_suite_resumes_and_exports_in_order(
         )
         suite.report_suite_export_job(spark, awkward_dir, tmp_path)
     finished = set(tmp_path.glob("*/part-*"))
-    assert {path.name for path in tmp_path.iterdir()} == {*ORDERS, QUARANTINE} - {"monthly_activity"}
+    assert {
+        path.name for path in tmp_path.iterdir()
+    } == {*ORDERS, QUARANTINE} - {"monthly_activity"}
 
     described = rows_of(suite.report_suite_export_job(spark, awkward_dir, tmp_path))
 

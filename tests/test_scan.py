@@ -62,7 +62,9 @@ def test_every_calculation_matches_a_loop(rows):
 
 def test_as_of_counts_events_up_to_and_including_the_moment(spark, rows):
     moments = [(key, time) for key in ("hot", "cold1", "absent") for time in (-10, 0, 0, 3, 99)]
-    totals = {("key",): {"own": window.running_sum("step")}, (): {"all": window.running_max("step")}}
+    totals = {
+        ("key",): {"own": window.running_sum("step")}, (): {"all": window.running_max("step")}
+    }
 
     found = as_of(frame(spark, moments, "key string, time int"), "time", rows, "value", totals, 500)
 
@@ -85,7 +87,9 @@ def test_medians_and_average_ranks_are_exact(rows):
 def test_a_group_with_a_third_of_the_rows_is_cut_evenly(spark, configure):
     configure(MIN_ROWS_SETTING, 1_000)
     configure("spark.sql.shuffle.partitions", 16)
-    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "id * id AS step")
+    rows = spark.range(300_000).selectExpr(
+        "if(id % 3 = 0, -1, id % 5000) AS key", "id * id AS step"
+    )
 
     sizes = split_large_groups(rows, ["key"], ["step"], 300_000).groupBy("key", SEGMENT).count()
 

@@ -21,7 +21,9 @@ def assert_best_matches(found, owners, sets, threshold):
         rivals = (other for other in sets if owners[other] == (block, False))
         exact = {r: len(sets[owner] & sets[r]) / len(sets[owner] | sets[r]) for r in rivals}
         best = max(exact.values(), default=0)
-        assert (exact.get(match), similarity) == ((best, best) if best >= threshold else (None, None))
+        assert (exact.get(match), similarity) == (
+            (best, best) if best >= threshold else (None, None)
+        )
     assert {match is None for _, _, match, _ in found} == {True, False}
 
 
@@ -76,6 +78,8 @@ def test_fingerprints_see_column_boundaries_and_pairings_but_not_order(spark):
     rows = [(owner, *member) for owner, members in enumerate(sets) for member in members]
     table = frame(spark, rows, "owner int, name string, value string")
 
-    prints = dict(rows_of(set_fingerprints(table, "owner", ["name", "value"]), "owner", "fingerprint"))
+    prints = dict(
+        rows_of(set_fingerprints(table, "owner", ["name", "value"]), "owner", "fingerprint")
+    )
 
     assert prints[3] == prints[5] and len(set(prints.values())) == 5

@@ -11,17 +11,24 @@ from hypothesis import strategies as st
 
 from runledger import Registry, load_registry
 from runledger.schema import DEPLOYMENT, STORED_TABLES
-from runledger.sources import normalized, versioned
+from runledger.sources import versioned
 from runledger.sources.csv_files import export_csv, import_csv
 from runledger.sources.location import Location
 from runledger.sources.publish import publish_once, publishing
 from runledger.sources.registry import SchemaMismatch
 from runledger.sources.scratch import LoopState, materialize, shared_folder
-from runledger.sources.transfer import import_registry, open_saved_registry, save_registry
+from runledger.sources.transfer import (
+    export_registry,
+    import_csv_dump_job,
+    open_saved_registry,
+    save_registry,
+)
 from tests.building import frame, write_registry
 from tests.comparing import assert_same_rows, rows_of
 
-HARD_TEXTS = ["", " ", ' a, "b" ', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "a\r", "\n", "#a"]
+HARD_TEXTS = [
+    "", " ", ' a, "b" ', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "a\r", "\n", "#a"
+]
 HARD_TEXTS += ["\x00", '"\x00', "\ufeffa", "\t", "null", " NULL", "\U0001f600", "x" * 100_000, None]
 
 
@@ -66,13 +73,13 @@ def test_verification_finds_missing_and_mistyped_columns(spark, tmp_path, damage
 def test_a_registry_survives_the_normalized_layout_and_a_csv_dump(spark, data_dir, tmp_path):
     original = load_registry(spark, data_dir / "sf0.001")
     save_registry(original, tmp_path / "saved")
-    for name in open_saved_registry(spark, tmp_path / "saved"):
-        export_csv(spark.sql(f"SELECT * FROM {name}"), tmp_path / "dump" / f"{name}.csv")
+    export_registry(load_registry(spark, tmp_path / "saved"), tmp_path / "dump")
 
-    import_registry(spark, tmp_path / "dump", tmp_path / "imported")
+    described = rows_of(import_csv_dump_job(spark, tmp_path / "dump", tmp_path))
 
-    assert len(normalized.SCHEMAS) == 15
-    copy = load_registry(spark, tmp_path / "imported", verify=True)
+    assert len(described) == 15
+    assert ("deploys", spark.sql("SELECT deployment_role FROM deploys").count(), 0) in described
+    copy = load_registry(spark, tmp_path / "imported_registry", verify=True)
     for table in STORED_TABLES:
         as_set = "sort_array(array_distinct(array_compact(file_types)))"
         columns = [as_set if column == "file_types" else column for column in table.columns]
@@ -117,7 +124,9 @@ def test_an_output_is_reused_only_for_the_same_input(spark, tmp_path):
 def test_upserts_replace_whole_keys_across_rewrites_and_stops(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "CHANGES_BEFORE_REWRITE", 3)
     schema = "key string, value int"
-    table = versioned.VersionedTable(Location(spark, tmp_path), frame(spark, [], schema).schema, ["key"])
+    table = versioned.VersionedTable(
+        Location(spark, tmp_path), frame(spark, [], schema).schema, ["key"]
+    )
     expected = []
     assert rows_of(table.read()) == expected
 

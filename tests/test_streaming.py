@@ -32,7 +32,9 @@ def test_a_shuffled_and_interrupted_stream(spark, name, awkward, tmp_path, confi
     rows = Random(0).sample(awkward[streamed], len(awkward[streamed]))
 
     def deliver(part: int) -> None:
-        write_table(registry_dir / f"{streamed}.parquet" / f"{part}.parquet", streamed, rows[part::3])
+        write_table(
+            registry_dir / f"{streamed}.parquet" / f"{part}.parquet", streamed, rows[part::3]
+        )
 
     deliver(0)
     deliver(1)

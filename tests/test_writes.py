@@ -93,7 +93,9 @@ def test_a_refusal_passes_down_to_every_generation_in_any_write_order(registry_o
         kinds = {"problem_type": "NLP", "category": "Other", "license_type": license_type}
         payloads = {
             "hyperparameter": {**run, "parameter_name": "n", "data_type": "int", "value": "1"},
-            "training_run": {**run, **version, "status": "Failed", "start_time": "2025-01-01 00:00:00"},
+            "training_run": {
+                **run, **version, "status": "Failed", "start_time": "2025-01-01 00:00:00"
+            },
             "model_version": {**version, "algorithm": "a", "status": "Staging", "description": ""},
             "model": {**version, **kinds, "model_name": "m", "description": ""},
         }
@@ -223,7 +225,9 @@ def test_a_cascade_removes_what_it_logs_and_makes_no_orphan(spark, awkward, awkw
 
 
 def test_erased_users_leave_their_work_behind(spark, awkward, awkward_dir, tmp_path):
-    erased = {row.user_id for row in delete_users_set_null_job(spark, awkward_dir, tmp_path).collect()}
+    erased = {
+        row.user_id for row in delete_users_set_null_job(spark, awkward_dir, tmp_path).collect()
+    }
     remaining = load_registry(spark, tmp_path / "tables_after_erasure")
 
     assert erased
