@@ -14,6 +14,7 @@ SELECT n.*,
             ELSE 'changed' END AS change_type,
        was.value AS old_value, now.value AS new_value
 FROM names n
-LEFT JOIN hyperparameter was ON was.run_id = previous_run_id AND was.parameter_name = n.parameter_name
+LEFT JOIN hyperparameter was
+    ON was.run_id = previous_run_id AND was.parameter_name = n.parameter_name
 LEFT JOIN hyperparameter now ON now.run_id = n.run_id AND now.parameter_name = n.parameter_name
 WHERE was.value IS DISTINCT FROM now.value OR was.data_type <> now.data_type

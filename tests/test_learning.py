@@ -124,7 +124,8 @@ def test_users_with_few_unused_datasets_get_all_of_them(spark):
     result = dataset_recommendations(frame(spark, history, "user_id string, dataset_id string"))
 
     suggested = suggestions_by_user(result)
-    assert "all" not in suggested and suggested["most"] == {"g", "h"} and len(suggested["loner"]) == 5
+    assert "all" not in suggested and suggested["most"] == {"g", "h"}
+    assert len(suggested["loner"]) == 5
 
 
 def test_the_rate_response_is_a_least_squares_parabola(registry_of):
