@@ -1,6 +1,6 @@
 """Which learning rates suit which algorithm."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.decimals import mean_score, score_total
@@ -14,6 +14,8 @@ from runledger.sources.registry import Registry, load_registry
 from runledger.sources.scratch import materialize
 
 LOWEST_FITTED_RATE = "1e-12"
+# Differences this small are rounding noise: they neither make a peak nor push one out of range.
+NOISE = 1e-12
 
 
 def learning_rate_sweet_spots(registry: Registry) -> DataFrame:
@@ -34,22 +36,27 @@ def learning_rate_response_fit(registry: Registry) -> DataFrame:
     There is no fit with fewer than three distinct rates or a constant F1. `best_rate` is the
     parabola's peak, if it has one among the rates that were tried.
     """
-    moments = _central_moments(materialize(_scores_per_rate(registry)))
-    # The normal equations for y - mean_y = b * d + c * (d^2 - d2), where d = x - mean_x.
-    determinant = "d2 * (d4 - d2 * d2) - d3 * d3"
-    solved = moments.selectExpr(
-        "*",
-        f"if(can_fit, try_divide(dy * (d4 - d2 * d2) - d2y * d3, {determinant}), NULL) AS b",
-        f"if(can_fit, try_divide(d2y * d2 - dy * d3, {determinant}), NULL) AS c",
+    points = _with_orthogonal_terms(materialize(_scores_per_rate(registry)))
+    # With orthogonal terms, each coefficient of y = mean_y + b * d + c * q is a simple ratio.
+    can_fit = "count(*) >= 3 AND min(min_y) < max(max_y)"
+    slopes = (
+        f"if({can_fit}, try_divide(sum(runs * {term} * (y - mean_y)), sum(runs * pow({term}, 2))),"
+        f" NULL) AS {name}"
+        for name, term in (("b", "d"), ("c", "q"))
     )
-    peak = "mean_x - try_divide(b, 2 * c)"
-    return solved.selectExpr(
+    constants = (f"max({name}) AS {name}" for name in ("mean_x", "mean_y", "spread", "skew"))
+    extent = ("sum(runs) AS runs", "min(x) AS min_x", "max(x) AS max_x")
+    fits = points.groupBy("algorithm").agg(*map(F.expr, (*slopes, *constants, *extent)))
+
+    peak = "try_divide(-linear_term, 2 * c)"
+    has_peak = f"c < -{NOISE} AND {peak} BETWEEN min_x - {NOISE} AND max_x + {NOISE}"
+    return fits.selectExpr(
         "algorithm",
         "runs",
-        "mean_y - b * mean_x + c * (mean_x * mean_x - d2) AS intercept",
-        "b - 2 * c * mean_x AS linear_term",
+        "mean_y - b * mean_x + c * (mean_x * (mean_x + skew) - spread) AS intercept",
+        "b - c * (2 * mean_x + skew) AS linear_term",
         "c AS quadratic_term",
-        f"if(c < 0 AND {peak} BETWEEN min_x AND max_x, pow(10, {peak}), NULL) AS best_rate",
+        f"if({has_peak}, pow(10, {peak}), NULL) AS best_rate",
     )
 
 
@@ -73,25 +80,23 @@ def _scores_per_rate(registry: Registry) -> DataFrame:
     )
 
 
-def _central_moments(points: DataFrame) -> DataFrame:
-    """Moments about each algorithm's means, which keep the equations well conditioned."""
-
-    def mean(term: str, name: str) -> Column:
-        return F.expr(f"sum(runs * {term}) / sum(runs) AS {name}")
-
-    centres = points.groupBy("algorithm").agg(mean("x", "mean_x"), mean("y", "mean_y"))
-    centred = lookup(points, centres, ["algorithm"]).selectExpr("*", "x - mean_x AS d")
-    return centred.groupBy("algorithm").agg(
-        F.sum("runs").alias("runs"),
-        F.expr("count(*) >= 3 AND min(min_y) < max(max_y) AS can_fit"),
-        F.min("x").alias("min_x"),
-        F.max("x").alias("max_x"),
-        F.max("mean_x").alias("mean_x"),
-        F.max("mean_y").alias("mean_y"),
-        *(mean(f"pow(d, {power})", f"d{power}") for power in (2, 3, 4)),
-        mean("d * (y - mean_y)", "dy"),
-        mean("d * d * (y - mean_y)", "d2y"),
+def _with_orthogonal_terms(points: DataFrame) -> DataFrame:
+    """Add a linear term `d` and a quadratic one `q`, uncorrelated and with mean 0 per algorithm.
+
+    Unlike the normal equations, they stay accurate when two of few rates are almost equal.
+    """
+
+    def with_figures(rows: DataFrame, *figures: str) -> DataFrame:
+        return lookup(rows, rows.groupBy("algorithm").agg(*map(F.expr, figures)), ["algorithm"])
+
+    means = (f"sum(runs * {axis}) / sum(runs) AS mean_{axis}" for axis in "xy")
+    centred = with_figures(points, *means).selectExpr("*", "x - mean_x AS d")
+    shaped = with_figures(
+        centred,
+        "sum(runs * d * d) / sum(runs) AS spread",
+        "try_divide(sum(runs * d * d * d), sum(runs * d * d)) AS skew",
     )
+    return shaped.selectExpr("*", "d * (d - skew) - spread AS q")
 
 
 def learning_rate_sweet_spots_job(spark: SparkSession, registry_dir: AnyPath) -> DataFrame:

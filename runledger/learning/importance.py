@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from runledger.learning.setting_effects import (
     LEVEL,
     PARAMETER,
-    explained_variation,
+    beyond_chance,
     lift_sums,
     parameter_effects,
     run_levels,
     run_outcomes,
+    variation,
 )
 from runledger.operators.joins import lookup
 from runledger.operators.scan import position, scan
@@ -22,7 +23,7 @@ from runledger.sources.scratch import materialize
 def hyperparameter_importance(registry: Registry) -> DataFrame:
     """Per algorithm and parameter, the share of the variation in final F1 that it accounts for.
 
-    The variation is that among runs of the same model version. `main_effect` is what a parameter
+    Effects are measured among runs of the same model. `main_effect` is what a parameter
     explains alone. `interaction_effect` is its half of what pairs with other common parameters
     explain beyond their main effects, and `strongest_partner` the one that adds most.
     `importance` is the sum of both, and ranks the algorithm's parameters.
@@ -30,7 +31,7 @@ def hyperparameter_importance(registry: Registry) -> DataFrame:
     outcomes = run_outcomes(registry)
     settings = run_levels(registry, outcomes).where("lift IS NOT NULL")
     level_sums = materialize(settings.groupBy(*LEVEL).agg(*lift_sums()))
-    effects = materialize(parameter_effects(outcomes, level_sums))
+    effects = materialize(parameter_effects(settings, outcomes, level_sums))
     common_levels = level_sums.join(effects.where("is_common"), PARAMETER, "left_semi")
 
     shares = effects.join(_interactions(settings, common_levels), PARAMETER, "left").selectExpr(
@@ -69,7 +70,8 @@ def _interactions(settings: DataFrame, common_levels: DataFrame) -> DataFrame:
     )
     both_ways = "stack(2, first, second, second, first) AS (parameter_name, partner)"
     return (
-        explained_variation(cells, ["algorithm", "first", "second"])
+        variation(cells, ["algorithm", "first", "second"])
+        .withColumn("explained", F.expr(beyond_chance()))
         .where("explained > 0")
         .selectExpr("algorithm", "explained", both_ways)
         .groupBy(*PARAMETER)

@@ -102,17 +102,20 @@ def _level_effects(outcomes: DataFrame, settings: DataFrame) -> DataFrame:
     """The levels of the common parameters that affect F1, with their empirical-Bayes effects."""
     failure_rate = (F.count_if("failed") + 1) / (F.count("failed") + 2)
     level_sums = settings.groupBy(*LEVEL).agg(*lift_sums(), failure_rate.alias("failure_rate"))
-    tunable = parameter_effects(outcomes, level_sums).where("is_common AND explained > 0")
-    priors = tunable.selectExpr(
-        *PARAMETER, "runs AS all_runs", "noise", "explained / runs AS spread"
+    priors = (
+        parameter_effects(settings, outcomes, level_sums)
+        .where("is_common AND explained > 0")
+        .selectExpr(
+            *PARAMETER, "runs AS all_runs", "noise", "contrast", "explained / runs AS spread"
+        )
     )
     spellings = settings.groupBy(*LEVEL, "value").count()
     usual = first_per_group(spellings, LEVEL, [F.desc("count"), "value"])
-    trust = "zeroifnull(try_divide(runs * spread, runs * spread + noise))"
+    trust = "zeroifnull(try_divide(runs * spread, runs * spread + noise / contrast))"
     return lookup(level_sums.join(usual, LEVEL), priors, PARAMETER).selectExpr(
         *LEVEL,
         "value AS usual_value",
-        f"{trust} * mean_lift AS effect",
+        f"{trust} * mean_lift / contrast AS effect",
         f"sqrt((1 - {trust}) * spread) AS uncertainty",
         "failure_rate",
         f"runs >= {MIN_LEVEL_SHARE} * all_runs AS is_proposed",

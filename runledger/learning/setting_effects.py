@@ -14,32 +14,37 @@ from runledger.operators.joins import lookup
 from runledger.plans.runs import with_algorithm
 from runledger.plans.scores import with_final_f1
 from runledger.plans.settings import TYPE_OF_TAG
-from runledger.schema import VERSION_KEY
 from runledger.sources.registry import Registry
 from runledger.sources.scratch import materialize
 
 PARAMETER = ["algorithm", "parameter_name"]
 LEVEL = [*PARAMETER, "level"]
 
-# A parameter is common if it varies and at least this share of the algorithm's runs set it. An
-# algorithm thus has at most ten times as many common parameters as its average run has settings.
-COMMON_SHARE = 0.1
+# A parameter is common if it varies and at least this share and number of an algorithm's runs set
+# it. There are thus at most ten times as many as the algorithm's average run has settings.
+COMMON_SHARE, COMMON_RUNS = 0.1, 5
+# Effects are scaled up by at most the inverse of this, so that thin evidence is not blown up.
+MIN_CONTRAST = 0.25
+
+# The runs of a group, times the chance that two of them lie in different cells.
+_DIVERSITY = "sum(runs) - sum(pow(runs, 2)) / sum(runs)"
 
 
 def run_outcomes(registry: Registry) -> DataFrame:
-    """The runs of existing versions, with the `lift` of their final F1 over their version's mean.
+    """The runs of existing versions, with the `lift` of their final F1 over their peers' mean.
 
-    Measuring within a version keeps an easy task from making its settings look good. The lift is
-    null without a final F1 in range, and for a version's only such run. `failed` is null for a
-    run that neither completed nor failed.
+    Peers share the model and algorithm, which keeps an easy task from making its settings look
+    good. The lift is null without a final F1 in range, or without a peer that has one. `failed`
+    is null for a run that neither completed nor failed.
     """
     runs = with_final_f1(with_algorithm(registry.training_run, registry), registry)
     failed = "CASE status WHEN 'Failed' THEN true WHEN 'Completed' THEN false END AS failed"
     in_range = "if(final_f1 BETWEEN 0 AND 1, final_f1, NULL) AS final_f1"
-    runs = materialize(runs.selectExpr("run_id", *VERSION_KEY, "algorithm", failed, in_range))
+    peers = ["model_id", "algorithm"]
+    runs = materialize(runs.selectExpr("run_id", *peers, failed, in_range))
     norm = F.when(F.count("final_f1") > 1, F.avg("final_f1"))
-    norms = runs.groupBy(*VERSION_KEY).agg(norm.alias("norm"))
-    return lookup(runs, norms, VERSION_KEY).selectExpr(*runs.columns, "final_f1 - norm AS lift")
+    norms = runs.groupBy(*peers).agg(norm.alias("norm"))
+    return lookup(runs, norms, peers).selectExpr(*runs.columns, "final_f1 - norm AS lift")
 
 
 def run_levels(registry: Registry, outcomes: DataFrame) -> DataFrame:
@@ -69,31 +74,60 @@ def lift_sums() -> list[Column]:
     ]
 
 
-def explained_variation(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """From `lift_sums` per cell: the sum of squares that the cells of each group explain.
-
-    What that many cells would explain by chance, given the `noise` variance within them, is
-    subtracted. So a random seed explains nothing, although it differs for every run.
-    """
+def variation(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From `lift_sums` per cell: the sum of squares `between` cells, and the `noise` within."""
     between = "sum(runs * pow(mean_lift, 2)) - pow(sum(runs * mean_lift), 2) / sum(runs)"
     within = "greatest(sum(squares - runs * pow(mean_lift, 2)), 0)"
-    noise = f"try_divide({within}, sum(runs - 1))"
     return (
         cells.where("runs > 0")
         .groupBy(*by)
         .agg(
             F.sum("runs").alias("runs"),
             F.count("*").alias("levels"),
-            F.expr(f"{noise} AS noise"),
-            F.expr(f"round(greatest({between} - (count(*) - 1) * {noise}, 0), 12) AS explained"),
+            F.expr(f"{_DIVERSITY} AS diversity"),
+            F.expr(between).alias("between"),
+            F.expr(f"try_divide({within}, sum(runs - 1)) AS noise"),
         )
     )
 
 
-def parameter_effects(outcomes: DataFrame, level_sums: DataFrame) -> DataFrame:
-    """`explained_variation` per parameter, its algorithm's `total`, and whether it `is_common`."""
-    totals = outcomes.groupBy("algorithm").agg(*lift_sums())
-    totals = totals.selectExpr("algorithm", "runs AS all_runs", "squares AS total")
-    return lookup(explained_variation(level_sums, PARAMETER), totals, ["algorithm"]).selectExpr(
-        "* EXCEPT (all_runs)", f"levels > 1 AND runs >= {COMMON_SHARE} * all_runs AS is_common"
+def beyond_chance(contrast: str = "1") -> str:
+    """SQL for the part of a `variation` that so many levels would rarely reach by chance.
+
+    So a random seed explains nothing, although it differs for every run. Where lifts show only
+    the share `contrast` of each effect, the result is scaled back up.
+    """
+    by_chance = f"{contrast} * noise * (levels - 1 + sqrt(2 * (levels - 1)))"
+    return f"round(greatest(`between` - {by_chance}, 0) / pow({contrast}, 2), 12)"
+
+
+def parameter_effects(settings: DataFrame, outcomes: DataFrame, level_sums: DataFrame) -> DataFrame:
+    """Per parameter: the `explained` part of its algorithm's `total` variation in final F1.
+
+    Peers often share a setting, and then its effect is part of their mean instead of their lifts.
+    `contrast` is the share of a parameter's diversity that does lie among peers.
+    """
+    among_peers = (
+        settings.where("lift IS NOT NULL")
+        .groupBy(*LEVEL, "model_id")
+        .agg(F.count("*").alias("runs"))
+        .groupBy(*PARAMETER, "model_id")
+        .agg(F.expr(f"{_DIVERSITY} AS diversity"))
+        .groupBy(*PARAMETER)
+        .agg(F.sum("diversity").alias("among_peers"))
+    )
+    totals = outcomes.groupBy("algorithm").agg(
+        F.count("lift").alias("all_runs"),
+        F.expr("count(lift) * var_pop(if(lift IS NULL, NULL, final_f1)) AS total"),
+    )
+    parameters = variation(level_sums, PARAMETER).join(among_peers, PARAMETER)
+    return lookup(parameters, totals, ["algorithm"]).selectExpr(
+        *PARAMETER,
+        "runs",
+        "levels",
+        "noise",
+        "total",
+        f"greatest(try_divide(among_peers, diversity), {MIN_CONTRAST}) AS contrast",
+        f"{beyond_chance('contrast')} AS explained",
+        f"levels > 1 AND runs >= greatest({COMMON_SHARE} * all_runs, {COMMON_RUNS}) AS is_common",
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from runledger.operators.joins import lookup
 from runledger.operators.scan import running_sum, scan
-from runledger.operators.sets import set_fingerprints
+from runledger.operators.sets import PAIR_BLOCK_SIZE, set_fingerprints
 from runledger.operators.top import first_per_group
 from runledger.session import shuffle_partitions
 from runledger.sources.scratch import materialize
@@ -114,12 +114,23 @@ def _match_by_prefixes(bundles: DataFrame, threshold: float) -> DataFrame:
     summed = scan(ranked, ["set_id"], ["rarity", *_HASH], {"rest": running_sum("weight")})
     # A pair's overlap is at most the weight of its rarest shared bundle and all commoner ones.
     prefixes = summed.where(F.col("rest") / F.col("size") >= threshold)
-    probes = prefixes.where("is_probe")
-    candidates = prefixes.where("NOT is_probe").selectExpr(
-        *_HASH, "set_id match_id", "size match_size", "rest match_rest", "is_wide match_is_wide"
+    # Each side's size is small next to the pairs it makes, so Spark cannot see the skew. Probes
+    # that share a frequent bundle are dealt into blocks, and its candidates visit every block.
+    blocks = F.ceil(F.col("frequency") / PAIR_BLOCK_SIZE)
+    key = [*_HASH, "pair_block"]
+    probes = (
+        prefixes.where("is_probe")
+        .withColumn("pair_block", F.pmod(F.xxhash64("set_id"), blocks))
+        .repartition(shuffle_partitions(bundles.sparkSession), *key)
     )
-    of_wide_probes = probes.where("is_wide").join(candidates, _HASH)
-    of_others = probes.where("NOT is_wide").join(candidates.where("match_is_wide"), _HASH)
+    candidates = (
+        prefixes.where("NOT is_probe")
+        .withColumn("pair_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select(*key, "set_id", "size", "rest", "is_wide")
+        .toDF(*key, "match_id", "match_size", "match_rest", "match_is_wide")
+    )
+    of_wide_probes = probes.where("is_wide").join(candidates, key)
+    of_others = probes.where("NOT is_wide").join(candidates.where("match_is_wide"), key)
     pair = ["set_id", "size", "match_id", "match_size"]
     pairs = (
         of_wide_probes.union(of_others)

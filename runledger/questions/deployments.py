@@ -28,7 +28,8 @@ def deployed_versions_job(spark: SparkSession, registry_dir: AnyPath) -> DataFra
     """List the model versions that were ever rolled out."""
     registry = load_registry(spark, registry_dir)
     versions = registry.model_version.select(*VERSION_KEY, "algorithm", "status")
-    return versions.join(deployments_by_version(registry), list(VERSION_KEY), "left_semi")
+    deployed = deployments_by_version(registry).select(*VERSION_KEY).distinct()
+    return versions.join(deployed, list(VERSION_KEY), "left_semi")
 
 
 def cross_model_challengers_job(spark: SparkSession, registry_dir: AnyPath) -> DataFrame:

@@ -47,7 +47,7 @@ def dataset_size_performance(registry: Registry, split: str = "Train") -> DataFr
         with_means(groups)
         .withColumnRenamed("avg_acc", "avg_accuracy")
         .select(*_GROUP, "avg_f1", "avg_accuracy", "avg_vloss", "runs_using_this_dataset")
-        .orderBy(F.desc("num_rows"), "dataset_name", "model_name")
+        .orderBy(F.desc("num_rows"), *_GROUP)
     )
 
 

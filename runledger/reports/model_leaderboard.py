@@ -22,6 +22,7 @@ def model_leaderboard(registry: Registry) -> DataFrame:
     winners = with_model(top_with_ties(_contenders(registry), ["model_id"], "best_f1"), registry)
     return (
         with_score_rank(winners, "best_f1", "global_rank")
+        .orderBy("global_rank", "model_name", "tie_break")
         .select(
             "model_name",
             "category",
@@ -34,7 +35,6 @@ def model_leaderboard(registry: Registry) -> DataFrame:
             "best_recall",
             "global_rank",
         )
-        .orderBy("global_rank", "model_name", "best_accuracy", "best_precision", "best_recall")
     )
 
 
@@ -53,6 +53,8 @@ def _contenders(registry: Registry) -> DataFrame:
         "accuracy AS best_accuracy",
         "precision_score AS best_precision",
         "recall AS best_recall",
+        # Lets the final sort spread even identical rows over many tasks.
+        "hash(run_id, snapshot_id) AS tie_break",
     )
 
 

@@ -22,6 +22,7 @@ def version_deltas(registry: Registry) -> DataFrame:
     compared = scan(versions, ["model_id"], ["version_no"], earlier, at_most)
     return (
         with_model(compared, registry)
+        .orderBy("model_name", "version_no", "model_id")
         .selectExpr(
             "model_name",
             "version_no",
@@ -33,7 +34,6 @@ def version_deltas(registry: Registry) -> DataFrame:
             "avg_f1 - previous_f1 AS f1_delta_vs_prev",
             "avg_vloss - previous_vloss AS loss_delta_vs_prev",
         )
-        .orderBy("model_name", "version_no", "avg_f1")
     )
 
 

@@ -57,7 +57,7 @@ class VersionedTable:
         return [version["label"] for version in self._versions()]
 
     def superseded(self) -> list[Location]:
-        """The versions that `read` no longer needs."""
+        """The versions that `read` no longer needs. Removing one also forgets its label."""
         current = {version.name for version in self._current()}
         return [self.location / v.string for v in self._versions() if v.string not in current]
 

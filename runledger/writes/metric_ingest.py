@@ -56,9 +56,9 @@ def judge_metric_inserts(registry: Registry) -> DataFrame:
     # as long as the inserts are few.
     new_runs = readable_writes(feed, ["insert"], ["training_run"]).selectExpr(given("run_id"))
     all_runs = registry.training_run.select("run_id").union(new_runs)
-    known_runs = all_runs.join(sound, "run_id", "left_semi").distinct()
-    stored_keys = registry.evaluation_metric.select(*key).join(sound, key, "left_semi")
-    first_writes = sound.groupBy(*key).agg(F.min("write_id").alias("first_write"))
+    known_runs = lookup(all_runs, sound.select("run_id").distinct(), ["run_id"]).distinct()
+    first_writes = materialize(sound.groupBy(*key).agg(F.min("write_id").alias("first_write")))
+    stored_keys = registry.evaluation_metric.select(*key).join(first_writes, key, "left_semi")
 
     rows = lookup(screened, known_runs.withColumn("is_known", F.lit(True)), ["run_id"], "left")
     by_key = first_writes.join(stored_keys.withColumn("is_stored", F.lit(True)), key, "left")

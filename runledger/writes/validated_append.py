@@ -5,6 +5,7 @@ tables with the accepted batches appended, `batches.parquet` with the verdicts,
 `quarantine.parquet` with every row of the refused batches and the rules that it breaks.
 """
 
+from datetime import datetime
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ from runledger.sources.registry import (
 )
 from runledger.sources.scratch import materialize, output_folder
 from runledger.sources.write_feed import (
+    as_inserts,
     given,
     is_malformed,
     select_writes,
@@ -104,7 +106,8 @@ def _resolve(findings: DataFrame, registry: Registry) -> DataFrame:
     Of the inserts that claim an address only the first can be accepted, so a foreign key that
     the stored tables do not satisfy depends on exactly one other batch.
     """
-    stored = _addresses_in_store(registry).join(findings.select("address").distinct(), "address")
+    asked = materialize(findings.select("address").distinct())
+    stored = _addresses_in_store(registry).join(asked, "address")
     claims = findings.where("needs = 'free'").select("address", "write_id", "batch_id")
     holders = (
         claims.unionByName(stored, allowMissingColumns=True)
@@ -184,6 +187,19 @@ def validated_append(registry: Registry) -> dict[str, DataFrame]:
     }
 
 
+def append_batch(
+    registry: Registry, table: str, rows: DataFrame, now: datetime
+) -> tuple[Registry, DataFrame]:
+    """Append one DataFrame to a table if it keeps every rule; also return its refused rows.
+
+    Columns that `rows` lacks take their defaults, with `now` as the time.
+    """
+    if table not in TARGET_TABLES:
+        raise ValueError(f"cannot append to {table!r}; choose from {list(TARGET_TABLES)}")
+    results = validated_append(registry.replacing({"registry_write": as_inserts(rows, table, now)}))
+    return registry.replacing({table: results[table]}), results["quarantine"]
+
+
 def validated_append_job(
     spark: SparkSession, registry_dir: AnyPath, output_dir: AnyPath | None = None
 ) -> DataFrame:

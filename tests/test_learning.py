@@ -135,6 +135,7 @@ def test_the_rate_response_is_a_least_squares_parabola(registry_of):
     trials += [("peak", rate, 1) for rate in ("0", "-0.01", "NaN", "0.9e-12", "2e12")]
     trials += [("flat", rate, 0.3) for rate in rates]
     trials += [("two", "0.001", 0.1), ("two", "1e-3", 0.2), ("two", "0.01", 0.4)]
+    trials += [("edge", "0.001", 0.5), ("edge", "0.01", 0.8), ("edge", "0.1", 0.9)]
     tables = experiment(*((str(n), "A", name, [f1]) for n, (name, _, f1) in enumerate(trials)))
     tables["model_version"] = [{**v, "algorithm": v["version_no"]} for v in tables["model_version"]]
     settings = [setting(str(n), "learning_rate", trial[1]) for n, trial in enumerate(trials)]
@@ -142,6 +143,7 @@ def test_the_rate_response_is_a_least_squares_parabola(registry_of):
     found = learning_rate_response_fit(registry_of(**tables, hyperparameter=settings))
 
     expected = [("flat", 6, None, None, None, None), ("two", 3, None, None, None, None)]
+    expected += [("edge", 3, 0.8, -0.2, -0.1, 0.1)]
     for name in scores:
         c, b, a = map(float, np.polyfit(np.log10(np.array(rates, float)), scores[name], 2))
         expected.append((name, 6, a, b, c, 10 ** (-b / 2 / c) if name == "peak" else None))
@@ -171,13 +173,27 @@ def test_importance_finds_main_effects_and_pure_interactions(tuned):
     found = {row.parameter_name: row for row in hyperparameter_importance(tuned).collect()}
 
     assert found["learning_rate"].importance_rank == 1 and found["learning_rate"].levels == 4
-    assert found["learning_rate"].main_effect == pytest.approx(0.78, abs=0.06)
+    # The planted variances: 0.0073 between models, 0.0036 from the rate, 0.0009 from the pair.
+    assert found["learning_rate"].main_effect == pytest.approx(0.30, abs=0.025)
     for name, partner in [("depth", "width"), ("width", "depth")]:
         assert found[name].strongest_partner == partner and found[name].main_effect < 0.01
-        assert found[name].interaction_effect == pytest.approx(0.1, abs=0.03)
+        assert found[name].interaction_effect == pytest.approx(0.038, abs=0.011)
     assert found["seed"].importance < 0.02 and found["colour"].importance < 0.02
 
 
+def test_a_setting_that_rarely_varies_within_a_model_keeps_its_importance(registry_of):
+    runs, settings = [], []
+    for number in range(400):
+        model, is_exception = number % 40, number < 40
+        is_better = (model % 2 == 0) != is_exception
+        runs.append((str(number), f"m{model}", "v", [0.8 if is_better else 0.6]))
+        settings.append(setting(str(number), "optimizer", "new" if is_better else "old", "string"))
+
+    found = hyperparameter_importance(registry_of(**experiment(*runs, hyperparameter=settings)))
+
+    assert found.first().importance == pytest.approx(1, abs=0.02)
+
+
 def test_suggested_trials_borrow_from_other_models_and_are_untried(tuned):
     suggestions = sorted(next_trial_suggestions(tuned).collect())
 

@@ -22,11 +22,11 @@ from runledger.writes.defaults import apply_defaults_job
 from runledger.writes.deletes import delete_cascade_job, delete_rows, delete_users_set_null_job
 from runledger.writes.metric_ingest import metric_ingest_quarantine_job
 from runledger.writes.run_merge import merge_runs, screen_run_writes, training_run_merge_job
-from runledger.writes.validated_append import validated_append, validated_append_job
+from runledger.writes.validated_append import append_batch, validated_append, validated_append_job
 from runledger.writes.version_means import VersionMeans
 from tests import brute_force
 from tests.brute_force import in_effect_order, inserted_row, key_of, malformed_columns
-from tests.building import frame, uuid_of
+from tests.building import START, frame, uuid_of
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -113,6 +113,22 @@ def test_a_refusal_passes_down_to_every_generation_in_any_write_order(registry_o
     ]
 
 
+@pytest.mark.parametrize("explicit_null", [False, True])
+def test_an_omitted_flag_takes_its_default_but_a_null_one_is_refused(
+    spark, registry_of, explicit_null
+):
+    names = ("model_name", "description", "problem_type", "license_type", "category")
+    rows = frame(spark, [("m", "", "NLP", "MIT", "Other")], ", ".join(f"{n} string" for n in names))
+    if explicit_null:
+        rows = rows.selectExpr("*", "boolean(NULL) AS is_public")
+
+    registry, refused = append_batch(registry_of(), "model", rows, START)
+
+    stored = rows_of(registry.model, "is_public", "created_at")
+    expected = ([], [(["not_null:is_public"],)]) if explicit_null else ([(False, START)], [])
+    assert (stored, rows_of(refused, "broken_rules")) == expected
+
+
 def replay_metric_inserts(tables):
     table = EVALUATION_METRIC
     runs = {run["run_id"] for run in tables["training_run"]}
