@@ -4,11 +4,11 @@ Redelivered writes are removed from the findings rather than from the feed, so o
 findings are shuffled and never the payloads.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import computed_once
-from runledger.functions.text_forms import parse_sql, parse_value
+from runledger.functions.text_forms import parse_sql
 from runledger.integrity.foreign_keys import address, stored_addresses
 from runledger.schema import BIGINT, TARGET_TABLES, Table
 from runledger.sources.location import AnyPath
@@ -19,11 +19,10 @@ from runledger.sources.write_feed import given, readable_writes, with_fields
 _CHANGES = ("insert", "update")
 
 
-def check_types(feed: DataFrame) -> DataFrame:
-    """One row per insert or update and column whose text is no value of the column's type.
+def _type_test() -> tuple[Column, Column]:
+    """The number of the `form` that a payload's `name` calls for, and whether `text` misses it.
 
-    A write to an unknown table gives only the rule 'table_name', and an unreadable one only
-    'payload'. Nulls and unknown column names pass.
+    Columns of one type share a test, which keeps the plan as small as the list of types.
     """
     types = {
         f"{table.name}.{field.name}": field.type
@@ -32,17 +31,28 @@ def check_types(feed: DataFrame) -> DataFrame:
     }
     forms = list(dict.fromkeys(types.values()))
     form_of = ", ".join(f"'{column}', {forms.index(types[column])}" for column in types)
-    rule = F.when(~F.col("is_target"), "table_name").when(F.col("is_unreadable"), "payload")
-    for number, value_type in enumerate(forms):
-        is_malformed = F.col("text").isNotNull() & parse_value("text", value_type).isNull()
-        rule = rule.when(F.col("form") == number, F.when(is_malformed, F.col("name")))
-    write = ["table_name", "write_id", "is_target", "is_unreadable"]
-    form = F.expr(f"map({form_of})[table_name || '.' || name]")
+    misses = (f"WHEN {n} THEN {parse_sql('text', form)} IS NULL" for n, form in enumerate(forms))
+    return (
+        F.expr(f"map({form_of})[table_name || '.' || name]"),
+        F.expr(f"text IS NOT NULL AND CASE form {' '.join(misses)} END"),
+    )
+
+
+def check_types(feed: DataFrame) -> DataFrame:
+    """One row per insert or update and column whose text is no value of the column's type.
+
+    A write to an unknown table gives only the rule 'table_name', and an unreadable one only
+    'payload'. Nulls and unknown column names pass.
+    """
+    form, is_malformed = _type_test()
+    write_fault = F.when(~F.col("table_name").isin(*TARGET_TABLES), "table_name").when(
+        F.col("fields").isNull(), "payload"
+    )
+    rule = F.coalesce("write_fault", F.when(is_malformed, F.col("name")))
     return (
         with_fields(feed.where(F.col("write_kind").isin(*_CHANGES)))
-        .withColumn("is_target", F.col("table_name").isin(*TARGET_TABLES))
-        .withColumn("is_unreadable", F.col("fields").isNull())
-        .select(*write, F.explode_outer("fields").alias("name", "text"))
+        .withColumn("write_fault", write_fault)
+        .select("*", F.explode_outer("fields").alias("name", "text"))
         .withColumn("form", computed_once(form))
         .select("table_name", computed_once(rule).alias("rule"), "write_id")
         .where("rule IS NOT NULL")

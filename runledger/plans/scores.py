@@ -6,63 +6,34 @@ one row per run by a map-side aggregate before they meet any join.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.decimals import loss_total, mean_loss, mean_score, score_total
 from runledger.plans.runs import completed_runs
 from runledger.schema import VERSION_KEY
 from runledger.sources.registry import Registry
+from runledger.sources.scratch import materialize
 
+# The figures of a run that can be added up over any set of runs.
 TOTALS = ("run_count", "snapshots", "f1_total", "accuracy_total", "loss_total")
 
-
-def run_totals(snapshots: DataFrame) -> DataFrame:
-    """One row of `TOTALS` per run that has snapshots."""
-    return snapshots.groupBy("run_id").agg(
-        F.lit(1).cast("bigint").alias("run_count"),
-        F.count("*").alias("snapshots"),
-        score_total("f1_score").alias("f1_total"),
-        score_total("accuracy").alias("accuracy_total"),
-        loss_total("validation_loss").alias("loss_total"),
-    )
-
-
-def roll_up(totals: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add `TOTALS` up to a coarser grain."""
-    return totals.groupBy(*by).agg(*(F.sum(total).alias(total) for total in TOTALS))
-
-
-def completed_run_totals(registry: Registry) -> DataFrame:
-    """The completed runs that have snapshots, with their `TOTALS`."""
-    return completed_runs(registry).join(run_totals(registry.evaluation_metric), "run_id")
-
-
-def version_totals(registry: Registry) -> DataFrame:
-    """`TOTALS` over completed runs per model and version, whether or not these exist."""
-    return roll_up(completed_run_totals(registry), VERSION_KEY)
-
-
-def with_means(totals: DataFrame) -> DataFrame:
-    """Add `avg_f1`, `avg_acc` and `avg_vloss`. They are means over snapshots, not over runs."""
-    return totals.withColumns(
-        {
-            "avg_f1": mean_score("f1_total", "snapshots"),
-            "avg_acc": mean_score("accuracy_total", "snapshots"),
-            "avg_vloss": mean_loss("loss_total", "snapshots"),
-        }
-    )
+_SAVED_SCORES = "scored_runs"
 
 
 def run_scores(snapshots: DataFrame) -> DataFrame:
-    """The first, best and final scores of each run that has snapshots, by snapshot number.
+    """Per run that has snapshots: its `TOTALS`, and its first, best and final scores.
 
-    The best snapshot is the first with the highest F1. Spark computes only the columns that a
-    query goes on to use.
+    First and final go by snapshot number, and the best snapshot is the first with the highest F1.
+    Spark computes only the columns that a query goes on to use.
     """
     best = F.min(F.struct(-F.col("f1_score"), "snapshot_id", "accuracy", "validation_loss"))
     return snapshots.groupBy("run_id").agg(
+        F.lit(1).cast("bigint").alias("run_count"),
         F.count("*").alias("snapshots"),
+        score_total("f1_score").alias("f1_total"),
+        score_total("accuracy").alias("accuracy_total"),
+        loss_total("validation_loss").alias("loss_total"),
         F.min_by("f1_score", "snapshot_id").alias("first_f1"),
         F.max("f1_score").alias("best_f1"),
         best["snapshot_id"].alias("best_snapshot_id"),
@@ -76,11 +47,44 @@ def run_scores(snapshots: DataFrame) -> DataFrame:
 
 def scored_runs(registry: Registry) -> DataFrame:
     """The completed runs that have snapshots, with their `run_scores`."""
+    if _SAVED_SCORES in registry.derived:
+        return registry.derived[_SAVED_SCORES]
     return completed_runs(registry).join(run_scores(registry.evaluation_metric), "run_id")
 
 
+def save_scored_runs(registry: Registry) -> None:
+    """Compute `scored_runs` once, so that the many queries about to run share one snapshot scan."""
+    registry.derived[_SAVED_SCORES] = materialize(scored_runs(registry))
+
+
 def with_final_f1(runs: DataFrame, registry: Registry) -> DataFrame:
     """Add `final_f1`, which is null unless the run completed and has a snapshot."""
     finals = run_scores(registry.evaluation_metric).select("run_id", "final_f1")
     if_completed = F.when(F.col("status") == "Completed", F.col("final_f1"))
     return runs.join(finals, "run_id", "left").withColumn("final_f1", if_completed)
+
+
+def summed_totals() -> list[Column]:
+    """Aggregates: each of the `TOTALS`, added up under its own name."""
+    return [F.sum(total).alias(total) for total in TOTALS]
+
+
+def roll_up(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add `TOTALS` up to a coarser grain."""
+    return totals.groupBy(*by).agg(*summed_totals())
+
+
+def version_totals(registry: Registry) -> DataFrame:
+    """`TOTALS` over completed runs per model and version, whether or not these exist."""
+    return roll_up(scored_runs(registry), VERSION_KEY)
+
+
+def with_means(totals: DataFrame) -> DataFrame:
+    """Add `avg_f1`, `avg_acc` and `avg_vloss`. They are means over snapshots, not over runs."""
+    return totals.withColumns(
+        {
+            "avg_f1": mean_score("f1_total", "snapshots"),
+            "avg_acc": mean_score("accuracy_total", "snapshots"),
+            "avg_vloss": mean_loss("loss_total", "snapshots"),
+        }
+    )

@@ -4,27 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.decimals import from_units, sample_variance, to_units
-from runledger.operators.joins import lookup
-from runledger.plans.runs import completed_runs, with_algorithm, with_model
-from runledger.plans.scores import TOTALS, run_totals, with_means
+from runledger.plans.runs import with_algorithm, with_model
+from runledger.plans.scores import TOTALS, scored_runs, summed_totals, with_means
 from runledger.reports.export import export_report
 from runledger.sources.location import AnyPath
 from runledger.sources.registry import Registry, load_registry
+from runledger.sources.scratch import materialize
 
 _GROUP = ["category", "problem_type"]
 
 
 def category_statistics(registry: Registry) -> DataFrame:
     """Means, and the spread of F1, over snapshots of completed runs; the best mean F1 first."""
-    runs = with_model(with_algorithm(completed_runs(registry), registry), registry)
-    runs = runs.select("run_id", "model_id", *_GROUP)
-    sums = [F.sum(total).alias(total) for total in TOTALS]
-    totals = (
-        runs.join(run_totals(registry.evaluation_metric), "run_id")
-        .groupBy(*_GROUP)
-        .agg(*sums, F.count_distinct("model_id").alias("model_count"))
-    )
-    spread = f1_spread(lookup(registry.evaluation_metric, runs, ["run_id"]), _GROUP)
+    runs = with_model(with_algorithm(scored_runs(registry), registry), registry)
+    runs = materialize(runs.select("run_id", "model_id", *_GROUP, *TOTALS))
+    models = F.count_distinct("model_id").alias("model_count")
+    totals = runs.groupBy(*_GROUP).agg(*summed_totals(), models)
+    spread = f1_spread(registry.evaluation_metric.join(runs, "run_id"), _GROUP)
     return (
         with_means(totals)
         .join(spread, _GROUP)

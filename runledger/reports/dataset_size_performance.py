@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from runledger.operators.joins import lookup
 from runledger.plans.runs import with_algorithm, with_model
-from runledger.plans.scores import TOTALS, completed_run_totals, with_means
+from runledger.plans.scores import scored_runs, summed_totals, with_means
 from runledger.reports.export import export_report
 from runledger.sources.location import AnyPath
 from runledger.sources.registry import Registry, load_registry
@@ -36,12 +36,11 @@ def dataset_size_performance(registry: Registry, split: str = "Train") -> DataFr
         "num_features",
         "split_type",
     )
-    runs = with_model(with_algorithm(completed_run_totals(registry), registry), registry)
-    sums = [F.sum(total).alias(total) for total in TOTALS]
+    runs = with_model(with_algorithm(scored_runs(registry), registry), registry)
     groups = (
         lookup(sized_uses, runs, ["run_id"])
         .groupBy(*_GROUP)
-        .agg(*sums, F.count_distinct("run_id").alias("runs_using_this_dataset"))
+        .agg(*summed_totals(), F.count_distinct("run_id").alias("runs_using_this_dataset"))
     )
     return (
         with_means(groups)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runledger.operators.joins import lookup, lookup_with_fallback
 from runledger.plans.runs import deployments_by_version, with_model
-from runledger.plans.scores import roll_up, version_totals, with_means
+from runledger.plans.scores import scored_runs, summed_totals, with_means
 from runledger.reports.export import export_report
 from runledger.schema import VERSION_KEY
 from runledger.sources.location import AnyPath
@@ -22,9 +22,10 @@ ASSUMED_SCORES = {"challenger": ("0.85", "0.86", "0.12"), "baseline": ("0.72", "
 
 def deployment_scores(registry: Registry) -> DataFrame:
     """Each deployment with its version's mean scores or, lacking those, its model's."""
-    versions = version_totals(registry)
-    models = roll_up(versions, ["model_id"])
-    levels = [(with_means(versions), VERSION_KEY), (with_means(models), ["model_id"])]
+    grains = [list(VERSION_KEY), ["model_id"]]
+    totals = scored_runs(registry).groupingSets(grains, *VERSION_KEY).agg(*summed_totals())
+    means = materialize(with_means(totals).select(*VERSION_KEY, *_MEANS))
+    levels = [(means, VERSION_KEY), (means.where("version_no IS NULL"), ["model_id"])]
     deployments = deployments_by_version(registry).select(
         "deployment_id", *VERSION_KEY, "status", "environment", "compared_with"
     )
@@ -38,7 +39,7 @@ def deployment_ab(registry: Registry, threshold: str = "0.02", impute: bool = Tr
     Without it, such a pair has null figures and the verdict 'insufficient_data'. No statistical
     test is made; `deployment_ab_significance` does that.
     """
-    scores = materialize(deployment_scores(registry))
+    scores = deployment_scores(registry)
     challengers = with_model(_side(scores, "challenger", impute), registry)
     baselines = _side(scores, "baseline", impute).selectExpr(
         "deployment_id AS compared_with", "version_no AS baseline_version", "baseline"

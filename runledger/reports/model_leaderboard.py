@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from runledger.operators.joins import lookup
 from runledger.operators.ranks import with_score_rank
-from runledger.operators.top import top_with_ties
 from runledger.plans.runs import completed_runs, with_algorithm, with_model
 from runledger.reports.export import export_report
 from runledger.sources.location import AnyPath
 from runledger.sources.registry import Registry, load_registry
+from runledger.sources.scratch import materialize
 
 SNAPSHOT_BLOCK_BITS = 16
 
@@ -19,9 +19,17 @@ def model_leaderboard(registry: Registry) -> DataFrame:
 
     All four scores come from that one snapshot. Equal scores share a rank and leave a gap.
     """
-    winners = with_model(top_with_ties(_contenders(registry), ["model_id"], "best_f1"), registry)
+    contenders = materialize(_contenders(registry))
+    # Ranks are settled on one row per model, before its possibly very many ties are joined back.
+    peaks = (
+        contenders.groupBy("model_id", "best_f1")
+        .count()
+        .groupBy("model_id")
+        .agg(F.max("best_f1").alias("best_f1"), F.max_by("count", "best_f1").alias("ties"))
+    )
+    ranked = with_score_rank(with_model(peaks, registry), "best_f1", "global_rank", weight="ties")
     return (
-        with_score_rank(winners, "best_f1", "global_rank")
+        lookup(contenders, ranked, ["model_id", "best_f1"])
         .orderBy("global_rank", "model_name", "tie_break")
         .select(
             "model_name",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.operators.joins import union_all
+from runledger.plans.scores import save_scored_runs
 from runledger.reports.category_statistics import category_statistics
 from runledger.reports.dataset_size_performance import dataset_size_performance
 from runledger.reports.deployment_ab import deployment_ab
@@ -62,4 +63,6 @@ def report_suite_export_job(
         )
 
     quarantine_unusable_rates(registry, output, source)
+    if sum(not (output / name).exists() for name in REPORTS) > 1:
+        save_scored_runs(registry)
     return union_all(for_each(spark, export, REPORTS))

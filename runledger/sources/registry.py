@@ -25,6 +25,8 @@ class Registry:
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
         set_defaults(spark, PLAN_SETTINGS)
         self.spark = spark
+        # Results computed from these very tables and saved for reuse; `replacing` drops them.
+        self.derived: dict[str, DataFrame] = {}
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
@@ -35,6 +37,7 @@ class Registry:
         return empty.replacing(tables)
 
     def table(self, name: str) -> DataFrame:
+        """The table of that name."""
         if name not in self._opened:
             self._opened[name] = self._open_table(name)
         return self._opened[name]

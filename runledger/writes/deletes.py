@@ -66,35 +66,45 @@ def delete_rows(registry: Registry, ids: dict[str, DataFrame]) -> Deletion:
     removed: dict[str, DataFrame] = {}
     deletion = Deletion({}, {})
     for table in STORED_TABLES:
-        entities = {name: entity for name, entity in ENTITIES.items() if entity.table == table.name}
-        doomed = [ids[name].toDF(*entities[name].key).distinct() for name in entities.keys() & ids]
-        doomed += _removed_parents(table, removed, set_null=False).values()
-        rows, hits = _match(registry.table(table.name), doomed, "_doomed")
-        is_deleted = " OR ".join(hits) or "false"
-
-        if doomed and entities.keys() & _PARENTS:
-            keys = materialize(rows.where(is_deleted).select(*table.key))
-            for name, entity in entities.items():
-                is_whole_key = entity.key == table.key
-                removed[name] = keys if is_whole_key else keys.select(*entity.key).distinct()
-
+        entities = [name for name, entity in ENTITIES.items() if entity.table == table.name]
+        named = [ids[name].toDF(*ENTITIES[name].key).distinct() for name in entities if name in ids]
+        doomed = [*named, *_removed_parents(table, removed, set_null=False).values()]
+        rows = _with_hits(registry.table(table.name), doomed, "_deleted")
+        if doomed and _PARENTS.intersection(entities):
+            removed |= _saved_keys(rows.where("_deleted"), table, entities)
         # This comes second because a deployment's baseline is a row of its own table.
         cleared = _removed_parents(table, removed, set_null=True)
         if doomed or cleared:
-            rows, hits = _match(rows, list(cleared.values()), "_cleared")
-            nulls = {
-                column: F.expr(f"if({hit}, NULL, {column})")
-                for key, hit in zip(cleared, hits)
-                for column in key.columns
-            }
-            survivors = rows.where(f"NOT ({is_deleted})").withColumns(nulls)
-            action = f"if({is_deleted}, 'deleted', 'unlinked') AS action"
-            changed = rows.where(" OR ".join([is_deleted, *hits]))
-            deletion.remaining[table.name] = survivors.select(*table.columns)
-            deletion.affected[table.name] = changed.selectExpr(*table.columns, action)
+            outcome = _apply(rows, table, cleared)
+            deletion.remaining[table.name], deletion.affected[table.name] = outcome
     return deletion
 
 
+def _saved_keys(deleted: DataFrame, table: Table, entities: list[str]) -> dict[str, DataFrame]:
+    """The distinct keys of the entities that go with a table's deleted rows, computed once."""
+    keys = materialize(deleted.select(*table.key))
+    return {
+        name: keys if name == table.name else keys.select(*ENTITIES[name].key).distinct()
+        for name in entities
+    }
+
+
+def _apply(
+    rows: DataFrame, table: Table, cleared: dict[ForeignKey, DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The remaining and the affected rows, given which are `_deleted` and which links to clear."""
+    unlinks, nulls = [], {}
+    for number, (key, parents) in enumerate(cleared.items()):
+        flag = f"_unlinked_{number}"
+        rows = _with_hits(rows, [parents], flag)
+        unlinks.append(flag)
+        nulls |= {column: F.when(~F.col(flag), F.col(column)) for column in key.columns}
+    remaining = rows.where("NOT _deleted").withColumns(nulls).select(*table.columns)
+    changed = rows.where(" OR ".join(["_deleted", *unlinks]))
+    action = "if(_deleted, 'deleted', 'unlinked') AS action"
+    return remaining, changed.selectExpr(*table.columns, action)
+
+
 def _removed_parents(
     table: Table, removed: dict[str, DataFrame], set_null: bool
 ) -> dict[ForeignKey, DataFrame]:
@@ -111,12 +121,12 @@ def _removed_parents(
     }
 
 
-def _match(rows: DataFrame, key_sets: list[DataFrame], prefix: str) -> tuple[DataFrame, list[str]]:
-    """Join sets of distinct keys to the rows; also give the SQL condition for a hit in each."""
-    flags = [f"{prefix}_{number}" for number in range(len(key_sets))]
-    for flag, keys in zip(flags, key_sets):
-        rows = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")
-    return rows, [f"{flag} IS NOT NULL" for flag in flags]
+def _with_hits(rows: DataFrame, key_sets: list[DataFrame], flag: str) -> DataFrame:
+    """Add a flag for whether the row matches any of the sets of distinct keys."""
+    hits = [f"_hit_{number}" for number in range(len(key_sets))]
+    for hit, keys in zip(hits, key_sets):
+        rows = lookup(rows, keys.withColumn(hit, F.lit(True)), keys.columns, "left")
+    return rows.withColumn(flag, F.coalesce(*hits, F.lit(False))).drop(*hits)
 
 
 def delete_cascade_job(

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from runledger.functions.calendar import timestamp
 from runledger.plans.runs import completed_runs
-from runledger.plans.scores import TOTALS, run_totals, with_means
+from runledger.plans.scores import TOTALS, run_scores, summed_totals, with_means
 from runledger.schema import VERSION_KEY
 from runledger.sources.location import AnyPath, Location
 from runledger.sources.publish import publish_once
@@ -33,7 +33,7 @@ class VersionMeans:
         loads = self._state.labels()
         if load in loads:
             return
-        totals = run_totals(snapshots).withColumn("added_snapshots", F.col("snapshots"))
+        totals = run_scores(snapshots).selectExpr("run_id", *TOTALS, "snapshots AS added_snapshots")
         if loads:
             added = materialize(totals)
             known = self._state.read().join(added, "run_id", "left_semi").select("run_id", *TOTALS)
@@ -46,12 +46,11 @@ class VersionMeans:
         """Means over the registry's completed runs; `added_snapshots` is the last load's share."""
         last_load = self._state.labels()[-1:]
         added = F.when(F.col("load").isin(last_load), F.col("added_snapshots")).otherwise(0)
-        sums = [F.sum(name).alias(name) for name in TOTALS]
         versions = (
             self._state.read()
             .join(completed_runs(registry), "run_id")
             .groupBy(*VERSION_KEY)
-            .agg(*sums, F.sum(added).alias("added_snapshots"))
+            .agg(*summed_totals(), F.sum(added).alias("added_snapshots"))
         )
         counts = ("snapshots", "added_snapshots", "run_count")
         return with_means(versions).select(*VERSION_KEY, *counts, "avg_f1", "avg_acc", "avg_vloss")

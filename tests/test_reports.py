@@ -165,6 +165,14 @@ ORDERS = {
 }
 
 
+def test_empty_reports_are_exported_with_their_headers(spark, tmp_path):
+    described = suite.report_suite_export_job(spark, write_registry(tmp_path / "in"), tmp_path)
+
+    headers = {name: header for name, header, row_count in rows_of(described) if row_count == 0}
+    assert headers.keys() == ORDERS.keys()
+    assert headers["monthly_activity"].startswith("year_month,total_runs,")
+
+
 def test_a_stopped_suite_resumes_and_exports_in_order(
     spark, awkward_dir, tmp_path, monkeypatch, configure
 ):

@@ -1,14 +1,16 @@
 """Streams give the batch result, however they are cut, ordered, stopped and replayed."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
 
 from runledger.catalog import jobs
 from runledger.plain_sql import plain_sql
-from runledger.streaming.runner import FILES_PER_BATCH_SETTING
+from runledger.streaming.runner import FILES_PER_BATCH_SETTING, POLL_INTERVAL_SETTING
 from tests.building import write_table
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, rows_of
 
 STREAMED_TABLES = {
     "stream_write_ingest": "registry_write",
@@ -48,3 +50,31 @@ def test_a_shuffled_and_interrupted_stream(spark, name, awkward, tmp_path, confi
 
     statements = plain_sql()
     assert_matches_sql(result, statements.get(name, statements["monthly_activity"]), registry_dir)
+
+
+def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path, configure):
+    configure(POLL_INTERVAL_SETTING, "200 milliseconds")
+    commits = tmp_path / "stream_run_progress" / "checkpoint" / "commits"
+
+    def deliver(number: int, loss: float) -> None:
+        arriving = tmp_path / "evaluation_metric.parquet" / "_arriving"
+        write_table(
+            arriving, "evaluation_metric", [{"snapshot_id": number, "validation_loss": loss}]
+        )
+        arriving.rename(arriving.with_name(f"{number}.parquet"))
+
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 60
+        while not (commits / str(number)).exists() and time.monotonic() < deadline:
+            time.sleep(0.1)
+
+    deliver(0, 0.2)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs()["stream_run_progress"], spark, tmp_path, tmp_path)
+        wait_for_batch(0)
+        deliver(1, 0.5)
+        wait_for_batch(1)
+        for query in spark.streams.active:
+            query.stop()
+
+    assert rows_of(running.result(), "snapshots", "diverging") == [(2, True)]
