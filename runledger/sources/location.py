@@ -67,7 +67,12 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
+    def modified(self) -> int:
+        """When this file, or this folder's list of files, last changed, in epoch milliseconds."""
+        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+
     def read_text(self) -> str:
+        """The content of a small file."""
         stream = self._file_system.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -83,6 +88,7 @@ class Location:
             stream.close()
 
     def read_parquet(self, schema: StructType | str | None = None) -> DataFrame:
+        """Scan the Parquet table here. Giving its schema saves a job that would look it up."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path)
 
@@ -106,6 +112,7 @@ class OwnFolder(Location):
         super().__init__(parent.spark, parent / f"{prefix}-{uuid4().hex}")
 
     def remove(self) -> None:
+        """Remove the folder and all in it, if it is there."""
         self._file_system.cancelDeleteOnExit(self._hadoop_path)
         self._file_system.delete(self._hadoop_path, True)
 

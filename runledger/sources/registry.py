@@ -124,9 +124,10 @@ def write_tables(folder: Location, tables: Mapping[str, DataFrame]) -> None:
     for_each(folder.spark, write, tables)
 
 
-def fingerprint(spark: SparkSession, registry_dir: AnyPath) -> str:
-    """The size in bytes of each table: a cheap way to notice that a rerun has other input."""
+def fingerprint(spark: SparkSession, registry_dir: AnyPath, with_feed: bool = False) -> str:
+    """Each table's size and time of change: a cheap way to notice that a rerun has other input."""
     folder = Location(spark, registry_dir)
+    names = {*TABLES, *normalized.SCHEMAS} - (set() if with_feed else {REGISTRY_WRITE.name})
     present = set(folder.child_names())
-    tables = (table_location(folder, name) for name in sorted({*TABLES, *normalized.SCHEMAS}))
-    return "".join(f"{table.name} {table.size()}\n" for table in tables if table.name in present)
+    tables = (table_location(folder, name) for name in sorted(names))
+    return "".join(f"{t.name} {t.size()} {t.modified()}\n" for t in tables if t.name in present)

@@ -1,10 +1,13 @@
 """Reading a table as a stream, and running a stream from its checkpoint."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from runledger.schema import Table
-from runledger.session import PLAN_SETTINGS, set_defaults
+from runledger.session import PLAN_SETTINGS, is_local, set_defaults
 from runledger.sources.location import AnyPath, Location
 from runledger.sources.registry import table_location
 
@@ -33,11 +36,29 @@ def read_stream(spark: SparkSession, registry_dir: AnyPath, table: Table) -> Dat
     return reader.parquet(pattern.path)
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Give a local stream one state store per core, unless the session has chosen a number.
+
+    Spark never merges the partitions of a stateful stream, and each opens a store of its own.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if not is_local(spark) or spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def run_stream(writer: DataStreamWriter, output: Location) -> None:
     """Run a stream from the checkpoint in `output` until it has read all there is."""
     interval = output.spark.conf.get(POLL_INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = writer.trigger(**trigger).start(checkpointLocation=(output / "checkpoint").path)
+    with _state_partitions(output.spark):
+        query = writer.trigger(**trigger).start(checkpointLocation=(output / "checkpoint").path)
     try:
         query.awaitTermination()
     finally:

@@ -143,7 +143,7 @@ def delete_cascade_job(
         write_tables(folder, {"affected_rows": deletion.log(), **tables})
 
     target = output_folder(spark, output_dir) / "registry_after_deletes"
-    publish_once(target, fingerprint(spark, registry_dir), write)
+    publish_once(target, fingerprint(spark, registry_dir, with_feed=True), write)
     return table_location(target, "affected_rows").read_parquet()
 
 
@@ -158,5 +158,5 @@ def delete_users_set_null_job(
         write_tables(folder, {"affected_rows": deletion.log("user_id"), **deletion.remaining})
 
     target = output_folder(spark, output_dir) / "tables_after_erasure"
-    publish_once(target, fingerprint(spark, registry_dir), write)
+    publish_once(target, fingerprint(spark, registry_dir, with_feed=True), write)
     return table_location(target, "affected_rows").read_parquet()

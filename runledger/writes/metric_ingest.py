@@ -86,7 +86,7 @@ def metric_ingest_quarantine_job(
     """Append sound metric inserts to a copy of the snapshots, and quarantine the others."""
     saved = publish_once(
         output_folder(spark, output_dir) / "metric_ingest",
-        fingerprint(spark, registry_dir),
+        fingerprint(spark, registry_dir, with_feed=True),
         lambda folder: write_metric_ingest(load_registry(spark, registry_dir), folder),
     )
     return table_location(saved, "outcomes").read_parquet().drop("payload")

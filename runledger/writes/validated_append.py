@@ -209,5 +209,5 @@ def validated_append_job(
         write_tables(folder, validated_append(load_registry(spark, registry_dir)))
 
     target = output_folder(spark, output_dir) / "validated_append"
-    publish_once(target, fingerprint(spark, registry_dir), write)
+    publish_once(target, fingerprint(spark, registry_dir, with_feed=True), write)
     return table_location(target, "batches").read_parquet()
