@@ -37,7 +37,7 @@ class Calculation:
 
     # The function over a window of rows.
     within: Callable[[WindowSpec], Column]
-    # An aggregate that sums up one segment, or only its last `tail` rows if that is set.
+    # An aggregate that sums up one segment, of which it needs only the last `tail` rows if set.
     summary: Callable[[], Column]
     # What a segment carries over, from the summaries and a window of the group's segments.
     carry: Callable[[Column, WindowSpec], Column]
@@ -181,14 +181,15 @@ def _scan_segments(
     types = dict(local.dtypes)
     # One row per segment, and their number is bounded by the number of shuffle partitions.
     carries = F.broadcast(_carries(segmented, calculations))
-    key = [GROUP, SEGMENT]
     carried = F.col("_carried")
 
     def result(name: str) -> Column:
         merged = calculations[name].merge(F.col(name), carried[name], window).cast(types[name])
         return F.when(carried.isNull(), F.col(name)).otherwise(merged)
 
-    joined = local.withColumn(GROUP, group_of(by)).join(carries, key, "left")
+    # The group is stated anew so that its struct does not have to pass through the shuffle.
+    keyed = local.withColumn(GROUP, F.when(F.col(IS_SPLIT), group_of(by)))
+    joined = keyed.join(carries, [GROUP, SEGMENT], "left")
     return joined.withColumns({name: result(name) for name in calculations})
 
 
@@ -196,11 +197,15 @@ def _carries(segmented: DataFrame, calculations: Mapping[str, Calculation]) -> D
     """For each segment of a large group, a struct of what every calculation carries into it."""
     key = [GROUP, SEGMENT]
     large = segmented.where(IS_SPLIT)
-    parts = []
-    for tail in {c.tail for c in calculations.values()}:
-        rows = top_per_group(large, key, [F.desc(PLACE)], tail, "_from_end") if tail else large
-        summaries = [c.summary().alias(name) for name, c in calculations.items() if c.tail == tail]
-        parts.append(rows.groupBy(*key).agg(*summaries))
+    tail = max(c.tail for c in calculations.values())
+    tails = top_per_group(large, key, [F.desc(PLACE)], tail, "_from_end")
+    of_all_rows = [c.summary().alias(name) for name, c in calculations.items() if not c.tail]
+    of_tails = [c.summary().alias(name) for name, c in calculations.items() if c.tail]
+    parts = [
+        rows.groupBy(*key).agg(*summaries)
+        for rows, summaries in ((large, of_all_rows), (tails, of_tails))
+        if summaries
+    ]
     segments = Window.partitionBy(GROUP).orderBy(SEGMENT)
     carried = [c.carry(F.col(name), segments).alias(name) for name, c in calculations.items()]
     summarised = reduce(lambda left, right: left.join(right, key), parts)
