@@ -7,7 +7,8 @@ merely counted, and members that always occur together become one weighted bundl
 - A set of few bundles lists its subsets. Among the candidates that contain a subset, the smallest
   is the best partner for it, so each subset needs only that one, and no pairs are formed at all.
 - A set of many bundles is matched by prefix filtering (Bayardo et al., "Scaling Up All Pairs
-  Similarity Search", 2007): similar sets must share one of their rarest bundles.
+  Similarity Search", 2007): similar sets must share one of their rarest bundles. A bitmap bounds
+  the similarity of those that do inside the join, so only pairs that could win ever leave it.
 
 Sets, bundles and subsets are all told apart by 128-bit hashes.
 """
@@ -26,6 +27,8 @@ MAX_LISTED_BUNDLES = 10
 
 _KIND = ["block", "is_probe", "fingerprint"]
 _HASH = ["high", "low"]
+_BITMAP = [f"bits_{word}" for word in range(4)]
+_PAIR = ["set_id", "size", "match_id", "match_size"]
 _SIMILARITY = "overlap / (size + match_size - overlap) AS similarity"
 
 
@@ -42,13 +45,12 @@ def nearest_sets(
     delegates = materialize(delegates.withColumn("set_id", F.monotonically_increasing_id()))
     bundles = materialize(_shared_bundles(members.join(delegates, "owner")))
 
-    wide = bundles.groupBy("set_id").count().where(F.col("count") > max_listed)
-    if wide.isEmpty():
-        matches = _match_by_subsets(bundles, threshold, max_listed)
+    profiles = _profiles(bundles, max_listed)
+    if profiles.where("is_wide").isEmpty():
+        matches = _match_by_subsets(bundles, threshold)
     else:
-        marked = lookup(bundles, wide, ["set_id"], "left")
-        marked = materialize(marked.selectExpr("* EXCEPT (count)", "count IS NOT NULL AS is_wide"))
-        matches = _match_by_subsets(marked.where("NOT is_wide"), threshold, max_listed)
+        marked = materialize(lookup(bundles, profiles, ["set_id"]))
+        matches = _match_by_subsets(marked.where("NOT is_wide"), threshold)
         matches = matches.unionByName(_match_by_prefixes(marked, threshold))
 
     matches = matches.where(F.col("similarity") >= threshold)
@@ -81,7 +83,17 @@ def _shared_bundles(rows: DataFrame) -> DataFrame:
     )
 
 
-def _match_by_subsets(bundles: DataFrame, threshold: float, max_listed: int) -> DataFrame:
+def _profiles(bundles: DataFrame, max_listed: int) -> DataFrame:
+    """Per set: whether it `is_wide`, its `shared` weight, and a bitmap that each bundle flips."""
+    words = (
+        f"bit_xor(if(pmod(low, {len(_BITMAP)}) = {word}, shiftleft(1L, int(high & 63)), 0)) {name}"
+        for word, name in enumerate(_BITMAP)
+    )
+    figures = (f"count(*) > {max_listed} AS is_wide", "sum(weight) AS shared", *words)
+    return bundles.groupBy("set_id").agg(*map(F.expr, figures))
+
+
+def _match_by_subsets(bundles: DataFrame, threshold: float) -> DataFrame:
     """Lower bounds on similarity, among which is each probe's true best."""
     # Each bundle doubles the list: every subset so far, without it and with it.
     all_subsets = """aggregate(
@@ -109,41 +121,56 @@ def _match_by_subsets(bundles: DataFrame, threshold: float, max_listed: int) ->
 
 
 def _match_by_prefixes(bundles: DataFrame, threshold: float) -> DataFrame:
-    """The similarity of every pair that has a wide set in it and could reach the threshold."""
+    """Exact similarities of pairs that have a wide set in them, including each probe's best.
+
+    The most promising pair of each probe is checked first, and then only those that may beat it.
+    """
     ranked = bundles.withColumn("rarity", -F.col("frequency"))
     summed = scan(ranked, ["set_id"], ["rarity", *_HASH], {"rest": running_sum("weight")})
     # A pair's overlap is at most the weight of its rarest shared bundle and all commoner ones.
-    prefixes = summed.where(F.col("rest") / F.col("size") >= threshold)
-    # Each side's size is small next to the pairs it makes, so Spark cannot see the skew. Probes
-    # that share a frequent bundle are dealt into blocks, and its candidates visit every block.
+    prefixes = materialize(summed.where(F.col("rest") / F.col("size") >= threshold))
+    probes, candidates = prefixes.where("is_probe"), prefixes.where("NOT is_probe")
+    favourites = (
+        _meetings(probes, candidates, threshold)
+        .groupBy("set_id", "size")
+        .agg(*(F.max_by(name, "similarity").alias(name) for name in ("match_id", "match_size")))
+        .transform(_verify, bundles)
+        .transform(materialize)
+    )
+    probes = probes.join(favourites.selectExpr("set_id", "similarity AS to_beat"), "set_id")
+    rivals = _meetings(probes, candidates, threshold).where("similarity > to_beat")
+    return favourites.union(_verify(rivals.select(*_PAIR).distinct(), bundles))
+
+
+def _meetings(probes: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that share a prefix bundle, with an upper bound as their `similarity`."""
+    # Each side is small next to the pairs it makes, so Spark cannot see the skew. Probes that
+    # share a frequent bundle are dealt into blocks, and its candidates visit every block.
     blocks = F.ceil(F.col("frequency") / PAIR_BLOCK_SIZE)
     key = [*_HASH, "pair_block"]
-    probes = (
-        prefixes.where("is_probe")
-        .withColumn("pair_block", F.pmod(F.xxhash64("set_id"), blocks))
-        .repartition(shuffle_partitions(bundles.sparkSession), *key)
-    )
-    candidates = (
-        prefixes.where("NOT is_probe")
-        .withColumn("pair_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(*key, "set_id", "size", "rest", "is_wide")
-        .toDF(*key, "match_id", "match_size", "match_rest", "match_is_wide")
-    )
+    probes = probes.withColumn("pair_block", F.pmod(F.xxhash64("set_id"), blocks))
+    probes = probes.repartition(shuffle_partitions(probes.sparkSession), *key)
+    facts = (f"{name} AS match_{name}" for name in ("size", "rest", "is_wide", "shared", *_BITMAP))
+    candidates = candidates.withColumn("pair_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    candidates = candidates.selectExpr(*key, "set_id AS match_id", *facts)
     of_wide_probes = probes.where("is_wide").join(candidates, key)
     of_others = probes.where("NOT is_wide").join(candidates.where("match_is_wide"), key)
-    pair = ["set_id", "size", "match_id", "match_size"]
-    pairs = (
+    # Every bit that differs stands for at least one bundle that only one of the two has.
+    differing = " + ".join(f"bit_count({name} ^ match_{name})" for name in _BITMAP)
+    most_overlap = f"least(rest, match_rest, (shared + match_shared - ({differing})) DIV 2)"
+    return (
         of_wide_probes.union(of_others)
-        .selectExpr(*pair, "least(rest, match_rest) AS overlap")
-        .selectExpr(*pair, _SIMILARITY)
+        .selectExpr("*", f"{most_overlap} AS overlap", _SIMILARITY)
         .where(F.col("similarity") >= threshold)
-        .select(*pair)
-        .distinct()
     )
+
+
+def _verify(pairs: DataFrame, bundles: DataFrame) -> DataFrame:
+    """The exact similarity of distinct pairs."""
     return (
         pairs.join(bundles.select("set_id", *_HASH, "weight"), "set_id")
         .join(bundles.selectExpr("set_id AS match_id", *_HASH), ["match_id", *_HASH])
-        .groupBy(*pair)
+        .groupBy(*_PAIR)
         .agg(F.sum("weight").alias("overlap"))
         .selectExpr("set_id", "match_id", _SIMILARITY)
     )

@@ -156,16 +156,13 @@ def scan(
     that are costly to compute, give an upper bound on their number as `at_most`: they are then
     computed just once, and saved first if they may hold a large group.
     """
-    small = min_segment_rows(rows.sparkSession)
-    if at_most is None or at_most > small:
-        if at_most is not None:
-            rows = materialize(rows)
-        row_count = rows.count()
-        segmented = split_large_groups(rows, by, order, row_count) if row_count > small else None
-        if segmented is not None:
-            return _scan_segments(segmented, by, order, calculations).select(
-                *rows.columns, *calculations
-            )
+    segmented = None
+    if at_most is None or at_most > min_segment_rows(rows.sparkSession):
+        rows = rows if at_most is None else materialize(rows)
+        segmented = split_large_groups(rows, by, order)
+    if segmented is not None:
+        scanned = _scan_segments(segmented, by, order, calculations)
+        return scanned.select(*rows.columns, *calculations)
     window = Window.partitionBy(*by).orderBy(*order)
     return rows.withColumns({name: c.within(window) for name, c in calculations.items()})
 

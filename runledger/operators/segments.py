@@ -28,14 +28,16 @@ def group_of(by: Sequence[str]) -> Column:
 
 
 def split_large_groups(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], row_count: int
+    rows: DataFrame, by: Sequence[str], order: Sequence[str]
 ) -> DataFrame | None:
     """Number the segments of each large group in `SEGMENT`; None if no group is large.
 
     `IS_SPLIT` marks the rows of those groups. `GROUP` and `PLACE` hold `by` and `order` as structs.
     A sample only chooses where to cut: it affects the balance of tasks, never a result.
     """
-    spark = rows.sparkSession
+    spark, row_count = rows.sparkSession, rows.count()
+    if row_count <= min_segment_rows(spark):
+        return None
     most_segments = SEGMENTS_PER_PARTITION * shuffle_partitions(spark)
     segment_rows = max(min_segment_rows(spark), row_count // most_segments)
     placed = rows.withColumns({GROUP: group_of(by), PLACE: F.struct(*order)})

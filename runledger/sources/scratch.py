@@ -75,6 +75,7 @@ class LoopState:
         self._folder: OwnFolder | None = None
 
     def save(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows`, which may read the state saved before, and make them the state."""
         folder = _scratch_folder(rows.sparkSession)
         saved = folder.write_parquet(rows)
         folder.remove_on_exit()

@@ -91,7 +91,7 @@ def test_a_group_with_a_third_of_the_rows_is_cut_evenly(spark, configure):
         "if(id % 3 = 0, -1, id % 5000) AS key", "id * id AS step"
     )
 
-    sizes = split_large_groups(rows, ["key"], ["step"], 300_000).groupBy("key", SEGMENT).count()
+    sizes = split_large_groups(rows, ["key"], ["step"]).groupBy("key", SEGMENT).count()
 
     assert sizes.agg(F.max("count")).first()[0] < 300_000 / 16
     assert rows_of(sizes.where(F.col(SEGMENT) > 0).select("key").distinct()) == [(-1,)]
