@@ -123,23 +123,25 @@ def _match_by_subsets(bundles: DataFrame, threshold: float) -> DataFrame:
 def _match_by_prefixes(bundles: DataFrame, threshold: float) -> DataFrame:
     """Exact similarities of pairs that have a wide set in them, including each probe's best.
 
-    The most promising pair of each probe is checked first, and then only those that may beat it.
+    Each probe's most promising pair is checked first. Only if it falls short of its bound are the
+    pairs that may beat it checked too.
     """
     ranked = bundles.withColumn("rarity", -F.col("frequency"))
     summed = scan(ranked, ["set_id"], ["rarity", *_HASH], {"rest": running_sum("weight")})
     # A pair's overlap is at most the weight of its rarest shared bundle and all commoner ones.
     prefixes = materialize(summed.where(F.col("rest") / F.col("size") >= threshold))
     probes, candidates = prefixes.where("is_probe"), prefixes.where("NOT is_probe")
-    favourites = (
+    top = (F.max_by(name, "similarity").alias(name) for name in ("match_id", "match_size"))
+    favourites = materialize(
         _meetings(probes, candidates, threshold)
         .groupBy("set_id", "size")
-        .agg(*(F.max_by(name, "similarity").alias(name) for name in ("match_id", "match_size")))
-        .transform(_verify, bundles)
-        .transform(materialize)
+        .agg(*top, F.max("similarity").alias("promised"))
     )
-    probes = probes.join(favourites.selectExpr("set_id", "similarity AS to_beat"), "set_id")
-    rivals = _meetings(probes, candidates, threshold).where("similarity > to_beat")
-    return favourites.union(_verify(rivals.select(*_PAIR).distinct(), bundles))
+    checked = materialize(_verify(favourites, bundles))
+    fell_short = checked.join(favourites, "set_id").where("similarity < promised")
+    unsettled = probes.join(fell_short.selectExpr("set_id", "similarity AS to_beat"), "set_id")
+    rivals = _meetings(unsettled, candidates, threshold).where("similarity > to_beat")
+    return checked.union(_verify(rivals.select(*_PAIR).distinct(), bundles))
 
 
 def _meetings(probes: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:

@@ -13,6 +13,8 @@ from runledger.operators.sets import co_occurrences, set_fingerprints
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 
+OWNERS, MEMBERS = "owner int, block string, is_probe boolean", "owner int, member int"
+
 
 def assert_best_matches(found, owners, sets, threshold):
     """`owners` maps each owner to its (block, is_probe)."""
@@ -41,8 +43,8 @@ def test_the_nearest_set_is_exact_for_narrow_and_wide_sets(spark, max_listed, th
     member_rows = [(owner, member) for owner in sets for member in sets[owner]]
 
     found = nearest_sets(
-        frame(spark, owner_rows, "owner int, block string, is_probe boolean"),
-        frame(spark, member_rows, "owner int, member int"),
+        frame(spark, owner_rows, OWNERS),
+        frame(spark, member_rows, MEMBERS),
         threshold,
         max_listed,
     )
@@ -50,6 +52,18 @@ def test_the_nearest_set_is_exact_for_narrow_and_wide_sets(spark, max_listed, th
     assert_best_matches(rows_of(found), owners, sets, threshold)
 
 
+def test_sets_too_wide_for_the_bitmap_still_find_their_best(spark):
+    random = Random(9)
+    owners = {owner: ("block", owner % 2 == 0) for owner in range(41)}
+    sets = {owner: set(random.sample(range(900), 620)) for owner in range(40)} | {40: {-1}}
+    owner_rows = [(owner, *kind) for owner, kind in owners.items()]
+    member_rows = [(owner, member) for owner in sets for member in sets[owner]]
+
+    found = nearest_sets(frame(spark, owner_rows, OWNERS), frame(spark, member_rows, MEMBERS), 0.5)
+
+    assert_best_matches(rows_of(found), owners, sets, 0.5)
+
+
 def test_failed_runs_find_their_nearest_completed_run(spark, awkward, awkward_dir):
     runs = [run for run in awkward["training_run"] if run["status"] in ("Completed", "Failed")]
     owners = {run["run_id"]: (run["model_id"], run["status"] == "Failed") for run in runs}
@@ -66,7 +80,7 @@ def test_co_occurrences_count_copies_and_sets_dealt_into_blocks(spark):
     sets = [range(30), range(30), range(25, 34), [1, 2], [2, 1], [5]]
     rows = [(owner, member) for owner, members in enumerate(sets) for member in members]
 
-    found = co_occurrences(frame(spark, rows, "owner int, member int"), "owner", "member", 4)
+    found = co_occurrences(frame(spark, rows, MEMBERS), "owner", "member", 4)
 
     pairs = Counter(pair for members in sets for pair in combinations(sorted(members), 2))
     assert_same_rows(rows_of(found), [(*pair, shared) for pair, shared in pairs.items()])
