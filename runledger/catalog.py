@@ -1,28 +1,44 @@
 """The jobs that can be run by name.
 
 A job is a function `<name>_job(spark, registry_dir)` that returns a DataFrame. Those that write
-files also take an `output_dir`. Defining one anywhere in the package is enough to list it here.
+files also take an `output_dir`. Defining one in any of `JOB_PACKAGES` is enough to list it here.
 """
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import runledger
-
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = (
+    "analytics",
+    "integrity",
+    "learning",
+    "questions",
+    "reports",
+    "sources",
+    "streaming",
+    "writes",
+)
+
 _SUFFIX = "_job"
 
 
+def _modules() -> Iterator[ModuleType]:
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"{__package__}.{name}")
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(found.name)
+
+
 def jobs() -> dict[str, Job]:
     """Every job by name, in the order of the package's modules."""
     found = {}
-    for module_info in pkgutil.walk_packages(runledger.__path__, f"{runledger.__name__}."):
-        module = importlib.import_module(module_info.name)
+    for module in _modules():
         for name, member in vars(module).items():
             if name.endswith(_SUFFIX) and inspect.getmodule(member) is module:
                 found[name.removesuffix(_SUFFIX)] = member

@@ -6,8 +6,11 @@ for scale, and the tests hold the Spark jobs to them.
 
 from pathlib import Path
 
+from runledger.catalog import JOB_PACKAGES
+
 
 def plain_sql() -> dict[str, str]:
     """Every statement, by the name of what it computes. Tables go by their own names."""
-    files = sorted(Path(__file__).parent.rglob("*.sql"))
+    root = Path(__file__).parent
+    files = sorted(file for package in JOB_PACKAGES for file in (root / package).rglob("*.sql"))
     return {file.stem: file.read_text(encoding="utf-8") for file in files}

@@ -53,6 +53,11 @@ class Location:
         qualified = self._file_system.makeQualified(self._hadoop_path)
         return self._related(qualified.getParent().toString())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, escaped, as programs outside Spark expect it."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -80,10 +85,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create this file from a text; it must not exist yet."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file; it must not exist yet."""
         stream = self._file_system.create(self._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -3,6 +3,8 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -32,17 +34,49 @@ def output_folder(spark: SparkSession, output_dir: AnyPath | None) -> Location:
     return Location(spark, output_dir)
 
 
-def _scratch_folder(spark: SparkSession) -> OwnFolder:
-    return OwnFolder(shared_folder(spark) / "runledger", "scratch")
+class ScratchScope:
+    """A block at whose end the intermediate tables made inside it are removed.
+
+    Rows that are read after the block must have been published or passed through `keep`.
+    """
+
+    current: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
+
+    def __enter__(self) -> Self:
+        self.folders: list[OwnFolder] = []
+        self._outer = self.current.get()
+        self.current.set(self)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.current.set(self._outer)
+        for folder in self.folders:
+            folder.remove()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` into a table that outlasts this block."""
+        self.current.set(self._outer)
+        try:
+            return materialize(rows)
+        finally:
+            self.current.set(self)
+
+
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new folder in the shared folder, which belongs to the enclosing `ScratchScope`."""
+    folder = OwnFolder(shared_folder(spark) / "runledger", "scratch")
+    if scope := ScratchScope.current.get():
+        scope.folders.append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute `rows` once into a table that lasts until the application ends.
+    """Compute `rows` once into a table that lasts until its `ScratchScope` or the application ends.
 
     Besides cutting the lineage, this shows Spark the true size of the rows, so that a later join
     broadcasts them if they are few and shuffles them if not.
     """
-    folder = _scratch_folder(rows.sparkSession)
+    folder = scratch_folder(rows.sparkSession)
     saved = folder.write_parquet(rows, *partition_by)
     folder.remove_on_exit()
     return saved
@@ -51,7 +85,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the table lasts only for the block, as a stream's batches need."""
-    folder = _scratch_folder(rows.sparkSession)
+    folder = scratch_folder(rows.sparkSession)
     try:
         yield folder.write_parquet(rows)
     finally:
@@ -76,7 +110,7 @@ class LoopState:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows`, which may read the state saved before, and make them the state."""
-        folder = _scratch_folder(rows.sparkSession)
+        folder = scratch_folder(rows.sparkSession)
         saved = folder.write_parquet(rows)
         folder.remove_on_exit()
         if self._folder is not None:
