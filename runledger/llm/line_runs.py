@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import sql_string
@@ -27,7 +27,10 @@ _FINISHED = "_FINISHED"
 
 @dataclass(frozen=True)
 class Run:
-    """Rows (line_hash, documents) for the batches from `first` to just before `end`."""
+    """The hashes of the batches from `first` to just before `end`, as (line_hash, documents).
+
+    The counts include all earlier batches, so a hash's newest row has its total.
+    """
 
     level: int
     first: int
@@ -80,16 +83,21 @@ class LineRuns:
     def add(self, number: int, lines: DataFrame) -> None:
         """Count the rows (doc_id, line_hash) of batch `number`, unless it is counted already.
 
-        Batches are numbered from 0, and no document may be in two of them. Hashes that the runs
-        already show to be common are not written again.
+        Batches are numbered from 0, and no document may be in two of them. Merge anti-joins drop
+        the hashes that a run already shows to be common. The others form the batch's own run.
         """
         if number > self.batches:
             raise ValueError(f"batch {self.batches} must be added before batch {number}")
         if number < self.batches:
             return
-        counts = lines.groupBy("line_hash").agg(F.count_distinct("doc_id").alias("documents"))
-        if self.runs:
-            counts = counts.join(self.common().hint("merge"), "line_hash", "left_anti")
+        counts = lines.groupBy("line_hash").agg(F.count_distinct("doc_id").alias("in_batch"))
+        counts = counts.withColumn("before", F.lit(0).cast("long"))
+        for run in self.runs:
+            counts = counts.join(self._common_in(run).hint("merge"), "line_hash", "left_anti")
+        for run in self.runs:
+            counts = counts.join(self._spark.table(run.table).hint("merge"), "line_hash", "left")
+            counts = counts.withColumn("before", F.greatest("before", "documents")).drop("documents")
+        counts = counts.selectExpr("line_hash", "before + in_batch AS documents")
         self.runs.append(self._write(counts, 0, number, number + 1))
         while len(self.runs) >= self._fan_in:
             if self.runs[-self._fan_in].level != self.runs[-1].level:
@@ -98,16 +106,18 @@ class LineRuns:
 
     def common(self) -> DataFrame:
         """The hashes found in at least `min_documents` documents of the batches so far."""
-        totals = self._totals(self.runs)
-        return totals.where(F.col("documents") >= self._min_documents).select("line_hash")
+        return union_all(self._common_in(run).select(_restated_hash()) for run in self.runs)
 
-    def _totals(self, runs: list[Run]) -> DataFrame:
-        rows = union_all(self._spark.table(run.table) for run in runs)
-        return rows.groupBy("line_hash").agg(F.sum("documents").alias("documents"))
+    def _common_in(self, run: Run) -> DataFrame:
+        rows = self._spark.table(run.table)
+        return rows.where(F.col("documents") >= self._min_documents).select("line_hash")
 
     def _merge_last(self, count: int) -> None:
         merged = self.runs[-count:]
-        whole = self._write(self._totals(merged), merged[0].level + 1, merged[0].first, self.batches)
+        tables = (self._spark.table(run.table) for run in merged)
+        rows = union_all(table.select(_restated_hash(), "documents") for table in tables)
+        latest = rows.groupBy("line_hash").agg(F.max("documents").alias("documents"))
+        whole = self._write(latest, merged[0].level + 1, merged[0].first, self.batches)
         self.runs[-count:] = [whole]
         self._forget(merged)
         for run in merged:
@@ -129,5 +139,14 @@ class LineRuns:
             self._spark.sql(f"DROP TABLE {run.table}")
 
 
+def _restated_hash() -> Column:
+    """The hash, in a form that hides its bucketing from a union of runs.
+
+    Spark 4.1 takes such a union to be bucketed too, and drops the shuffle after it, but then
+    scans the runs file by file. Equal hashes of different runs would never meet.
+    """
+    return F.greatest("line_hash", "line_hash").alias("line_hash")
+
+
 def _new_table_name() -> str:
     return f"line_run_{uuid4().hex}"
