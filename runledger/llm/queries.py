@@ -1,16 +1,74 @@
 """Each operator applied to a whole corpus folder, with its outputs summed up in checksums."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runledger.llm.chat import format_conversations, read_back
 from runledger.llm.common_lines import drop_common_lines
 from runledger.llm.corpus import read_table
+from runledger.llm.decontamination import contamination
 from runledger.llm.encoding import Vocabulary
+from runledger.llm.near_duplicates import near_duplicate_classes
+from runledger.llm.neighbours import nearest_neighbours
 from runledger.llm.packing import CAPACITY, cut_pieces, place_pieces
+from runledger.llm.quality import score_quality
+from runledger.llm.repeated_spans import remove_repeated_spans
 from runledger.llm.token_counts import count_tokens
 from runledger.llm.token_files import read_token_files, write_token_files
 from runledger.sources.scratch import output_folder
 
+# A fifth of the documents never lend their labels to training, so accuracy can be measured on them.
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+
+
+def training_labels(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The labels of the documents that are not held out."""
+    return read_table(spark, corpus_dir, "labels").where(f"NOT ({HELD_OUT})")
+
+
+def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles are at least 85% alike, and keep one of each."""
+    return near_duplicate_classes(read_table(spark, corpus_dir, "documents"), threshold=0.85)
+
+
+def span_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Cut out all passages of 50 bytes or more that an earlier document has, and tell what stays."""
+    return remove_repeated_spans(read_table(spark, corpus_dir, "documents"), length=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Mark the documents that hold a benchmark item, word for word or with other values in it."""
+    return contamination(
+        read_table(spark, corpus_dir, "documents"), read_table(spark, corpus_dir, "benchmark")
+    )
+
+
+def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Score every document's quality, learning from four fifths of the labels."""
+    docs = read_table(spark, corpus_dir, "documents")
+    scored = score_quality(docs, training_labels(spark, corpus_dir))
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
+
+
+def similar_vectors(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Find, among all embeddings, the 20 nearest to each one whose id is divisible by 20."""
+    embeddings = read_table(spark, corpus_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def chat_round_trip(conversations: DataFrame) -> DataFrame:
+    """Format the conversations for training, and describe each as it is read back."""
+    vocabulary = Vocabulary.load()
+    return read_back(format_conversations(conversations, vocabulary), vocabulary)
+
 
 def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and tell where each piece goes."""
@@ -37,3 +95,9 @@ def token_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Count each document's bytes and tokens, and mark those over 1,024 tokens."""
     counts = count_tokens(read_table(spark, corpus_dir, "documents"), Vocabulary.load())
     return counts.withColumn("over_limit", F.col("n_tokens") > CAPACITY)
+
+
+def plain_sql() -> dict[str, str]:
+    """DuckDB statements of the queries that SQL can state, by the names of their functions."""
+    files = sorted(Path(__file__).parent.glob("*.sql"))
+    return {file.stem: file.read_text(encoding="utf-8") for file in files}
