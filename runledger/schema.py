@@ -5,7 +5,7 @@ declarations, so a new column or rule has to be stated only here.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import types as T
@@ -34,6 +34,7 @@ LICENSE_TYPES = ("MIT", "Apache-2.0", "GPL-3.0", "CC-BY-4.0", "Proprietary", "Ot
 DATASET_STATUSES = ("Active", "Deprecated", "Draft")
 VERSION_STAGES = ("Staging", "Production", "Archived", "Deprecated")
 RUN_STATUSES = ("Pending", "Running", "Completed", "Failed", "Cancelled")
+FINAL_STATUSES = ("Completed", "Failed", "Cancelled")
 SETTING_TYPES = ("int", "float", "string", "bool")
 FILE_TYPES = ("weights", "config", "script", "tokenizer", "onnx", "checkpoint", "log", "other")
 DEPLOYMENT_STATUSES = ("Staging", "Production", "Failed", "Retired", "Rolled Back")
@@ -146,6 +147,12 @@ class Table:
         """The fields that a write request can set; its values are text, never lists."""
         return [field for field in self.fields if field.type != TEXT_LIST]
 
+    @property
+    def has_free_text(self) -> bool:
+        """Whether a column may hold any text, line breaks included."""
+        texts = (field for field in self.fields if field.type.spark_type == T.StringType())
+        return any(not (field.type.is_uuid or field.allowed) for field in texts)
+
     @property
     def spark_schema(self) -> T.StructType:
         return T.StructType([T.StructField(f.name, f.type.spark_type) for f in self.fields])
@@ -159,6 +166,20 @@ class Entity:
     key: tuple[str, ...]
 
 
+@dataclass(frozen=True)
+class Layout:
+    """A way to hold a registry: its tables, parents first, and the entities in them."""
+
+    tables: Mapping[str, Table]
+    entities: Mapping[str, Entity]
+
+    @property
+    def parents(self) -> set[str]:
+        """The entities that some foreign key names."""
+        keys = (key for table in self.tables.values() for key in table.foreign_keys)
+        return {name for key in keys for name in key.parents}
+
+
 USERS = Table(
     "users",
     key=("user_id",),
@@ -362,6 +383,10 @@ REGISTRY_WRITE = Table(
     ),
 )
 
+# Upkeep requests for the normalized tables. They all take effect after those of `REGISTRY_WRITE`.
+CATALOG_WRITE = replace(REGISTRY_WRITE, name="catalog_write")
+FEEDS = (REGISTRY_WRITE.name, CATALOG_WRITE.name)
+
 # Parents come before their children.
 STORED_TABLES = (
     USERS,
@@ -376,7 +401,7 @@ STORED_TABLES = (
     DEPLOYMENT,
     USER_LINK,
 )
-TABLES = {table.name: table for table in (*STORED_TABLES, REGISTRY_WRITE)}
+TABLES = {table.name: table for table in (*STORED_TABLES, REGISTRY_WRITE, CATALOG_WRITE)}
 
 # The tables that take inserts and updates from the write feed.
 TARGET_TABLES = {
@@ -389,5 +414,7 @@ ENTITIES = {
     "dataset": Entity("dataset_version", ("dataset_id",)),
 }
 
+STORED = Layout({table.name: table for table in STORED_TABLES}, ENTITIES)
+
 # The entities that the write feed may delete.
 DELETABLE = ("users", "model", "dataset", "training_run", "model_artifact", "deployment")

@@ -23,11 +23,14 @@ def export_csv(rows: DataFrame, path: AnyPath) -> None:
     rows.write.options(**_DIALECT).csv(str(path))
 
 
-def import_csv(spark: SparkSession, path: AnyPath, schema: StructType | None = None) -> DataFrame:
+def import_csv(
+    spark: SparkSession, path: AnyPath, schema: StructType | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Scan CSV files; a header or a record that does not fit `schema` fails the scan.
 
     Without a schema, the header names the columns and all of them are text. Text that is exactly
-    NULL cannot be told from null and comes back as null.
+    NULL cannot be told from null and comes back as null. If values may hold `line_breaks`, a file
+    can only be read from its start, by one task.
     """
-    reader = spark.read.options(**_DIALECT, multiLine="true", mode="FAILFAST")
-    return reader.csv(str(path), schema=schema, enforceSchema=False)
+    options = {**_DIALECT, "multiLine": line_breaks, "mode": "FAILFAST"}
+    return spark.read.options(**options).csv(str(path), schema=schema, enforceSchema=False)

@@ -110,6 +110,7 @@ class Location:
         """Rename this to `target`, which must not exist."""
         if target.exists():
             raise FileExistsError(f"{target} already exists")
+        self._file_system.mkdirs(target.parent._hadoop_path)
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self} to {target}")
 

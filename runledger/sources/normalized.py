@@ -2,18 +2,34 @@
 
 The stored layout has eleven tables. It repeats a dataset's columns on each of its versions,
 keeps an artifact's file types in an array, and holds the three kinds of user role in one table.
+It has no place for a dataset without versions, or for a file type whose artifact is missing.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from runledger.operators.joins import union_all
 from runledger.operators.top import first_per_group
-from runledger.schema import DATASET_VERSION, MODEL_ARTIFACT, STORED_TABLES, TABLES, USER_LINK
+from runledger.schema import (
+    DATASET_VERSION,
+    FILE_TYPES,
+    LINK_ROLES,
+    MODEL_ARTIFACT,
+    STORED_TABLES,
+    TABLES,
+    UUID,
+    Default,
+    Entity,
+    Field,
+    ForeignKey,
+    Layout,
+    Table,
+    short_text,
+)
 
 
 class Bridge(NamedTuple):
@@ -22,6 +38,7 @@ class Bridge(NamedTuple):
     object_type: str
     key: tuple[str, str]
     role_column: str
+    role_length: int
 
     @property
     def id_column(self) -> str:
@@ -29,9 +46,9 @@ class Bridge(NamedTuple):
 
 
 BRIDGES = {
-    "model_created": Bridge("model", ("user_id", "model_id"), "access_level"),
-    "registers": Bridge("dataset", ("user_id", "dataset_id"), "contribution_type"),
-    "deploys": Bridge("deployment", ("deployment_id", "user_id"), "deployment_role"),
+    "model_created": Bridge("model", ("user_id", "model_id"), "access_level", 30),
+    "registers": Bridge("dataset", ("user_id", "dataset_id"), "contribution_type", 50),
+    "deploys": Bridge("deployment", ("deployment_id", "user_id"), "deployment_role", 30),
 }
 
 # The dataset's own columns: their names on a stored version, and in the dataset table.
@@ -45,24 +62,57 @@ DATASET_COLUMNS = {
 }
 
 
-def _text_columns(*names: str) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
-
-
-def _schemas() -> dict[str, StructType]:
-    versions, artifacts = DATASET_VERSION.spark_schema, MODEL_ARTIFACT.spark_schema
-    dataset = [StructField(new, versions[old].dataType) for old, new in DATASET_COLUMNS.items()]
-    return {
-        **{table.name: table.spark_schema for table in STORED_TABLES if table != USER_LINK},
-        "dataset": StructType([versions["dataset_id"], *dataset]),
-        "dataset_version": StructType([f for f in versions if f.name not in DATASET_COLUMNS]),
-        "model_artifact": StructType([f for f in artifacts if f.name != "file_types"]),
-        "files": _text_columns("artifact_id", "file_type"),
-        **{name: _text_columns(*link.key, link.role_column) for name, link in BRIDGES.items()},
-    }
-
+def _dataset_tables() -> tuple[Table, Table]:
+    defaults = {"created_at": Default.NOW, "is_public": Default.FALSE}
+    dataset, version = [Field("dataset_id", UUID, default=Default.NEW_ID)], []
+    for field in DATASET_VERSION.fields:
+        name = DATASET_COLUMNS.get(field.name, field.name)
+        owner = dataset if field.name in DATASET_COLUMNS else version
+        owner.append(replace(field, name=name, default=defaults.get(name)))
+    parent = ForeignKey(("dataset_id",), ("dataset",))
+    return (
+        Table("dataset", ("dataset_id",), tuple(dataset)),
+        replace(DATASET_VERSION, fields=tuple(version), foreign_keys=(parent,)),
+    )
+
+
+def _artifact_tables() -> tuple[Table, Table]:
+    files = Table(
+        "files",
+        key=("artifact_id", "file_type"),
+        fields=(Field("artifact_id", UUID), Field("file_type", short_text(50), allowed=FILE_TYPES)),
+        foreign_keys=(ForeignKey(("artifact_id",), ("model_artifact",)),),
+    )
+    return replace(MODEL_ARTIFACT, fields=tuple(MODEL_ARTIFACT.writable_fields)), files
+
+
+def _bridge_table(name: str) -> Table:
+    bridge = BRIDGES[name]
+    roles = LINK_ROLES[bridge.object_type]
+    role = Field(bridge.role_column, short_text(bridge.role_length), allowed=roles)
+    return Table(
+        name,
+        key=bridge.key,
+        fields=(*(Field(column, UUID) for column in bridge.key), role),
+        foreign_keys=(
+            ForeignKey(("user_id",), ("users",)),
+            ForeignKey((bridge.id_column,), (bridge.object_type,)),
+        ),
+    )
+
+
+# The normalized tables that each stored table unfolds into. Parents come before their children.
+PARTS = {table.name: (table,) for table in STORED_TABLES} | {
+    "dataset_version": _dataset_tables(),
+    "model_artifact": _artifact_tables(),
+    "user_link": tuple(map(_bridge_table, BRIDGES)),
+}
+STORED_IN = {table.name: stored for stored, parts in PARTS.items() for table in parts}
 
-SCHEMAS = _schemas()
+_TABLES = {table.name: table for parts in PARTS.values() for table in parts}
+NORMALIZED = Layout(_TABLES, {name: Entity(name, table.key) for name, table in _TABLES.items()})
+SCHEMAS = {name: table.spark_schema for name, table in _TABLES.items()}
+CATALOG_TABLES = {name: _TABLES[name] for name in ("dataset", "dataset_version", "files", *BRIDGES)}
 
 
 def unfold(name: str, stored: Callable[[str], DataFrame]) -> DataFrame:
@@ -82,6 +132,23 @@ def unfold(name: str, stored: Callable[[str], DataFrame]) -> DataFrame:
     return rows.select(*SCHEMAS[name].names)
 
 
+def unfold_changed(
+    name: str, stored: Callable[[str], DataFrame], before: Callable[[str], DataFrame]
+) -> DataFrame:
+    """Like `unfold`, for stored tables that were folded from `before` and then changed.
+
+    The rows that folding could not hold come back, and no dataset is invented for an orphan.
+    """
+    rows = unfold(name, stored)
+    if name == "dataset":
+        unfolded = before(name).join(before("dataset_version"), "dataset_id", "left_anti")
+        return rows.dropna("all", subset=list(DATASET_COLUMNS.values())).unionByName(unfolded)
+    if name == "files":
+        orphans = before(name).join(before("model_artifact"), "artifact_id", "left_anti")
+        return rows.unionByName(orphans.join(rows, rows.columns, "left_anti"))
+    return rows
+
+
 def fold(name: str, normalized: Callable[[str], DataFrame]) -> DataFrame:
     """One stored table, from the normalized ones."""
     if name == "dataset_version":

@@ -8,19 +8,23 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from runledger.sources.location import Location, OwnFolder
+from runledger.sources.scratch import ScratchScope
 
 MARKER = "_PUBLISHED"
 
 
 @contextmanager
-def publishing(target: Location, note: str = "") -> Iterator[Location]:
-    """Give a folder to fill; it becomes `target` only if the block ends without an error."""
+def publishing(target: Location, note: Callable[[], str] = str) -> Iterator[Location]:
+    """Give a folder to fill; it becomes `target` only if the block ends without an error.
+
+    `note` is then asked for a text to keep with it.
+    """
     if target.exists():
         raise FileExistsError(f"{target} already exists; choose a new output folder")
     staging = OwnFolder(target.parent, f"_staging-{target.name}")
     try:
         yield staging
-        (staging / MARKER).write_text(note)
+        (staging / MARKER).write_text(note())
         staging.move_to(target)
     finally:
         staging.remove()
@@ -36,9 +40,10 @@ def publish_once(target: Location, source: str, write: Callable[[Location], obje
     """Have `write` fill `target`, unless an earlier run finished it from the same `source`.
 
     This is what lets a stopped job be started again. An output made from other input is neither
-    reused nor replaced: it raises FileExistsError.
+    reused nor replaced: it raises FileExistsError. The intermediate tables that `write` makes are
+    removed when it is done.
     """
     if published_note(target) != source:
-        with publishing(target, source) as staging:
+        with ScratchScope(), publishing(target, lambda: source) as staging:
             write(staging)
     return target

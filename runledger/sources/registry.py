@@ -1,15 +1,16 @@
 """A registry's tables as DataFrames."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from runledger.operators.joins import union_all
-from runledger.schema import REGISTRY_WRITE, STORED_TABLES, TABLES
+from runledger.schema import FEEDS, STORED, STORED_TABLES, TABLES, Layout
 from runledger.session import PLAN_SETTINGS, for_each, set_defaults
 from runledger.sources import normalized
-from runledger.sources.location import AnyPath, Location
+from runledger.sources.location import AnyPath, Location, OwnFolder
 
 
 class SchemaMismatch(ValueError):
@@ -19,15 +20,24 @@ class SchemaMismatch(ValueError):
 class Registry:
     """The tables of `runledger.schema`, as `registry.model` or `registry.table("model")`.
 
-    A table is opened when it is first used, so a job needs only the tables that it reads.
+    A table is opened when it is first used, so a job needs only the tables that it reads. A
+    registry that was opened in the normalized `layout` keeps those 15 tables just as they are;
+    its stored tables are folded from them.
     """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        open_normalized: Callable[[str], DataFrame] | None = None,
+    ):
         set_defaults(spark, PLAN_SETTINGS)
         self.spark = spark
         # Results computed from these very tables and saved for reuse; `replacing` drops them.
         self.derived: dict[str, DataFrame] = {}
+        self.layout = normalized.NORMALIZED if open_normalized else STORED
         self._open_table = open_table
+        self._open_normalized = cache(open_normalized or partial(normalized.unfold, stored=self.table))
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -42,17 +52,39 @@ class Registry:
             self._opened[name] = self._open_table(name)
         return self._opened[name]
 
+    def normalized_table(self, name: str) -> DataFrame:
+        """The table of that name in the 15-table layout."""
+        return self._open_normalized(name)
+
+    def table_in(self, layout: Layout, name: str) -> DataFrame:
+        """The table of that name in either layout."""
+        return self.table(name) if layout is STORED else self.normalized_table(name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise AttributeError(f"a registry has no table named {name!r}")
         return self.table(name)
 
     def replacing(self, tables: Mapping[str, DataFrame]) -> "Registry":
-        """A registry like this one, with some tables exchanged."""
-        changed = Registry(self.spark, self.table)
+        """A registry like this one, with some stored tables or feeds exchanged."""
+
+        def open_normalized(name: str) -> DataFrame:
+            if normalized.STORED_IN[name] not in tables:
+                return self.normalized_table(name)
+            return normalized.unfold_changed(name, changed.table, self.normalized_table)
+
+        changed = Registry(self.spark, self.table, None if self.layout is STORED else open_normalized)
         changed._opened.update(tables)
         return changed
 
+    def replacing_normalized(self, tables: Mapping[str, DataFrame]) -> "Registry":
+        """A registry like this one, in the 15-table layout and with some of those exchanged."""
+
+        def open_normalized(name: str) -> DataFrame:
+            return tables[name] if name in tables else self.normalized_table(name)
+
+        return _from_normalized(self.spark, open_normalized, self.table)
+
     def row_count(self, *names: str) -> int:
         """The rows in the named tables together. Parquet answers this from its footers."""
         return union_all(self.table(name).select() for name in names).count()
@@ -63,6 +95,17 @@ class Registry:
             self.table(table.name).createOrReplaceTempView(table.name)
 
 
+def _from_normalized(
+    spark: SparkSession,
+    open_normalized: Callable[[str], DataFrame],
+    open_feed: Callable[[str], DataFrame],
+) -> Registry:
+    def open_table(name: str) -> DataFrame:
+        return open_feed(name) if name in FEEDS else normalized.fold(name, open_normalized)
+
+    return Registry(spark, open_table, open_normalized)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table with the given columns and no rows."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
@@ -99,17 +142,17 @@ def load_registry(spark: SparkSession, registry_dir: AnyPath, verify: bool = Fal
     at the price of reading the footer of every file of every stored table up front.
     """
     folder = Location(spark, registry_dir)
-    is_normalized = table_location(folder, "dataset").exists()
 
     def read_normalized(name: str) -> DataFrame:
         return read_table(folder, name, normalized.SCHEMAS[name], verify)
 
-    def open_table(name: str) -> DataFrame:
-        if is_normalized and name != REGISTRY_WRITE.name:
-            return normalized.fold(name, read_normalized)
+    def read_stored(name: str) -> DataFrame:
         return read_table(folder, name, TABLES[name].spark_schema, verify)
 
-    registry = Registry(spark, open_table)
+    if table_location(folder, "dataset").exists():
+        registry = _from_normalized(spark, read_normalized, read_stored)
+    else:
+        registry = Registry(spark, read_stored)
     if verify:
         for_each(spark, registry.table, [table.name for table in STORED_TABLES])
     return registry
@@ -124,10 +167,26 @@ def write_tables(folder: Location, tables: Mapping[str, DataFrame]) -> None:
     for_each(folder.spark, write, tables)
 
 
-def fingerprint(spark: SparkSession, registry_dir: AnyPath, with_feed: bool = False) -> str:
+def write_split(rows: DataFrame, column: str, targets: Mapping[str, Location]) -> None:
+    """In one pass, write each row to the new Parquet table that its value in `column` names."""
+    parts = OwnFolder(next(iter(targets.values())).parent, "_parts")
+    try:
+        rows.write.partitionBy(column).parquet(parts.path)
+        for value, target in targets.items():
+            if (part := parts / f"{column}={value}").exists():
+                part.move_to(target)
+            else:
+                target.write_parquet(empty_table(rows.sparkSession, rows.drop(column).schema))
+    finally:
+        parts.remove()
+
+
+def fingerprint(
+    spark: SparkSession, registry_dir: AnyPath, with_feed: bool = False, also: Iterable[str] = ()
+) -> str:
     """Each table's size and time of change: a cheap way to notice that a rerun has other input."""
     folder = Location(spark, registry_dir)
-    names = {*TABLES, *normalized.SCHEMAS} - (set() if with_feed else {REGISTRY_WRITE.name})
+    names = {*TABLES, *normalized.SCHEMAS, *also} - set(() if with_feed else FEEDS)
     present = set(folder.child_names())
     tables = (table_location(folder, name) for name in sorted(names))
     return "".join(f"{t.name} {t.size()} {t.modified()}\n" for t in tables if t.name in present)

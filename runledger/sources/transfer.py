@@ -19,15 +19,16 @@ from runledger.sources.registry import (
 from runledger.sources.scratch import materialize, output_folder
 
 
-def _write_normalized(registry: Registry, folder: Location) -> None:
-    tables = {name: normalized.unfold(name, registry.table) for name in normalized.SCHEMAS}
-    write_tables(folder, tables)
+def write_normalized(registry: Registry, folder: Location, **beside: DataFrame) -> None:
+    """Write the 15 normalized tables, and any further tables beside them, into a folder."""
+    tables = {name: registry.normalized_table(name) for name in normalized.SCHEMAS}
+    write_tables(folder, beside | tables)
 
 
 def save_registry(registry: Registry, path: AnyPath) -> None:
     """Save the registry, uncleaned, as 15 normalized tables in a new folder: all or none."""
     with publishing(Location(registry.spark, path)) as staging:
-        _write_normalized(registry, staging)
+        write_normalized(registry, staging)
 
 
 def open_saved_registry(spark: SparkSession, path: AnyPath) -> dict[str, DataFrame]:
@@ -46,16 +47,21 @@ def export_registry(registry: Registry, csv_dir: AnyPath) -> None:
     with publishing(Location(registry.spark, csv_dir)) as staging:
 
         def export(name: str) -> None:
-            export_csv(normalized.unfold(name, registry.table), staging / f"{name}.csv")
+            export_csv(registry.normalized_table(name), staging / f"{name}.csv")
 
         for_each(registry.spark, export, normalized.SCHEMAS)
 
 
 def import_registry(spark: SparkSession, csv_dir: AnyPath, path: AnyPath) -> None:
-    """Save a database dump of one `<table>.csv` per normalized table as a Parquet registry."""
+    """Save a database dump of one `<table>.csv` per normalized table as a Parquet registry.
+
+    Tables without free text, the snapshots above all, are read by many tasks per file.
+    """
     dump = Location(spark, csv_dir)
-    schemas = normalized.SCHEMAS.items()
-    tables = {name: import_csv(spark, dump / f"{name}.csv", schema) for name, schema in schemas}
+    tables = {
+        name: import_csv(spark, dump / f"{name}.csv", table.spark_schema, table.has_free_text)
+        for name, table in normalized.NORMALIZED.tables.items()
+    }
     with publishing(Location(spark, path)) as staging:
         write_tables(staging, tables)
 
@@ -80,7 +86,7 @@ def registry_load_save_job(
     saved = publish_once(
         output_folder(spark, output_dir) / "normalized_registry",
         fingerprint(spark, registry_dir),
-        lambda folder: _write_normalized(registry, folder),
+        lambda folder: write_normalized(registry, folder),
     )
     return describe_tables(open_saved_registry(spark, saved))
 

@@ -1,97 +1,137 @@
-"""A Parquet table that can be replaced or upserted while it stays readable."""
+"""Tables that can be replaced or upserted while they stay readable."""
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runledger.operators.joins import lookup, union_all
 from runledger.sources.location import Location
-from runledger.sources.publish import publishing
+from runledger.sources.publish import published_note, publishing
 from runledger.sources.registry import conform, empty_table
 
-_VERSION_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>full|changes)-(?P<label>[\w.-]*)")
+_VERSION_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>full|merged|changes)-(?P<label>[\w.-]*)")
 
 CHANGES_BEFORE_REWRITE = 16
+BUCKETS_SETTING = "spark.runledger.stateBuckets"
+
+
+def _versions(location: Location) -> list[re.Match]:
+    return [match for match in map(_VERSION_NAME.fullmatch, location.child_names()) if match]
+
+
+def _next_version(location: Location, kind: str, label: str) -> Location:
+    number = max((int(version["number"]) for version in _versions(location)), default=0) + 1
+    name = f"{number:010d}-{kind}-{label}"
+    if not _VERSION_NAME.fullmatch(name):
+        raise ValueError(f"a label may hold only letters, digits and '_.-', not {label!r}")
+    return location / name
+
+
+class _Version(NamedTuple):
+    folder: Location
+    # The upserts that it holds, the number of buckets of the table, and those that it has rows in.
+    labels: list[str]
+    buckets: int
+    filled: list[int]
 
 
 class VersionedTable:
-    """A folder of numbered versions, each published whole or not at all.
+    """A folder of numbered Parquet versions, each published whole or not at all, for one writer.
+
+    An upsert writes only the rows of the keys that changed, split into hash buckets of `bucket_by`
+    (by default the key, which must determine it). `read_for` opens only the buckets that it needs.
+    After `CHANGES_BEFORE_REWRITE` upserts their versions are merged into one. The full table is
+    rewritten only once the changes are as large as it is.
 
-    A version holds either the full table or only the rows of keys that changed, so an upsert
-    costs as much as its changes. After `CHANGES_BEFORE_REWRITE` upserts the next one writes a
-    full version again, which keeps reading cheap. Nothing is deleted: `superseded` names the
-    versions that a retention job may remove.
+    Nothing is deleted: `superseded` names the versions that a retention job may remove.
     """
 
-    def __init__(self, location: Location, schema: StructType, key: Sequence[str] = ()):
+    def __init__(
+        self, location: Location, schema: StructType, key: Sequence[str], bucket_by: Sequence[str] = ()
+    ):
         self.location = location
         self.schema = schema
         self.key = list(key)
-
-    def _versions(self) -> list[re.Match]:
-        matches = map(_VERSION_NAME.fullmatch, self.location.child_names())
-        return [match for match in matches if match]
-
-    def _current(self) -> list[Location]:
-        """The last full version and the changes since."""
-        current: list[Location] = []
-        for version in self._versions():
-            if version["kind"] == "full":
-                current.clear()
-            current.append(self.location / version.string)
-        return current
-
-    def _publish(self, rows: DataFrame, kind: str, label: str) -> None:
-        number = max((int(version["number"]) for version in self._versions()), default=0) + 1
-        name = f"{number:010d}-{kind}-{label}"
-        if not _VERSION_NAME.fullmatch(name):
-            raise ValueError(f"a label may hold only letters, digits and '_.-', not {label!r}")
-        with publishing(self.location / name) as staging:
-            conform(rows, self.schema).write.parquet(staging.path)
+        self._bucket_by = list(bucket_by or key)
+        # The last full version, the last merger of changes since, and the changes since that.
+        folders: list[Location] = []
+        for version in _versions(location):
+            kept = {"full": 0, "merged": 1}.get(version["kind"], len(folders))
+            folders[kept:] = [location / version.string]
+        self._current = [_Version(folder, *json.loads(published_note(folder))) for folder in folders]
+        usual = str(location.spark.sparkContext.defaultParallelism)
+        chosen = int(location.spark.conf.get(BUCKETS_SETTING, usual))
+        self._buckets = self._current[0].buckets if self._current else chosen
 
     def labels(self) -> list[str]:
-        """The labels of all versions, oldest first. They tell a rerun what is already done."""
-        return [version["label"] for version in self._versions()]
+        """The labels of all upserts so far, oldest first. They tell a rerun what is done."""
+        return [label for version in self._current for label in version.labels]
 
     def superseded(self) -> list[Location]:
-        """The versions that `read` no longer needs. Removing one also forgets its label."""
-        current = {version.name for version in self._current()}
-        return [self.location / v.string for v in self._versions() if v.string not in current]
+        """The versions that are no longer needed, neither for their rows nor for their labels."""
+        current = {version.folder.name for version in self._current}
+        names = (version.string for version in _versions(self.location))
+        return [self.location / n for n in names if n not in current and n < max(current, default="")]
 
     def read(self) -> DataFrame:
         """The table as it stands now; later versions do not affect the returned rows."""
-        versions = [version.read_parquet(self.schema) for version in self._current()]
-        if not versions:
-            return empty_table(self.location.spark, self.schema)
-        full, *changes = versions
-        if not changes:
-            return full
+        return self._read(self._current, range(self._buckets))
+
+    def read_for(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The rows that equal one of `wanted`, which has the `bucket_by` columns, in `on`."""
+        buckets = {row[0] for row in wanted.select(self._bucket()).distinct().collect()}
+        rows = self._read(self._current, buckets)
+        return lookup(rows, wanted.select(*on).distinct(), on, "left_semi")
+
+    def upsert(self, rows: DataFrame, label: str) -> None:
+        """For each key in `rows`, which is never null, put its rows in place of the table's."""
+        self._current.append(self._publish(rows, "changes" if self._current else "full", [label]))
+        full, *changes = self._current
+        if len(changes) >= CHANGES_BEFORE_REWRITE:
+            is_small = sum(version.folder.size() for version in changes) < full.folder.size()
+            kind, merged = ("merged", changes) if is_small else ("full", self._current)
+            labels = [label for version in merged for label in version.labels]
+            rewritten = self._publish(self._read(merged, range(self._buckets)), kind, labels)
+            self._current[-len(merged) :] = [rewritten]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(self._buckets))
+
+    def _publish(self, rows: DataFrame, kind: str, labels: list[str]) -> _Version:
+        folder, filled = _next_version(self.location, kind, labels[-1]), []
+        with publishing(folder, lambda: json.dumps([labels, self._buckets, filled])) as staging:
+            bucketed = conform(rows, self.schema).withColumn("_bucket", self._bucket())
+            bucketed.hint("rebalance", "_bucket").write.parquet(staging.path, partitionBy="_bucket")
+            names = (name.partition("_bucket=") for name in staging.child_names())
+            filled += [int(number) for _, is_bucket, number in names if is_bucket]
+        return _Version(folder, labels, self._buckets, filled)
+
+    def _read(self, versions: list[_Version], buckets: Collection[int]) -> DataFrame:
+        spark, parts = self.location.spark, []
+        for version in versions:
+            if paths := [f"{version.folder}/_bucket={n}" for n in version.filled if n in buckets]:
+                parts.append(spark.read.schema(self.schema).parquet(*paths))
+        if len(parts) <= 1:
+            return parts[0] if parts else empty_table(spark, self.schema)
+        oldest, *changes = parts
         changed = union_all(rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(changes))
         newest = changed.groupBy(*self.key).agg(F.min("_age").alias("_age"))
-        unchanged = lookup(full, newest, self.key, "left_anti")
+        unchanged = lookup(oldest, newest, self.key, "left_anti")
         latest = lookup(changed, newest, [*self.key, "_age"], "left_semi").drop("_age")
         return unchanged.unionByName(latest).select(*self.schema.names)
 
-    def written_as(self, label: str) -> DataFrame:
-        """The rows that were first written under a label."""
-        version = self._versions()[self.labels().index(label)]
-        return (self.location / version.string).read_parquet(self.schema)
-
-    def replace(self, rows: DataFrame, label: str = "table") -> DataFrame:
-        """Make `rows` the whole table, and return it as saved."""
-        self._publish(rows, "full", label)
-        return self.read()
 
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """For each key in `rows`, which is never null, put its rows in place of the table's."""
-        self._publish(rows, "changes" if self._current() else "full", label)
-        if len(self._current()) > CHANGES_BEFORE_REWRITE:
-            self._publish(self.read(), "full", label)
+def replace_table(location: Location, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+    """Publish `rows` as a folder's next version, and return them as read back.
 
-
-def replace_table(location: Location, rows: DataFrame) -> DataFrame:
-    """Publish `rows` as the table's next version. A stop leaves the one before it readable."""
-    return VersionedTable(location, rows.schema).replace(rows)
+    A stop leaves the version before it readable. The last one by name is the current one.
+    """
+    folder, options = _next_version(location, "full", "table"), {"ignoreNullFields": "false"}
+    with publishing(folder) as staging:
+        rows.write.save(staging.path, file_format, **options)
+    return location.spark.read.load(folder.path, file_format, rows.schema, mode="FAILFAST")

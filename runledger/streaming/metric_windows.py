@@ -9,8 +9,8 @@ from runledger.functions.decimals import mean_score, score_total
 from runledger.plans.runs import with_model
 from runledger.schema import EVALUATION_METRIC
 from runledger.sources.location import AnyPath
-from runledger.sources.registry import Registry, load_registry
-from runledger.sources.scratch import output_folder
+from runledger.sources.registry import load_registry
+from runledger.sources.scratch import output_folder, temporary_table
 from runledger.streaming.runner import read_stream
 from runledger.streaming.sinks import keep_merged
 
@@ -19,11 +19,11 @@ WINDOW_LENGTH, WINDOW_SLIDE = "24 hours", "6 hours"
 _KEY = ["window_start", "problem_type"]
 
 
-def metric_windows(registry: Registry, snapshots: DataFrame) -> DataFrame:
+def metric_windows(problem_types: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per window and problem type: all snapshots, those out of range, and the others' scores.
 
-    Snapshots are first summed per run and slide. Only those sums are joined to their models and
-    copied into the windows that overlap them.
+    Snapshots are first summed per run and slide. Only those sums are joined to their runs'
+    `problem_types` and copied into the windows that overlap them.
     """
     is_valid = F.expr(" AND ".join(check.condition for check in EVALUATION_METRIC.ranges))
     slides = snapshots.groupBy("run_id", F.window("recorded_at", WINDOW_SLIDE).alias("slide")).agg(
@@ -32,7 +32,7 @@ def metric_windows(registry: Registry, snapshots: DataFrame) -> DataFrame:
         score_total(F.when(is_valid, F.col("f1_score"))).alias("f1_total"),
         F.max(F.when(is_valid, F.col("validation_loss"))).alias("max_vloss"),
     )
-    typed = with_model(slides.join(registry.training_run, "run_id"), registry)
+    typed = slides.join(problem_types, "run_id")
     windows = typed.withColumn("window", F.window("slide.start", WINDOW_LENGTH, WINDOW_SLIDE))
     return merge_windows(windows.withColumn("window_start", F.col("window.start")))
 
@@ -54,6 +54,10 @@ def stream_metric_windows_job(
 ) -> DataFrame:
     """Monitor scores and invalid readings per problem type in sliding 24-hour windows."""
     snapshots = read_stream(spark, registry_dir, EVALUATION_METRIC)
-    summarise = partial(metric_windows, load_registry(spark, registry_dir))
+    registry = load_registry(spark, registry_dir)
+    runs = with_model(registry.training_run, registry)
     output = output_folder(spark, output_dir) / "stream_metric_windows"
-    return keep_merged(snapshots, summarise, merge_windows, _KEY, output).drop("f1_total")
+    with temporary_table(runs.select("run_id", "problem_type")) as problem_types:
+        summarise = partial(metric_windows, problem_types)
+        windows = keep_merged(snapshots, summarise, merge_windows, _KEY, output, bucket_by=_KEY[:1])
+    return windows.drop("f1_total")

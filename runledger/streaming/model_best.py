@@ -9,15 +9,15 @@ from runledger.plans.runs import completed_runs, with_model
 from runledger.plans.scores import run_scores
 from runledger.schema import EVALUATION_METRIC
 from runledger.sources.location import AnyPath
-from runledger.sources.registry import Registry, load_registry
-from runledger.sources.scratch import output_folder
+from runledger.sources.registry import load_registry
+from runledger.sources.scratch import output_folder, temporary_table
 from runledger.streaming.runner import read_stream
 from runledger.streaming.sinks import keep_merged
 
 
-def model_bests(registry: Registry, snapshots: DataFrame) -> DataFrame:
-    """Per existing model, the number of its completed runs' snapshots and the best of them."""
-    runs = with_model(completed_runs(registry).join(run_scores(snapshots), "run_id"), registry)
+def model_bests(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per model of the given runs, the number of their snapshots and the best of them."""
+    runs = runs.join(run_scores(snapshots), "run_id")
     renamed = {"version_no": "best_version", "best_snapshot_id": "snapshot_id"}
     return merge_bests(runs.withColumnsRenamed(renamed))
 
@@ -38,6 +38,9 @@ def stream_model_best_job(
 ) -> DataFrame:
     """Keep each model's best snapshot current; runs and models are taken as fixed tables."""
     snapshots = read_stream(spark, registry_dir, EVALUATION_METRIC)
-    summarise = partial(model_bests, load_registry(spark, registry_dir))
+    registry = load_registry(spark, registry_dir)
+    runs = with_model(completed_runs(registry), registry)
     output = output_folder(spark, output_dir) / "stream_model_best"
-    return keep_merged(snapshots, summarise, merge_bests, ["model_id"], output)
+    with temporary_table(runs.select("run_id", "model_id", "model_name", "version_no")) as known:
+        summarise = partial(model_bests, known)
+        return keep_merged(snapshots, summarise, merge_bests, ["model_id"], output)

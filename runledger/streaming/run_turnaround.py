@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from runledger.functions.calendar import duration
 from runledger.operators.joins import lookup
-from runledger.schema import REGISTRY_WRITE
+from runledger.schema import FINAL_STATUSES, REGISTRY_WRITE
 from runledger.sources.location import AnyPath
 from runledger.sources.scratch import output_folder
 from runledger.sources.write_feed import given, readable_writes
 from runledger.streaming.runner import read_stream
 from runledger.streaming.sinks import View, keep_merged
 
-FINAL_STATUSES = ("Completed", "Failed", "Cancelled")
 DEADLINE = timedelta(hours=24)
 
 

@@ -1,7 +1,7 @@
 """Keeping a table in step with a stream, exactly once.
 
 Each batch is upserted under its number. A batch that Spark replays after a stop is recognised by
-that number and not applied again.
+that number and not applied again. A batch reads only the buckets of the saved rows that it touches.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from runledger.operators.joins import lookup
 from runledger.sources.location import Location
 from runledger.sources.registry import empty_table
 from runledger.sources.scratch import temporary_table
@@ -30,20 +29,26 @@ class View(NamedTuple):
 class _Sink:
     """The table that batches are upserted into, and the result table of a view on it."""
 
-    def __init__(self, output: Location, schema: StructType, key: Sequence[str], view: View | None):
+    def __init__(
+        self,
+        output: Location,
+        schema: StructType,
+        key: Sequence[str],
+        view: View | None,
+        bucket_by: Sequence[str] = (),
+    ):
         self.view = view
-        self.table = VersionedTable(output / ("details" if view else "result"), schema, key)
+        folder = output / ("details" if view else "result")
+        self.table = VersionedTable(folder, schema, key, view.key if view else bucket_by)
         self.result = self.table
         if view:
             derived = view.derive(empty_table(output.spark, schema))
             self.result = VersionedTable(output / "result", derived.schema, view.key)
 
-    def refresh_view(self, label: str) -> None:
+    def refresh_view(self, changed: DataFrame, label: str) -> None:
         """Derive the result again for the keys that a batch touched."""
         if self.view and label not in self.result.labels():
-            touched = self.table.written_as(label).select(*self.view.key).distinct()
-            details = lookup(self.table.read(), touched, self.view.key, "left_semi")
-            self.result.upsert(self.view.derive(details), label)
+            self.result.upsert(self.view.derive(self.table.read_for(changed, self.view.key)), label)
 
 
 def keep_aggregate(
@@ -54,12 +59,15 @@ def keep_aggregate(
 
     def write(changed: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if label in sink.table.labels():
-            # Spark commits a batch's state only once all its rows have been consumed.
-            changed.write.format("noop").mode("append").save()
-        else:
+        is_new = label not in sink.table.labels()
+        if is_new and view is None:
             sink.table.upsert(changed, label)
-        sink.refresh_view(label)
+            return
+        # Spark commits a batch's state only once all its rows are consumed, even in a replay.
+        with temporary_table(changed) as saved:
+            if is_new:
+                sink.table.upsert(saved, label)
+            sink.refresh_view(saved, label)
 
     run_stream(aggregate.writeStream.outputMode("update").foreachBatch(write), output)
     return sink.result.read()
@@ -72,6 +80,7 @@ def keep_merged(
     key: Sequence[str],
     output: Location,
     view: View | None = None,
+    bucket_by: Sequence[str] = (),
 ) -> DataFrame:
     """Summarise each batch, merge it with the saved rows of the same keys, and upsert those.
 
@@ -79,17 +88,19 @@ def keep_merged(
     may aggregate before it joins, which keeps a hot key out of the join. `merge` takes summaries
     and gives summaries, with the same columns and types.
     """
-    sink = _Sink(output, summarise(empty_table(output.spark, stream.schema)).schema, key, view)
+    schema = summarise(empty_table(output.spark, stream.schema)).schema
+    sink = _Sink(output, schema, key, view, bucket_by)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         label, applied = f"batch-{batch_id}", sink.table.labels()
         if not applied:
             sink.table.upsert(summarise(batch), label)
-        elif label not in applied:
-            with temporary_table(summarise(batch)) as added:
-                saved = lookup(sink.table.read(), added.select(*key).distinct(), key, "left_semi")
-                sink.table.upsert(merge(added.unionByName(saved)), label)
-        sink.refresh_view(label)
+            sink.refresh_view(sink.table.read(), label)
+            return
+        with temporary_table(summarise(batch)) as added:
+            if label not in applied:
+                sink.table.upsert(merge(added.unionByName(sink.table.read_for(added, key))), label)
+            sink.refresh_view(added, label)
 
     run_stream(stream.writeStream.foreachBatch(write), output)
     return sink.result.read()

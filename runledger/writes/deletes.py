@@ -1,110 +1,131 @@
 """Deletes that follow the schema's foreign keys: they remove dependants or clear the link."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.integrity.row_checks import row_key
 from runledger.operators.joins import lookup, union_all
-from runledger.schema import DELETABLE, ENTITIES, STORED_TABLES, TABLES, ForeignKey, Table
-from runledger.sources.location import AnyPath, Location
+from runledger.schema import DELETABLE, ENTITIES, STORED, ForeignKey, Layout, Table
+from runledger.session import for_each
+from runledger.sources.location import AnyPath, Location, OwnFolder
+from runledger.sources.normalized import NORMALIZED
 from runledger.sources.publish import publish_once
 from runledger.sources.registry import (
     Registry,
     fingerprint,
     load_registry,
     table_location,
-    write_tables,
+    write_split,
 )
 from runledger.sources.scratch import materialize, output_folder
 from runledger.sources.write_feed import given, readable_writes
 
-_PARENTS = {name for table in STORED_TABLES for key in table.foreign_keys for name in key.parents}
+LOG = "affected_rows"
 
 
 @dataclass(frozen=True)
 class Deletion:
     """The effect of some deletes on each table that they can reach."""
 
-    # The rows that stay, with links to deleted rows cleared where the schema says so.
-    remaining: dict[str, DataFrame]
-    # The rows that change, as they were stored, with the `action` 'deleted' or 'unlinked'.
-    affected: dict[str, DataFrame]
-
-    def log(self, *details: str) -> DataFrame:
-        """One row per affected row of any table, with the `details` columns of that row."""
-        return union_all(
-            rows.select(
-                F.lit(name).alias("table_name"),
-                row_key(TABLES[name]).alias("row_key"),
-                "action",
-                *details,
-            )
-            for name, rows in self.affected.items()
-        )
+    layout: Layout
+    # All rows as they were stored, with the flags `_deleted` and, per cleared link, `_cleared_*`.
+    marked: dict[str, DataFrame]
+
+    def remaining(self, name: str) -> DataFrame:
+        """The rows that stay, with links to deleted rows cleared where the schema says so."""
+        rows = self._outcomes(name).where("action = 'kept'")
+        return rows.select(*self.layout.tables[name].columns)
+
+    def _outcomes(self, name: str) -> DataFrame:
+        """Each row with its `action`. An unlinked row is there twice: as it was, and as 'kept'."""
+        rows, columns = self.marked[name], self.layout.tables[name].columns
+        links = [column for column in columns if _cleared(column) in rows.columns]
+        actions = f"""CASE
+            WHEN _deleted THEN array('deleted')
+            WHEN {" OR ".join(map(_cleared, links)) or "false"} THEN array('unlinked', 'kept')
+            ELSE array('kept') END"""
+        nulls = {c: F.expr(f"if({_cleared(c)} AND action = 'kept', NULL, {c})") for c in links}
+        rows = rows.withColumn("action", F.explode(F.expr(actions))).withColumns(nulls)
+        return rows.select(*columns, "action")
+
+    def write(self, folder: Location, others: Mapping[str, DataFrame], *details: str) -> None:
+        """Write what remains of each table, reading it once, and the `others` as they are.
+
+        The table `LOG` gets a row per affected row, with the `details` columns that it had.
+        """
+        aside = OwnFolder(folder, "_affected")
+
+        def write_table(name: str) -> list[DataFrame]:
+            if name not in self.marked:
+                table_location(folder, name).write_parquet(others[name])
+                return []
+            table = self.layout.tables[name]
+            affected = {action: aside / f"{name}-{action}" for action in ("deleted", "unlinked")}
+            if not any(key.set_null for key in table.foreign_keys):
+                del affected["unlinked"]
+            targets = {"kept": table_location(folder, name), **affected}
+            write_split(self._outcomes(name), "action", targets)
+            entry = F.lit(name).alias("table_name"), row_key(table).alias("row_key")
+            return [
+                part.read_parquet(table.spark_schema).select(
+                    *entry, F.lit(action).alias("action"), *details
+                )
+                for action, part in affected.items()
+            ]
+
+        logs = for_each(folder.spark, write_table, {**self.marked, **others})
+        table_location(folder, LOG).write_parquet(union_all(chain.from_iterable(logs)))
+        aside.remove()
+
+
+def _cleared(column: str) -> str:
+    return f"_cleared_{column}"
 
 
 def requested_deletes(feed: DataFrame, entities: Sequence[str]) -> dict[str, DataFrame]:
-    """For each entity, the ids that readable delete writes name."""
-    cases = " ".join(f"WHEN '{name}' THEN {given(ENTITIES[name].key[0])}" for name in entities)
-    writes = readable_writes(feed, ["delete"], entities)
-    ids = materialize(writes.selectExpr("table_name", f"CASE table_name {cases} END AS id"))
-    return {name: ids.where(F.col("table_name") == name).select("id") for name in entities}
+    """For each entity, the keys that readable delete writes name."""
+    writes = materialize(readable_writes(feed, ["delete"], entities).select("table_name", "fields"))
+    return {
+        name: writes.where(F.col("table_name") == name).selectExpr(*map(given, ENTITIES[name].key))
+        for name in entities
+    }
 
 
-def delete_rows(registry: Registry, ids: dict[str, DataFrame]) -> Deletion:
-    """Delete entities, given as one column of ids each, and all that depends on them.
+def delete_rows(
+    registry: Registry, keys: Mapping[str, DataFrame], layout: Layout = STORED
+) -> Deletion:
+    """Delete entities, given as the columns of their keys, and all that depends on them.
 
-    Removal spreads only through stored rows, so unknown ids do nothing and orphans stay. Tables
+    Removal spreads only through stored rows, so unknown keys do nothing and orphans stay. Tables
     are visited once, parents first. Only the removed keys are saved between them; when those are
     few, Spark broadcasts them and the large child tables are never shuffled.
     """
-    if unknown := set(ids) - set(DELETABLE):
-        raise ValueError(f"cannot delete {sorted(unknown)}; choose from {DELETABLE}")
+    if unknown := set(keys) - set(layout.entities):
+        raise ValueError(f"cannot delete {sorted(unknown)}; choose from {list(layout.entities)}")
     removed: dict[str, DataFrame] = {}
-    deletion = Deletion({}, {})
-    for table in STORED_TABLES:
-        entities = [name for name, entity in ENTITIES.items() if entity.table == table.name]
-        named = [ids[name].toDF(*ENTITIES[name].key).distinct() for name in entities if name in ids]
+    deletion = Deletion(layout, {})
+    for table in layout.tables.values():
+        entities = {name: e.key for name, e in layout.entities.items() if e.table == table.name}
+        named = [keys[name].toDF(*key).distinct() for name, key in entities.items() if name in keys]
         doomed = [*named, *_removed_parents(table, removed, set_null=False).values()]
-        rows = _with_hits(registry.table(table.name), doomed, "_deleted")
-        if doomed and _PARENTS.intersection(entities):
-            removed |= _saved_keys(rows.where("_deleted"), table, entities)
+        rows = _with_hits(registry.table_in(layout, table.name), doomed, "_deleted")
+        if doomed and layout.parents.intersection(entities):
+            gone = materialize(rows.where("_deleted").select(*table.key))
+            for name, key in entities.items():
+                removed[name] = gone if key == table.key else gone.select(*key).distinct()
         # This comes second because a deployment's baseline is a row of its own table.
         cleared = _removed_parents(table, removed, set_null=True)
+        for key, parents in cleared.items():
+            rows = _with_hits(rows, [parents], _cleared(key.name))
         if doomed or cleared:
-            outcome = _apply(rows, table, cleared)
-            deletion.remaining[table.name], deletion.affected[table.name] = outcome
+            deletion.marked[table.name] = rows
     return deletion
 
 
-def _saved_keys(deleted: DataFrame, table: Table, entities: list[str]) -> dict[str, DataFrame]:
-    """The distinct keys of the entities that go with a table's deleted rows, computed once."""
-    keys = materialize(deleted.select(*table.key))
-    return {
-        name: keys if name == table.name else keys.select(*ENTITIES[name].key).distinct()
-        for name in entities
-    }
-
-
-def _apply(
-    rows: DataFrame, table: Table, cleared: dict[ForeignKey, DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """The remaining and the affected rows, given which are `_deleted` and which links to clear."""
-    unlinks, nulls = [], {}
-    for number, (key, parents) in enumerate(cleared.items()):
-        flag = f"_unlinked_{number}"
-        rows = _with_hits(rows, [parents], flag)
-        unlinks.append(flag)
-        nulls |= {column: F.when(~F.col(flag), F.col(column)) for column in key.columns}
-    remaining = rows.where("NOT _deleted").withColumns(nulls).select(*table.columns)
-    changed = rows.where(" OR ".join(["_deleted", *unlinks]))
-    action = "if(_deleted, 'deleted', 'unlinked') AS action"
-    return remaining, changed.selectExpr(*table.columns, action)
-
-
 def _removed_parents(
     table: Table, removed: dict[str, DataFrame], set_null: bool
 ) -> dict[ForeignKey, DataFrame]:
@@ -129,6 +150,11 @@ def _with_hits(rows: DataFrame, key_sets: list[DataFrame], flag: str) -> DataFra
     return rows.withColumn(flag, F.coalesce(*hits, F.lit(False))).drop(*hits)
 
 
+def _write_whole(registry: Registry, deletion: Deletion, folder: Location) -> None:
+    layout = deletion.layout
+    deletion.write(folder, {name: registry.table_in(layout, name) for name in layout.tables})
+
+
 def delete_cascade_job(
     spark: SparkSession, registry_dir: AnyPath, output_dir: AnyPath | None = None
 ) -> DataFrame:
@@ -137,14 +163,30 @@ def delete_cascade_job(
     def write(folder: Location) -> None:
         registry = load_registry(spark, registry_dir)
         entities = [name for name in DELETABLE if name != "users"]
-        deletion = delete_rows(registry, requested_deletes(registry.registry_write, entities))
-        remaining = registry.replacing(deletion.remaining)
-        tables = {table.name: remaining.table(table.name) for table in STORED_TABLES}
-        write_tables(folder, {"affected_rows": deletion.log(), **tables})
+        keys = requested_deletes(registry.registry_write, entities)
+        _write_whole(registry, delete_rows(registry, keys, registry.layout), folder)
 
     target = output_folder(spark, output_dir) / "registry_after_deletes"
     publish_once(target, fingerprint(spark, registry_dir, with_feed=True), write)
-    return table_location(target, "affected_rows").read_parquet()
+    return table_location(target, LOG).read_parquet()
+
+
+def delete_versions_job(
+    spark: SparkSession, registry_dir: AnyPath, output_dir: AnyPath | None = None
+) -> DataFrame:
+    """Withdraw single model and dataset versions, and publish the 15 tables that remain.
+
+    Models, datasets and their roles stay, even when their last version goes.
+    """
+
+    def write(folder: Location) -> None:
+        registry = load_registry(spark, registry_dir)
+        keys = requested_deletes(registry.catalog_write, ["model_version", "dataset_version"])
+        _write_whole(registry, delete_rows(registry, keys, NORMALIZED), folder)
+
+    target = output_folder(spark, output_dir) / "registry_after_withdrawals"
+    publish_once(target, fingerprint(spark, registry_dir, with_feed=True), write)
+    return table_location(target, LOG).read_parquet()
 
 
 def delete_users_set_null_job(
@@ -154,9 +196,9 @@ def delete_users_set_null_job(
 
     def write(folder: Location) -> None:
         registry = load_registry(spark, registry_dir)
-        deletion = delete_rows(registry, requested_deletes(registry.registry_write, ["users"]))
-        write_tables(folder, {"affected_rows": deletion.log("user_id"), **deletion.remaining})
+        keys = requested_deletes(registry.registry_write, ["users"])
+        delete_rows(registry, keys).write(folder, {}, "user_id")
 
     target = output_folder(spark, output_dir) / "tables_after_erasure"
     publish_once(target, fingerprint(spark, registry_dir, with_feed=True), write)
-    return table_location(target, "affected_rows").read_parquet()
+    return table_location(target, LOG).read_parquet()

@@ -11,7 +11,7 @@ from runledger.schema import VERSION_KEY
 from runledger.sources.location import AnyPath, Location
 from runledger.sources.publish import publish_once
 from runledger.sources.registry import Registry, fingerprint, load_registry
-from runledger.sources.scratch import materialize, output_folder
+from runledger.sources.scratch import ScratchScope, materialize, output_folder
 from runledger.sources.versioned import VersionedTable
 
 _STATE = """run_id string, run_count bigint, snapshots bigint, f1_total decimal(18,4),
@@ -34,13 +34,15 @@ class VersionMeans:
         if load in loads:
             return
         totals = run_scores(snapshots).selectExpr("run_id", *TOTALS, "snapshots AS added_snapshots")
-        if loads:
-            added = materialize(totals)
-            known = self._state.read().join(added, "run_id", "left_semi").select("run_id", *TOTALS)
-            sums = [F.sum(name).alias(name) for name in (*TOTALS, "added_snapshots")]
-            totals = added.unionByName(known, allowMissingColumns=True).groupBy("run_id").agg(*sums)
-        changed = totals.withColumns({"run_count": F.lit(1), "load": F.lit(load)})
-        self._state.upsert(changed, load)
+        with ScratchScope():
+            if loads:
+                added = materialize(totals)
+                known = self._state.read_for(added, ["run_id"]).select("run_id", *TOTALS)
+                sums = [F.sum(name).alias(name) for name in (*TOTALS, "added_snapshots")]
+                both = added.unionByName(known, allowMissingColumns=True)
+                totals = both.groupBy("run_id").agg(*sums)
+            changed = totals.withColumns({"run_count": F.lit(1), "load": F.lit(load)})
+            self._state.upsert(changed, load)
 
     def read(self, registry: Registry) -> DataFrame:
         """Means over the registry's completed runs; `added_snapshots` is the last load's share."""

@@ -11,6 +11,8 @@ from random import Random
 
 from runledger import schema
 from runledger.schema import DELETABLE, ENTITIES, TABLES, TARGET_TABLES
+from runledger.sources.normalized import CATALOG_TABLES, NORMALIZED
+from tests.brute_force import unfolded
 from tests.building import complete, uuid_of
 
 KINDS = ["user_id", "model_id", "dataset_id", "run_id", "artifact_id", "deployment_id"]
@@ -65,6 +67,7 @@ class _Maker:
         self.random = Random(seed)
         # Ids up to this far beyond the stored ones get drawn too.
         self.unknown_ids = 1
+        self.tables = TABLES
 
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
@@ -127,7 +130,7 @@ class _Maker:
 
     def row(self, table: str) -> dict:
         row = {}
-        for field in TABLES[table].fields:
+        for field in self.tables[table].fields:
             row[field.name] = self.value(table, field, row)
         return row
 
@@ -151,11 +154,14 @@ class _Maker:
                 stored[name] = kept + [{**row, "run_id": rerun["run_id"]} for row in copied[::-1]]
 
     def payload(self, kind: str, name: str, stored: dict[str, list[dict]]) -> str | None:
-        if kind == "delete":
+        if kind == "delete" and self.tables is not TABLES:
+            row = self.pick(stored[name], [self.row(name)], 0.3)
+            values = {part: row[part] for part in self.tables[name].key}
+        elif kind == "delete":
             (key,) = ENTITIES[name].key
             values = {key: uuid_of(KINDS.index(key), self.random.randrange(STORED_IDS[key]) + 3)}
         else:
-            values = self.changes(kind, TABLES[name], stored)
+            values = self.changes(kind, self.tables[name], stored)
         texts = {column: None if value is None else str(value) for column, value in values.items()}
         if self.chance(0.2):
             texts[self.pick([*texts, "note"])] = self.pick(ODD_TEXTS)
@@ -192,6 +198,18 @@ class _Maker:
         requests += [("insert", "evaluation_metric"), ("insert", "training_run")] * 80
         requests += [("update", "training_run"), ("update", "model_version")] * 120
         requests += [("delete", name) for name in DELETABLE] * 3 + [("delete", "training_run")] * 25
+        return self.writes(requests, stored)
+
+    def catalog_feed(self, stored: dict[str, list[dict]]) -> list[dict]:
+        self.tables = NORMALIZED.tables
+        requests = [("insert", name) for name in CATALOG_TABLES] * 45
+        requests += [(kind, name) for kind in ("insert", "update") for name in self.tables] * 15
+        requests += [("update", name) for name in ("users", "model_artifact", "deployment")] * 50
+        requests += [("delete", name) for name in self.tables] * 2
+        requests += [("delete", name) for name in ("model_version", "dataset_version")] * 8
+        return self.writes(requests, unfolded(stored))
+
+    def writes(self, requests: list[tuple], stored: dict[str, list[dict]]) -> list[dict]:
         self.random.shuffle(requests)
         writes = []
         for number, (kind, name) in enumerate(requests):
@@ -213,10 +231,11 @@ class _Maker:
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
-    """The rows of all tables, the write feed included."""
+    """The rows of all tables, the write feeds included."""
     maker = _Maker(seed)
     stored = {
         table.name: complete(table.name, maker.table(table)) for table in schema.STORED_TABLES
     }
     maker.add_reruns(stored)
-    return {**stored, "registry_write": maker.feed(stored)}
+    feed = maker.feed(stored)
+    return {**stored, "registry_write": feed, "catalog_write": maker.catalog_feed(stored)}

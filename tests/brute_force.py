@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from runledger import schema
 from runledger.schema import Default, Table, ValueType
+from runledger.sources.normalized import BRIDGES, NORMALIZED
 
 NUMERAL = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", re.ASCII)
 
@@ -19,9 +20,10 @@ def parse(text: str | None, value_type: ValueType):
     if value_type == schema.UUID:
         is_hex = set(text) <= set("0123456789abcdef-")
         return text if is_hex and list(map(len, text.split("-"))) == [8, 4, 4, 4, 12] else None
-    if value_type == schema.BIGINT:
+    if value_type in (schema.BIGINT, schema.INT):
         is_whole = re.fullmatch(r"[+-]?\d+", number, re.ASCII)
-        return int(number) if is_whole and -(2**63) <= int(number) < 2**63 else None
+        limit = 2**63 if value_type == schema.BIGINT else 2**31
+        return int(number) if is_whole and -limit <= int(number) < limit else None
     if value_type in (schema.SCORE, schema.LOSS):
         limit = 10 ** (value_type.spark_type.precision - 4)
         if not NUMERAL.fullmatch(number) or Decimal(number).copy_abs() > limit:
@@ -106,3 +108,26 @@ def breaks_row_rule(row: dict) -> bool:
 
 def key_of(row: dict, columns) -> tuple:
     return tuple(row[column] for column in columns)
+
+
+def unfolded(stored: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """The rows of the 15 normalized tables."""
+    versions = sorted(stored["dataset_version"], key=lambda row: row["version_no"], reverse=True)
+    datasets = {row["dataset_id"]: row | {"created_at": row["dataset_created_at"]} for row in versions}
+    files = [
+        row | {"file_type": file_type}
+        for row in stored["model_artifact"]
+        for file_type in dict.fromkeys(row["file_types"])
+        if file_type is not None
+    ]
+    tables = stored | {"dataset": datasets.values(), "files": files}
+    for name, bridge in BRIDGES.items():
+        tables[name] = [
+            link | {bridge.id_column: link["object_id"], bridge.role_column: link["role"]}
+            for link in stored["user_link"]
+            if link["object_type"] == bridge.object_type
+        ]
+    return {
+        name: [{column: row[column] for column in table.columns} for row in tables[name]]
+        for name, table in NORMALIZED.tables.items()
+    }

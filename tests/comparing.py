@@ -5,11 +5,16 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from runledger.schema import TABLES
 
-_SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+
+def _spark_schema(relation: duckdb.DuckDBPyRelation) -> StructType:
+    return from_arrow_schema(pa.table(relation.limit(0)).schema, prefer_timestamp_ntz=True)
 
 
 def duckdb_over(registry_dir: Path | str) -> duckdb.DuckDBPyConnection:
@@ -52,8 +57,7 @@ def assert_matches_sql(result: DataFrame, sql: str, registry_dir: Path | str) ->
     """The result has the statement's column names, types and rows. Returns their number."""
     with duckdb_over(registry_dir) as connection:
         expected = connection.sql(sql)
-        type_names = (str(column_type).lower() for column_type in expected.types)
-        types = [_SPARK_TYPE_NAMES.get(name, name) for name in type_names]
+        types = [field.dataType.simpleString() for field in _spark_schema(expected)]
         assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, types)
         rows = expected.fetchall()
     assert_same_rows(rows_of(result), rows)

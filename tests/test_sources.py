@@ -10,13 +10,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from runledger import Registry, load_registry
-from runledger.schema import DEPLOYMENT, STORED_TABLES
+from runledger.schema import DEPLOYMENT, EVALUATION_METRIC, STORED_TABLES
+from runledger.session import for_each
 from runledger.sources import versioned
 from runledger.sources.csv_files import export_csv, import_csv
 from runledger.sources.location import Location
 from runledger.sources.publish import publish_once, publishing
 from runledger.sources.registry import SchemaMismatch
-from runledger.sources.scratch import LoopState, materialize, shared_folder
+from runledger.sources.scratch import LoopState, ScratchScope, materialize, shared_folder
 from runledger.sources.transfer import (
     export_registry,
     import_csv_dump_job,
@@ -137,9 +138,58 @@ def test_upserts_replace_whole_keys_across_rewrites_and_stops(spark, tmp_path, m
         assert_same_rows(rows_of(table.read()), expected)
 
     with pytest.raises(Exception, match="stopped"):
-        table.replace(table.read().where("raise_error('stopped') IS NULL"))
+        table.upsert(table.read().where("raise_error('stopped') IS NULL"), "failing")
     assert_same_rows(rows_of(table.read()), expected)
     assert len(table.superseded()) == 4
+    assert table.labels() == [f"step-{step}" for step in range(6)]
+
+
+def test_a_small_change_reads_and_rewrites_only_a_part_of_a_table(
+    spark, tmp_path, monkeypatch, configure
+):
+    monkeypatch.setattr(versioned, "CHANGES_BEFORE_REWRITE", 3)
+    configure(versioned.BUCKETS_SETTING, 16)
+    rows = spark.range(20_000).selectExpr("id AS key", "id AS value")
+
+    def reopened() -> versioned.VersionedTable:
+        return versioned.VersionedTable(Location(spark, tmp_path), rows.schema, ["key"])
+
+    reopened().upsert(rows, "all")
+    configure(versioned.BUCKETS_SETTING, 5)
+    for key in (7, 8, 9, 7):
+        table = reopened()
+        saved = table.read_for(rows.where(f"key = {key}"), ["key"])
+        table.upsert(saved.selectExpr("key", "value * 10 AS value"), f"key-{key}")
+
+    found = reopened().read_for(rows.where("key = 7"), ["key"])
+    assert rows_of(found) == [(7, 700)]
+    assert spark.read.parquet(*found.inputFiles()).count() < 20_000 / 10
+    kinds = [version.name.split("-")[1] for version in sorted(tmp_path.iterdir())]
+    assert kinds == ["full", *["changes"] * 3, "merged", "changes"]
+    assert len(reopened().superseded()) == 3 and reopened().read().count() == 20_000
+
+
+def test_a_table_without_free_text_is_imported_by_many_tasks(spark, awkward_dir, tmp_path, configure):
+    snapshots = load_registry(spark, awkward_dir).evaluation_metric
+    export_csv(snapshots.coalesce(1), tmp_path / "dump")
+    configure("spark.sql.files.maxPartitionBytes", "10k")
+
+    imported = import_csv(spark, tmp_path / "dump", snapshots.schema, EVALUATION_METRIC.has_free_text)
+
+    assert imported.selectExpr("spark_partition_id()").distinct().count() > 5
+    assert_same_rows(rows_of(imported), rows_of(snapshots))
+
+
+def test_publishing_releases_intermediate_tables_but_not_those_that_are_kept(spark, tmp_path):
+    def one_file(_) -> Location:
+        return Location(spark, *materialize(spark.range(1, numPartitions=1)).inputFiles())
+
+    made = []
+    publish_once(Location(spark, tmp_path / "out"), "", lambda _: made.extend(for_each(spark, one_file, "ab")))
+    with ScratchScope() as scope:
+        made.append(one_file(None))
+        kept = scope.keep(made[-1].read_parquet())
+    assert [file.exists() for file in made] == [False] * 3 and kept.count() == 1
 
 
 def test_intermediate_tables_lie_in_the_shared_folder_and_loops_drop_old_ones(spark):

@@ -1,6 +1,7 @@
 """Applying the write feed, against a row-by-row replay in plain Python."""
 
 import json
+import shutil
 from collections import defaultdict
 
 import pytest
@@ -17,6 +18,7 @@ from runledger.schema import (
     UUID,
     Default,
 )
+from runledger.sources import versioned
 from runledger.sources.location import Location
 from runledger.writes.defaults import apply_defaults_job
 from runledger.writes.deletes import delete_cascade_job, delete_rows, delete_users_set_null_job
@@ -26,7 +28,7 @@ from runledger.writes.validated_append import append_batch, validated_append, va
 from runledger.writes.version_means import VersionMeans
 from tests import brute_force
 from tests.brute_force import in_effect_order, inserted_row, key_of, malformed_columns
-from tests.building import START, frame, uuid_of
+from tests.building import START, experiment, frame, uuid_of
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -256,8 +258,8 @@ def test_erased_users_leave_their_work_behind(spark, awkward, awkward_dir, tmp_p
 
 
 def test_only_entities_can_be_deleted(spark, registry_of):
-    with pytest.raises(ValueError, match="hyperparameter"):
-        delete_rows(registry_of(), {"hyperparameter": frame(spark, [("x",)], "id string")})
+    with pytest.raises(ValueError, match="run_notes"):
+        delete_rows(registry_of(), {"run_notes": frame(spark, [("x",)], "id string")})
 
 
 def test_means_do_not_depend_on_how_loads_are_cut_or_repeated(spark, awkward_dir, tmp_path):
@@ -268,3 +270,21 @@ def test_means_do_not_depend_on_how_loads_are_cut_or_repeated(spark, awkward_dir
 
     in_one_go = f"SELECT * EXCLUDE (added_snapshots) FROM ({plain_sql()['version_means_refresh']})"
     assert_matches_sql(means.read(registry).drop("added_snapshots"), in_one_go, awkward_dir)
+
+
+def test_a_load_counts_once_even_after_superseded_versions_are_gone(
+    spark, registry_of, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(versioned, "CHANGES_BEFORE_REWRITE", 1)
+    registry = registry_of(**experiment(("run", "A", "v1", [0.1, 0.2, 0.3, 0.4])))
+    loads = {"first": "snapshot_id <= 2", "second": "snapshot_id > 2"}
+    for load, condition in loads.items():
+        means = VersionMeans(Location(spark, tmp_path / "all"))
+        means.merge(registry.evaluation_metric.where(condition), load)
+    newest = max((tmp_path / "all").iterdir())
+    shutil.copytree(newest, tmp_path / "pruned" / newest.name)
+
+    means = VersionMeans(Location(spark, tmp_path / "pruned"))
+    means.merge(registry.evaluation_metric.where(loads["first"]), "first")
+
+    assert rows_of(means.read(registry), "snapshots") == [(4,)]
