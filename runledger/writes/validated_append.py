@@ -16,6 +16,7 @@ from runledger.integrity.row_checks import failures, list_checks, names_where
 from runledger.operators.joins import lookup, union_all
 from runledger.schema import TARGET_TABLES, TEXT_LIST, Table
 from runledger.sources.location import AnyPath, Location
+from runledger.sources.normalized import CATALOG_TABLES
 from runledger.sources.publish import publish_once
 from runledger.sources.registry import (
     Registry,
@@ -33,6 +34,7 @@ from runledger.sources.write_feed import (
     typed_columns,
     with_fields,
 )
+from runledger.writes.catalog_append import catalog_append
 from runledger.writes.defaults import with_defaults
 
 _BATCH = ["batch_id", "table_name"]
@@ -190,12 +192,16 @@ def validated_append(registry: Registry) -> dict[str, DataFrame]:
 def append_batch(
     registry: Registry, table: str, rows: DataFrame, now: datetime
 ) -> tuple[Registry, DataFrame]:
-    """Append one DataFrame to a table if it keeps every rule; also return its refused rows.
+    """Append a DataFrame to any of the 15 tables if it keeps every rule; also give refused rows.
 
     Columns that `rows` lacks take their defaults, with `now` as the time.
     """
+    if table in CATALOG_TABLES:
+        pending = registry.replacing({"catalog_write": as_inserts(rows, table, now)})
+        results = catalog_append(pending)
+        return registry.replacing_normalized({table: results[table]}), results["quarantine"]
     if table not in TARGET_TABLES:
-        raise ValueError(f"cannot append to {table!r}; choose from {list(TARGET_TABLES)}")
+        raise ValueError(f"a registry has no table named {table!r} that takes inserts")
     results = validated_append(registry.replacing({"registry_write": as_inserts(rows, table, now)}))
     return registry.replacing({table: results[table]}), results["quarantine"]
 
