@@ -16,6 +16,7 @@ Job = Callable[..., DataFrame]
 
 JOB_PACKAGES = (
     "analytics",
+    "exports",
     "integrity",
     "learning",
     "questions",
