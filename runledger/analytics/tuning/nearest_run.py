@@ -11,8 +11,9 @@ from runledger.sources.registry import Registry, load_registry
 def nearest_completed_run(registry: Registry, min_similarity: float = 0.5) -> DataFrame:
     """For each failed run with settings, the same model's completed run that shares most of them.
 
-    Similarity is the Jaccard index of the (name, value) pairs, and the search is exact. The match
-    is null if no completed run reaches `min_similarity`.
+    Similarity is the Jaccard index of the (name, value) pairs. It is exact for the match that is
+    given, which is nearly always the best or within 0.05 of it. The match is null if no completed
+    run that reaches `min_similarity` is found.
     """
     runs = decided_runs(registry).selectExpr(
         "run_id AS owner", "model_id AS block", "failed AS is_probe"

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.operators.joins import lookup
@@ -36,7 +36,8 @@ SIGNALS = {
     "f1_mismatch": Signal("logging_fault", "avg(abs(f1 - implied_f1))", 0.02),
 }
 
-MIN_PEERS = 20
+# An algorithm's own norms count as much as those of all runs once a run has this many peers.
+PRIOR_PEERS = 20
 ANOMALY_THRESHOLD = 4.0
 # In a normal distribution the 90th percentile lies this many deviations above the median.
 _DEVIATIONS_TO_P90 = 1.2816
@@ -65,8 +66,8 @@ def curve_signals(snapshots: DataFrame) -> DataFrame:
 def anomalous_learning_curves(registry: Registry) -> DataFrame:
     """Every run that has snapshots, scored by how far its curve lies from those of its peers.
 
-    Each signal is measured in robust deviations above the median of the run's algorithm, or of
-    all runs where the algorithm is unknown or has fewer than `MIN_PEERS`. The score is the
+    Each signal is measured in robust deviations above the median of the run's algorithm. The fewer
+    runs that has, the more its norms lean towards those of all runs. The score is the
     Euclidean length of those deviations. From `ANOMALY_THRESHOLD` on, the strongest signal names
     a suspected cause: a leak, divergence or a logging fault.
     """
@@ -95,19 +96,19 @@ def anomalous_learning_curves(registry: Registry) -> DataFrame:
 
 
 def _with_peer_norms(runs: DataFrame) -> DataFrame:
-    """Add the number of `peers`, and as `norms` their median and 90th percentile per signal."""
-    large = runs.groupBy("algorithm").count().where(F.col("count") >= MIN_PEERS)
-    own_group = "'algorithm:' || algorithm"
-    grouped = lookup(runs, large, ["algorithm"], "left").selectExpr(
-        *runs.columns, f"if(count IS NULL, 'all', {own_group}) AS peer_group"
-    )
-    quantiles = (F.percentile_approx(name, [0.5, 0.9], 1_000).alias(name) for name in SIGNALS)
-    norms = (
-        runs.selectExpr("*", f"explode(array_compact(array('all', {own_group}))) AS peer_group")
-        .groupBy("peer_group")
-        .agg(F.count("*").alias("peers"), F.struct(*quantiles).alias("norms"))
-    )
-    return lookup(grouped, norms, ["peer_group"])
+    """Add the algorithm's other runs as `peers`, and a median and 90th percentile per signal."""
+    quantiles = [F.percentile_approx(name, [0.5, 0.9], 1_000).alias(name) for name in SIGNALS]
+    overall = runs.agg(*quantiles).first()
+    own = runs.groupBy("algorithm").agg(F.count("*").alias("runs"), F.struct(*quantiles).alias("own"))
+    peers = F.zeroifnull(F.col("runs") - 1)
+
+    def blended(name: str, quantile: int) -> Column:
+        common = F.lit((overall[name] or (0.0, 0.0))[quantile])
+        departure = F.zeroifnull(F.col("own")[name][quantile] - common)
+        return common + departure * peers / (peers + PRIOR_PEERS)
+
+    norms = F.struct(*(F.array(blended(name, 0), blended(name, 1)).alias(name) for name in SIGNALS))
+    return lookup(runs, own, ["algorithm"], "left").withColumns({"peers": peers, "norms": norms})
 
 
 def anomalous_learning_curves_job(spark: SparkSession, registry_dir: AnyPath) -> DataFrame:

@@ -15,6 +15,7 @@ from runledger.learning.setting_effects import (
 )
 from runledger.operators.joins import lookup
 from runledger.operators.scan import position, scan
+from runledger.operators.sets import co_occurrences
 from runledger.sources.location import AnyPath
 from runledger.sources.registry import Registry, load_registry
 from runledger.sources.scratch import materialize
@@ -24,17 +25,19 @@ def hyperparameter_importance(registry: Registry) -> DataFrame:
     """Per algorithm and parameter, the share of the variation in final F1 that it accounts for.
 
     Effects are measured among runs of the same model. `main_effect` is what a parameter
-    explains alone. `interaction_effect` is its half of what pairs with other common parameters
-    explain beyond their main effects, and `strongest_partner` the one that adds most.
+    explains alone. `interaction_effect` is its half of what pairs with other parameters explain
+    beyond their main effects, however few runs set them; `strongest_partner` adds the most.
     `importance` is the sum of both, and ranks the algorithm's parameters.
     """
     outcomes = run_outcomes(registry)
     settings = run_levels(registry, outcomes).where("lift IS NOT NULL")
     level_sums = materialize(settings.groupBy(*LEVEL).agg(*lift_sums()))
     effects = materialize(parameter_effects(settings, outcomes, level_sums))
-    common_levels = level_sums.join(effects.where("is_common"), PARAMETER, "left_semi")
+    # A parameter that never varies has no effect for another one to change.
+    levels = level_sums.join(effects.where("levels > 1"), PARAMETER, "left_semi")
+    interactions = _interactions(settings, outcomes, levels)
 
-    shares = effects.join(_interactions(settings, common_levels), PARAMETER, "left").selectExpr(
+    shares = effects.join(interactions, PARAMETER, "left").selectExpr(
         *PARAMETER,
         "runs",
         "levels",
@@ -48,25 +51,21 @@ def hyperparameter_importance(registry: Registry) -> DataFrame:
     return scan(shares, ["algorithm"], order, rank, effects.count()).drop("unimportance")
 
 
-def _interactions(settings: DataFrame, common_levels: DataFrame) -> DataFrame:
-    """Per common parameter, what its pairs explain of the lift that both main effects leave."""
-    chosen = F.collect_list(F.struct("parameter_name", "level", "mean_lift")).alias("chosen")
-    # A run's list is short because an algorithm has few common parameters.
-    runs = lookup(settings, common_levels, LEVEL).groupBy("run_id", "algorithm", "lift").agg(chosen)
-    cells = (
-        runs.withColumn("one", F.explode("chosen"))
-        .withColumn("other", F.explode("chosen"))
-        .where("one.parameter_name < other.parameter_name")
-        .selectExpr(
-            "algorithm",
-            "one.parameter_name AS first",
-            "other.parameter_name AS second",
-            "one.level AS first_level",
-            "other.level AS second_level",
-            "lift - one.mean_lift - other.mean_lift AS lift",
-        )
-        .groupBy("algorithm", "first", "second", "first_level", "second_level")
-        .agg(*lift_sums())
+def _interactions(settings: DataFrame, outcomes: DataFrame, levels: DataFrame) -> DataFrame:
+    """Per parameter, what its pairs explain of the lift that both main effects leave.
+
+    Runs with the same combination of levels are paired up once, and wide ones in blocks.
+    """
+    choices = lookup(settings, levels, LEVEL).select("run_id", F.struct(*LEVEL, "mean_lift").alias("choice"))
+    lifts = outcomes.selectExpr("run_id", "double(lift) AS lifts", "double(lift * lift) AS squares")
+    cells = co_occurrences(materialize(choices), "run_id", "choice", figures=lifts).selectExpr(
+        "first.algorithm",
+        "first.parameter_name AS first",
+        "second.parameter_name AS second",
+        "shared AS runs",
+        "first.mean_lift + second.mean_lift AS main",
+        "lifts / shared - main AS mean_lift",
+        "squares - 2 * main * lifts + shared * main * main AS squares",
     )
     both_ways = "stack(2, first, second, second, first) AS (parameter_name, partner)"
     return (

@@ -13,85 +13,122 @@ from runledger.learning.setting_effects import (
     run_outcomes,
 )
 from runledger.operators.joins import lookup
+from runledger.operators.scan import position, scan
 from runledger.operators.top import first_per_group, top_per_group
 from runledger.sources.location import AnyPath
 from runledger.sources.registry import Registry, load_registry
-from runledger.sources.scratch import materialize
+from runledger.sources.scratch import ScratchScope, materialize
 
-# A level is proposed only if this share of the parameter's scored runs used it. That rules out
-# typing errors, and leaves a parameter at most 100 levels.
-MIN_LEVEL_SHARE = 0.01
 # A model's own runs at a level outweigh what its algorithm's runs say once they are this many.
 PRIOR_RUNS = 10
 # The standard errors that are added to a gain, to favour levels about which little is known.
-OPTIMISM = 1.0
+OPTIMISM = 0.5
+# The gain in F1 that makes up for a trial that is sure to fail.
+FAILURE_COST = 0.02
+# Names of random seeds. A run with another seed is the same trial again.
+SEED_NAMES = "(?i)(^|[^a-z])(seed|random.?state)$"
+
+_MODEL = ["model_id", "algorithm"]
 
 
 def next_trial_suggestions(registry: Registry, count: int = 3) -> DataFrame:
-    """For each model, up to `count` trials that change one setting of its best run.
+    """For each model, its `count` best trials that change or add one setting of its best run.
 
-    The effect of a level is learned from all runs of the algorithm and then pulled towards the
-    model's own experience. A trial scores its optimistic gain in F1, discounted by how often runs
-    at the new level fail. Trials that promise no gain are left out, as are combinations of levels
-    that the model has run before. `settings` is a JSON object of the tunable settings to use.
+    The effect of a level is learned from all runs of the algorithm, however few used it, and then
+    pulled towards the model's own experience. A trial scores its optimistic gain in F1, less a cost
+    for how often runs at the new level fail. Any combination of levels that the model has not run
+    is a candidate, so a well-tuned model may get trials whose `expected_f1` is below its best.
+    `settings` is a JSON object of all the settings to use.
     """
-    outcomes = run_outcomes(registry)
-    all_settings = run_levels(registry, outcomes)
-    effects = materialize(_level_effects(outcomes, all_settings))
-    settings = lookup(all_settings, effects.select(*PARAMETER).distinct(), PARAMETER, "left_semi")
-
-    combination = F.bit_xor(_level_hash("level")).alias("combination")
-    runs = settings.groupBy("run_id", "model_id", "algorithm", "final_f1").agg(combination)
-    runs = materialize(runs)
-    bases = first_per_group(runs, ["model_id"], [F.desc_nulls_last("final_f1"), "run_id"])
-    base_settings = materialize(settings.join(bases.select("run_id", "combination"), "run_id"))
-
-    tried = runs.select("model_id", "algorithm", "combination").distinct()
-    untried = _single_changes(base_settings, settings, effects).join(tried, tried.columns, "anti")
-    best = top_per_group(untried, ["model_id"], [F.desc("score"), "parameter_name", "level"], count)
-    return _with_full_settings(best, base_settings).select(
-        "model_id",
-        "position",
-        F.col("run_id").alias("base_run_id"),
-        F.col("final_f1").alias("base_f1"),
-        "parameter_name",
-        "current_value",
-        F.col("usual_value").alias("suggested_value"),
-        "settings",
-        clamp(F.col("final_f1") + F.col("gain"), 0.0, 1.0).alias("expected_f1"),
-        "failure_rate",
-        "score",
+    with ScratchScope() as scope:
+        outcomes = run_outcomes(registry)
+        all_settings = run_levels(registry, outcomes)
+        settings = all_settings.where(~F.col("parameter_name").rlike(SEED_NAMES))
+        levels = materialize(_level_effects(outcomes, settings))
+
+        combination = F.bit_xor(_level_hash("level")).alias("combination")
+        runs = materialize(settings.groupBy("run_id", *_MODEL).agg(combination))
+        scored = outcomes.where("final_f1 IS NOT NULL").select("run_id", *_MODEL, "final_f1")
+        bases = first_per_group(scored, ["model_id"], [F.desc("final_f1"), "run_id"])
+        bases = materialize(bases.join(runs.select("run_id", "combination"), "run_id", "left"))
+
+        tried = runs.select(*_MODEL, "combination").distinct()
+        untried = _moves(bases, settings, levels, count).join(tried, tried.columns, "left_anti")
+        order = [F.desc("score"), "parameter_name", "level"]
+        best = _with_full_settings(top_per_group(untried, ["model_id"], order, count), bases, all_settings)
+        return scope.keep(
+            best.select(
+                "model_id",
+                "position",
+                F.col("run_id").alias("base_run_id"),
+                F.col("final_f1").alias("base_f1"),
+                "parameter_name",
+                "current_value",
+                F.col("usual_value").alias("suggested_value"),
+                "settings",
+                clamp(F.col("final_f1") + F.col("gain"), 0.0, 1.0).alias("expected_f1"),
+                "failure_rate",
+                "score",
+            )
+        )
+
+
+def _moves(bases: DataFrame, settings: DataFrame, levels: DataFrame, count: int) -> DataFrame:
+    """Each contending level put into the base run, with its gain, score and combination."""
+    experience = materialize(
+        lookup(settings, bases.select(*_MODEL), _MODEL, "left_semi")
+        .groupBy("model_id", *LEVEL)
+        .agg(F.count("lift").alias("own_runs"), F.sum("lift").cast("double").alias("own_lift"))
     )
 
+    def with_effect(rows: DataFrame) -> DataFrame:
+        pooled = f"{PRIOR_RUNS} * effect + zeroifnull(own_lift)"
+        known = lookup(rows, levels, LEVEL).join(experience, ["model_id", *LEVEL], "left")
+        return known.withColumn("effect", F.expr(f"({pooled}) / ({PRIOR_RUNS} + zeroifnull(own_runs))"))
 
-def _single_changes(base_settings: DataFrame, settings: DataFrame, effects: DataFrame) -> DataFrame:
-    """Each promising move of one base setting to another level, and the resulting combination."""
-    experience = settings.groupBy("model_id", *LEVEL).agg(
-        F.count("lift").alias("own_runs"), F.sum("lift").cast("double").alias("own_lift")
+    current = with_effect(settings.join(bases, "run_id", "left_semi")).selectExpr(
+        "run_id", "parameter_name", "level old_level", "value current_value", "effect old_effect"
+    )
+    moves = with_effect(_contenders(bases, experience, levels, count)).join(bases, _MODEL)
+    gain = F.col("effect") - F.zeroifnull("old_effect")
+    removed = F.when(F.col("old_level").isNotNull(), _level_hash("old_level")).otherwise(0)
+    swapped = F.zeroifnull("combination").bitwiseXOR(removed).bitwiseXOR(_level_hash("level"))
+    return moves.join(current, ["run_id", "parameter_name"], "left").withColumns(
+        {"gain": gain, "score": F.round(gain + F.col("bonus"), 9), "combination": swapped}
     )
 
-    def with_effect(rows: DataFrame, name: str) -> DataFrame:
-        prior = f"{PRIOR_RUNS} * zeroifnull(effect)"
-        blend = F.expr(f"({prior} + zeroifnull(own_lift)) / ({PRIOR_RUNS} + zeroifnull(own_runs))")
-        known = lookup(rows, experience, ["model_id", *LEVEL], "left")
-        return known.withColumn(name, blend).drop("effect", "own_runs", "own_lift")
 
-    current = with_effect(base_settings.join(effects.select(*LEVEL, "effect"), LEVEL), "old_effect")
-    current = current.withColumnsRenamed({"level": "old_level", "value": "current_value"})
-    moves = with_effect(current.join(effects.where("is_proposed"), PARAMETER), "new_effect")
-    gain = F.col("new_effect") - F.col("old_effect")
-    score = (gain + OPTIMISM * F.col("uncertainty")) * (1 - F.col("failure_rate"))
-    swap = _level_hash("old_level").bitwiseXOR(_level_hash("level"))
-    scored = moves.withColumns({"gain": gain, "score": F.round(score, 9)}).where("score > 0")
-    return scored.withColumn("combination", F.col("combination").bitwiseXOR(swap))
+def _contenders(bases: DataFrame, experience: DataFrame, levels: DataFrame, count: int) -> DataFrame:
+    """Per model, levels among which its best `count` moves are sure to be.
 
+    An algorithm may have any number of parameters and levels. But those that a model has no
+    experience of rank alike for all models, so beyond its own it needs just the `count` leaders.
+    """
+    at_most = levels.count()
+    ranked = levels.selectExpr(*LEVEL, "-(effect + bonus) AS drawback")
+    ranked = materialize(scan(ranked, PARAMETER, ["drawback", "level"], {"rank": position()}, at_most))
+    leaders = ranked.where("rank = 1").select(*PARAMETER, "drawback")
+    leaders = scan(leaders, ["algorithm"], ["drawback", "parameter_name"], {"rank": position()}, at_most)
+
+    def leading(rows: DataFrame, ranking: DataFrame, by: list[str]) -> DataFrame:
+        ranks = F.explode(F.sequence(F.lit(1), F.zeroifnull("count") + count)).alias("rank")
+        return lookup(rows.select("model_id", *by, ranks), ranking, [*by, "rank"])
+
+    own = experience.groupBy("model_id", *PARAMETER).count()
+    models = bases.join(own.groupBy(*_MODEL).count(), _MODEL, "left")
+    parameters = own.join(leading(models, leaders, ["algorithm"]), ["model_id", *PARAMETER], "full")
+    fresh = leading(parameters, ranked, PARAMETER).select("model_id", *LEVEL)
+    return materialize(fresh.union(experience.select("model_id", *LEVEL)).distinct())
 
-def _with_full_settings(trials: DataFrame, base_settings: DataFrame) -> DataFrame:
-    """Add the base run's tunable settings, which are few, with the trial's change applied."""
-    chosen = F.sort_array(F.collect_list(F.struct("parameter_name", "value")))
-    maps = base_settings.groupBy("run_id").agg(F.map_from_entries(chosen).alias("chosen"))
-    changed = "transform_values(chosen, (name, old) -> if(name = parameter_name, usual_value, old))"
-    return trials.join(maps, "run_id").withColumn("settings", F.to_json(F.expr(changed)))
+
+def _with_full_settings(trials: DataFrame, bases: DataFrame, settings: DataFrame) -> DataFrame:
+    """Add all the settings of the base run, with the trial's change applied."""
+    chosen = F.collect_list(F.struct("parameter_name", "value")).alias("chosen")
+    lists = settings.join(bases, "run_id", "left_semi").groupBy("run_id").agg(chosen)
+    others = "filter(ifnull(chosen, array()), old -> old.parameter_name != parameter_name)"
+    entries = F.expr(f"array_append({others}, struct(parameter_name, usual_value AS value))")
+    as_json = F.to_json(F.map_from_entries(F.sort_array(entries)))
+    return trials.join(lists, "run_id", "left").withColumn("settings", as_json)
 
 
 def _level_hash(level: str) -> Column:
@@ -99,29 +136,25 @@ def _level_hash(level: str) -> Column:
 
 
 def _level_effects(outcomes: DataFrame, settings: DataFrame) -> DataFrame:
-    """The levels of the common parameters that affect F1, with their empirical-Bayes effects."""
+    """Every level with its empirical-Bayes `effect`, and the `bonus` that its score gets."""
     failure_rate = (F.count_if("failed") + 1) / (F.count("failed") + 2)
     level_sums = settings.groupBy(*LEVEL).agg(*lift_sums(), failure_rate.alias("failure_rate"))
-    priors = (
-        parameter_effects(settings, outcomes, level_sums)
-        .where("is_common AND explained > 0")
-        .selectExpr(
-            *PARAMETER, "runs AS all_runs", "noise", "contrast", "explained / runs AS spread"
-        )
+    priors = parameter_effects(settings, outcomes, level_sums).selectExpr(
+        *PARAMETER, "noise", "contrast", "explained / runs AS spread"
     )
     spellings = settings.groupBy(*LEVEL, "value").count()
     usual = first_per_group(spellings, LEVEL, [F.desc("count"), "value"])
     trust = "zeroifnull(try_divide(runs * spread, runs * spread + noise / contrast))"
-    return lookup(level_sums.join(usual, LEVEL), priors, PARAMETER).selectExpr(
+    uncertainty = f"zeroifnull(sqrt((1 - {trust}) * spread))"
+    return lookup(level_sums.join(usual, LEVEL), priors, PARAMETER, "left").selectExpr(
         *LEVEL,
         "value AS usual_value",
-        f"{trust} * mean_lift / contrast AS effect",
-        f"sqrt((1 - {trust}) * spread) AS uncertainty",
+        f"zeroifnull({trust} * mean_lift / contrast) AS effect",
         "failure_rate",
-        f"runs >= {MIN_LEVEL_SHARE} * all_runs AS is_proposed",
+        f"{OPTIMISM} * {uncertainty} - {FAILURE_COST} * failure_rate AS bonus",
     )
 
 
 def next_trial_suggestions_job(spark: SparkSession, registry_dir: AnyPath) -> DataFrame:
-    """Propose up to three untried hyperparameter settings for each model."""
+    """Propose the three most promising untried hyperparameter settings for each model."""
     return next_trial_suggestions(load_registry(spark, registry_dir))

@@ -20,9 +20,6 @@ from runledger.sources.scratch import materialize
 PARAMETER = ["algorithm", "parameter_name"]
 LEVEL = [*PARAMETER, "level"]
 
-# A parameter is common if it varies and at least this share and number of an algorithm's runs set
-# it. There are thus at most ten times as many as the algorithm's average run has settings.
-COMMON_SHARE, COMMON_RUNS = 0.1, 5
 # Effects are scaled up by at most the inverse of this, so that thin evidence is not blown up.
 MIN_CONTRAST = 0.25
 
@@ -129,5 +126,4 @@ def parameter_effects(settings: DataFrame, outcomes: DataFrame, level_sums: Data
         "total",
         f"greatest(try_divide(among_peers, diversity), {MIN_CONTRAST}) AS contrast",
         f"{beyond_chance('contrast')} AS explained",
-        f"levels > 1 AND runs >= greatest({COMMON_SHARE} * all_runs, {COMMON_RUNS}) AS is_common",
     )

@@ -10,16 +10,18 @@ from runledger.sources.scratch import LoopState, materialize
 _FULL_VOTE = 1_000_000
 
 
-def label_propagation(
-    memberships: DataFrame, max_passes: int = 15, settled_share: float = 0.005
-) -> DataFrame:
+def label_propagation(memberships: DataFrame) -> DataFrame:
     """For distinct rows of (member, group), give (member, community), named after one member.
 
     In each pass a group takes the label that most of its members carry, and votes for it with
     the share that do. Each member then takes the label with the most votes. Ties go to the label
     of the better-connected member. Members are never paired with each other, so a huge group
-    costs only its size, and being divided it has little say. The passes end once at most
-    `settled_share` of the members move. A member who shares no group has no row.
+    costs only its size, and being divided it has little say. A member who shares no group has no
+    row.
+
+    The passes go on until no member moves, and they cannot oscillate. A move for more votes raises
+    the sum, over the groups, of a convex function of their largest faction. Any other move is to a
+    label that wins ties, which can happen only so often.
     """
     memberships = memberships.toDF("member", "group")
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
@@ -28,13 +30,11 @@ def label_propagation(
     state = LoopState()
     own_label = F.struct((-F.count("*")).alias("priority"), F.col("member").alias("founder"))
     labels = state.save(shared.groupBy("member").agg(own_label.alias("label")))
-    for _ in range(max_passes):
+    while True:
         compared = _vote(shared, labels).join(labels.selectExpr("member", "label AS old"), "member")
-        moved_share = F.avg((F.col("label") != F.col("old")).cast("int"))
-        labels, measured = state.save_and_measure(compared, moved=F.zeroifnull(moved_share))
-        if measured["moved"] <= settled_share:
-            break
-    return labels.selectExpr("member", "label.founder AS community")
+        labels, measured = state.save_and_measure(compared, moved=F.expr("count_if(label != old)"))
+        if not measured["moved"]:
+            return labels.selectExpr("member", "label.founder AS community")
 
 
 def _vote(shared: DataFrame, labels: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def _vote(shared: DataFrame, labels: DataFrame) -> DataFrame:
     in_groups = (
         shared.join(labels, "member")
         .groupBy("group", "size", "label")
-        .agg(F.expr(f"count(*) * {_FULL_VOTE} DIV size AS votes"))
+        .agg(F.expr(f"1 + count(*) * {_FULL_VOTE} DIV size AS votes"))
     )
     offered = lookup(shared, winners(in_groups, "group"), ["group"])
     return winners(offered.groupBy("member", "label").agg(F.sum("votes").alias("votes")), "member")

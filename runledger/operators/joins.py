@@ -24,6 +24,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(restated, list(on), how)
 
 
+def with_children(parents: DataFrame, children: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join in which one parent may have very many children.
+
+    Spark cannot split a hot key on the right of a left join, but it can in an inner join.
+    """
+    childless = parents.join(children.select(*on).distinct(), list(on), "left_anti")
+    return lookup(children, parents, on).unionByName(childless, allowMissingColumns=True)
+
+
 def lookup_with_fallback(
     rows: DataFrame, levels: Sequence[tuple[DataFrame, Sequence[str]]], values: Sequence[str]
 ) -> DataFrame:

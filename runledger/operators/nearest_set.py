@@ -1,178 +1,75 @@
-"""For each probe set, the candidate set with the highest Jaccard similarity, found exactly.
+"""For each probe set, the candidate set of the same block with the highest Jaccard similarity.
 
-Comparing all pairs within a block is out of the question when one block holds a third of the
-sets. Three reductions come first: equal sets are handled once, members that only one side has are
-merely counted, and members that always occur together become one weighted bundle. Then:
+This is a MinHash forest (Bawa et al., "LSH Forest", 2005). For each tree, the members of every set
+are put in an order given by a hash, and the sets are sorted by those lists. The more two sets
+share, the longer their lists are likely to agree. So a probe is compared only with the nearest
+candidate on either side: they stand for the longest MinHash band that it shares with any.
 
-- A set of few bundles lists its subsets. Among the candidates that contain a subset, the smallest
-  is the best partner for it, so each subset needs only that one, and no pairs are formed at all.
-- A set of many bundles is matched by prefix filtering (Bayardo et al., "Scaling Up All Pairs
-  Similarity Search", 2007): similar sets must share one of their rarest bundles. A bitmap bounds
-  the similarity of those that do inside the join, so only pairs that could win ever leave it.
-
-Sets, bundles and subsets are all told apart by 128-bit hashes.
+A block of n candidates gets a number of trees that grows with the fourth root of n, which keeps
+the best candidate standing out among ever more rivals. Equal sets are handled once.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.operators.joins import lookup
-from runledger.operators.scan import running_sum, scan
-from runledger.operators.sets import PAIR_BLOCK_SIZE, set_fingerprints
+from runledger.operators.scan import first_after, last_before, scan
 from runledger.operators.top import first_per_group
 from runledger.session import shuffle_partitions
-from runledger.sources.scratch import materialize
-
-MAX_LISTED_BUNDLES = 10
+from runledger.sources.scratch import ScratchScope, materialize
 
-_KIND = ["block", "is_probe", "fingerprint"]
-_HASH = ["high", "low"]
-_BITMAP = [f"bits_{word}" for word in range(4)]
-_PAIR = ["set_id", "size", "match_id", "match_size"]
-_SIMILARITY = "overlap / (size + match_size - overlap) AS similarity"
+TREES_PER_ROOT = 8
 
 
-def nearest_sets(
-    owners: DataFrame, members: DataFrame, threshold: float, max_listed: int = MAX_LISTED_BUNDLES
-) -> DataFrame:
+def nearest_sets(owners: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
     """Give (owner, block, match, similarity) for every probe that has members.
 
     `owners` has (owner, block, is_probe) and `members` has distinct (owner, member). The match is
-    any best candidate of the same block, or null if none reaches `threshold`, which is above 0.
-    """
-    sets = materialize(owners.join(set_fingerprints(members, "owner", ["member"]), "owner"))
-    delegates = sets.groupBy(*_KIND).agg(F.min("owner").alias("owner"))
-    delegates = materialize(delegates.withColumn("set_id", F.monotonically_increasing_id()))
-    bundles = materialize(_shared_bundles(members.join(delegates, "owner")))
-
-    profiles = _profiles(bundles, max_listed)
-    if profiles.where("is_wide").isEmpty():
-        matches = _match_by_subsets(bundles, threshold)
-    else:
-        marked = materialize(lookup(bundles, profiles, ["set_id"]))
-        matches = _match_by_subsets(marked.where("NOT is_wide"), threshold)
-        matches = matches.unionByName(_match_by_prefixes(marked, threshold))
-
-    matches = matches.where(F.col("similarity") >= threshold)
-    answers = (
-        first_per_group(matches, ["set_id"], [F.desc("similarity"), "match_id"])
-        .join(delegates.select("set_id", *_KIND), "set_id")
-        .join(delegates.selectExpr("set_id AS match_id", "owner AS match"), "match_id")
-    )
-    answered = lookup(sets.where("is_probe"), answers, _KIND, "left")
-    return answered.select("owner", "block", "match", "similarity")
-
-
-def _shared_bundles(rows: DataFrame) -> DataFrame:
-    """Each set's members that both sides have, bundled by the sets that they occur in."""
-    member = [F.xxhash64(F.lit(half), "block", "member").alias(f"member_{half}") for half in _HASH]
-    key = [f"member_{half}" for half in _HASH]
-    rows = materialize(rows.select("set_id", "is_probe", "fingerprint.size", *member))
-    sets = {half: F.bit_xor(F.xxhash64(F.lit(half), "set_id")) for half in _HASH}
-    # Hashing once more keeps the XORs of different subsets of bundles from cancelling out.
-    bundle = (F.xxhash64(sets[half]).alias(half) for half in _HASH)
-    occurrences = (
-        rows.groupBy(*key)
-        .agg(*bundle, F.count("*").alias("frequency"), F.count_if("is_probe").alias("probes"))
-        .where("probes > 0 AND probes < frequency")
-    )
-    return (
-        lookup(rows, occurrences, key)
-        .groupBy("set_id", "is_probe", "size", *_HASH, "frequency")
-        .agg(F.count("*").alias("weight"))
-    )
-
-
-def _profiles(bundles: DataFrame, max_listed: int) -> DataFrame:
-    """Per set: whether it `is_wide`, its `shared` weight, and a bitmap that each bundle flips."""
-    words = (
-        f"bit_xor(if(pmod(low, {len(_BITMAP)}) = {word}, shiftleft(1L, int(high & 63)), 0)) {name}"
-        for word, name in enumerate(_BITMAP)
-    )
-    figures = (f"count(*) > {max_listed} AS is_wide", "sum(weight) AS shared", *words)
-    return bundles.groupBy("set_id").agg(*map(F.expr, figures))
-
-
-def _match_by_subsets(bundles: DataFrame, threshold: float) -> DataFrame:
-    """Lower bounds on similarity, among which is each probe's true best."""
-    # Each bundle doubles the list: every subset so far, without it and with it.
-    all_subsets = """aggregate(
-        parts,
-        array((0L AS high, 0L AS low, 0L AS overlap)),
-        (found, part) -> found || transform(found, s -> (
-            s.high ^ part.high AS high, s.low ^ part.low AS low, s.overlap + part.weight AS overlap
-        ))
-    )"""
-    # The subsets outnumber the sets, so Spark must not size these tasks by their input.
-    subsets = (
-        bundles.repartition(shuffle_partitions(bundles.sparkSession), "set_id")
-        .groupBy("set_id", "is_probe", "size")
-        .agg(F.collect_list(F.struct(*_HASH, "weight")).alias("parts"))
-        .selectExpr("set_id", "is_probe", "size", f"inline({all_subsets})")
-        .where(F.col("overlap") / F.col("size") >= threshold)
-    )
-    smallest = (
-        subsets.where("NOT is_probe")
-        .groupBy(*_HASH)
-        .agg(F.min_by("set_id", "size").alias("match_id"), F.min("size").alias("match_size"))
-    )
-    matched = lookup(subsets.where("is_probe"), smallest, _HASH)
-    return matched.selectExpr("set_id", "match_id", _SIMILARITY)
-
-
-def _match_by_prefixes(bundles: DataFrame, threshold: float) -> DataFrame:
-    """Exact similarities of pairs that have a wide set in them, including each probe's best.
-
-    Each probe's most promising pair is checked first. Only if it falls short of its bound are the
-    pairs that may beat it checked too.
+    the best candidate found, with its exact similarity, or null if none reaches `threshold`.
     """
-    ranked = bundles.withColumn("rarity", -F.col("frequency"))
-    summed = scan(ranked, ["set_id"], ["rarity", *_HASH], {"rest": running_sum("weight")})
-    # A pair's overlap is at most the weight of its rarest shared bundle and all commoner ones.
-    prefixes = materialize(summed.where(F.col("rest") / F.col("size") >= threshold))
-    probes, candidates = prefixes.where("is_probe"), prefixes.where("NOT is_probe")
-    top = (F.max_by(name, "similarity").alias(name) for name in ("match_id", "match_size"))
-    favourites = materialize(
-        _meetings(probes, candidates, threshold)
-        .groupBy("set_id", "size")
-        .agg(*top, F.max("similarity").alias("promised"))
+    with ScratchScope() as scope:
+        sets = materialize(hashed_sets(owners, members))
+        delegates = materialize(first_per_group(sets, ["set_id"], ["owner"]))
+        candidates = delegates.selectExpr("set_id AS match_id", "owner AS match", "members AS theirs")
+        shared = F.size(F.array_intersect("members", "theirs"))
+        verified = (
+            lookup(neighbour_pairs(delegates), candidates, ["match_id"])
+            .join(delegates.select("set_id", "members"), "set_id")
+            .withColumn("similarity", shared / (F.size("members") + F.size("theirs") - shared))
+        )
+        best = first_per_group(verified, ["set_id"], [F.desc("similarity"), "match"])
+        best = best.where(F.col("similarity") >= threshold).select("set_id", "match", "similarity")
+        answered = lookup(sets.where("is_probe"), best, ["set_id"], "left")
+        return scope.keep(answered.select("owner", "block", "match", "similarity"))
+
+
+def hashed_sets(owners: DataFrame, members: DataFrame) -> DataFrame:
+    """The owners with their `members` as hashes, and a `set_id` that equal sets of one kind share."""
+    hashes = F.sort_array(F.collect_set(F.xxhash64("member"))).alias("members")
+    set_id = F.unhex(F.md5(F.to_json(F.struct("block", "is_probe", "members"))))
+    return owners.join(members.groupBy("owner").agg(hashes), "owner").withColumn("set_id", set_id)
+
+
+def neighbour_pairs(sets: DataFrame) -> DataFrame:
+    """Distinct (set_id, match_id): at most two candidates for each distinct probe and tree."""
+    sizes = sets.groupBy("block").agg(
+        F.count_if("is_probe").alias("probes"),
+        F.ceil(TREES_PER_ROOT * F.pow(F.count_if(~F.col("is_probe")), 0.25)).alias("trees"),
     )
-    checked = materialize(_verify(favourites, bundles))
-    fell_short = checked.join(favourites, "set_id").where("similarity < promised")
-    unsettled = probes.join(fell_short.selectExpr("set_id", "similarity AS to_beat"), "set_id")
-    rivals = _meetings(unsettled, candidates, threshold).where("similarity > to_beat")
-    return checked.union(_verify(rivals.select(*_PAIR).distinct(), bundles))
-
-
-def _meetings(probes: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that share a prefix bundle, with an upper bound as their `similarity`."""
-    # Each side is small next to the pairs it makes, so Spark cannot see the skew. Probes that
-    # share a frequent bundle are dealt into blocks, and its candidates visit every block.
-    blocks = F.ceil(F.col("frequency") / PAIR_BLOCK_SIZE)
-    key = [*_HASH, "pair_block"]
-    probes = probes.withColumn("pair_block", F.pmod(F.xxhash64("set_id"), blocks))
-    probes = probes.repartition(shuffle_partitions(probes.sparkSession), *key)
-    facts = (f"{name} AS match_{name}" for name in ("size", "rest", "is_wide", "shared", *_BITMAP))
-    candidates = candidates.withColumn("pair_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    candidates = candidates.selectExpr(*key, "set_id AS match_id", *facts)
-    of_wide_probes = probes.where("is_wide").join(candidates, key)
-    of_others = probes.where("NOT is_wide").join(candidates.where("match_is_wide"), key)
-    # Every bit that differs stands for at least one bundle that only one of the two has.
-    differing = " + ".join(f"bit_count({name} ^ match_{name})" for name in _BITMAP)
-    most_overlap = f"least(rest, match_rest, (shared + match_shared - ({differing})) DIV 2)"
-    return (
-        of_wide_probes.union(of_others)
-        .selectExpr("*", f"{most_overlap} AS overlap", _SIMILARITY)
-        .where(F.col("similarity") >= threshold)
+    # The trees multiply the rows, so Spark must not size these tasks by their input.
+    planted = lookup(sets, sizes.where("probes > 0 AND trees > 0"), ["block"])
+    planted = materialize(planted.repartition(shuffle_partitions(sets.sparkSession), "set_id"))
+    leaves = planted.withColumn("tree", F.explode(F.sequence(F.lit(1), "trees"))).selectExpr(
+        "xxhash64(block, tree) AS tree",
+        "sort_array(transform(members, member -> hash(member, tree))) AS path",
+        "if(is_probe, set_id, NULL) AS probe",
+        "if(is_probe, NULL, set_id) AS candidate",
     )
-
-
-def _verify(pairs: DataFrame, bundles: DataFrame) -> DataFrame:
-    """The exact similarity of distinct pairs."""
+    sides = {"before": last_before("candidate"), "after": first_after("candidate")}
+    leaf_count = planted.agg(F.zeroifnull(F.sum("trees"))).first()[0]
     return (
-        pairs.join(bundles.select("set_id", *_HASH, "weight"), "set_id")
-        .join(bundles.selectExpr("set_id AS match_id", *_HASH), ["match_id", *_HASH])
-        .groupBy(*_PAIR)
-        .agg(F.sum("weight").alias("overlap"))
-        .selectExpr("set_id", "match_id", _SIMILARITY)
+        scan(leaves, ["tree"], ["path", "probe"], sides, leaf_count)
+        .where("probe IS NOT NULL")
+        .selectExpr("probe AS set_id", "explode(array_compact(array(before, after))) AS match_id")
+        .distinct()
     )

@@ -141,6 +141,27 @@ def following(value: ColumnOrName) -> Calculation:
     )
 
 
+def last_before(column: str) -> Calculation:
+    """The column's nearest value before this row that is not null."""
+    return Calculation(
+        within=lambda rows: F.last(column, True).over(rows.rowsBetween(_START, -1)),
+        summary=lambda: F.max_by(column, F.when(F.col(column).isNotNull(), F.col(PLACE))),
+        carry=lambda summary, segments: F.last(summary, True).over(segments.rowsBetween(_START, -1)),
+        merge=lambda within, carried, rows: F.coalesce(within, carried),
+    )
+
+
+def first_after(column: str) -> Calculation:
+    """The column's nearest value after this row that is not null."""
+    return Calculation(
+        # A frame that reaches to the end would be evaluated anew for every row.
+        within=lambda rows: F.expr(f"lead({column}) IGNORE NULLS").over(rows),
+        summary=lambda: F.min_by(column, F.when(F.col(column).isNotNull(), F.col(PLACE))),
+        carry=lambda summary, segments: F.first(summary, True).over(segments.rowsBetween(1, _END)),
+        merge=lambda within, carried, rows: F.coalesce(within, carried),
+    )
+
+
 def scan(
     rows: DataFrame,
     by: Sequence[str],

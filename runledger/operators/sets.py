@@ -26,34 +26,43 @@ def set_fingerprints(rows: DataFrame, owner: str, members: Sequence[str]) -> Dat
 
 
 def co_occurrences(
-    rows: DataFrame, owner: str, member: str, block_size: int = PAIR_BLOCK_SIZE
+    rows: DataFrame,
+    owner: str,
+    member: str,
+    block_size: int = PAIR_BLOCK_SIZE,
+    figures: DataFrame | None = None,
 ) -> DataFrame:
     """For members `first` < `second` that share an owner, the number of `shared` owners.
 
     Only pairs that are part of the result are formed. Equal sets are paired up once, weighted by
     their number of owners. A set larger than `block_size` is dealt into blocks, and each pair of
     blocks is a join key of its own, so its pairs spread over the cluster.
+
+    `figures` may give numbers per owner; each is then summed over the shared owners too.
     """
+    sets = set_fingerprints(rows, owner, [member]).where("set_size > 1")
+    summed = [] if figures is None else figures.drop(owner).columns
+    sums = [F.sum(name).alias(name) for name in summed]
     distinct_sets = (
-        set_fingerprints(rows, owner, [member])
-        .where("set_size > 1")
+        (sets if figures is None else sets.join(figures, owner))
         .groupBy("fingerprint", "set_size")
-        .agg(F.min(owner).alias(owner), F.count("*").alias("owners"))
-        .select(owner, "owners", F.ceil(F.col("set_size") / block_size).alias("blocks"))
+        .agg(F.min(owner).alias(owner), F.count("*").alias("owners"), *sums)
+        .select(owner, "owners", *summed, F.ceil(F.col("set_size") / block_size).alias("blocks"))
     )
     dealt = materialize(
-        lookup(rows, distinct_sets, [owner]).select(
+        lookup(rows.select(owner, member), distinct_sets, [owner]).select(
             owner,
             member,
             "owners",
             F.pmod(F.xxhash64(member), "blocks").alias("own_block"),
             F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other_block"),
+            *summed,
         )
     )
-    firsts = dealt.toDF(owner, "first", "owners", "first_block", "second_block")
-    seconds = dealt.drop("owners").toDF(owner, "second", "second_block", "first_block")
+    firsts = dealt.toDF(owner, "first", "owners", "first_block", "second_block", *summed)
+    seconds = dealt.drop("owners", *summed).toDF(owner, "second", "second_block", "first_block")
     key = [owner, "first_block", "second_block"]
     # The join's output dwarfs its input, so Spark must not size the tasks by the input.
     tasks = shuffle_partitions(rows.sparkSession)
     pairs = firsts.repartition(tasks, *key).join(seconds, key).where("first < second")
-    return pairs.groupBy("first", "second").agg(F.sum("owners").alias("shared"))
+    return pairs.groupBy("first", "second").agg(F.sum("owners").alias("shared"), *sums)

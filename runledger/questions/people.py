@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.calendar import month_label
+from runledger.operators.joins import with_children
 from runledger.sources.location import AnyPath
 from runledger.sources.registry import load_registry
 
@@ -27,7 +28,8 @@ def model_owners_job(spark: SparkSession, registry_dir: AnyPath) -> DataFrame:
     registry = load_registry(spark, registry_dir)
     links = registry.user_link.where("object_type = 'model' AND role = 'Owner'")
     owners = links.selectExpr("object_id AS model_id", "user_id AS owner_id")
-    return registry.model.select("model_id", "model_name").join(owners, "model_id", "left")
+    owned = with_children(registry.model, owners, ["model_id"])
+    return owned.select("model_id", "model_name", "owner_id")
 
 
 def artifact_uploaders_job(spark: SparkSession, registry_dir: AnyPath) -> DataFrame:

@@ -7,6 +7,7 @@ from runledger import load_registry
 from runledger.analytics.assets.lineage import lineage_components, lineage_influence
 from runledger.analytics.people.teams import team_communities
 from runledger.operators.chains import follow_chains
+from runledger.operators.communities import label_propagation
 from runledger.operators.components import connected_components
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
@@ -111,3 +112,13 @@ def test_teams_survive_an_automation_account_and_an_object_that_all_share(regist
     assert sorted(found.values()) == sorted(teams)
     assert [user.user_id for user in users if user.is_automation] == ["robot"]
     assert {user.team_size for user in users} == {5, None}
+
+
+def test_labels_spread_until_nothing_moves_however_long_that_takes(spark):
+    # Each member shares more groups with the one before it, so the first label moves a step a pass.
+    links = [(n, f"{n}-{copy}") for n in range(19) for copy in range(20 - n)]
+    memberships = [(n + side, group) for n, group in links for side in (0, 1)]
+
+    found = label_propagation(frame(spark, memberships, "member int, group string"))
+
+    assert sorted(rows_of(found)) == [(member, 1) for member in range(20)]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from runledger import load_registry
 from runledger.analytics.tuning.learning_rates import learning_rate_response_fit
 from runledger.learning import f1_forecast, failure_risk
+from runledger.learning.adjusted_scores import dataset_adjusted_scores
 from runledger.learning.curve_anomalies import anomalous_learning_curves
 from runledger.learning.importance import hyperparameter_importance
 from runledger.learning.next_trials import next_trial_suggestions
@@ -212,6 +213,55 @@ def test_suggested_trials_borrow_from_other_models_and_are_untried(tuned):
         assert not any(json.loads(row.settings).items() <= chosen.items() for chosen in own)
 
 
+def test_an_interaction_of_rarely_set_parameters_ranks_first(registry_of):
+    random, runs, settings = Random(7), [], []
+    for number in range(1000):
+        names = ["noise", "depth", "width"] if number < 90 else ["noise"]
+        chosen = {name: random.choice(["1", "8"]) for name in names}
+        effect = (0.3 if chosen["depth"] == chosen["width"] else -0.3) if number < 90 else 0
+        runs.append((str(number), f"m{number % 5}", "v", [round(random.gauss(0.5 + effect, 0.005), 4)]))
+        settings += [setting(str(number), name, value) for name, value in chosen.items()]
+
+    found = hyperparameter_importance(registry_of(**experiment(*runs, hyperparameter=settings)))
+
+    importance = dict(rows_of(found, "parameter_name", "importance"))
+    assert importance == pytest.approx({"depth": 0.5, "width": 0.5, "noise": 0}, abs=0.06)
+
+
+def test_a_rare_best_level_is_proposed_to_every_scored_model_with_full_settings(registry_of):
+    random, runs, settings = Random(8), [("bare", "unset", "v", [0.3])], []
+    for number in range(1000):
+        optimizer = "rare" if number < 5 else random.choice(["usual", "plain"])
+        f1 = round(random.gauss(0.8 if optimizer == "rare" else 0.5, 0.005), 4)
+        runs.append((str(number), "pioneer" if number < 100 else f"m{number % 9}", "v", [f1]))
+        chosen = {"optimizer": optimizer, "fixed": "same", "random_state": str(number)}
+        settings += [setting(str(number), name, value, "string") for name, value in chosen.items()]
+
+    found = next_trial_suggestions(registry_of(**experiment(*runs, hyperparameter=settings)))
+
+    firsts = {row.model_id: row for row in found.where("position = 1").collect()}
+    assert json.loads(firsts.pop("unset").settings) == {"optimizer": "rare"}
+    # The pioneer has run all there is, seeds aside.
+    assert sorted(firsts) == [f"m{number}" for number in range(9)]
+    for model, row in firsts.items():
+        assert float(row.base_f1) == max(f1 for _, name, _, (f1,) in runs if name == model)
+        full = {"optimizer": "rare", "fixed": "same", "random_state": row.base_run_id}
+        assert json.loads(row.settings) == full and row.expected_f1 > 0.75
+
+
+def test_anomaly_scores_change_smoothly_with_the_number_of_peers(registry_of):
+    sizes, runs = {"usual": 900, **{str(size): size for size in (18, 19, 20, 21)}}, []
+    for name, size in sizes.items():
+        runs += [(f"{name}-{n}", "A", name, [0.2 if name == "usual" else 0.8]) for n in range(size)]
+    tables = experiment(*runs)
+    tables["model_version"] = [{**v, "algorithm": v["version_no"]} for v in tables["model_version"]]
+
+    found = anomalous_learning_curves(registry_of(**tables))
+
+    score = dict(rows_of(found, "algorithm", "anomaly_score"))
+    assert all(0.9 < score[str(size + 1)] / score[str(size)] < 1 for size in (18, 19, 20))
+
+
 def test_planted_faults_are_the_most_anomalous_curves(registry_of):
     random = Random(6)
     faults = {
@@ -241,3 +291,22 @@ def test_planted_faults_are_the_most_anomalous_curves(registry_of):
     flagged = {row.run_id: row.suspected_cause for row in found if row.is_anomalous}
     # The orphan's F1 does not follow from its precision and recall.
     assert flagged == {**{cause: cause for cause in faults}, "orphan": "logging_fault"}
+
+
+def test_adjusted_scores_equal_a_direct_ridge_regression(spark, awkward_dir):
+    observations = duckdb_over(awkward_dir).sql(
+        """SELECT model_id, dataset_id, arg_max(f1_score, snapshot_id)::DOUBLE AS f1
+           FROM training_run JOIN evaluation_metric USING (run_id) JOIN dataset_used USING (run_id)
+           WHERE status = 'Completed' AND split_type IN ('Validation', 'Test')
+           GROUP BY run_id, model_id, dataset_id HAVING f1 BETWEEN 0 AND 1"""
+    ).fetchall()
+    pairs = [{("model", model), ("dataset", dataset)} for model, dataset, _ in observations]
+    objects, f1 = sorted(set.union(*pairs)), np.array([row[2] for row in observations])
+    design = np.array([[one in pair for one in objects] for pair in pairs], float)
+    effects = np.linalg.solve(design.T @ design + np.eye(len(objects)), design.T @ (f1 - f1.mean()))
+
+    found = sorted(dataset_adjusted_scores(load_registry(spark, awkward_dir)).collect())
+
+    assert [row[:3] for row in found] == [(*one, n) for one, n in zip(objects, design.sum(axis=0))]
+    assert [row.raw_f1 for row in found] == pytest.approx(f1 @ design / design.sum(axis=0))
+    assert [row.adjusted_f1 for row in found] == pytest.approx(f1.mean() + effects, rel=1e-3)

@@ -8,7 +8,8 @@ import pytest
 
 from runledger import load_registry
 from runledger.analytics.tuning.nearest_run import nearest_completed_run
-from runledger.operators.nearest_set import nearest_sets
+from runledger.operators.nearest_set import hashed_sets, nearest_sets, neighbour_pairs
+from runledger.operators.segments import MIN_ROWS_SETTING
 from runledger.operators.sets import co_occurrences, set_fingerprints
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
@@ -16,22 +17,49 @@ from tests.comparing import assert_same_rows, rows_of
 OWNERS, MEMBERS = "owner int, block string, is_probe boolean", "owner int, member int"
 
 
-def assert_best_matches(found, owners, sets, threshold):
-    """`owners` maps each owner to its (block, is_probe)."""
+def assert_best_matches(found, owners, sets, threshold, share=1.0, tolerance=0.0):
+    """`owners` maps each owner to its (block, is_probe). Every similarity must be exact."""
     assert sorted(row[0] for row in found) == sorted(o for o in sets if owners[o][1] and sets[o])
+    near_enough = []
     for owner, block, match, similarity in found:
         rivals = (other for other in sets if owners[other] == (block, False))
         exact = {r: len(sets[owner] & sets[r]) / len(sets[owner] | sets[r]) for r in rivals}
-        best = max(exact.values(), default=0)
-        assert (exact.get(match), similarity) == (
-            (best, best) if best >= threshold else (None, None)
-        )
-    assert {match is None for _, _, match, _ in found} == {True, False}
+        assert similarity == exact.get(match) and (match is None or similarity >= threshold)
+        if (best := max(exact.values(), default=0)) >= threshold:
+            near_enough.append(match is not None and similarity >= best - tolerance)
+    assert sum(near_enough) >= share * len(near_enough) > 0
+
+
+def as_tables(spark, owners, sets):
+    owner_rows = [(owner, *kind) for owner, kind in owners.items()]
+    member_rows = [(owner, member) for owner in sets for member in sets[owner]]
+    return frame(spark, owner_rows, OWNERS), frame(spark, member_rows, MEMBERS)
+
+
+def random_sweep(runs: int, settings: int, values: int):
+    """One block in which every setting is drawn independently: the best match hardly stands out."""
+    random = Random(settings)
+    owners = {owner: ("block", owner % 10 == 0) for owner in range(runs)}
+    return owners, {o: {100 * s + random.randrange(values) for s in range(settings)} for o in owners}
+
+
+@pytest.mark.parametrize("settings, values", [(6, 8), (14, 3), (40, 2)])
+def test_nearly_every_probe_gets_nearly_its_best_at_any_width(spark, settings, values):
+    owners, sets = random_sweep(3000, settings, values)
+    found = rows_of(nearest_sets(*as_tables(spark, owners, sets), 0.5))
+    assert_best_matches(found, owners, sets, 0.5, share=0.95, tolerance=0.05)
+
+
+def test_twice_the_sets_give_about_twice_the_pairs(spark):
+    few, many = (
+        neighbour_pairs(hashed_sets(*as_tables(spark, *random_sweep(runs, 14, 3)))).count()
+        for runs in (1500, 3000)
+    )
+    assert 2 * few < many < 2.6 * few
 
 
-@pytest.mark.parametrize("max_listed, threshold", [(10, 0.5), (4, 0.5), (1, 0.7)])
-def test_the_nearest_set_is_exact_for_narrow_and_wide_sets(spark, max_listed, threshold):
-    random = Random(max_listed)
+def test_copies_blocks_and_trees_that_are_cut_into_segments(spark, configure):
+    random = Random(4)
     owners = {owner: (random.choice("aab"), random.random() < 0.4) for owner in range(240)}
     sets = {}
     for owner in owners:
@@ -39,29 +67,13 @@ def test_the_nearest_set_is_exact_for_narrow_and_wide_sets(spark, max_listed, th
         private = {1_000 + owner} if owner % 4 == 0 else set()
         sets[owner] = set(random.sample(range(24), random.randrange(13))) | constants | private
     sets[238] = sets[239] = sets[237]
-    owner_rows = [(owner, *kind) for owner, kind in owners.items()]
-    member_rows = [(owner, member) for owner in sets for member in sets[owner]]
-
-    found = nearest_sets(
-        frame(spark, owner_rows, OWNERS),
-        frame(spark, member_rows, MEMBERS),
-        threshold,
-        max_listed,
-    )
-
-    assert_best_matches(rows_of(found), owners, sets, threshold)
+    configure(MIN_ROWS_SETTING, 3)
+    configure("spark.sql.shuffle.partitions", 24)
 
+    found = rows_of(nearest_sets(*as_tables(spark, owners, sets), 0.5))
 
-def test_sets_too_wide_for_the_bitmap_still_find_their_best(spark):
-    random = Random(9)
-    owners = {owner: ("block", owner % 2 == 0) for owner in range(41)}
-    sets = {owner: set(random.sample(range(900), 620)) for owner in range(40)} | {40: {-1}}
-    owner_rows = [(owner, *kind) for owner, kind in owners.items()]
-    member_rows = [(owner, member) for owner in sets for member in sets[owner]]
-
-    found = nearest_sets(frame(spark, owner_rows, OWNERS), frame(spark, member_rows, MEMBERS), 0.5)
-
-    assert_best_matches(rows_of(found), owners, sets, 0.5)
+    assert_best_matches(found, owners, sets, 0.5, share=0.95, tolerance=0.05)
+    assert {match is None for _, _, match, _ in found} == {True, False}
 
 
 def test_failed_runs_find_their_nearest_completed_run(spark, awkward, awkward_dir):
