@@ -5,6 +5,8 @@ across a half-way point. Means are therefore built from a total and a count, whi
 be merged across runs, versions and loads.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ BYTES_PER_GIB = 2**30
 
 _COUNT = "decimal(14,0)"
 _WHOLE = "decimal(38,0)"
+# The digits of a size, of four factors and of 5^30.
+_LONGEST_PRODUCT = 38 + 4 * 19 + 21
 
 
 def score_total(score: ColumnOrName) -> Column:
@@ -94,3 +98,30 @@ def gibibytes(size: ColumnOrName, times: ColumnOrName) -> Column:
     whole = F.try_add(F.try_multiply(size_gib, times), size_rest * times_gib)
     rest = F.round(size_rest * times_rest / BYTES_PER_GIB, 3)
     return F.try_add(whole, rest).try_cast("decimal(38,3)")
+
+
+def gibibytes_text(size: str, factors: Sequence[str]) -> Column:
+    """Like `gibibytes`, for up to four positive bigint factors, as a text of any length.
+
+    The product is formed digit by digit, the lowest first. Dividing by 2^30 is multiplying by 5^30
+    and moving the point by 30 places, so no long division is needed.
+    """
+
+    def times(digits: str, factor: str, plus: int = 0) -> str:
+        total = f"CAST(digit * CAST({factor} AS {_WHOLE}) + so_far.carry AS {_WHOLE})"
+        return f"""aggregate(
+            {digits},
+            (array_repeat(0, 0) AS digits, CAST({plus} AS {_WHOLE}) AS carry),
+            (so_far, digit) -> (
+                array_append(so_far.digits, int({total} % 10)) AS digits,
+                CAST(floor({total} / 10) AS {_WHOLE}) AS carry
+            )
+        ).digits"""
+
+    unsigned = f"lpad(replace(string({size}), '-'), {_LONGEST_PRODUCT}, '0')"
+    digits = f"transform(split(reverse({unsigned}), ''), digit -> int(digit))"
+    for factor in factors:
+        digits = times(digits, factor)
+    rounded = f"reverse(substring(array_join({times(digits, str(5**30), 5 * 10**26)}, ''), 28))"
+    figure = rf"regexp_replace({rounded}, r'^0*(\d+)(\d{{3}})$', '$1.$2')"
+    return F.expr(f"if({size} < 0, '-', '') || {figure}")

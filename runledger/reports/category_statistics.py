@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.functions.decimals import from_units, sample_variance, to_units
-from runledger.plans.runs import with_algorithm, with_model
-from runledger.plans.scores import TOTALS, scored_runs, summed_totals, with_means
+from runledger.functions.decimals import (
+    from_units,
+    loss_total,
+    sample_variance,
+    score_total,
+    to_units,
+)
+from runledger.operators.joins import lookup
+from runledger.plans.runs import completed_runs, with_algorithm, with_model
+from runledger.plans.scores import with_means
 from runledger.reports.export import export_report
 from runledger.sources.location import AnyPath
-from runledger.sources.registry import Registry, load_registry
+from runledger.sources.registry import Registry
 from runledger.sources.scratch import materialize
 
 _GROUP = ["category", "problem_type"]
@@ -16,17 +23,24 @@ _GROUP = ["category", "problem_type"]
 
 def category_statistics(registry: Registry) -> DataFrame:
     """Means, and the spread of F1, over snapshots of completed runs; the best mean F1 first."""
-    runs = with_model(with_algorithm(scored_runs(registry), registry), registry)
-    runs = materialize(runs.select("run_id", "model_id", *_GROUP, *TOTALS))
-    models = F.count_distinct("model_id").alias("model_count")
-    totals = runs.groupBy(*_GROUP).agg(*summed_totals(), models)
-    spread = f1_spread(registry.evaluation_metric.join(runs, "run_id"), _GROUP)
+    runs = with_model(with_algorithm(completed_runs(registry), registry), registry)
+    snapshots = lookup(registry.evaluation_metric, runs, ["run_id"])
+    # One pass gives a row per score, for the means and the spread, and a row per run to count.
+    grains = [[*_GROUP, "f1_score"], [*_GROUP, "model_id", "run_id"]]
+    counts = materialize(
+        snapshots.groupingSets(grains, *_GROUP, "f1_score", "model_id", "run_id").agg(
+            F.count("*").alias("count"),
+            score_total("accuracy").alias("accuracy_total"),
+            loss_total("validation_loss").alias("loss_total"),
+        )
+    )
+    breadth = F.count("*").alias("total_runs"), F.count_distinct("model_id").alias("model_count")
     return (
-        with_means(totals)
-        .join(spread, _GROUP)
+        with_means(score_statistics(counts.where("run_id IS NULL"), _GROUP))
+        .join(counts.where("run_id IS NOT NULL").groupBy(*_GROUP).agg(*breadth), _GROUP)
         .selectExpr(
             *_GROUP,
-            "run_count AS total_runs",
+            "total_runs",
             "model_count",
             "avg_acc AS avg_accuracy",
             "avg_f1",
@@ -40,18 +54,21 @@ def category_statistics(registry: Registry) -> DataFrame:
     )
 
 
-def f1_spread(snapshots: DataFrame, by: list[str]) -> DataFrame:
-    """The sample standard deviation, extremes and exact median of F1 per group.
+def score_statistics(counts: DataFrame, by: list[str]) -> DataFrame:
+    """Totals, and the sample standard deviation, extremes and exact median of F1, per group.
 
-    Snapshots are counted per distinct score first. A score has at most 199,999 values, which
-    bounds the median's state whatever the size of the group. The work is done in whole
+    They come from a `count` and totals per distinct score. A score has at most 199,999 values,
+    which bounds the median's state whatever the size of the group. The work is done in whole
     ten-thousandths, where half-way values are exact.
     """
-    counts = snapshots.groupBy(*by, "f1_score").count()
     units, weight = to_units("f1_score"), F.col("count").cast("decimal(14,0)")
     variance = sample_variance(F.sum("count"), F.sum(weight * units), F.sum(weight * units * units))
     median = F.percentile(units, 0.5, F.col("count"))
     return counts.groupBy(*by).agg(
+        F.sum("count").alias("snapshots"),
+        F.sum(weight * F.col("f1_score")).alias("f1_total"),
+        F.sum("accuracy_total").alias("accuracy_total"),
+        F.sum("loss_total").alias("loss_total"),
         from_units(F.sqrt(variance)).cast("decimal(6,4)").alias("f1_std_dev"),
         F.min("f1_score").alias("min_f1"),
         F.max("f1_score").alias("max_f1"),
@@ -63,5 +80,4 @@ def category_statistics_job(
     spark: SparkSession, registry_dir: AnyPath, output_dir: AnyPath | None = None
 ) -> DataFrame:
     """Profile the scores of each category and problem type and export the report as CSV."""
-    report = category_statistics(load_registry(spark, registry_dir))
-    return export_report(report, "category_statistics", registry_dir, output_dir)
+    return export_report(spark, "category_statistics", category_statistics, registry_dir, output_dir)

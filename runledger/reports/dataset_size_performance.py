@@ -8,7 +8,7 @@ from runledger.plans.runs import with_algorithm, with_model
 from runledger.plans.scores import scored_runs, summed_totals, with_means
 from runledger.reports.export import export_report
 from runledger.sources.location import AnyPath
-from runledger.sources.registry import Registry, load_registry
+from runledger.sources.registry import Registry
 
 _GROUP = (
     "dataset_name",
@@ -54,5 +54,4 @@ def dataset_size_performance_job(
     spark: SparkSession, registry_dir: AnyPath, output_dir: AnyPath | None = None
 ) -> DataFrame:
     """List training set sizes beside the scores they gave and export the report as CSV."""
-    report = dataset_size_performance(load_registry(spark, registry_dir))
-    return export_report(report, "dataset_size_performance", registry_dir, output_dir)
+    return export_report(spark, "dataset_size_performance", dataset_size_performance, registry_dir, output_dir)

@@ -84,8 +84,11 @@ def deployment_ab_job(
     spark: SparkSession, registry_dir: AnyPath, output_dir: AnyPath | None = None
 ) -> DataFrame:
     """Compare challengers with baselines, assuming missing scores, and export that as CSV."""
-    report = deployment_ab(load_registry(spark, registry_dir)).drop("deployment_id")
-    return export_report(report, "deployment_ab", registry_dir, output_dir)
+
+    def report(registry: Registry) -> DataFrame:
+        return deployment_ab(registry).drop("deployment_id")
+
+    return export_report(spark, "deployment_ab", report, registry_dir, output_dir)
 
 
 def deployment_ab_observed_job(spark: SparkSession, registry_dir: AnyPath) -> DataFrame:

@@ -1,20 +1,49 @@
 """Exporting a report as CSV."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from operator import call
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from runledger.session import for_each
 from runledger.sources.csv_files import export_csv
-from runledger.sources.location import AnyPath
-from runledger.sources.publish import publish_once
-from runledger.sources.registry import fingerprint
-from runledger.sources.scratch import keep_in_order, output_folder
+from runledger.sources.location import AnyPath, Location, OwnFolder
+from runledger.sources.publish import published_note, publishing
+from runledger.sources.registry import Registry, fingerprint, load_registry
+from runledger.sources.scratch import ScratchScope, keep_in_order, output_folder
+
+# A typed copy of the rows inside the export. Readers of the CSV files skip a name like this.
+_TYPED_COPY = "_rows"
 
 
 def export_report(
-    report: DataFrame, name: str, registry_dir: AnyPath, output_dir: AnyPath | None
+    spark: SparkSession,
+    name: str,
+    report: Callable[[Registry], DataFrame],
+    registry_dir: AnyPath,
+    output_dir: AnyPath | None,
 ) -> DataFrame:
-    """Compute a report once, publish it as CSV under `output_dir/name` and return its rows."""
-    spark = report.sparkSession
-    rows = keep_in_order(report)
-    target = output_folder(spark, output_dir) / name
-    publish_once(target, fingerprint(spark, registry_dir), lambda folder: export_csv(rows, folder))
+    """Publish a report as CSV under `output_dir/name` and return its rows, in order.
+
+    The target is looked at first: a finished export of the same input is not computed again, and
+    one of other input raises FileExistsError at once.
+    """
+    target, source = output_folder(spark, output_dir) / name, fingerprint(spark, registry_dir)
+    if published_note(target) == source:
+        return (target / _TYPED_COPY).read_parquet().orderBy("_line").drop("_line")
+    with ScratchScope(), publishing(target, lambda: source) as staging:
+        rows = keep_in_order(report(load_registry(spark, registry_dir)))
+        _write_both(rows, staging, staging / _TYPED_COPY)
     return rows
+
+
+def _write_both(rows: DataFrame, csv_folder: Location, typed_folder: Location) -> None:
+    typed = OwnFolder(csv_folder.parent, _TYPED_COPY)
+    numbered = rows.withColumn("_line", F.monotonically_increasing_id())
+    try:
+        writes = [lambda: export_csv(rows, csv_folder), lambda: typed.write_parquet(numbered)]
+        for_each(rows.sparkSession, call, writes)
+        typed.move_to(typed_folder)
+    finally:
+        typed.remove()

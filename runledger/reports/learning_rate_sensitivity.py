@@ -54,5 +54,5 @@ def learning_rate_sensitivity_job(
     """Export learning rates beside final scores as CSV, and quarantine the unusable rates."""
     registry, output = load_registry(spark, registry_dir), output_folder(spark, output_dir)
     quarantine_unusable_rates(registry, output, fingerprint(spark, registry_dir))
-    report = learning_rate_sensitivity(registry)
-    return export_report(report, "learning_rate_sensitivity", registry_dir, output)
+    name = "learning_rate_sensitivity"
+    return export_report(spark, name, learning_rate_sensitivity, registry_dir, output)

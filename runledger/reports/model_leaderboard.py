@@ -8,7 +8,7 @@ from runledger.operators.ranks import with_score_rank
 from runledger.plans.runs import completed_runs, with_algorithm, with_model
 from runledger.reports.export import export_report
 from runledger.sources.location import AnyPath
-from runledger.sources.registry import Registry, load_registry
+from runledger.sources.registry import Registry
 from runledger.sources.scratch import materialize
 
 SNAPSHOT_BLOCK_BITS = 16
@@ -70,5 +70,4 @@ def model_leaderboard_job(
     spark: SparkSession, registry_dir: AnyPath, output_dir: AnyPath | None = None
 ) -> DataFrame:
     """Rank models by their best F1 score and export the report as CSV."""
-    report = model_leaderboard(load_registry(spark, registry_dir))
-    return export_report(report, "model_leaderboard", registry_dir, output_dir)
+    return export_report(spark, "model_leaderboard", model_leaderboard, registry_dir, output_dir)

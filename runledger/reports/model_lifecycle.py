@@ -11,7 +11,7 @@ from runledger.plans.runs import completed_runs, with_algorithm
 from runledger.plans.scores import scored_runs
 from runledger.reports.export import export_report
 from runledger.sources.location import AnyPath
-from runledger.sources.registry import Registry, load_registry
+from runledger.sources.registry import Registry
 
 # The overall statuses, in the order in which the report lists them.
 LIFECYCLE_STATUSES = (
@@ -87,5 +87,4 @@ def model_lifecycle_job(
     spark: SparkSession, registry_dir: AnyPath, output_dir: AnyPath | None = None
 ) -> DataFrame:
     """Summarise each model from its data to its deployment and export the report as CSV."""
-    report = model_lifecycle(load_registry(spark, registry_dir))
-    return export_report(report, "model_lifecycle", registry_dir, output_dir)
+    return export_report(spark, "model_lifecycle", model_lifecycle, registry_dir, output_dir)

@@ -7,7 +7,7 @@ from runledger.functions.calendar import month_label
 from runledger.functions.decimals import percentage
 from runledger.reports.export import export_report
 from runledger.sources.location import AnyPath
-from runledger.sources.registry import Registry, load_registry
+from runledger.sources.registry import Registry
 
 
 def outcome_counts() -> list[Column]:
@@ -40,5 +40,4 @@ def monthly_activity_job(
     spark: SparkSession, registry_dir: AnyPath, output_dir: AnyPath | None = None
 ) -> DataFrame:
     """Count run outcomes, users and models per month and export the report as CSV."""
-    report = monthly_activity(load_registry(spark, registry_dir))
-    return export_report(report, "monthly_activity", registry_dir, output_dir)
+    return export_report(spark, "monthly_activity", monthly_activity, registry_dir, output_dir)

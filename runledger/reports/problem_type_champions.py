@@ -8,7 +8,7 @@ from runledger.plans.runs import with_algorithm, with_model
 from runledger.plans.scores import roll_up, version_totals, with_means
 from runledger.reports.export import export_report
 from runledger.sources.location import AnyPath
-from runledger.sources.registry import Registry, load_registry
+from runledger.sources.registry import Registry
 
 _GROUP = ("problem_type", "model_name", "version_no", "algorithm")
 
@@ -33,5 +33,4 @@ def problem_type_champions_job(
     spark: SparkSession, registry_dir: AnyPath, output_dir: AnyPath | None = None
 ) -> DataFrame:
     """Find the best model version per problem type and export the report as CSV."""
-    report = problem_type_champions(load_registry(spark, registry_dir))
-    return export_report(report, "problem_type_champions", registry_dir, output_dir)
+    return export_report(spark, "problem_type_champions", problem_type_champions, registry_dir, output_dir)

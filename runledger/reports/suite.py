@@ -18,14 +18,14 @@ from runledger.reports.model_leaderboard import model_leaderboard
 from runledger.reports.model_lifecycle import model_lifecycle
 from runledger.reports.monthly_activity import monthly_activity
 from runledger.reports.problem_type_champions import problem_type_champions
-from runledger.reports.user_scorecard import user_scorecard
+from runledger.reports.user_scorecard import export_oversized_storage, user_scorecard
 from runledger.reports.version_deltas import version_deltas
 from runledger.session import for_each
 from runledger.sources.csv_files import export_csv, import_csv
 from runledger.sources.location import AnyPath
 from runledger.sources.publish import publish_once
 from runledger.sources.registry import Registry, fingerprint, load_registry
-from runledger.sources.scratch import output_folder
+from runledger.sources.scratch import ScratchScope, output_folder
 
 REPORTS: dict[str, Callable[[Registry], DataFrame]] = {
     "model_leaderboard": model_leaderboard,
@@ -63,6 +63,8 @@ def report_suite_export_job(
         )
 
     quarantine_unusable_rates(registry, output, source)
-    if sum(not (output / name).exists() for name in REPORTS) > 1:
-        save_scored_runs(registry)
-    return union_all(for_each(spark, export, REPORTS))
+    export_oversized_storage(registry, output, source)
+    with ScratchScope():
+        if sum(not (output / name).exists() for name in REPORTS) > 1:
+            save_scored_runs(registry)
+        return union_all(for_each(spark, export, REPORTS))

@@ -1,14 +1,18 @@
 """What each user has started, owns, contributed and stored."""
 
+from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.functions.decimals import gibibytes, wide_total
+from runledger.functions.decimals import gibibytes, gibibytes_text, wide_total
 from runledger.reports.export import export_report
-from runledger.sources.location import AnyPath
-from runledger.sources.registry import Registry, load_registry
+from runledger.sources.csv_files import export_csv
+from runledger.sources.location import AnyPath, Location
+from runledger.sources.publish import publish_once
+from runledger.sources.registry import Registry, fingerprint, load_registry
+from runledger.sources.scratch import output_folder
 
 _FANOUT_FACTORS = ("runs_triggered", "model_links", "datasets_contributed", "deployment_links")
 
@@ -19,13 +23,11 @@ def user_scorecard(registry: Registry, storage: Literal["fanout", "exact"] = "fa
     `storage="exact"` reports the true size of the user's artifacts. "fanout" reports the figure
     that results when runs, links and artifacts are all joined to the user before summing: the
     size times the numbers of runs and of model, dataset and deployment links. It exists for
-    continuity with reports that were computed that way, and is no measure of storage.
+    continuity with reports that were computed that way, and is no measure of storage. Where it is
+    too large for its column it is null here, and `oversized_storage` has it in full.
     """
     if storage not in ("fanout", "exact"):
         raise ValueError(f"storage must be 'fanout' or 'exact', not {storage!r}")
-    repeats = F.lit(1).cast("decimal(38,0)")
-    for factor in _FANOUT_FACTORS if storage == "fanout" else ():
-        repeats = F.try_multiply(repeats, F.greatest(factor, F.lit(1)))
     full_name = F.concat(F.concat_ws(" ", "first_name", "middle_name"), F.lit(" "), "last_name")
     return (
         _with_activity(registry)
@@ -38,13 +40,37 @@ def user_scorecard(registry: Registry, storage: Literal["fanout", "exact"] = "fa
             "models_owned",
             "datasets_contributed",
             "artifacts_uploaded",
-            gibibytes("stored_bytes", repeats).alias("total_storage_gb"),
+            _storage(_FANOUT_FACTORS if storage == "fanout" else ()).alias("total_storage_gb"),
             "deployments_involved",
         )
         .orderBy(F.desc("runs_triggered"), "user_id")
     )
 
 
+def _storage(factors: Sequence[str]) -> Column:
+    repeats = F.lit(1).cast("decimal(38,0)")
+    for factor in factors:
+        repeats = F.try_multiply(repeats, F.greatest(factor, F.lit(1)))
+    return gibibytes("stored_bytes", repeats)
+
+
+def oversized_storage(registry: Registry) -> DataFrame:
+    """The users whose fanned-out storage exceeds decimal(38,3): its parts, and itself as text."""
+    factors = {name: F.greatest(name, F.lit(1)) for name in _FANOUT_FACTORS}
+    users = _with_activity(registry).where(_storage(_FANOUT_FACTORS).isNull()).withColumns(factors)
+    figure = gibibytes_text("stored_bytes", _FANOUT_FACTORS).alias("total_storage_gb")
+    return users.select("user_id", "stored_bytes", *_FANOUT_FACTORS, figure)
+
+
+def export_oversized_storage(registry: Registry, output: Location, source: str) -> None:
+    """Publish `oversized_storage` as CSV beside the report; normally it has just a header."""
+    publish_once(
+        output / "user_scorecard_oversized",
+        source,
+        lambda folder: export_csv(oversized_storage(registry), folder),
+    )
+
+
 def _with_activity(registry: Registry) -> DataFrame:
     """The users with their counts. Each child table is reduced to a row per user first."""
     runs = registry.training_run.groupBy("user_id").agg(F.count("*").alias("runs_triggered"))
@@ -74,8 +100,13 @@ def user_scorecard_job(
     spark: SparkSession, registry_dir: AnyPath, output_dir: AnyPath | None = None
 ) -> DataFrame:
     """Count each user's work, with the fanned-out storage figure, and export it as CSV."""
-    report = user_scorecard(load_registry(spark, registry_dir)).drop("user_id")
-    return export_report(report, "user_scorecard", registry_dir, output_dir)
+    output = output_folder(spark, output_dir)
+
+    def report(registry: Registry) -> DataFrame:
+        export_oversized_storage(registry, output, fingerprint(spark, registry_dir))
+        return user_scorecard(registry).drop("user_id")
+
+    return export_report(spark, "user_scorecard", report, registry_dir, output)
 
 
 def user_scorecard_exact_job(spark: SparkSession, registry_dir: AnyPath) -> DataFrame:

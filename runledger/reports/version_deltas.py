@@ -7,7 +7,7 @@ from runledger.plans.runs import with_algorithm, with_model
 from runledger.plans.scores import version_totals, with_means
 from runledger.reports.export import export_report
 from runledger.sources.location import AnyPath
-from runledger.sources.registry import Registry, load_registry
+from runledger.sources.registry import Registry
 
 
 def version_deltas(registry: Registry) -> DataFrame:
@@ -41,5 +41,4 @@ def version_deltas_job(
     spark: SparkSession, registry_dir: AnyPath, output_dir: AnyPath | None = None
 ) -> DataFrame:
     """Compare each model version with the previous one and export the report as CSV."""
-    report = version_deltas(load_registry(spark, registry_dir))
-    return export_report(report, "version_deltas", registry_dir, output_dir)
+    return export_report(spark, "version_deltas", version_deltas, registry_dir, output_dir)

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from runledger import schema
 from runledger.functions.calendar import month_label, seconds_between
-from runledger.functions.decimals import gibibytes, mean_loss, mean_score, percentage
+from runledger.functions.decimals import (
+    gibibytes,
+    gibibytes_text,
+    mean_loss,
+    mean_score,
+    percentage,
+)
 from runledger.functions.json_text import with_json_map
 from runledger.functions.text_forms import compare_magnitude, parse_value
 from tests import brute_force
@@ -110,6 +116,18 @@ def test_gibibytes_are_exact_where_the_product_would_overflow(spark, pairs):
     assert found == [*(half_up(Fraction(size * times, 2**30), 3) for size, times in pairs), None]
 
 
+def test_gibibytes_as_text_are_exact_at_any_size(spark):
+    most = 2**63 - 1
+    cases = [(2**26, 1), (-(2**26), 1), (536_871, 1), (12_345, 678), (1 - 10**38, most)]
+    rows = frame(spark, [(Decimal(size), factor) for size, factor in cases], "size decimal(38,0), n long")
+
+    found = [text for (text,) in rows_of(rows.select(gibibytes_text("size", ["n"] * 4)))]
+
+    assert found[:3] == ["0.063", "-0.063", "0.001"]
+    for text, (size, factor) in zip(found, cases):
+        assert abs(Fraction(text) - Fraction(size * factor**4, 2**30)) <= Fraction(1, 2000)
+
+
 def test_time_arithmetic_ignores_daylight_saving(spark):
     times = [(datetime(2025, 3, 1), datetime(2025, 3, 9, 2, 30, 0, 1))]
     rows = frame(spark, times, "a timestamp_ntz, b timestamp_ntz")

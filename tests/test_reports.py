@@ -11,12 +11,13 @@ from runledger.analytics.training.failures import failure_spike_days
 from runledger.reports import suite
 from runledger.reports.category_statistics import category_statistics
 from runledger.reports.deployment_ab import deployment_ab
+from runledger.reports.export import export_report
 from runledger.reports.learning_rate_sensitivity import QUARANTINE, learning_rate_sensitivity_job
 from runledger.reports.model_leaderboard import model_leaderboard
 from runledger.reports.model_lifecycle import LIFECYCLE_STATUSES, model_lifecycle
 from runledger.reports.monthly_activity import monthly_activity
 from runledger.reports.problem_type_champions import problem_type_champions
-from runledger.reports.user_scorecard import user_scorecard
+from runledger.reports.user_scorecard import oversized_storage, user_scorecard
 from runledger.reports.version_deltas import version_deltas
 from tests.building import START, experiment, setting, write_registry
 from tests.comparing import rows_of
@@ -165,6 +166,28 @@ ORDERS = {
 }
 
 
+def test_storage_beyond_its_column_is_given_in_full(spark, registry_of):
+    count = 400_000
+    registry = registry_of(users=[{}, {"user_id": "idle"}], model_artifact=[{"user_id": "x", "file_size": 2**62}] * 1024)
+    many = spark.range(count).selectExpr("'x' AS user_id", "string(id) AS object_id", "'' AS role")
+    links = many.selectExpr("*", "explode(array('model', 'dataset', 'deployment')) AS object_type")
+    registry = registry.replacing({"training_run": many, "user_link": links})
+
+    assert rows_of(user_scorecard(registry), "total_storage_gb") == [(None,), (0,)]
+    assert rows_of(oversized_storage(registry)) == [("x", 2**72, *[count] * 4, f"{2**42 * count**4}.000")]
+
+
+def test_an_export_is_looked_for_before_its_report_is_computed(spark, awkward_dir, tmp_path):
+    def unwanted(registry):
+        raise AssertionError("the report was computed again")
+
+    first = rows_of(export_report(spark, "deltas", version_deltas, awkward_dir, tmp_path))
+
+    assert rows_of(export_report(spark, "deltas", unwanted, awkward_dir, tmp_path)) == first
+    with pytest.raises(FileExistsError):
+        export_report(spark, "deltas", unwanted, write_registry(tmp_path / "other"), tmp_path)
+
+
 def test_empty_reports_are_exported_with_their_headers(spark, tmp_path):
     described = suite.report_suite_export_job(spark, write_registry(tmp_path / "in"), tmp_path)
 
