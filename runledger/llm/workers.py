@@ -1,21 +1,14 @@
 """Running this package's Arrow functions in Spark's Python workers."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
-from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-import runledger
 from runledger.llm.arrays import offsets_of, slabs
 from runledger.session import PLAN_SETTINGS, set_defaults
-from runledger.sources.location import OwnFolder
-from runledger.sources.scratch import shared_folder
+from runledger.sources.shipping import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -25,26 +18,11 @@ WORKER_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20)}
 # Array code takes some tens of bytes for each byte of the text that it works on at once.
 SLAB_BYTES = 1 << 20
 
-_prepared: WeakSet[SparkContext] = WeakSet()
-
 
 def prepare_workers(spark: SparkSession) -> None:
     """Bound the size of Arrow batches, and send this package to the executors once."""
     set_defaults(spark, PLAN_SETTINGS | WORKER_SETTINGS)
-    package = Path(runledger.__file__).parent
-    # A package that is no folder came from an archive that spark-submit has already shipped.
-    if spark.sparkContext in _prepared or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    folder = OwnFolder(shared_folder(spark) / "runledger", "code")
-    file = folder / f"{folder.name}.zip"
-    file.write_bytes(content.getvalue())
-    folder.remove_on_exit()
-    spark.sparkContext.addPyFile(file.uri)
-    _prepared.add(spark.sparkContext)
+    ship_package(spark)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
