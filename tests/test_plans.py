@@ -75,6 +75,11 @@ def test_row_checks_filter_in_the_scan_and_never_shuffle(registry, plan_of):
         "run_failure_risk",
         "final_f1_forecast",
         "run_outcome_clusters",
+        "dataset_adjusted_scores",
+        "nearest_completed_run",
+        "anomalous_learning_curves",
+        "snapshot_retention",
+        "deployment_manifests",
         "stream_write_ingest",
         "stream_monthly_activity",
     ],
