@@ -6,6 +6,8 @@ those are called. A row without a doc_id is dropped, a null text counts as empty
 give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from runledger.llm.near_duplicates import drop_near_duplicates
 from runledger.llm.packing import pack_documents
 from runledger.llm.quality import drop_low_quality
 from runledger.llm.queries import training_labels
+from runledger.session import build_session
+from runledger.sources.location import Location
+from runledger.sources.publish import publishing
 from runledger.sources.scratch import ScratchScope, scratch_folder
 
 
@@ -47,7 +52,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 1,024 tokens: a row per piece, with its ids and its place."""
+    """Pack all rows into sequences of 1,024 tokens: a row per piece, with its ids and place."""
     return pack_documents(docs, Vocabulary.load()).select(
         "doc_id",
         "piece",
@@ -84,3 +89,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    options, session = parser.parse_args(), build_session()
+    with publishing(Location(session, options.output_dir)) as staging:
+        staging.write_parquet(run(session, options.corpus_dir))
