@@ -1,4 +1,4 @@
-"""Each operator applied to a whole corpus folder, with its outputs summed up in checksums."""
+"""Each operator applied to a whole corpus folder, with bulky outputs summed up in checksums."""
 
 from pathlib import Path
 
@@ -34,7 +34,7 @@ def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def span_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Cut out all passages of 50 bytes or more that an earlier document has, and tell what stays."""
+    """Cut out the passages of 50 or more bytes that an earlier document has; tell what stays."""
     return remove_repeated_spans(read_table(spark, corpus_dir, "documents"), length=50).select(
         "doc_id",
         "n_bytes",
@@ -64,6 +64,11 @@ def similar_vectors(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
 
 
+def formatted_chats(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Render every conversation as text, token ids and a loss mask over the assistant's turns."""
+    return format_conversations(read_table(spark, corpus_dir, "conversations"), Vocabulary.load())
+
+
 def chat_round_trip(conversations: DataFrame) -> DataFrame:
     """Format the conversations for training, and describe each as it is read back."""
     vocabulary = Vocabulary.load()

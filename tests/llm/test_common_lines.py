@@ -1,5 +1,7 @@
 """Common lines, against a dictionary of all lines, and the upkeep of their sorted runs."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -35,7 +37,7 @@ def test_odd_rows_in_any_number_of_batches(spark, batches, capsys):
     assert outcome(cleaned) == sorted(brute_force.without_common_lines(rows, 4))
     assert cleaned.select("document.*").columns == docs.columns
     cleaned.explain()
-    assert not {"Python", "Arrow", "Pandas"} & set(capsys.readouterr().out.replace("In", " ").split())
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
 def test_runs_are_merged_by_level_and_taken_up_again(spark, tmp_path):
