@@ -102,13 +102,16 @@ def _merges(members: DataFrame, doc_texts: DataFrame, tiles: Tiles) -> list[Data
             F.count("*").alias("docs"), tiles.blocks_for(F.sum(tiles.load())).alias("blocks")
         ).where("blocks > 1")
     )
+    doc_texts = materialize(doc_texts.join(members.select("doc_id").distinct(), "doc_id"))
     merges = [connected_components(tiles.links(_blocks_with_scouts(members, sizes), doc_texts))]
     if sizes.isEmpty():
         return merges
 
     crowded = _regroup(members.join(sizes, "hub", "left_semi"), merges[0])
     unsettled = _mixed(crowded.withColumnRenamed("hub", "key")).select(*_MEMBER).distinct()
-    suspects = materialize(_neighbourhoods(_prefixes(unsettled, doc_texts, tiles)))
+    unsettled = materialize(unsettled.join(doc_texts, "doc_id"))
+    doc_texts = unsettled.select("doc_id", "text")
+    suspects = materialize(_neighbourhoods(_prefixes(unsettled, tiles)))
     if suspects.isEmpty():
         return merges
     return [*merges, connected_components(tiles.links(_block_pairs(suspects, tiles), doc_texts))]
@@ -145,7 +148,7 @@ def _blocks_with_scouts(members: DataFrame, crowded_sizes: DataFrame) -> DataFra
     return placed.select(F.xxhash64("hub", "block").alias("tile"), "doc_id", "group")
 
 
-def _prefixes(members: DataFrame, doc_texts: DataFrame, tiles: Tiles) -> DataFrame:
+def _prefixes(members: DataFrame, tiles: Tiles) -> DataFrame:
     """Each document's shingles, as `key`, that can be the rarest it shares with a linked one.
 
     Linked documents x and y share at least t|x| and at least t(|x| + |y|) / (1 + t) shingles. So
@@ -159,7 +162,7 @@ def _prefixes(members: DataFrame, doc_texts: DataFrame, tiles: Tiles) -> DataFra
         return {name: slab[name] for name in _MEMBER} | {"keys": keys}
 
     schema = "doc_id long, n_shingles long, group long, keys array<long>"
-    sets = materialize(map_texts(members.join(doc_texts, "doc_id"), list_shingles, schema))
+    sets = materialize(map_texts(members, list_shingles, schema))
     shingles = sets.select(*_MEMBER, F.explode("keys").alias("key"))
     spread = shingles.groupBy("key").agg(
         F.count("*").alias("docs"), F.min("n_shingles").alias("smallest")
