@@ -14,13 +14,13 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.llm.arrays import offsets_of
 from runledger.llm.corpus import texts, without
 from runledger.llm.jaccard_tiles import Tiles
 from runledger.llm.minhash import CirculantMinHash
+from runledger.llm.prefix_filter import prefix_keys
 from runledger.llm.words import shingle_sets, split_words
 from runledger.llm.workers import map_texts
 from runledger.operators.components import connected_components
@@ -111,7 +111,7 @@ def _merges(members: DataFrame, doc_texts: DataFrame, tiles: Tiles) -> list[Data
     unsettled = _mixed(crowded.withColumnRenamed("hub", "key")).select(*_MEMBER).distinct()
     unsettled = materialize(unsettled.join(doc_texts, "doc_id"))
     doc_texts = unsettled.select("doc_id", "text")
-    suspects = materialize(_neighbourhoods(_prefixes(unsettled, tiles)))
+    suspects = materialize(_neighbourhoods(prefix_keys(unsettled, tiles.threshold, tiles.width)))
     if suspects.isEmpty():
         return merges
     return [*merges, connected_components(tiles.links(_block_pairs(suspects, tiles), doc_texts))]
@@ -148,36 +148,6 @@ def _blocks_with_scouts(members: DataFrame, crowded_sizes: DataFrame) -> DataFra
     return placed.select(F.xxhash64("hub", "block").alias("tile"), "doc_id", "group")
 
 
-def _prefixes(members: DataFrame, tiles: Tiles) -> DataFrame:
-    """Each document's shingles, as `key`, that can be the rarest it shares with a linked one.
-
-    Linked documents x and y share at least t|x| and at least t(|x| + |y|) / (1 + t) shingles. So
-    that many must be left in both, counting from the rarest shared one up to the most frequent.
-    """
-
-    def list_shingles(slab: pa.RecordBatch) -> dict:
-        sets = shingle_sets(split_words(slab["text"]), tiles.width)
-        offsets = offsets_of([len(shingles) for shingles in sets])
-        keys = pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
-        return {name: slab[name] for name in _MEMBER} | {"keys": keys}
-
-    schema = "doc_id long, n_shingles long, group long, keys array<long>"
-    sets = materialize(map_texts(members, list_shingles, schema))
-    shingles = sets.select(*_MEMBER, F.explode("keys").alias("key"))
-    spread = shingles.groupBy("key").agg(
-        F.count("*").alias("docs"), F.min("n_shingles").alias("smallest")
-    )
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("docs"), "key")
-    shared = lookup(shingles, spread.where("docs > 1"), ["key"])
-    shared = shared.withColumn("left", F.row_number().over(commonest_first))
-    above, below = tiles.threshold.as_integer_ratio()
-    can_reach = (
-        f"left * {below}L >= n_shingles * {above} "
-        f"AND left * {above + below}L >= (n_shingles + smallest) * {above}"
-    )
-    return materialize(shared.where(can_reach).select(*_MEMBER, "key"))
-
-
 def _block_pairs(members: DataFrame, tiles: Tiles) -> DataFrame:
     """Tiles of two blocks each, such that all documents outside a neighbourhood's largest group
     meet each other and that group. Its own documents never need to meet."""
