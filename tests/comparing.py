@@ -60,5 +60,5 @@ def assert_matches_sql(result: DataFrame, sql: str, registry_dir: Path | str) ->
         types = [field.dataType.simpleString() for field in _spark_schema(expected)]
         assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, types)
         rows = expected.fetchall()
-    assert_same_rows(rows_of(result), rows)
+    assert_same_rows([tuple(row.asDict(True).values()) for row in result.collect()], rows)
     return len(rows)
