@@ -9,6 +9,7 @@ from runledger.catalog import jobs, purpose, writes_files
 from runledger.session import build_session
 from runledger.sources.location import Location
 from runledger.sources.registry import load_registry
+from runledger.sources.scratch import ScratchScope
 from runledger.sources.versioned import replace_table
 
 # The exit status of an audit that found broken rules; 1 is a crash and 2 a usage error.
@@ -39,8 +40,10 @@ def run_named(
     job = jobs()[name]
     if writes_files(job):
         return job(spark, registry_dir, output_dir)
-    result = job(spark, registry_dir)
-    return replace_table(Location(spark, output_dir) / name, result) if output_dir else result
+    if output_dir is None:
+        return job(spark, registry_dir)
+    with ScratchScope():
+        return replace_table(Location(spark, output_dir) / name, job(spark, registry_dir))
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -21,7 +21,9 @@ def deployment_manifests(registry: Registry) -> DataFrame:
     lists are complete and sorted, and empty rather than null.
     """
     live = deployments_by_version(registry).where("status = 'Production'")
-    runs = lookup(scored_runs(registry), live.select(*VERSION_KEY).distinct(), VERSION_KEY, "left_semi")
+    runs = lookup(
+        scored_runs(registry), live.select(*VERSION_KEY).distinct(), VERSION_KEY, "left_semi"
+    )
     best = first_per_group(runs, VERSION_KEY, [F.desc("best_f1"), "run_id"])
     best = materialize(best.select(*VERSION_KEY, "run_id", "best_f1"))
 
@@ -29,9 +31,12 @@ def deployment_manifests(registry: Registry) -> DataFrame:
         return rows.join(best, "run_id", "left_semi")
 
     def listed(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        return rows.groupBy("run_id").agg(F.sort_array(F.collect_list(F.struct(*columns))).alias(name))
+        return rows.groupBy("run_id").agg(
+            F.sort_array(F.collect_list(F.struct(*columns))).alias(name)
+        )
 
-    settings, artifacts = of_best_runs(registry.hyperparameter), of_best_runs(registry.model_artifact)
+    settings = of_best_runs(registry.hyperparameter)
+    artifacts = of_best_runs(registry.model_artifact)
     inputs = of_best_runs(registry.dataset_used)
     inputs = inputs.join(registry.dataset_version, list(DATASET_VERSION_KEY), "left")
     recipes = best
@@ -49,7 +54,8 @@ def deployment_manifests(registry: Registry) -> DataFrame:
         .agg(F.sort_array(F.collect_set("email")).alias("owners"))
     )
     lists = ("settings", "datasets", "artifacts", "owners")
-    return lookup(live.join(owners, "deployment_id", "left"), recipes, VERSION_KEY, "left").selectExpr(
+    owned = live.join(owners, "deployment_id", "left")
+    return lookup(owned, recipes, VERSION_KEY, "left").selectExpr(
         "deployment_id",
         "model_id",
         "version_no AS version_number",
@@ -65,4 +71,6 @@ def deployment_manifests_job(
     """Export a JSON line per live deployment with its best run's settings, data and files."""
     target = output_folder(spark, output_dir) / "deployment_manifests"
     with ScratchScope():
-        return replace_table(target, deployment_manifests(load_registry(spark, registry_dir)), "json")
+        return replace_table(
+            target, deployment_manifests(load_registry(spark, registry_dir)), "json"
+        )

@@ -44,12 +44,17 @@ def write_public_copy(registry: Registry, folder: Location) -> None:
 
     def write(**tables: DataFrame) -> None:
         anonymous = {name: rows.withColumn("user_id", F.lit(None)) for name, rows in tables.items()}
-        write_tables(folder, {n: conform(rows, TABLES[n].spark_schema) for n, rows in anonymous.items()})
+        write_tables(
+            folder, {n: conform(rows, TABLES[n].spark_schema) for n, rows in anonymous.items()}
+        )
 
     def of_runs(rows: DataFrame) -> DataFrame:
         return rows.join(copy.training_run, "run_id", "left_semi")
 
-    write(model=registry.model.where("is_public"), dataset_version=registry.dataset_version.where("is_public"))
+    write(
+        model=registry.model.where("is_public"),
+        dataset_version=registry.dataset_version.where("is_public"),
+    )
     write(model_version=registry.model_version.join(copy.model, "model_id", "left_semi"))
     write(training_run=registry.training_run.join(copy.model_version, [*VERSION_KEY], "left_semi"))
     inputs = registry.dataset_used.join(copy.dataset_version, [*DATASET_VERSION_KEY], "left_semi")
@@ -95,6 +100,6 @@ def public_registry_export_job(
         registry.table(name).selectExpr(f"'{name}' AS table_name", "count(*) AS stored_rows")
         for name in EXPORTED_TABLES
     )
-    return describe_tables(_exported(target)).join(stored, "table_name").selectExpr(
-        "table_name", "row_count AS kept_rows", "stored_rows - row_count AS withheld_rows", "null_values"
-    )
+    described = describe_tables(_exported(target)).join(stored, "table_name")
+    withheld = "stored_rows - row_count AS withheld_rows"
+    return described.selectExpr("table_name", "row_count AS kept_rows", withheld, "null_values")

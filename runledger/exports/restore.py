@@ -73,7 +73,9 @@ def reference_census(registry: Registry) -> dict[str, DataFrame]:
 
 def _as_parents(registry: Registry, table: Table) -> DataFrame:
     incoming = (f"({sql_strings(start)})" for *start, end in _REFERENCES if end == table.name)
-    parts = (f"{part} AS {name}" for part, name in zip(target(sql_string(table.name), table.key), TARGET))
+    parts = (
+        f"{part} AS {name}" for part, name in zip(target(sql_string(table.name), table.key), TARGET)
+    )
     return registry.normalized_table(table.name).selectExpr(
         f"inline(array({', '.join(incoming)})) AS (table_name, rule)",
         *parts,

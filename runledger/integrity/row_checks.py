@@ -92,11 +92,12 @@ def check_enums(registry: Registry) -> DataFrame:
     def check(table: Table) -> DataFrame:
         listed = [field for field in table.fields if field.allowed]
         cases = " ".join(f"WHEN '{field.name}' THEN {_unlisted(field)}" for field in listed)
-        failing = _failing(registry.table(table.name), list_checks(listed))
+        failing = _failing(registry.table_in(registry.layout, table.name), list_checks(listed))
         detailed = failing.withColumn("bad_value", F.explode(F.expr(f"CASE rule {cases} END")))
         return violations(table, detailed, "bad_value")
 
-    return union_all(check(table) for table in STORED_TABLES if list_checks(table.fields))
+    tables = registry.layout.tables.values()
+    return union_all(check(table) for table in tables if list_checks(table.fields))
 
 
 def check_ranges_job(spark: SparkSession, registry_dir: AnyPath) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from runledger.functions.text_forms import parse_sql
 from runledger.integrity.row_checks import names_where, violations
 from runledger.operators.joins import union_all
-from runledger.schema import STORED_TABLES, Table
+from runledger.schema import Table
 from runledger.sources.location import AnyPath
 from runledger.sources.registry import Registry, load_registry
 
@@ -19,7 +19,7 @@ def check_stored_rows(registry: Registry) -> DataFrame:
     """Malformed ids and over-long text ('type:<column>'), 'not_null:<column>', and each 'key'."""
 
     def check(table: Table) -> DataFrame:
-        rows, faults = registry.table(table.name), {}
+        rows, faults = registry.table_in(registry.layout, table.name), {}
         for field in table.fields:
             if field.type.is_uuid or field.type.max_length:
                 parsed = parse_sql(field.name, field.type)
@@ -30,7 +30,7 @@ def check_stored_rows(registry: Registry) -> DataFrame:
         repeats = rows.groupBy(*table.key).count().where("count > 1").selectExpr("*", "'key' rule")
         return violations(table, bad_values).union(violations(table, repeats))
 
-    return union_all(map(check, STORED_TABLES))
+    return union_all(map(check, registry.layout.tables.values()))
 
 
 def check_stored_rows_job(spark: SparkSession, registry_dir: AnyPath) -> DataFrame:

@@ -31,8 +31,8 @@ def dataset_adjusted_scores(registry: Registry, relative_error: float = 9e-4) ->
             F.count("*").alias("weight"), score_total("final_f1").alias("f1_total")
         )
         couplings = materialize(cells.selectExpr(both_ways, "weight", "f1_total"))
-        sums = F.sum("weight").alias("observations"), F.sum("f1_total").cast("double").alias("f1_total")
-        nodes = materialize(couplings.groupBy("node").agg(*sums))
+        sums = ("sum(weight) AS observations", "double(sum(f1_total)) AS f1_total")
+        nodes = materialize(couplings.groupBy("node").agg(*map(F.expr, sums)))
         mean = nodes.agg(F.sum("f1_total") / F.sum("observations")).first()[0] or 0.0
 
         # The normal equations, with mean + effect as the unknowns.
@@ -42,7 +42,10 @@ def dataset_adjusted_scores(registry: Registry, relative_error: float = 9e-4) ->
         solved = nodes.join(solve_dominant(equations, couplings, relative_error), "node")
         return scope.keep(
             solved.selectExpr(
-                "node.*", "observations", "f1_total / observations AS raw_f1", "value AS adjusted_f1"
+                "node.*",
+                "observations",
+                "f1_total / observations AS raw_f1",
+                "value AS adjusted_f1",
             )
         )
 

@@ -99,7 +99,9 @@ def _with_peer_norms(runs: DataFrame) -> DataFrame:
     """Add the algorithm's other runs as `peers`, and a median and 90th percentile per signal."""
     quantiles = [F.percentile_approx(name, [0.5, 0.9], 1_000).alias(name) for name in SIGNALS]
     overall = runs.agg(*quantiles).first()
-    own = runs.groupBy("algorithm").agg(F.count("*").alias("runs"), F.struct(*quantiles).alias("own"))
+    own = runs.groupBy("algorithm").agg(
+        F.count("*").alias("runs"), F.struct(*quantiles).alias("own")
+    )
     peers = F.zeroifnull(F.col("runs") - 1)
 
     def blended(name: str, quantile: int) -> Column:

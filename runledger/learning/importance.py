@@ -56,7 +56,9 @@ def _interactions(settings: DataFrame, outcomes: DataFrame, levels: DataFrame) -
 
     Runs with the same combination of levels are paired up once, and wide ones in blocks.
     """
-    choices = lookup(settings, levels, LEVEL).select("run_id", F.struct(*LEVEL, "mean_lift").alias("choice"))
+    choices = lookup(settings, levels, LEVEL).select(
+        "run_id", F.struct(*LEVEL, "mean_lift").alias("choice")
+    )
     lifts = outcomes.selectExpr("run_id", "double(lift) AS lifts", "double(lift * lift) AS squares")
     cells = co_occurrences(materialize(choices), "run_id", "choice", figures=lifts).selectExpr(
         "first.algorithm",

@@ -55,7 +55,9 @@ def next_trial_suggestions(registry: Registry, count: int = 3) -> DataFrame:
         tried = runs.select(*_MODEL, "combination").distinct()
         untried = _moves(bases, settings, levels, count).join(tried, tried.columns, "left_anti")
         order = [F.desc("score"), "parameter_name", "level"]
-        best = _with_full_settings(top_per_group(untried, ["model_id"], order, count), bases, all_settings)
+        best = _with_full_settings(
+            top_per_group(untried, ["model_id"], order, count), bases, all_settings
+        )
         return scope.keep(
             best.select(
                 "model_id",
@@ -84,7 +86,9 @@ def _moves(bases: DataFrame, settings: DataFrame, levels: DataFrame, count: int)
     def with_effect(rows: DataFrame) -> DataFrame:
         pooled = f"{PRIOR_RUNS} * effect + zeroifnull(own_lift)"
         known = lookup(rows, levels, LEVEL).join(experience, ["model_id", *LEVEL], "left")
-        return known.withColumn("effect", F.expr(f"({pooled}) / ({PRIOR_RUNS} + zeroifnull(own_runs))"))
+        return known.withColumn(
+            "effect", F.expr(f"({pooled}) / ({PRIOR_RUNS} + zeroifnull(own_runs))")
+        )
 
     current = with_effect(settings.join(bases, "run_id", "left_semi")).selectExpr(
         "run_id", "parameter_name", "level old_level", "value current_value", "effect old_effect"
@@ -98,7 +102,9 @@ def _moves(bases: DataFrame, settings: DataFrame, levels: DataFrame, count: int)
     )
 
 
-def _contenders(bases: DataFrame, experience: DataFrame, levels: DataFrame, count: int) -> DataFrame:
+def _contenders(
+    bases: DataFrame, experience: DataFrame, levels: DataFrame, count: int
+) -> DataFrame:
     """Per model, levels among which its best `count` moves are sure to be.
 
     An algorithm may have any number of parameters and levels. But those that a model has no
@@ -106,9 +112,13 @@ def _contenders(bases: DataFrame, experience: DataFrame, levels: DataFrame, coun
     """
     at_most = levels.count()
     ranked = levels.selectExpr(*LEVEL, "-(effect + bonus) AS drawback")
-    ranked = materialize(scan(ranked, PARAMETER, ["drawback", "level"], {"rank": position()}, at_most))
+    ranked = materialize(
+        scan(ranked, PARAMETER, ["drawback", "level"], {"rank": position()}, at_most)
+    )
     leaders = ranked.where("rank = 1").select(*PARAMETER, "drawback")
-    leaders = scan(leaders, ["algorithm"], ["drawback", "parameter_name"], {"rank": position()}, at_most)
+    leaders = scan(
+        leaders, ["algorithm"], ["drawback", "parameter_name"], {"rank": position()}, at_most
+    )
 
     def leading(rows: DataFrame, ranking: DataFrame, by: list[str]) -> DataFrame:
         ranks = F.explode(F.sequence(F.lit(1), F.zeroifnull("count") + count)).alias("rank")

@@ -20,7 +20,12 @@ def solve_dominant(equations: DataFrame, couplings: DataFrame, relative_error: f
     """
     state, step, last_energy = LoopState(), None, None
     rows = equations.selectExpr(
-        "node", "diagonal", "0D AS value", "double(total) AS residual", "0D AS way", "0D AS way_image"
+        "node",
+        "diagonal",
+        "0D AS value",
+        "double(total) AS residual",
+        "0D AS way",
+        "0D AS way_image",
     )
     while True:
         rows = rows.withColumn("scaled", F.col("residual") / F.col("diagonal"))

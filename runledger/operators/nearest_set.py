@@ -30,7 +30,9 @@ def nearest_sets(owners: DataFrame, members: DataFrame, threshold: float) -> Dat
     with ScratchScope() as scope:
         sets = materialize(hashed_sets(owners, members))
         delegates = materialize(first_per_group(sets, ["set_id"], ["owner"]))
-        candidates = delegates.selectExpr("set_id AS match_id", "owner AS match", "members AS theirs")
+        candidates = delegates.selectExpr(
+            "set_id AS match_id", "owner AS match", "members AS theirs"
+        )
         shared = F.size(F.array_intersect("members", "theirs"))
         verified = (
             lookup(neighbour_pairs(delegates), candidates, ["match_id"])
@@ -44,7 +46,7 @@ def nearest_sets(owners: DataFrame, members: DataFrame, threshold: float) -> Dat
 
 
 def hashed_sets(owners: DataFrame, members: DataFrame) -> DataFrame:
-    """The owners with their `members` as hashes, and a `set_id` that equal sets of one kind share."""
+    """The owners with their `members` as hashes, and a `set_id` that equal sets of a kind share."""
     hashes = F.sort_array(F.collect_set(F.xxhash64("member"))).alias("members")
     set_id = F.unhex(F.md5(F.to_json(F.struct("block", "is_probe", "members"))))
     return owners.join(members.groupBy("owner").agg(hashes), "owner").withColumn("set_id", set_id)

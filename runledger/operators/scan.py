@@ -143,10 +143,14 @@ def following(value: ColumnOrName) -> Calculation:
 
 def last_before(column: str) -> Calculation:
     """The column's nearest value before this row that is not null."""
+
+    def last_known(value: ColumnOrName, window: WindowSpec) -> Column:
+        return F.last(value, ignorenulls=True).over(window.rowsBetween(_START, -1))
+
     return Calculation(
-        within=lambda rows: F.last(column, True).over(rows.rowsBetween(_START, -1)),
+        within=lambda rows: last_known(column, rows),
         summary=lambda: F.max_by(column, F.when(F.col(column).isNotNull(), F.col(PLACE))),
-        carry=lambda summary, segments: F.last(summary, True).over(segments.rowsBetween(_START, -1)),
+        carry=last_known,
         merge=lambda within, carried, rows: F.coalesce(within, carried),
     )
 

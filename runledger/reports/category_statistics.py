@@ -80,4 +80,6 @@ def category_statistics_job(
     spark: SparkSession, registry_dir: AnyPath, output_dir: AnyPath | None = None
 ) -> DataFrame:
     """Profile the scores of each category and problem type and export the report as CSV."""
-    return export_report(spark, "category_statistics", category_statistics, registry_dir, output_dir)
+    return export_report(
+        spark, "category_statistics", category_statistics, registry_dir, output_dir
+    )

@@ -54,4 +54,6 @@ def dataset_size_performance_job(
     spark: SparkSession, registry_dir: AnyPath, output_dir: AnyPath | None = None
 ) -> DataFrame:
     """List training set sizes beside the scores they gave and export the report as CSV."""
-    return export_report(spark, "dataset_size_performance", dataset_size_performance, registry_dir, output_dir)
+    return export_report(
+        spark, "dataset_size_performance", dataset_size_performance, registry_dir, output_dir
+    )

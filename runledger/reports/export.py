@@ -34,16 +34,16 @@ def export_report(
         return (target / _TYPED_COPY).read_parquet().orderBy("_line").drop("_line")
     with ScratchScope(), publishing(target, lambda: source) as staging:
         rows = keep_in_order(report(load_registry(spark, registry_dir)))
-        _write_both(rows, staging, staging / _TYPED_COPY)
+        _write_both(rows, staging)
     return rows
 
 
-def _write_both(rows: DataFrame, csv_folder: Location, typed_folder: Location) -> None:
+def _write_both(rows: DataFrame, csv_folder: Location) -> None:
     typed = OwnFolder(csv_folder.parent, _TYPED_COPY)
     numbered = rows.withColumn("_line", F.monotonically_increasing_id())
     try:
         writes = [lambda: export_csv(rows, csv_folder), lambda: typed.write_parquet(numbered)]
         for_each(rows.sparkSession, call, writes)
-        typed.move_to(typed_folder)
+        typed.move_to(csv_folder / _TYPED_COPY)
     finally:
         typed.remove()

@@ -33,4 +33,6 @@ def problem_type_champions_job(
     spark: SparkSession, registry_dir: AnyPath, output_dir: AnyPath | None = None
 ) -> DataFrame:
     """Find the best model version per problem type and export the report as CSV."""
-    return export_report(spark, "problem_type_champions", problem_type_champions, registry_dir, output_dir)
+    return export_report(
+        spark, "problem_type_champions", problem_type_champions, registry_dir, output_dir
+    )

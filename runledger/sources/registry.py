@@ -37,7 +37,9 @@ class Registry:
         self.derived: dict[str, DataFrame] = {}
         self.layout = normalized.NORMALIZED if open_normalized else STORED
         self._open_table = open_table
-        self._open_normalized = cache(open_normalized or partial(normalized.unfold, stored=self.table))
+        self._open_normalized = cache(
+            open_normalized or partial(normalized.unfold, stored=self.table)
+        )
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -73,7 +75,9 @@ class Registry:
                 return self.normalized_table(name)
             return normalized.unfold_changed(name, changed.table, self.normalized_table)
 
-        changed = Registry(self.spark, self.table, None if self.layout is STORED else open_normalized)
+        changed = Registry(
+            self.spark, self.table, None if self.layout is STORED else open_normalized
+        )
         changed._opened.update(tables)
         return changed
 

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,13 +16,19 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset.
+
+    It then gets a temporary folder, which goes when the application ends.
+    """
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if path is None:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="runledger-")
+        folder = OwnFolder(Location(spark, Path(tempfile.gettempdir()).as_uri()), "runledger")
+        context.setCheckpointDir(folder.path)
+        folder.remove_on_exit()
+        path = context.getCheckpointDir()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(path)
     return Location(spark, path)

@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +24,8 @@ def _versions(location: Location) -> list[re.Match]:
     return [match for match in map(_VERSION_NAME.fullmatch, location.child_names()) if match]
 
 
-def _next_version(location: Location, kind: str, label: str) -> Location:
-    number = max((int(version["number"]) for version in _versions(location)), default=0) + 1
+def _next_version(location: Location, earlier: Iterable[str], kind: str, label: str) -> Location:
+    number = max((int(name.partition("-")[0]) for name in earlier), default=0) + 1
     name = f"{number:010d}-{kind}-{label}"
     if not _VERSION_NAME.fullmatch(name):
         raise ValueError(f"a label may hold only letters, digits and '_.-', not {label!r}")
@@ -52,7 +52,11 @@ class VersionedTable:
     """
 
     def __init__(
-        self, location: Location, schema: StructType, key: Sequence[str], bucket_by: Sequence[str] = ()
+        self,
+        location: Location,
+        schema: StructType,
+        key: Sequence[str],
+        bucket_by: Sequence[str] = (),
     ):
         self.location = location
         self.schema = schema
@@ -63,7 +67,9 @@ class VersionedTable:
         for version in _versions(location):
             kept = {"full": 0, "merged": 1}.get(version["kind"], len(folders))
             folders[kept:] = [location / version.string]
-        self._current = [_Version(folder, *json.loads(published_note(folder))) for folder in folders]
+        self._current = [
+            _Version(folder, *json.loads(published_note(folder))) for folder in folders
+        ]
         usual = str(location.spark.sparkContext.defaultParallelism)
         chosen = int(location.spark.conf.get(BUCKETS_SETTING, usual))
         self._buckets = self._current[0].buckets if self._current else chosen
@@ -76,7 +82,9 @@ class VersionedTable:
         """The versions that are no longer needed, neither for their rows nor for their labels."""
         current = {version.folder.name for version in self._current}
         names = (version.string for version in _versions(self.location))
-        return [self.location / n for n in names if n not in current and n < max(current, default="")]
+        return [
+            self.location / n for n in names if n not in current and n < max(current, default="")
+        ]
 
     def read(self) -> DataFrame:
         """The table as it stands now; later versions do not affect the returned rows."""
@@ -103,7 +111,8 @@ class VersionedTable:
         return F.pmod(F.xxhash64(*self._bucket_by), F.lit(self._buckets))
 
     def _publish(self, rows: DataFrame, kind: str, labels: list[str]) -> _Version:
-        folder, filled = _next_version(self.location, kind, labels[-1]), []
+        earlier = (version.folder.name for version in self._current)
+        folder, filled = _next_version(self.location, earlier, kind, labels[-1]), []
         with publishing(folder, lambda: json.dumps([labels, self._buckets, filled])) as staging:
             bucketed = conform(rows, self.schema).withColumn("_bucket", self._bucket())
             bucketed.hint("rebalance", "_bucket").write.parquet(staging.path, partitionBy="_bucket")
@@ -131,7 +140,9 @@ def replace_table(location: Location, rows: DataFrame, file_format: str = "parqu
 
     A stop leaves the version before it readable. The last one by name is the current one.
     """
-    folder, options = _next_version(location, "full", "table"), {"ignoreNullFields": "false"}
+    folder = _next_version(
+        location, (found.string for found in _versions(location)), "full", "table"
+    )
     with publishing(folder) as staging:
-        rows.write.save(staging.path, file_format, **options)
+        rows.write.save(staging.path, file_format, ignoreNullFields=False)
     return location.spark.read.load(folder.path, file_format, rows.schema, mode="FAILFAST")

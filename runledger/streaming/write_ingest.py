@@ -49,9 +49,13 @@ def _landed_batches(landed: Location) -> list[re.Match]:
     return [match for match in map(_BATCH_NAME.fullmatch, landed.child_names()) if match]
 
 
-def land_batch(landed: Location, delivered: DataFrame, number: int) -> None:
-    """Publish the writes that were not landed before, unless this very batch already was."""
-    earlier = _landed_batches(landed)
+def land_batch(
+    landed: Location, earlier: list[re.Match], delivered: DataFrame, number: int
+) -> None:
+    """Publish the writes that were not landed before, unless this very batch already was.
+
+    `earlier` has the names of the landed batches, and gets this one's too.
+    """
     lowest, highest = delivered.agg(F.min("write_id"), F.max("write_id")).first()
     if lowest is None or any(int(batch["number"]) == number for batch in earlier):
         return
@@ -64,8 +68,10 @@ def land_batch(landed: Location, delivered: DataFrame, number: int) -> None:
     if overlapping:
         reader = landed.spark.read.schema("write_id bigint").option("recursiveFileLookup", "true")
         fresh = fresh.join(reader.parquet(*overlapping), "write_id", "left_anti")
-    with publishing(landed / f"batch={number}_{lowest}_{highest}") as staging:
+    name = f"batch={number}_{lowest}_{highest}"
+    with publishing(landed / name) as staging:
         route_writes(fresh).write.partitionBy("destination").parquet(staging.path)
+    earlier.append(_BATCH_NAME.fullmatch(name))
 
 
 def read_landed(landed: Location) -> DataFrame:
@@ -80,7 +86,9 @@ def stream_write_ingest_job(
     """Land each write once under its table, with unusable ones set aside as dead letters."""
     output = output_folder(spark, output_dir) / "stream_write_ingest"
     feed = read_stream(spark, registry_dir, REGISTRY_WRITE)
-    run_stream(feed.writeStream.foreachBatch(partial(land_batch, output / "writes")), output)
-    return read_landed(output / "writes").select(
+    landed = output / "writes"
+    land = partial(land_batch, landed, _landed_batches(landed))
+    run_stream(feed.writeStream.foreachBatch(land), output)
+    return read_landed(landed).select(
         "write_id", "table_name", "write_kind", "sent_at", "destination", "is_late"
     )

@@ -65,7 +65,9 @@ def catalog_append(registry: Registry) -> dict[str, DataFrame]:
 def _stored_addresses(registry: Registry) -> DataFrame:
     keys = (key for table in CATALOG_TABLES.values() for key in table.foreign_keys)
     return union_all(
-        registry.normalized_table(name).selectExpr(f"{own_address(NORMALIZED.tables[name])} address")
+        registry.normalized_table(name).selectExpr(
+            f"{own_address(NORMALIZED.tables[name])} address"
+        )
         for name in sorted({*CATALOG_TABLES, *(key.parents[0] for key in keys)})
     )
 

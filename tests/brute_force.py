@@ -113,7 +113,9 @@ def key_of(row: dict, columns) -> tuple:
 def unfolded(stored: dict[str, list[dict]]) -> dict[str, list[dict]]:
     """The rows of the 15 normalized tables."""
     versions = sorted(stored["dataset_version"], key=lambda row: row["version_no"], reverse=True)
-    datasets = {row["dataset_id"]: row | {"created_at": row["dataset_created_at"]} for row in versions}
+    datasets = {
+        row["dataset_id"]: row | {"created_at": row["dataset_created_at"]} for row in versions
+    }
     files = [
         row | {"file_type": file_type}
         for row in stored["model_artifact"]

@@ -8,21 +8,27 @@ from tests import brute_force
 from tests.brute_force import key_of
 
 TABLES = NORMALIZED.tables
-RULE_COLUMNS = [("start_time", "end_time"), ("deployed_at", "retired_at"), ("compared_with", "deployment_id")]
+RULE_COLUMNS = [
+    ("start_time", "end_time"), ("deployed_at", "retired_at"), ("compared_with", "deployment_id")
+]
 
 
 class SerialReplay:
-    """`rows` holds each table by key, and `log` what each write did. A new id is ('new', write_id)."""
+    """`rows` holds each table by key, and `log` what each write did. A new id is a tuple."""
 
     def __init__(self, stored: dict[str, list[dict]]):
         tables = brute_force.unfolded(stored).items()
-        self.rows = {name: {key_of(row, TABLES[name].key): row for row in rows} for name, rows in tables}
+        self.rows = {
+            name: {key_of(row, TABLES[name].key): row for row in rows} for name, rows in tables
+        }
         self.log = []
         for feed in FEEDS:
             for write in brute_force.in_effect_order(stored[feed]):
                 self._changes = {}
                 self._apply(write | {"write_id": (feed, write["write_id"])})
-                entries = [(name, _label(key), action) for (name, key), action in self._changes.items()]
+                entries = [
+                    (name, _label(key), action) for (name, key), action in self._changes.items()
+                ]
                 for entry in entries or [(write["table_name"], None, "refused")]:
                     self.log.append((feed, write["write_id"], *entry))
 
@@ -32,7 +38,9 @@ class SerialReplay:
             return
         rows, given = self.rows[table.name], brute_force.inserted_row(table, write)
         key = tuple(
-            brute_force.parse(fields.get(part), BIGINT) if part == "snapshot_id" else fields.get(part)
+            brute_force.parse(
+                fields.get(part), BIGINT
+            ) if part == "snapshot_id" else fields.get(part)
             for part in table.key
         )
         if kind == "insert" and key_of(given, table.key) not in rows:
@@ -61,7 +69,9 @@ class SerialReplay:
             if named.intersection(reference.columns) and None not in parent:
                 yield parent not in self.rows[reference.parents[0]]
         for column in named.intersection(table.unique_columns):
-            holders = (key for key, other in self.rows[table.name].items() if other[column] == row[column])
+            holders = (
+                key for key, other in self.rows[table.name].items() if other[column] == row[column]
+            )
             yield set(holders) - {key_of(row, table.key)}
 
     def _delete(self, name: str, key: tuple) -> None:

@@ -23,7 +23,9 @@ def unfoldable(registry_of):
     versions = [{"dataset_id": name} for name in ("whole", "versionless", "lost")]
     artifacts = [{"artifact_id": name, "file_types": ["log"]} for name in ("whole", "lost")]
     link = {"object_type": "dataset", "object_id": "versionless"}
-    registry = registry_of(users=[{}], dataset_version=versions, model_artifact=artifacts, user_link=[link])
+    registry = registry_of(
+        users=[{}], dataset_version=versions, model_artifact=artifacts, user_link=[link]
+    )
     gone = {
         "dataset": "dataset_id = 'lost'",
         "dataset_version": "dataset_id = 'versionless'",
@@ -34,7 +36,9 @@ def unfoldable(registry_of):
     )
 
 
-def test_rows_that_cannot_be_folded_survive_and_only_true_orphans_are_reported(spark, unfoldable, tmp_path):
+def test_rows_that_cannot_be_folded_survive_and_only_true_orphans_are_reported(
+    spark, unfoldable, tmp_path
+):
     save_registry(unfoldable, tmp_path / "first")
     loaded = load_registry(spark, tmp_path / "first")
     exchanged = {name: loaded.table(name) for name in ("dataset_version", "model_artifact")}
@@ -42,7 +46,9 @@ def test_rows_that_cannot_be_folded_survive_and_only_true_orphans_are_reported(s
     copy = load_registry(spark, tmp_path / "second")
 
     for name in (*DUMPED_TABLES, "model_artifact", "registers"):
-        assert_same_rows(rows_of(copy.normalized_table(name)), rows_of(unfoldable.normalized_table(name)))
+        assert_same_rows(
+            rows_of(copy.normalized_table(name)), rows_of(unfoldable.normalized_table(name))
+        )
     orphans = [("dataset_version", "dataset_id", "lost|x"), ("files", "artifact_id", "lost|log")]
     assert sorted(rows_of(check_foreign_keys(copy))) == orphans
 
@@ -56,7 +62,8 @@ def census(tables: dict[str, list[dict]]):
             nulls = sum(count for k, count in named.items() if None in k)
             orphans = sum(count for k, count in named.items() if None not in k and k not in held)
             childless = sum(count for k, count in held.items() if None in k or k not in named)
-            yield child.name, key.name, parent.name, named.total(), held.total(), nulls, orphans, childless
+            sizes = named.total(), held.total()
+            yield child.name, key.name, parent.name, *sizes, nulls, orphans, childless
 
 
 def test_a_restore_keeps_every_row_and_counts_along_all_references(spark, data_dir, tmp_path):
@@ -64,14 +71,18 @@ def test_a_restore_keeps_every_row_and_counts_along_all_references(spark, data_d
         return pq.read_table(data_dir / "sf0.01" / f"{name}.parquet", columns=columns).to_pylist()
 
     tables = unfolded({name: read(name) for name in STORED.tables})
-    tables |= {name: read(f"dump_{name}", NORMALIZED.tables[name].columns) for name in DUMPED_TABLES}
+    tables |= {
+        name: read(f"dump_{name}", NORMALIZED.tables[name].columns) for name in DUMPED_TABLES
+    }
     expected = list(census(tables))
 
     assert_same_rows(rows_of(registry_restore_job(spark, data_dir / "sf0.01", tmp_path)), expected)
 
     restored = load_registry(spark, tmp_path / "restored_registry")
     for name in DUMPED_TABLES:
-        assert_same_rows(rows_of(restored.normalized_table(name)), [(*row.values(),) for row in tables[name]])
+        assert_same_rows(
+            rows_of(restored.normalized_table(name)), [(*row.values(),) for row in tables[name]]
+        )
     orphans = spark.read.parquet(str(tmp_path / "restored_registry" / "orphans.parquet")).collect()
     assert len(expected) == 19
     assert Counter(row[:3] for row in orphans) == Counter({row[:3]: row[6] for row in expected})
@@ -85,7 +96,9 @@ def test_references_between_empty_tables_are_listed_too(registry_of):
 
 def test_exporting_a_public_copy_again_changes_nothing(spark, awkward_dir, tmp_path):
     first = rows_of(public_registry_export_job(spark, awkward_dir, tmp_path))
-    again = rows_of(public_registry_export_job(spark, tmp_path / "public_registry", tmp_path / "again"))
+    again = rows_of(
+        public_registry_export_job(spark, tmp_path / "public_registry", tmp_path / "again")
+    )
     assert_same_rows(again, [(name, kept, 0, nulls) for name, kept, _, nulls in first])
 
 

@@ -119,7 +119,9 @@ def test_gibibytes_are_exact_where_the_product_would_overflow(spark, pairs):
 def test_gibibytes_as_text_are_exact_at_any_size(spark):
     most = 2**63 - 1
     cases = [(2**26, 1), (-(2**26), 1), (536_871, 1), (12_345, 678), (1 - 10**38, most)]
-    rows = frame(spark, [(Decimal(size), factor) for size, factor in cases], "size decimal(38,0), n long")
+    rows = frame(
+        spark, [(Decimal(size), factor) for size, factor in cases], "size decimal(38,0), n long"
+    )
 
     found = [text for (text,) in rows_of(rows.select(gibibytes_text("size", ["n"] * 4)))]
 

@@ -219,7 +219,9 @@ def test_an_interaction_of_rarely_set_parameters_ranks_first(registry_of):
         names = ["noise", "depth", "width"] if number < 90 else ["noise"]
         chosen = {name: random.choice(["1", "8"]) for name in names}
         effect = (0.3 if chosen["depth"] == chosen["width"] else -0.3) if number < 90 else 0
-        runs.append((str(number), f"m{number % 5}", "v", [round(random.gauss(0.5 + effect, 0.005), 4)]))
+        runs.append(
+            (str(number), f"m{number % 5}", "v", [round(random.gauss(0.5 + effect, 0.005), 4)])
+        )
         settings += [setting(str(number), name, value) for name, value in chosen.items()]
 
     found = hyperparameter_importance(registry_of(**experiment(*runs, hyperparameter=settings)))

@@ -37,7 +37,10 @@ def entangled_writes() -> list[tuple[str, str, dict, str]]:
     rollout = model | {"status": "Staging", "server_info": "", "environment": "Staging"}
     challenge = new | rollout | {"version_number": "2", "compared_with": old["deployment_id"]}
     return [
-        *(("insert", "users", user | account | {"email": str(n)}, "inserted") for n, user in enumerate(users)),
+        *(
+            ("insert", "users", user | account | {"email": str(n)}, "inserted")
+            for n, user in enumerate(users)
+        ),
         # The first address is not given up, so none of the others can move on.
         ("update", "users", users[0] | {"email": "3"}, "refused"),
         ("update", "users", users[1] | {"email": "0"}, "refused"),
@@ -66,13 +69,17 @@ def entangled_writes() -> list[tuple[str, str, dict, str]]:
 
 def test_the_next_registry_equals_a_serial_replay(spark, awkward, tmp_path):
     scripted = feed(*(write[:3] for write in entangled_writes()), first_id=10_000)
-    tables = awkward | {"catalog_write": awkward["catalog_write"] + complete("catalog_write", scripted)}
+    tables = awkward | {
+        "catalog_write": awkward["catalog_write"] + complete("catalog_write", scripted)
+    }
     registry_dir, expected = write_registry(tmp_path / "in", **tables), SerialReplay(tables)
 
     log = rows_of(apply_write_feed_job(spark, registry_dir, tmp_path))
 
     assert_same_rows(log, expected.log)
-    outcomes = [" ".join(sorted(e[4] for e in log if e[1] == write["write_id"])) for write in scripted]
+    outcomes = [
+        " ".join(sorted(e[4] for e in log if e[1] == write["write_id"])) for write in scripted
+    ]
     assert outcomes == [write[3] for write in entangled_writes()]
     published = load_registry(spark, tmp_path / "next_registry", verify=True)
     for name, table in NORMALIZED.tables.items():
@@ -87,13 +94,21 @@ def test_the_next_registry_equals_a_serial_replay(spark, awkward, tmp_path):
 
     ids = rows_of(published.model, "model_id")
     assert_same_rows(rows_of(apply_write_feed_job(spark, registry_dir, tmp_path)), log)
-    assert_same_rows(rows_of(load_registry(spark, tmp_path / "next_registry").model, "model_id"), ids)
+    assert_same_rows(
+        rows_of(load_registry(spark, tmp_path / "next_registry").model, "model_id"), ids
+    )
 
 
 def catalog_verdicts(tables):
     rows = brute_force.unfolded(tables)
-    held = {name: {key_of(row, t.key) for row in rows[name]} for name, t in NORMALIZED.tables.items()}
-    writes = [w for w in brute_force.in_effect_order(tables["catalog_write"]) if w["write_kind"] == "insert"]
+    held = {
+        name: {key_of(row, t.key) for row in rows[name]} for name, t in NORMALIZED.tables.items()
+    }
+    writes = [
+        w
+        for w in brute_force.in_effect_order(tables["catalog_write"])
+        if w["write_kind"] == "insert"
+    ]
     for name, table in CATALOG_TABLES.items():
         taken, batches = set(held[name]), defaultdict(list)
         for write in (write for write in writes if write["table_name"] == name):
@@ -139,8 +154,12 @@ def test_a_dataset_can_be_registered_without_a_version(spark, registry_of):
 
     registry, refused = append_batch(registry_of(), "dataset", rows, START)
 
-    datasets = rows_of(registry.normalized_table("dataset"), "dataset_name", "created_at", "is_public")
-    assert (datasets, refused.count(), registry.dataset_version.count()) == ([("d", START, False)], 0, 0)
+    datasets = rows_of(
+        registry.normalized_table("dataset"), "dataset_name", "created_at", "is_public"
+    )
+    assert (
+        datasets, refused.count(), registry.dataset_version.count()
+    ) == ([("d", START, False)], 0, 0)
 
 
 def test_withdrawing_the_last_versions_keeps_their_model_and_dataset(spark, tmp_path):
@@ -153,7 +172,9 @@ def test_withdrawing_the_last_versions_keeps_their_model_and_dataset(spark, tmp_
     challenger = {"deployment_id": "rival", "version_number": "never stored", "compared_with": "x"}
     tables = experiment(("x", "x", "x", [0.5]), dataset_version=[{}], dataset_used=[{}])
     tables["model_artifact"] = [{"run_id": "x", "file_types": ["log"]}]
-    write_registry(tmp_path / "in", **tables, deployment=[{}, challenger], catalog_write=withdrawals)
+    write_registry(
+        tmp_path / "in", **tables, deployment=[{}, challenger], catalog_write=withdrawals
+    )
 
     assert delete_versions_job(spark, tmp_path / "in", tmp_path).count() == 9
 
@@ -163,7 +184,9 @@ def test_withdrawing_the_last_versions_keeps_their_model_and_dataset(spark, tmp_
     assert rows_of(left.deployment, "deployment_id", "compared_with") == [("rival", None)]
 
 
-def test_retention_loses_no_snapshot_and_finds_nothing_more_to_archive(spark, awkward, awkward_dir, tmp_path):
+def test_retention_loses_no_snapshot_and_finds_nothing_more_to_archive(
+    spark, awkward, awkward_dir, tmp_path
+):
     snapshot_retention_job(spark, awkward_dir, tmp_path)
     kept, archived = (
         spark.read.parquet(str(tmp_path / "snapshot_retention" / f"{name}.parquet")).collect()
@@ -173,6 +196,8 @@ def test_retention_loses_no_snapshot_and_finds_nothing_more_to_archive(spark, aw
     assert_same_rows(kept + archived, [tuple(row.values()) for row in awkward["evaluation_metric"]])
 
     snapshots = [row.asDict() for row in kept]
-    write_registry(tmp_path / "kept", training_run=awkward["training_run"], evaluation_metric=snapshots)
+    write_registry(
+        tmp_path / "kept", training_run=awkward["training_run"], evaluation_metric=snapshots
+    )
     again = snapshot_retention_job(spark, tmp_path / "kept", tmp_path / "again")
     assert again.where("archived_snapshots > 0").isEmpty()

@@ -168,13 +168,18 @@ ORDERS = {
 
 def test_storage_beyond_its_column_is_given_in_full(spark, registry_of):
     count = 400_000
-    registry = registry_of(users=[{}, {"user_id": "idle"}], model_artifact=[{"user_id": "x", "file_size": 2**62}] * 1024)
+    registry = registry_of(
+        users=[{}, {"user_id": "idle"}],
+        model_artifact=[{"user_id": "x", "file_size": 2**62}] * 1024,
+    )
     many = spark.range(count).selectExpr("'x' AS user_id", "string(id) AS object_id", "'' AS role")
     links = many.selectExpr("*", "explode(array('model', 'dataset', 'deployment')) AS object_type")
     registry = registry.replacing({"training_run": many, "user_link": links})
 
     assert rows_of(user_scorecard(registry), "total_storage_gb") == [(None,), (0,)]
-    assert rows_of(oversized_storage(registry)) == [("x", 2**72, *[count] * 4, f"{2**42 * count**4}.000")]
+    assert rows_of(oversized_storage(registry)) == [
+        ("x", 2**72, *[count] * 4, f"{2**42 * count**4}.000")
+    ]
 
 
 def test_an_export_is_looked_for_before_its_report_is_computed(spark, awkward_dir, tmp_path):

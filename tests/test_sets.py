@@ -40,7 +40,9 @@ def random_sweep(runs: int, settings: int, values: int):
     """One block in which every setting is drawn independently: the best match hardly stands out."""
     random = Random(settings)
     owners = {owner: ("block", owner % 10 == 0) for owner in range(runs)}
-    return owners, {o: {100 * s + random.randrange(values) for s in range(settings)} for o in owners}
+    return owners, {
+        o: {100 * s + random.randrange(values) for s in range(settings)} for o in owners
+    }
 
 
 @pytest.mark.parametrize("settings, values", [(6, 8), (14, 3), (40, 2)])

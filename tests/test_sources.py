@@ -169,12 +169,16 @@ def test_a_small_change_reads_and_rewrites_only_a_part_of_a_table(
     assert len(reopened().superseded()) == 3 and reopened().read().count() == 20_000
 
 
-def test_a_table_without_free_text_is_imported_by_many_tasks(spark, awkward_dir, tmp_path, configure):
+def test_a_table_without_free_text_is_imported_by_many_tasks(
+    spark, awkward_dir, tmp_path, configure
+):
     snapshots = load_registry(spark, awkward_dir).evaluation_metric
     export_csv(snapshots.coalesce(1), tmp_path / "dump")
     configure("spark.sql.files.maxPartitionBytes", "10k")
 
-    imported = import_csv(spark, tmp_path / "dump", snapshots.schema, EVALUATION_METRIC.has_free_text)
+    imported = import_csv(
+        spark, tmp_path / "dump", snapshots.schema, EVALUATION_METRIC.has_free_text
+    )
 
     assert imported.selectExpr("spark_partition_id()").distinct().count() > 5
     assert_same_rows(rows_of(imported), rows_of(snapshots))
@@ -185,7 +189,11 @@ def test_publishing_releases_intermediate_tables_but_not_those_that_are_kept(spa
         return Location(spark, *materialize(spark.range(1, numPartitions=1)).inputFiles())
 
     made = []
-    publish_once(Location(spark, tmp_path / "out"), "", lambda _: made.extend(for_each(spark, one_file, "ab")))
+    publish_once(
+        Location(spark, tmp_path / "out"),
+        "",
+        lambda _: made.extend(for_each(spark, one_file, "ab")),
+    )
     with ScratchScope() as scope:
         made.append(one_file(None))
         kept = scope.keep(made[-1].read_parquet())
