@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from runledger.session import PLAN_SETTINGS, set_defaults
 from runledger.sources.location import AnyPath
 
+_BITMAP_WORDS = 1 << 20
+
 
 def read_table(spark: SparkSession, corpus_dir: AnyPath, name: str) -> DataFrame:
     """Scan `<name>.parquet` in the corpus folder."""
@@ -21,8 +23,29 @@ def texts(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     )
 
 
+def among(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose doc_id is `listed`."""
+    suspects = _screened(docs, listed).where("is_suspect")
+    return suspects.join(listed.select("doc_id").distinct(), "doc_id", "left_semi").select("row.*")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that have an id which `rejected` does not list."""
-    ids = rejected.select(F.col("doc_id").alias("rejected_id"))
-    named = docs.where(F.col("doc_id").isNotNull())
-    return named.join(ids, named["doc_id"] == ids["rejected_id"], "left_anti")
+    """The documents, with all their columns, that have a doc_id which is not `rejected`."""
+    rows = _screened(docs, rejected)
+    cleared = rows.where("is_suspect").join(rejected.select("doc_id"), "doc_id", "left_anti")
+    return rows.where("NOT is_suspect").unionByName(cleared).select("row.*")
+
+
+def _screened(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each `row`, and whether a bitmap of fixed size says that its id may be listed.
+
+    The list itself may be too long to broadcast. This way only the suspects' texts are shuffled.
+    """
+    place = "xxhash64(bigint(doc_id))"
+    word = F.expr(f"pmod({place}, {_BITMAP_WORDS}) AS word")
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned({place}, 58)))")
+    bitmap = listed.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", word, F.struct("*").alias("row"))
+    is_suspect = F.zeroifnull("bits").bitwiseAND(bit) != 0
+    screened = rows.join(F.broadcast(bitmap), "word", "left")
+    return screened.select("doc_id", "row", is_suspect.alias("is_suspect"))

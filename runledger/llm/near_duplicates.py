@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.llm.corpus import texts, without
+from runledger.llm.corpus import among, texts, without
 from runledger.llm.jaccard_tiles import Tiles
 from runledger.llm.minhash import CirculantMinHash
 from runledger.llm.prefix_filter import prefix_keys
@@ -75,9 +75,12 @@ def near_duplicate_classes(
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """One row of each class of near duplicates, with all its columns: that of the smallest id."""
-    kept = without(docs, near_duplicate_classes(docs, threshold, width).where("NOT kept"))
-    rows = kept.select("doc_id", F.struct("*").alias("row"))
-    return first_per_group(rows, ["doc_id"], [F.col("row.text")]).select("row.*")
+    ids = near_duplicate_classes(docs, threshold, width).groupBy("doc_id")
+    ids = ids.agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
+    exceptions = materialize(ids.where("rows > 1 OR NOT kept"))
+    repeated = among(docs, exceptions.where("kept")).select("doc_id", F.struct("*").alias("row"))
+    firsts = first_per_group(repeated, ["doc_id"], [F.col("row.text")]).select("row.*")
+    return without(docs, exceptions).union(firsts)
 
 
 def _sketch(doc_texts: DataFrame, minhash: CirculantMinHash, width: int) -> DataFrame:
@@ -102,7 +105,7 @@ def _merges(members: DataFrame, doc_texts: DataFrame, tiles: Tiles) -> list[Data
             F.count("*").alias("docs"), tiles.blocks_for(F.sum(tiles.load())).alias("blocks")
         ).where("blocks > 1")
     )
-    doc_texts = materialize(doc_texts.join(members.select("doc_id").distinct(), "doc_id"))
+    doc_texts = materialize(among(doc_texts, members))
     merges = [connected_components(tiles.links(_blocks_with_scouts(members, sizes), doc_texts))]
     if sizes.isEmpty():
         return merges
