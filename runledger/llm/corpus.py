@@ -1,5 +1,6 @@
 """Reading a corpus, and the view of its documents that all operators share."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,14 @@ def texts(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     )
 
 
+def bounded_sample(rows: DataFrame, size: int, *key: str) -> pa.Table:
+    """At most `size` rows, those with the lowest hashes of `key`, whatever the partitioning."""
+    draw = F.pmod(F.xxhash64(F.lit(size), *key), F.lit(1 << 53)) / (1 << 53)
+    # Without this filter, every task would send `size` rows of its own.
+    likely = rows.where(draw * rows.count() < 2 * size + 100)
+    return likely.orderBy(draw).limit(size).toArrow()
+
+
 def among(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose doc_id is `listed`."""
     suspects = _screened(docs, listed).where("is_suspect")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.llm.arrays import changes, offsets_of, ranges, run_offsets
+from runledger.llm.corpus import bounded_sample
 from runledger.llm.routing import Router
 from runledger.llm.workers import Batches, map_batches
 from runledger.operators.top import top_per_group
@@ -58,10 +59,6 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.asarray(pc.list_flatten(rows["embedding"]), np.float64).reshape(len(rows), -1)
 
 
-def _sample(rows: DataFrame, size: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64("vec_id", F.lit(size))).limit(size).toArrow()
-
-
 def _cell_counts(rows: DataFrame, cells: int) -> np.ndarray:
     counts = dict(rows.groupBy("cell").count().collect())
     return np.array([counts.get(cell, 0) for cell in range(cells)])
@@ -78,7 +75,7 @@ def build_index(embeddings: DataFrame, sample_size: int = 8192) -> VectorIndex |
     if commonest is None:
         return None
     rows = _usable(embeddings, commonest["size"])
-    sample = _matrix(_sample(rows, sample_size))
+    sample = _matrix(bounded_sample(rows, sample_size, "vec_id"))
     cells = min(math.sqrt(commonest["count"]) / 4, len(sample) / _SAMPLES_PER_CELL)
     router = Router.fit(sample, max(round(math.log2(cells)), 0))
 
@@ -96,7 +93,8 @@ def recall_by_probes(index: VectorIndex, queries: DataFrame, k: int, sample_size
 
     The true neighbours come from comparing these queries with all rows, block by block.
     """
-    sample = _sample(_usable(queries, index.dimensions), sample_size).sort_by("vec_id")
+    queries = _usable(queries, index.dimensions)
+    sample = bounded_sample(queries, sample_size, "vec_id").sort_by("vec_id")
     shared = queries.sparkSession.sparkContext.broadcast(sample)
 
     def compare(batches: Batches) -> Batches:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.llm.arrays import binary_column, flat_values, offsets_of
-from runledger.llm.corpus import texts, without
+from runledger.llm.corpus import bounded_sample, texts, without
 from runledger.llm.text_features import FEATURES, text_features
 from runledger.llm.workers import map_texts
 from runledger.operators.top import first_per_group
@@ -41,8 +41,8 @@ class Cut(NamedTuple):
 def _verdicts(labels: DataFrame) -> DataFrame:
     """One (doc_id, quality) per document whose labels, nulls aside, are all 0 or all 1."""
     known = labels.select("doc_id", "quality").where("doc_id IS NOT NULL AND quality IN (0, 1)")
-    spans = known.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("top"))
-    return spans.where("quality = top").drop("top")
+    extremes = F.min("quality").alias("quality"), F.max("quality").alias("top")
+    return known.groupBy("doc_id").agg(*extremes).where("quality = top").drop("top")
 
 
 def preference_pairs(labels: DataFrame, max_examples: int = 20_000, rivals: int = 4) -> DataFrame:
@@ -51,11 +51,9 @@ def preference_pairs(labels: DataFrame, max_examples: int = 20_000, rivals: int
     At most `max_examples` documents of each label take part, picked by a hash of their ids. Each
     meets at least `rivals` of the other label. With only one label there are no pairs.
     """
-    verdicts = _verdicts(labels).orderBy(F.xxhash64("doc_id"))
-    good, bad = (
-        verdicts.where(F.col("quality") == label).limit(max_examples).toArrow()["doc_id"].to_numpy()
-        for label in (1, 0)
-    )
+    verdicts = materialize(_verdicts(labels))
+    sides = (verdicts.where(F.col("quality") == label) for label in (1, 0))
+    good, bad = (bounded_sample(side, max_examples, "doc_id")[0].to_numpy() for side in sides)
     count = rivals * max(len(good), len(bad)) if len(good) and len(bad) else 0
     worse = np.random.default_rng(0).permutation(np.resize(bad, count))
     pairs = pa.table({"better": np.resize(good, count), "worse": worse})
@@ -71,7 +69,7 @@ def fit_ranker(
     """
     spark = docs.sparkSession
     chosen = pairs.select(F.col("better").cast("long"), F.col("worse").cast("long")).dropna()
-    chosen = chosen.orderBy(F.xxhash64("better", "worse")).limit(max_pairs).toArrow()
+    chosen = bounded_sample(chosen, max_pairs, "better", "worse")
     sides = np.array([column.to_numpy() for column in chosen.columns])
     wanted = spark.createDataFrame(pa.table({"doc_id": np.unique(sides)}))
 
@@ -129,10 +127,11 @@ def quantile_cut(ranked: DataFrame, labels: DataFrame, reject_share: float | Non
     the quantile at which the labelled documents cost least: a good one rejected counts
     1 - `PASSING_SCORE`, and a bad one kept `PASSING_SCORE`. Equal strengths are never separated.
     """
-    step = F.greatest(F.least(F.floor(F.col("strength") / _GRID_STEP), F.lit(_GRID_REACH)), F.lit(-_GRID_REACH))
-    counts = ranked.join(_verdicts(labels), "doc_id", "left").groupBy(step.alias("step"))
-    counts = counts.agg(F.count("*"), F.expr("count_if(quality = 1)"), F.expr("count_if(quality = 0)"))
-    steps, total, good, bad = (column.to_numpy() for column in counts.toArrow().sort_by("step").columns)
+    step = f"greatest(least(floor(strength / {_GRID_STEP}), {_GRID_REACH}), -{_GRID_REACH}) AS step"
+    labelled = (F.count_if(F.col("quality") == label) for label in (1, 0))
+    counts = ranked.join(_verdicts(labels), "doc_id", "left").groupBy(F.expr(step))
+    counts = counts.agg(F.count("*"), *labelled).toArrow().sort_by("step")
+    steps, total, good, bad = (column.to_numpy() for column in counts.columns)
     if not len(steps):
         return Cut(0.0, 0.0)
 
