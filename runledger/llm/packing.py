@@ -10,7 +10,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger.llm.arrays import binary_column, ranges
@@ -58,38 +58,51 @@ def cut_pieces(
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add `sequence_id` and `offset` to rows with `doc_id`, `piece` and `length`.
 
-    Sequences are numbered from 0 and filled from offset 0, both without gaps. Pieces of equal
-    length are dealt out in an order scrambled by their ids. Other columns are carried along.
+    A sequence is filled from offset 0 without gaps. Its id is unique, but ids are not consecutive.
+    Pieces of equal length are dealt out in an order scrambled by their ids. Other columns are
+    carried along. A full piece is a sequence by itself, and is never shuffled.
     """
     stripes = shuffle_partitions(pieces.sparkSession)
     scrambled = F.xxhash64("doc_id", "piece")
-    rows = materialize(
+    saved = materialize(
         pieces.select(
             "length",
             F.pmod(scrambled, F.lit(stripes)).alias("stripe"),
             scrambled.alias("turn"),
+            F.monotonically_increasing_id().alias("serial"),
             F.struct("*").alias("row"),
-        )
+            F.col("length").eqNullSafe(capacity).alias("is_full"),
+        ),
+        "is_full",
     )
+    rows = saved.where("NOT is_full")
     counts = materialize(rows.groupBy("length", "stripe").count())
     known = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(counts.groupBy(known).agg(F.sum("count")).collect())
     if None in histogram:
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
-    slots = _slot_table(pieces.sparkSession, plan_bins(histogram, capacity))
+    plan = plan_bins(histogram, capacity)
+    slots = _slot_table(pieces.sparkSession, plan)
 
     # One length may hold most pieces, so they are numbered stripe by stripe.
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("stripe")) - F.col("count")
     bases = counts.select("length", "stripe", earlier.alias("base"))
-    in_stripe = F.row_number().over(Window.partitionBy("length", "stripe").orderBy("turn")) - 1
+    stripe = Window.partitionBy("length", "stripe").orderBy("turn", "serial")
+    in_stripe = F.row_number().over(stripe) - 1
     ranked = rows.join(bases, ["length", "stripe"]).withColumn("rank", F.col("base") + in_stripe)
 
     slot = F.expr("element_at(filter(slots, slot -> slot.first_rank <= rank), -1)")
     placed = ranked.join(F.broadcast(slots), "length").select("*", F.inline(F.array(slot)))
     sequence = F.expr("first_sequence + (rank - first_rank) DIV per_sequence")
     offset = F.expr("first_offset + (rank - first_rank) % per_sequence * length")
+    own_sequence = F.col("serial") + sum(bins.count for bins in plan)
+    full = _at(saved.where("is_full"), own_sequence, F.lit(0).cast("long"))
+    return _at(placed, sequence, offset).union(full)
+
+
+def _at(rows: DataFrame, sequence: Column, offset: Column) -> DataFrame:
     row = F.col("row").withField("sequence_id", sequence).withField("offset", offset)
-    return placed.select(row.alias("row")).select("row.*")
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def _slot_table(spark: SparkSession, plan: list[Bins]) -> DataFrame:
