@@ -6,7 +6,8 @@ conversation is encoded once, with offsets, and two binary searches per turn the
 that lie within its content.
 
 Where a role or content holds a marker or another special string of the tokenizer, a backslash is
-put after that string's first character. Backslashes already there get one more, so it can be undone.
+put after that string's first character. Backslashes already there get one more, so the escaping
+can always be undone.
 """
 
 import hashlib
@@ -29,6 +30,7 @@ TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>"
 TRAINED_ROLE = "assistant"
 
 _TURN = re.compile(f"{TURN_START}(.*?){TEXT_START}(.*?){TURN_END}\n", re.DOTALL)
+_PART = "conv_id long, section long, part long"
 _ROWS_PER_BATCH = 64
 
 
@@ -86,7 +88,9 @@ class ChatTemplate:
 
     def turns(self, text: str) -> list[tuple[str, str]]:
         """The (role, content) pairs of a formatted text."""
-        return [(self.unescape(role), self.unescape(content)) for role, content in _TURN.findall(text)]
+        return [
+            (self.unescape(role), self.unescape(content)) for role, content in _TURN.findall(text)
+        ]
 
     def loss_text(self, token_ids: np.ndarray, loss_mask: np.ndarray) -> str:
         """All text under the mask, each run of tokens unescaped by itself."""
@@ -107,10 +111,11 @@ def format_conversations(
     section_turns: int = 1024,
     part_chars: int = 1 << 18,
 ) -> DataFrame:
-    """Turn rows (conv_id, turn, role, text) into (conv_id, section, part, text, token_ids, loss_mask).
+    """Format the conversations in rows (conv_id, turn, role, text).
 
-    Ids are packed as `ID_TYPE`, and the mask has a byte per token. With `mask_turn_end` it also
-    covers the marker that ends an assistant's turn, which teaches a model to stop.
+    Gives (conv_id, section, part, text, token_ids, loss_mask). Ids are packed as `ID_TYPE`, and the
+    mask has a byte per token. With `mask_turn_end` it also covers the marker that ends an
+    assistant's turn, which teaches a model to stop.
 
     A conversation normally gives one row. An outsize one is spread over tasks in sections of
     `section_turns` turn numbers, and these are cut between turns into parts of about `part_chars`.
@@ -129,7 +134,8 @@ def format_conversations(
 
     def render(batches: Batches) -> Iterator[dict]:
         template = template_for(vocabulary)
-        for (conv_id, section), members in groupby(_rows(batches), itemgetter("conv_id", "section")):
+        sections = groupby(_rows(batches), itemgetter("conv_id", "section"))
+        for (conv_id, section), members in sections:
             for part, chunk in enumerate(_parts(members, part_chars)):
                 text, token_ids, loss_mask = template.render(chunk, mask_turn_end)
                 yield {
@@ -142,7 +148,7 @@ def format_conversations(
                 }
 
     ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns)
-    schema = "conv_id long, section long, part long, text string, token_ids binary, loss_mask binary"
+    schema = f"{_PART}, text string, token_ids binary, loss_mask binary"
     return map_batches(ordered, lambda batches: _batches(render(batches)), schema)
 
 
@@ -186,7 +192,7 @@ def read_back(formatted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     decoded = map_batches(
         formatted.select(*key, "token_ids", "loss_mask"),
         lambda batches: _batches(decode(batches)),
-        "conv_id long, section long, part long, turns array<string>, loss_text string, chars long",
+        f"{_PART}, turns array<string>, loss_text string, chars long",
     )
     return map_batches(
         decoded.repartition("conv_id").sortWithinPartitions(*key),

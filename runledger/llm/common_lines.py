@@ -60,7 +60,9 @@ def _lines() -> Column:
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
-    lines = _keyed(docs).select("doc_id", "text_hash", F.posexplode(_lines()).alias("number", "line"))
+    lines = _keyed(docs).select(
+        "doc_id", "text_hash", F.posexplode(_lines()).alias("number", "line")
+    )
     key = F.btrim("line", F.lit(string.whitespace))
     # `lower` is much faster than `translate`, but would also change letters beyond ASCII.
     folded = F.when(F.octet_length(key) == F.length(key), F.lower(key)).otherwise(

@@ -54,7 +54,9 @@ def _screened(docs: DataFrame, listed: DataFrame) -> DataFrame:
     word = F.expr(f"pmod({place}, {_BITMAP_WORDS}) AS word")
     bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned({place}, 58)))")
     bitmap = listed.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", word, F.struct("*").alias("row"))
+    rows = docs.where(F.col("doc_id").isNotNull()).select(
+        "doc_id", word, F.struct("*").alias("row")
+    )
     is_suspect = F.zeroifnull("bits").bitwiseAND(bit) != 0
     screened = rows.join(F.broadcast(bitmap), "word", "left")
     return screened.select("doc_id", "row", is_suspect.alias("is_suspect"))

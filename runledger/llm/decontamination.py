@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.llm.corpus import texts, without
-from runledger.llm.templates import READINGS, Reading, tokenize
+from runledger.llm.templates import template_windows, tokenize
 from runledger.llm.workers import SLAB_BYTES, Batches, map_batches, text_slabs
 from runledger.operators.joins import lookup
 from runledger.sources.scratch import ScratchScope, materialize
 
-# The filter has 2**21 words of 64 bits, 16 MB, at most. A fuller one only lets more windows through.
+# The filter has at most 2**21 words, or 16 MB. A fuller one only lets more windows through.
 _MOST_FILTER_BITS = 21
 # A hash picks its word by its highest bits, and three bits of that word by these shifts.
 _BIT_SHIFTS = (24, 30, 36)
@@ -46,17 +46,16 @@ def find_leaks(
     """
     with ScratchScope() as scope:
         items = texts(benchmark, "item_id").groupBy("text").agg(F.min("item_id").alias("item_id"))
-        item_windows = _windows(items, "item", range(min(min_item_tokens, window), window + 1))
-        item_windows = materialize(
-            item_windows.where(F.size("item_values") == F.least("item_tokens", F.lit(window))).where(
-                "2 * size(array_compact(item_values)) <= size(item_values)"
-            )
-        )
+        item_windows = materialize(_item_windows(items, window, min_item_tokens))
         widths = dict(item_windows.groupBy(F.size("item_values")).count().collect())
-        words = docs.sparkSession.sparkContext.broadcast(_filter(item_windows, sum(widths.values())))
-        doc_windows = _windows(texts(docs), "doc", sorted(widths), lambda found: _passing(words.value, found))
+        bloom = _filter(item_windows, sum(widths.values()))
+        shared = docs.sparkSession.sparkContext.broadcast(bloom)
+        doc_windows = _windows(
+            texts(docs), "doc", sorted(widths), lambda hashes: _passing(shared.value, hashes)
+        )
 
-        leaks = _coverage(_alignments(lookup(doc_windows, item_windows, ["template"])), min_consistency)
+        matches = lookup(doc_windows, item_windows, ["template"])
+        leaks = _coverage(_alignments(matches), min_consistency)
         enough = F.least(F.lit(min_tokens), F.col("item_tokens") / 2)
         return scope.keep(leaks.where(F.col("matched_tokens") >= enough))
 
@@ -65,7 +64,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Give (doc_id, contaminated, n_items, coverage) for each row, by `find_leaks`.
 
     `coverage` is the largest share of one item's tokens that the document holds, or 0. A null or
-    empty text is clean, as is every text if the benchmark is empty. Rows with one id share a verdict.
+    empty text is clean, as is every text if the benchmark is empty. Rows with one id share their
+    verdict.
     """
     found = (
         find_leaks(docs, benchmark)
@@ -89,41 +89,31 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return without(docs, find_leaks(docs, benchmark))
 
 
+def _item_windows(items: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
+    windows = _windows(items, "item", range(min(min_item_tokens, window), window + 1))
+    width, slots = F.size("item_values"), F.size(F.array_compact("item_values"))
+    is_widest = width == F.least("item_tokens", F.lit(window))
+    return windows.where(
+        is_widest & (F.col("item_tokens") >= min_item_tokens) & (2 * slots <= width)
+    )
+
+
 def _windows(
     rows: DataFrame,
     side: str,
     widths: Sequence[int],
     choose: Callable[[np.ndarray], np.ndarray] = lambda hashes: np.arange(len(hashes)),
 ) -> DataFrame:
-    """The chosen windows of each text, once for each reading that gives them a new template."""
+    """The chosen `template_windows` of each text, in columns that are named after the side."""
+    names = ["template", *(f"{side}_{name}" for name in ("id", "tokens", "place", "values"))]
 
     def emit(batches: Batches) -> Batches:
         for slab in text_slabs(batches, SLAB_BYTES // 4):
             tokens = tokenize(slab["text"])
-            readings = [Reading(tokens, role) for role in READINGS]
-            for width in widths:
-                earlier = None
-                for reading in readings:
-                    hashes = reading.windows(width)
-                    if earlier is None:
-                        starts = choose(hashes)
-                    else:
-                        starts = np.flatnonzero(hashes != earlier)
-                        starts = starts[choose(hashes[starts])]
-                    earlier = hashes
-                    text = np.searchsorted(tokens.offsets, starts, "right") - 1
-                    fits = starts + width <= tokens.offsets[text + 1]
-                    starts, text = starts[fits], text[fits]
-                    columns = [
-                        hashes[starts].view(np.int64),
-                        slab[f"{side}_id"].take(text),
-                        np.diff(tokens.offsets)[text],
-                        starts - tokens.offsets[text],
-                        reading.slot_values(starts, width),
-                    ]
-                    yield pa.record_batch(columns, names=names)
+            for hashes, text, places, values in template_windows(tokens, widths, choose):
+                owners, sizes = slab[f"{side}_id"].take(text), np.diff(tokens.offsets)[text]
+                yield pa.record_batch([hashes, owners, sizes, places, values], names=names)
 
-    names = ["template", *(f"{side}_{name}" for name in ("id", "tokens", "place", "values"))]
     schema = ", ".join(f"{name} long" for name in names[:-1]) + f", {names[-1]} array<long>"
     return map_batches(rows, emit, schema)
 

@@ -19,7 +19,7 @@ _LEADING_ZEROS = np.array([8 - byte.bit_length() for byte in range(256)])
 
 
 class SuffixArray(NamedTuple):
-    """`order` lists the suffixes by number; `is_new` marks each that differs from the one before."""
+    """`order` lists the suffixes by number; `is_new` marks those unlike the one before."""
 
     order: np.ndarray
     is_new: np.ndarray

@@ -69,7 +69,9 @@ class Tiles:
         roots = _first_reachable(
             self.threshold.denominator * shared >= self.threshold.numerator * union
         )
-        return {(group, groups[root]) for group, root in zip(groups, roots) if group != groups[root]}
+        return {
+            (group, groups[root]) for group, root in zip(groups, roots) if group != groups[root]
+        }
 
 
 def intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
@@ -100,7 +102,7 @@ def intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _first_reachable(linked: np.ndarray) -> np.ndarray:
-    """For each node of an adjacency matrix with a true diagonal, the first node of its component."""
+    """The first node of each node's component, from an adjacency matrix with a true diagonal."""
     roots = np.arange(len(linked), dtype=np.int32)
     while True:
         lower = roots[np.where(linked, roots, len(roots)).min(axis=1)]

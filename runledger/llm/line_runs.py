@@ -96,7 +96,9 @@ class LineRuns:
             counts = counts.join(self._common_in(run).hint("merge"), "line_hash", "left_anti")
         for run in self.runs:
             counts = counts.join(self._spark.table(run.table).hint("merge"), "line_hash", "left")
-            counts = counts.withColumn("before", F.greatest("before", "documents")).drop("documents")
+            counts = counts.selectExpr(
+                "line_hash", "in_batch", "greatest(before, documents) before"
+            )
         counts = counts.selectExpr("line_hash", "before + in_batch AS documents")
         self.runs.append(self._write(counts, 0, number, number + 1))
         while len(self.runs) >= self._fan_in:

@@ -87,11 +87,12 @@ def _sketch(doc_texts: DataFrame, minhash: CirculantMinHash, width: int) -> Data
     def sketch(slab: pa.RecordBatch) -> dict:
         sets = shingle_sets(split_words(slab["text"]), width)
         keys = minhash.band_keys(sets)
+        offsets = np.arange(len(sets) + 1) * minhash.bands
         return {
             "doc_id": slab["doc_id"],
             "n_shingles": [len(shingles) for shingles in sets],
             "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
-            "bands": pa.ListArray.from_arrays(np.arange(len(sets) + 1) * minhash.bands, keys.ravel()),
+            "bands": pa.ListArray.from_arrays(offsets, keys.ravel()),
         }
 
     schema = "doc_id long, n_shingles long, digest binary, bands array<long>"
@@ -100,11 +101,9 @@ def _sketch(doc_texts: DataFrame, minhash: CirculantMinHash, width: int) -> Data
 
 def _merges(members: DataFrame, doc_texts: DataFrame, tiles: Tiles) -> list[DataFrame]:
     """Tables (node, component) that, applied in turn, take each document to its class."""
-    sizes = materialize(
-        members.groupBy("hub").agg(
-            F.count("*").alias("docs"), tiles.blocks_for(F.sum(tiles.load())).alias("blocks")
-        ).where("blocks > 1")
-    )
+    blocks = tiles.blocks_for(F.sum(tiles.load())).alias("blocks")
+    sizes = members.groupBy("hub").agg(F.count("*").alias("docs"), blocks)
+    sizes = materialize(sizes.where("blocks > 1"))
     doc_texts = materialize(among(doc_texts, members))
     merges = [connected_components(tiles.links(_blocks_with_scouts(members, sizes), doc_texts))]
     if sizes.isEmpty():

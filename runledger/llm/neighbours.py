@@ -5,7 +5,7 @@ several most probable cells. How many it takes is measured: a sample of the quer
 brute force, and cells are added until the wanted share of the true neighbours is reached.
 
 A row takes no part, on either side, if its id or vector is null, or if the vector is all zeros,
-holds a null or non-finite value, or is not as long as most. Rows with one id count as one neighbour.
+holds a null or non-finite value, or is not as long as most. Repeated rows count once.
 """
 
 import math
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.llm.arrays import changes, offsets_of, ranges, run_offsets
+from runledger.llm.arrays import binary_column, changes, offsets_of, ranges, run_offsets
 from runledger.llm.corpus import bounded_sample
 from runledger.llm.routing import Router
 from runledger.llm.workers import Batches, map_batches
@@ -88,7 +88,9 @@ def build_index(embeddings: DataFrame, sample_size: int = 8192) -> VectorIndex |
     return VectorIndex(indexed, router, _cell_counts(indexed, router.cells))
 
 
-def recall_by_probes(index: VectorIndex, queries: DataFrame, k: int, sample_size: int = 256) -> np.ndarray:
+def recall_by_probes(
+    index: VectorIndex, queries: DataFrame, k: int, sample_size: int = 256
+) -> np.ndarray:
     """The share of true neighbours that 1, 2, ... probes reach, for a sample of the queries.
 
     The true neighbours come from comparing these queries with all rows, block by block.
@@ -179,7 +181,19 @@ def _leaders(matches: DataFrame, k: int) -> DataFrame:
 
 def _search_tile(k: int, queries: pa.Table, rows: pa.Table) -> pa.Table:
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-    return pa.Table.from_batches([matches for matches, _ in _best_matches(queries, rows, k)], schema)
+    return pa.Table.from_batches(
+        [matches for matches, _ in _best_matches(queries, rows, k)], schema
+    )
+
+
+def _contending_rows(rows: pa.Table | pa.RecordBatch, k: int) -> np.ndarray:
+    """Row numbers by ascending id. Of equal vectors, only the first k + 1 can be anyone's best."""
+    _, by_id = np.unique(rows["vec_id"].to_numpy(), return_index=True)
+    vectors = _matrix(rows)[by_id]
+    packed = binary_column(vectors.ravel(), np.arange(len(vectors) + 1) * vectors.shape[1])
+    kinds = packed.dictionary_encode().indices.to_numpy()
+    leaders = np.argsort(kinds, kind="stable")[ranges(0, np.bincount(kinds)) <= k]
+    return by_id[np.sort(leaders)]
 
 
 def _best_matches(
@@ -192,7 +206,8 @@ def _best_matches(
     """
     if not len(queries) or not len(rows):
         return
-    vec_ids, row_numbers = np.unique(rows["vec_id"].to_numpy(), return_index=True)
+    row_numbers = _contending_rows(rows, k)
+    vec_ids = rows["vec_id"].to_numpy()[row_numbers]
     query_ids, query_numbers = np.unique(queries["vec_id"].to_numpy(), return_index=True)
     vectors, all_probes = _matrix(rows)[row_numbers].T.copy(), _matrix(queries)[query_numbers]
     rounding = 4 * len(vectors) * np.finfo(np.float64).eps * np.abs(vectors).max()

@@ -150,7 +150,10 @@ def quantile_cut(ranked: DataFrame, labels: DataFrame, reject_share: float | Non
 
 
 def score_quality(
-    docs: DataFrame, labels: DataFrame, reject_share: float | None = None, max_examples: int = 20_000
+    docs: DataFrame,
+    labels: DataFrame,
+    reject_share: float | None = None,
+    max_examples: int = 20_000,
 ) -> DataFrame:
     """Give (doc_id, score, predicted) for each row, learning from `labels` (doc_id, quality).
 

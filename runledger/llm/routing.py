@@ -24,9 +24,11 @@ def directions(vectors: np.ndarray) -> np.ndarray:
 
 
 def neighbour_graph(points: np.ndarray, degree: int = GRAPH_DEGREE) -> np.ndarray:
-    """A row per point with the numbers of the `degree` points nearest to it, normally itself too."""
+    """A row per point with the numbers of its `degree` nearest points, normally itself too."""
     degree = min(degree, len(points))
-    blocks = (points[first : first + _ROWS_AT_ONCE] for first in range(0, len(points), _ROWS_AT_ONCE))
+    blocks = (
+        points[first : first + _ROWS_AT_ONCE] for first in range(0, len(points), _ROWS_AT_ONCE)
+    )
     return np.concatenate(
         [np.argpartition(block @ points.T, -degree)[:, -degree:].copy() for block in blocks]
     )
@@ -36,7 +38,8 @@ def balanced_partition(graph: np.ndarray, levels: int) -> np.ndarray:
     """Halve the graph `levels` times, and give each node's part. Sizes differ by 1 at most.
 
     Random values smoothed along a part's edges approach its Fiedler vector, whose median is a cheap
-    cut. Nodes then drift to the side that holds most of their neighbours, with the median taken anew.
+    cut. Nodes then drift to the side that holds most of their neighbours, and the median is taken
+    anew.
     """
     count = len(graph)
     nodes = np.repeat(np.arange(count), graph.shape[1])

@@ -6,7 +6,7 @@ neighbouring windows mostly do: a stretch of n windows is held in just n + lengt
 """
 
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -113,9 +113,8 @@ class Stretches:
     def _first_docs_of_large_bucket(self, starts: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
         """Sort the bucket in parts, and then just one window of each class of each part."""
         cuts = [*range(0, len(starts), _SUFFIXES_AT_ONCE), len(starts)]
-        classes, examples, first_docs = zip(
-            *(self._classes(starts[a:b], doc_ids[a:b], np.array([0, b - a])) for a, b in pairwise(cuts))
-        )
+        parts = ((starts[a:b], doc_ids[a:b], np.array([0, b - a])) for a, b in pairwise(cuts))
+        classes, examples, first_docs = zip(*starmap(self._classes, parts))
         before = offsets_of([len(part) for part in examples])
         merged, _, lowest = self._classes(
             np.concatenate(examples), np.concatenate(first_docs), before[[0, -1]]

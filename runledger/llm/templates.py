@@ -8,7 +8,7 @@ have lost or gained, so the first two readings do without them.
 
 import sys
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -66,7 +66,8 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     characters = points.view("U1")
     kinds = np.zeros(len(points), np.uint8)
     kinds[np.strings.isalpha(characters)] = _LETTER
-    kinds[[point for point in range(0x10000) if unicodedata.category(chr(point))[0] == "M"]] = _LETTER
+    marks = [point for point in range(0x10000) if unicodedata.category(chr(point))[0] == "M"]
+    kinds[marks] = _LETTER
     kinds[np.strings.isdecimal(characters)] = _DIGIT
     kinds[list(map(ord, UNIT_SIGNS))] = _SIGN
     for block in _UNSPACED:
@@ -121,22 +122,43 @@ def tokenize(column: pa.Array) -> Tokens:
     return Tokens(hashes, roles, offsets)
 
 
-class Reading:
-    """The tokens with placeholders for all roles up to `highest_role`."""
+class Windows(NamedTuple):
+    """Windows of one width: their templates' hashes, their texts' numbers and their places there.
 
-    def __init__(self, tokens: Tokens, highest_role: int):
-        self._tokens = tokens
-        self._is_slot = (tokens.roles > LITERAL) & (tokens.roles <= highest_role)
-        self._template = tokens.hashes.copy()
-        self._template[self._is_slot] = _PLACEHOLDERS[tokens.roles[self._is_slot]]
+    `values` has a list per window: the hash of each token behind a placeholder, null for the rest.
+    """
 
-    def windows(self, width: int) -> np.ndarray:
-        """The hash of the template of the `width` tokens from each token on, across texts too."""
-        return hash_windows(self._template, width)
-
-    def slot_values(self, starts: np.ndarray, width: int) -> pa.Array:
-        """A list per window: the hash of each token behind a placeholder, and null for the rest."""
-        sizes = np.full(len(starts), width)
-        places = ranges(starts, sizes)
-        values = pa.array(self._tokens.hashes[places].view(np.int64), mask=~self._is_slot[places])
-        return pa.ListArray.from_arrays(offsets_of(sizes), values)
+    hashes: np.ndarray
+    texts: np.ndarray
+    places: np.ndarray
+    values: pa.Array
+
+
+def template_windows(
+    tokens: Tokens, widths: Sequence[int], choose: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[Windows]:
+    """Each window within a text, once for each reading that gives it a new template.
+
+    `choose` takes template hashes and gives the places of those that are wanted.
+    """
+    earlier: dict[int, np.ndarray] = {}
+    for highest_role in READINGS:
+        is_slot = (tokens.roles > LITERAL) & (tokens.roles <= highest_role)
+        template = tokens.hashes.copy()
+        template[is_slot] = _PLACEHOLDERS[tokens.roles[is_slot]]
+        for width in widths:
+            hashes = hash_windows(template, width)
+            if width in earlier:
+                changed = np.flatnonzero(hashes != earlier[width])
+                starts = changed[choose(hashes[changed])]
+            else:
+                starts = choose(hashes)
+            earlier[width] = hashes
+
+            text = np.searchsorted(tokens.offsets, starts, "right") - 1
+            fits = starts + width <= tokens.offsets[text + 1]
+            starts, text, sizes = starts[fits], text[fits], np.full(fits.sum(), width)
+            covered = ranges(starts, sizes)
+            values = pa.array(tokens.hashes[covered].view(np.int64), mask=~is_slot[covered])
+            lists = pa.ListArray.from_arrays(offsets_of(sizes), values)
+            yield Windows(hashes[starts].view(np.int64), text, starts - tokens.offsets[text], lists)

@@ -19,7 +19,9 @@ BYTE_KINDS = {
     "line_ends": b"\n",
     "sentence_marks": _SENTENCE_MARKS.encode(),
     "exclamations": b"!?",
-    "symbols": bytes(ord(mark) for mark in string.punctuation if mark not in _SENTENCE_MARKS + "!?"),
+    "symbols": bytes(
+        ord(mark) for mark in string.punctuation if mark not in _SENTENCE_MARKS + "!?"
+    ),
     "controls": bytes([*range(0x09), *range(0x0E, 0x20), 0x7F]),
     "beyond_ascii": bytes(range(0x80, 0x100)),
 }

@@ -23,7 +23,9 @@ def near_duplicate_classes(rows: list[tuple], threshold: str) -> list[tuple]:
         if shared and shared >= least * len(sets[a] | sets[b]):
             low, high = sorted((lowest[a], lowest[b]))
             lowest = {doc_id: low if root == high else root for doc_id, root in lowest.items()}
-    return [(doc_id, len(sets[doc_id]), lowest[doc_id], lowest[doc_id] == doc_id) for doc_id, _ in rows]
+    return [
+        (doc_id, len(sets[doc_id]), lowest[doc_id], lowest[doc_id] == doc_id) for doc_id, _ in rows
+    ]
 
 
 def without_common_lines(rows: list[tuple], min_documents: int) -> list[tuple]:
@@ -50,7 +52,9 @@ def without_repeated_spans(rows: list[tuple], length: int) -> list[tuple]:
         for start in range(len(data) - length + 1):
             if first_holder.setdefault(data[start : start + length], doc_id) < doc_id:
                 is_removed[start : start + length] = [True] * length
-        runs = [list(run) for gone, run in groupby(range(len(data)), is_removed.__getitem__) if gone]
+        runs = [
+            list(run) for gone, run in groupby(range(len(data)), is_removed.__getitem__) if gone
+        ]
         kept = bytes(byte for byte, gone in zip(data, is_removed) if not gone)
         results.append((doc_id, len(data), [(run[0], run[-1] + 1) for run in runs], kept))
     return results

@@ -28,7 +28,9 @@ def prose(seed: int, words: int) -> str:
     """Invented words that another seed is all but sure not to repeat."""
     chance = random.Random(seed)
     syllables = "ba de fi go hu ja ke li mo nu pa re si to vu wä yé".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words)
+    )
 
 
 def edited(text: str, seed: int, edits: int, choices: int = 10**9) -> str:
@@ -45,7 +47,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def documents(spark: SparkSession, rows) -> DataFrame:
-    """Rows (doc_id, text) with clashing columns, and one row without an id unless there are none."""
+    """Rows (doc_id, text) with clashing columns and, if there are any, one without an id."""
     rows = list(rows)
     nameless = [(None, "a row without an id")] if rows else []
     return with_clashing_columns(frame(spark, rows + nameless, "doc_id long, text string"))

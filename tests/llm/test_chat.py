@@ -6,7 +6,14 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from runledger.llm.chat import TEXT_START, TURN_END, TURN_START, format_conversations, read_back, template_for
+from runledger.llm.chat import (
+    TEXT_START,
+    TURN_END,
+    TURN_START,
+    format_conversations,
+    read_back,
+    template_for,
+)
 from runledger.llm.encoding import ID_TYPE
 from tests.building import frame
 from tests.comparing import rows_of
@@ -16,7 +23,9 @@ CONTROLS = [TURN_START, TEXT_START, TURN_END, "<|endoftext|>"]
 
 
 def conversations(spark, rows):
-    return with_clashing_columns(frame(spark, rows, "conv_id long, turn long, role string, text string"))
+    return with_clashing_columns(
+        frame(spark, rows, "conv_id long, turn long, role string, text string")
+    )
 
 
 def test_the_template_and_the_mask(vocabulary):
@@ -30,7 +39,9 @@ def test_the_template_and_the_mask(vocabulary):
 
 def test_no_text_can_forge_a_turn_or_leak_into_the_mask(vocabulary):
     template, chance = template_for(vocabulary), random.Random(0)
-    atoms = [*CONTROLS, "<", "\\", "/turn>", "turn>", "text>", "assistant", "\n", " ", ".", "🙂", "é"]
+    atoms = [
+        *CONTROLS, "<", "\\", "/turn>", "turn>", "text>", "assistant", "\n", " ", ".", "🙂", "é"
+    ]
 
     def noise() -> str:
         return "".join(chance.choices(atoms, k=chance.randrange(7)))

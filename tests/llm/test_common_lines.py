@@ -62,7 +62,10 @@ def test_runs_are_merged_by_level_and_taken_up_again(spark, tmp_path):
         assert [(run.level, run.first, run.end) for run in runs.runs] == [(2, 0, 4), (0, 4, 5)]
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("line_run")]
 
-    buckets = [pq.read_table(file)["line_hash"].to_pylist() for file in tmp_path.glob("*/level2*/*.parquet")]
+    buckets = [
+        pq.read_table(file)["line_hash"].to_pylist()
+        for file in tmp_path.glob("*/level2*/*.parquet")
+    ]
     assert all(hashes == sorted(hashes) for hashes in buckets) and len(buckets) <= 4
     assert sum(map(len, buckets)) == 12
 

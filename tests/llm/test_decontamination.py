@@ -35,10 +35,11 @@ def within_prose(text: str) -> str:
 
 def test_copies_and_reparameterised_copies_are_found_and_nothing_else(spark):
     words = PASSAGE.split()
+    varied = QUESTION.format("Ida", "1,250.5", "miles", "Max", "nine", "miles", *["Ida", "Max"] * 2)
     leaking = {
         ORIGINAL: (1, True),
         ORIGINAL.upper().replace(" ", " \n "): (1, True),
-        QUESTION.format("Ida", "1,250.5", "miles", "Max", "nine", "miles", *["Ida", "Max"] * 2): (1, False),
+        varied: (1, False),
         ORIGINAL.lower().replace("3", "8").replace("2", "5"): (1, False),
         PASSAGE.upper(): (2, True),
         edited(PASSAGE, 0, 2): (2, True),

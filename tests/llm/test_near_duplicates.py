@@ -69,13 +69,17 @@ def test_crowds_give_the_same_classes_however_they_are_cut(spark, block_docs):
     base, passage = prose(5, 70), prose(6, 80)
     texts = [edited(base, seed, 1 + seed % 3, choices=2) for seed in range(220)]
     texts += [f"{passage} {prose(seed // 2, 14)} end{seed}" for seed in range(100, 220)]
-    component = assert_exact(spark, list(enumerate(texts + [prose(7, 50)] * 170)), "0.8", block_docs=block_docs)
+    component = assert_exact(
+        spark, list(enumerate(texts + [prose(7, 50)] * 170)), "0.8", block_docs=block_docs
+    )
     assert 60 < len(set(component.values())) < 280
 
 
 def test_one_whole_row_of_each_class_stays(spark):
     text = prose(8, 100)
-    docs = documents(spark, [(3, text), (1, edited(text, 0, 1)), (5, None), (6, ""), *[(7, "a")] * 2])
+    docs = documents(
+        spark, [(3, text), (1, edited(text, 0, 1)), (5, None), (6, ""), *[(7, "a")] * 2]
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(rows_of(kept, "doc_id", "row")) == [(doc_id, "row") for doc_id in (1, 5, 6, 7)]

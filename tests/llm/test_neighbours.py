@@ -19,7 +19,8 @@ def embeddings(spark, rows):
 def clustered(count: int) -> np.ndarray:
     random = np.random.default_rng(0)
     centres = random.normal(size=(40, 16))
-    return (centres[np.arange(count) % 40] + 0.3 * random.normal(size=(count, 16))).astype(np.float32)
+    noise = 0.3 * random.normal(size=(count, 16))
+    return (centres[np.arange(count) % 40] + noise).astype(np.float32)
 
 
 def exact_neighbours(vectors: np.ndarray, query_ids, k: int) -> list[tuple]:
@@ -32,7 +33,8 @@ def exact_neighbours(vectors: np.ndarray, query_ids, k: int) -> list[tuple]:
 
 
 def recall(found: list[tuple], exact: list[tuple]) -> float:
-    return len({(q, v, s) for q, _, v, s in found} & {(q, v, s) for q, _, v, s in exact}) / len(exact)
+    matches = {(query, row, score) for query, _, row, score in found}
+    return np.mean([(query, row, score) in matches for query, _, row, score in exact])
 
 
 def test_the_graph_is_cut_evenly_and_along_few_edges():
@@ -47,7 +49,9 @@ def test_on_clustered_vectors_a_few_cells_are_enough(spark):
     rows = embeddings(spark, enumerate(vectors.tolist()))
     index, queries = build_index(rows, sample_size=2000), rows.where("vec_id % 21 = 0")
     assert index.cell_sizes.sum() == 4000 and index.router.cells == 16
-    reached = recall(rows_of(search(index, queries, 10, 3)), exact_neighbours(vectors, range(0, 4000, 21), 10))
+    reached = recall(
+        rows_of(search(index, queries, 10, 3)), exact_neighbours(vectors, range(0, 4000, 21), 10)
+    )
     assert reached == pytest.approx(recall_by_probes(index, queries, 10)[2]) and reached > 0.9
 
 
@@ -74,12 +78,14 @@ def test_unusable_vectors_take_no_part_and_few_candidates_all_come_back(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0] * 3]
     rows = embeddings(spark, [*usable, *enumerate(unusable, 3), (None, [9.0, 9.0])])
     vectors = np.array([vector for _, vector in usable[:3]])
-    assert sorted(rows_of(nearest_neighbours(rows, rows))) == exact_neighbours(vectors, range(3), 20)
+    found = rows_of(nearest_neighbours(rows, rows))
+    assert sorted(found) == exact_neighbours(vectors, range(3), 20)
 
 
 @pytest.mark.parametrize("count, queried", [(0, "true"), (1, "true"), (5, "false")])
 def test_no_rows_no_candidates_or_no_queries(spark, count, queried):
     rows = embeddings(spark, enumerate(clustered(count).tolist()))
     found = nearest_neighbours(rows, rows.where(queried))
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    types = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "double"}
+    assert found.dtypes == list(types.items())
     assert found.collect() == []

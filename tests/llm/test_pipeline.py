@@ -28,7 +28,9 @@ def test_each_stage_takes_effect_and_clean_documents_are_packed(spark, tmp_path,
     clean = {doc_id: prose(doc_id, 120 + 15 * doc_id) for doc_id in range(40)}
     rows = [(doc_id, f"{text}\n{FOOTER}" if doc_id % 2 else text) for doc_id, text in clean.items()]
     rows += [(doc_id, prose(doc_id, 80).replace(" ", "### ")) for doc_id in range(100, 120)]
-    rows += [(200, clean[3]), (201, edited(clean[4], 0, 2)), (202, f"{prose(202, 99)} {ITEM}"), rows[0]]
+    rows += [
+        (200, clean[3]), (201, edited(clean[4], 0, 2)), (202, f"{prose(202, 99)} {ITEM}"), rows[0]
+    ]
     labels = [(doc_id, int(doc_id < 100)) for doc_id in [*range(30), *range(100, 110)]]
     write_corpus(spark, tmp_path, rows, labels)
 
@@ -41,7 +43,11 @@ def test_each_stage_takes_effect_and_clean_documents_are_packed(spark, tmp_path,
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
 def test_a_stage_passes_odd_rows_on_with_all_their_columns(spark, tmp_path, name, stage):
-    rows = [*enumerate(ODD_TEXTS), (50, prose(1, 30_000)), *((n, f"{n}\n{FOOTER}") for n in range(60, 70))]
+    rows = [
+        *enumerate(ODD_TEXTS),
+        (50, prose(1, 30_000)),
+        *((n, f"{n}\n{FOOTER}") for n in range(60, 70)),
+    ]
     docs = write_corpus(spark, tmp_path, rows)
 
     kept = stage(spark, docs, str(tmp_path))

@@ -44,7 +44,9 @@ def test_unlabelled_documents_are_told_apart_and_odd_rows_get_scores(spark):
     scored = rows_of(score_quality(documents(spark, rows + odd), labels(spark, known)))
 
     assert sorted(row[0] for row in scored) == sorted(row[0] for row in rows + odd)
-    assert all(0 <= score <= 1 and verdict == (score >= PASSING_SCORE) for _, score, verdict in scored)
+    assert all(
+        0 <= score <= 1 and verdict == (score >= PASSING_SCORE) for _, score, verdict in scored
+    )
     assert all(verdict == is_good(doc_id) for doc_id, _, verdict in scored if doc_id < 400)
     score = {doc_id: score for doc_id, score, _ in scored}
     assert score[1101] == score[1] and score[1000] == score[1001]
@@ -52,7 +54,10 @@ def test_unlabelled_documents_are_told_apart_and_odd_rows_get_scores(spark):
 
 def test_pairs_alone_teach_an_order(spark):
     words = prose(1, 100).split()
-    rows = [(n, " ".join(word + "#" * (place < 5 * n) for place, word in enumerate(words))) for n in range(20)]
+    rows = [
+        (n, " ".join(word + "#" * (place < 5 * n) for place, word in enumerate(words)))
+        for n in range(20)
+    ]
     pairs = [*((n, n + 2) for n in range(0, 18, 2)), (None, 1), (1, 99)]
     docs = documents(spark, rows)
     ranked = strengths(docs, fit_ranker(docs, frame(spark, pairs, "better long, worse long")))
@@ -70,7 +75,8 @@ def test_the_examples_are_bounded(spark):
 def test_the_cut_lies_at_a_quantile_and_separates_no_ties(spark, asked, rejected):
     ranked = spark.range(100).selectExpr("id AS doc_id", "double(id DIV 10) - 3 AS strength")
     cut = quantile_cut(ranked, labels(spark, [(25, 0), (55, 1)]), asked)
-    assert ranked.where(ranked.strength < cut.strength).count() == rejected == round(100 * cut.share)
+    below = ranked.where(ranked.strength < cut.strength).count()
+    assert below == rejected == round(100 * cut.share)
 
 
 @pytest.mark.parametrize("known", [[], [(1, 1)], [(4, 0)]])

@@ -46,7 +46,9 @@ def test_span_dedup(spark, corpus):
 
 def test_exactly_the_documents_that_quote_an_item_are_contaminated(spark, data_dir):
     items = [text.upper() for (text,) in table(data_dir / "sf0.1", "benchmark", "text")]
-    docs = [(n, text.upper()) for n, text in table(data_dir / "sf0.1", "documents", "doc_id", "text")]
+    docs = [
+        (n, text.upper()) for n, text in table(data_dir / "sf0.1", "documents", "doc_id", "text")
+    ]
     found = queries.benchmark_contamination(spark, data_dir / "sf0.1")
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in docs]
     assert sorted(rows_of(found, "doc_id", "contaminated")) == expected
@@ -63,14 +65,19 @@ def test_quality_is_right_for_nearly_all_held_out_documents(spark, data_dir):
 
 
 def test_similar_vectors_reach_their_recall(spark, data_dir):
-    vectors = np.array([row[1] for row in table(data_dir / "sf0.1", "embeddings", "vec_id", "embedding")])
+    vectors = np.array(
+        [row[1] for row in table(data_dir / "sf0.1", "embeddings", "vec_id", "embedding")]
+    )
     found = rows_of(queries.similar_vectors(spark, data_dir / "sf0.1"))
     exact = exact_neighbours(vectors, range(0, len(vectors), 20), 20)
     assert len(found) == len(exact) and recall(found, exact) >= 0.95
 
 
 def test_counts_files_and_pieces_agree_with_the_tokenizer(spark, corpus, ids_of, tmp_path):
-    ids = {n: np.array([*ids_of(text), 2], ID_TYPE) for n, text in table(corpus, "documents", "doc_id", "text")}
+    ids = {
+        n: np.array([*ids_of(text), 2], ID_TYPE)
+        for n, text in table(corpus, "documents", "doc_id", "text")
+    }
 
     counts = rows_of(queries.token_counts(spark, corpus), "doc_id", "n_tokens", "over_limit")
     assert sorted(counts) == [(n, len(ids[n]) - 1, len(ids[n]) > 1025) for n in ids]
@@ -78,7 +85,9 @@ def test_counts_files_and_pieces_agree_with_the_tokenizer(spark, corpus, ids_of,
     main(["token_files", str(corpus), str(tmp_path)])
     written = rows_of(spark.read.parquet(str(tmp_path / "token_files")))
     starts = np.cumsum([0, *map(len, ids.values())])
-    assert sorted(written) == [(n, at, len(ids[n]), zlib.crc32(ids[n])) for n, at in zip(ids, starts)]
+    assert sorted(written) == [
+        (n, at, len(ids[n]), zlib.crc32(ids[n])) for n, at in zip(ids, starts)
+    ]
 
     pieces = queries.packed_pieces(spark, corpus).collect()
     assert all(p.ids_crc32 == zlib.crc32(ids[p.doc_id][p.start :][: p.length]) for p in pieces)

@@ -16,7 +16,9 @@ from tests.llm.samples import ODD_TEXTS, documents, edited, prose
 @pytest.mark.parametrize("rare_share", [0.0, 0.02, 0.5])
 def test_suffixes_are_sorted_within_their_buckets(depth, rare_share):
     chances = [1 - rare_share, *[rare_share / 3] * 3]
-    data = np.random.default_rng(depth).choice(np.array([97, 0, 98, 255], np.uint8), 3000, p=chances)
+    data = np.random.default_rng(depth).choice(
+        np.array([97, 0, 98, 255], np.uint8), 3000, p=chances
+    )
     starts = np.random.default_rng(0).permutation(len(data) - depth + 1)
     offsets = np.array([0, 1, 1, 3, 900, len(starts)])
     order, is_new = sort_suffixes(data, starts, offsets, depth)
@@ -47,12 +49,17 @@ def test_odd_rows_and_hot_passages_however_the_work_is_cut(spark, options):
         (22, source[:50] + source[100:150] + "|" + source[200:260]),
         (23, prose(3, 12) * 2),
         *enumerate(ODD_TEXTS * 2),
-        *enumerate(["a" * 40_000, "a" * 50_000, "ab" * 300, "ba" * 30, "é" * 25, "©" + "é" * 30], 30),
+        *enumerate(
+            ["a" * 40_000, "a" * 50_000, "ab" * 300, "ba" * 30, "é" * 25, "©" + "é" * 30], 30
+        ),
         (41, long_text),
         (40, edited(long_text, 0, 900)),
         *[(50, prose(4, 30))] * 2,
         (50, prose(4, 40)),
-        *((number, f"{prose(number, 9)} {footer} {prose(-number - 999, 9)}") for number in range(100, 200)),
+        *(
+            (number, f"{prose(number, 9)} {footer} {prose(-number - 999, 9)}")
+            for number in range(100, 200)
+        ),
     ]
     removed = assert_exact(spark, rows, 50, **options)
     assert [removed[n] for n in (20, 21, 22, 23)] == [[], [(1, 51)], [(0, 100), (101, 161)], []]

@@ -85,7 +85,14 @@ def test_frequent_pretokens_are_in_the_table_and_none_is_shuffled(spark, vocabul
 
 @pytest.mark.parametrize(
     "values",
-    [[], [0], [5] * 700, list(range(1000)), [0, 2**64 - 1], [*range(600), *range(10**12, 10**12 + 600)]],
+    [
+        [],
+        [0],
+        [5] * 700,
+        list(range(1000)),
+        [0, 2**64 - 1],
+        [*range(600), *range(10**12, 10**12 + 600)],
+    ],
 )
 def test_elias_fano_round_trip(values):
     coded = EliasFano.from_bytes(EliasFano.encode(np.array(values, np.uint64)).to_bytes())
@@ -102,7 +109,9 @@ def test_elias_fano_takes_little_more_than_the_bits_of_the_mean_gap():
 
 
 @pytest.mark.parametrize("end_id, file_tokens", [(2, 3000), (70_000, 1 << 26)])
-def test_files_give_back_every_id_in_order(spark, vocabulary, ids_of, tmp_path, end_id, file_tokens):
+def test_files_give_back_every_id_in_order(
+    spark, vocabulary, ids_of, tmp_path, end_id, file_tokens
+):
     folder = tmp_path / "a folder é" / "tokens"
     write_token_files(documents(spark, ROWS), vocabulary, folder, end_id, file_tokens)
     expected, stream = [], []
@@ -112,8 +121,11 @@ def test_files_give_back_every_id_in_order(spark, vocabulary, ids_of, tmp_path,
         stream += ids
     assert sorted(rows_of(read_token_files(spark, folder))) == expected
 
-    shards = [TokenShard(pa.BufferReader(file.read_bytes())) for file in sorted(folder.glob("*.tokens"))]
-    assert np.concatenate([shard.read(0, len(shard)).token_ids for shard in shards]).tolist() == stream
+    shards = [
+        TokenShard(pa.BufferReader(file.read_bytes())) for file in sorted(folder.glob("*.tokens"))
+    ]
+    contents = [shard.read(0, len(shard)).token_ids for shard in shards]
+    assert np.concatenate(contents).tolist() == stream
     assert shards[0].tokens_of(3).tolist() == [*ids_of("one"), end_id]
     with pytest.raises(KeyError):
         shards[0].tokens_of(8)
