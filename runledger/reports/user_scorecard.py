@@ -12,8 +12,11 @@ from runledger.sources.csv_files import export_csv
 from runledger.sources.location import AnyPath, Location
 from runledger.sources.publish import publish_once
 from runledger.sources.registry import Registry, fingerprint, load_registry
-from runledger.sources.scratch import output_folder
+from runledger.sources.scratch import materialize, output_folder
 
+OVERSIZED = "user_scorecard_oversized"
+
+_SAVED_ACTIVITY = "user_activity"
 _FANOUT_FACTORS = ("runs_triggered", "model_links", "datasets_contributed", "deployment_links")
 
 
@@ -63,16 +66,19 @@ def oversized_storage(registry: Registry) -> DataFrame:
 
 
 def export_oversized_storage(registry: Registry, output: Location, source: str) -> None:
-    """Publish `oversized_storage` as CSV beside the report; normally it has just a header."""
-    publish_once(
-        output / "user_scorecard_oversized",
-        source,
-        lambda folder: export_csv(oversized_storage(registry), folder),
-    )
+    """Publish `oversized_storage` as CSV beside the report; normally it has just a header.
+
+    The users' counts are saved on the way, so that the report itself need not compute them again.
+    """
+    if not (output / OVERSIZED).exists():
+        registry.derived[_SAVED_ACTIVITY] = materialize(_with_activity(registry))
+    publish_once(output / OVERSIZED, source, lambda to: export_csv(oversized_storage(registry), to))
 
 
 def _with_activity(registry: Registry) -> DataFrame:
     """The users with their counts. Each child table is reduced to a row per user first."""
+    if _SAVED_ACTIVITY in registry.derived:
+        return registry.derived[_SAVED_ACTIVITY]
     runs = registry.training_run.groupBy("user_id").agg(F.count("*").alias("runs_triggered"))
     artifacts = registry.model_artifact.groupBy("user_id").agg(
         F.count("*").alias("artifacts_uploaded"), wide_total("file_size").alias("stored_bytes")
@@ -90,7 +96,7 @@ def _with_activity(registry: Registry) -> DataFrame:
             F.count_if((kind == "deployment") & F.col("deployed")).alias("deployments_involved"),
         )
     )
-    users = registry.users
+    users = registry.users.drop("password_hash")
     for activity in (runs, artifacts, links):
         users = users.join(activity, "user_id", "left")
     return users.fillna(0)

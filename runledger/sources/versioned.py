@@ -44,7 +44,9 @@ class VersionedTable:
     """A folder of numbered Parquet versions, each published whole or not at all, for one writer.
 
     An upsert writes only the rows of the keys that changed, split into hash buckets of `bucket_by`
-    (by default the key, which must determine it). `read_for` opens only the buckets that it needs.
+    (by default the key, which must determine it; none for a table that is only ever read whole).
+    `read_for` opens only the buckets that it needs.
+
     After `CHANGES_BEFORE_REWRITE` upserts their versions are merged into one. The full table is
     rewritten only once the changes are as large as it is.
 
@@ -56,12 +58,12 @@ class VersionedTable:
         location: Location,
         schema: StructType,
         key: Sequence[str],
-        bucket_by: Sequence[str] = (),
+        bucket_by: Sequence[str] | None = None,
     ):
         self.location = location
         self.schema = schema
         self.key = list(key)
-        self._bucket_by = list(bucket_by or key)
+        self._bucket_by = list(key if bucket_by is None else bucket_by)
         # The last full version, the last merger of changes since, and the changes since that.
         folders: list[Location] = []
         for version in _versions(location):
@@ -108,7 +110,7 @@ class VersionedTable:
             self._current[-len(merged) :] = [rewritten]
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(self._buckets))
+        return F.pmod(F.xxhash64(F.lit(0), *self._bucket_by), F.lit(self._buckets))
 
     def _publish(self, rows: DataFrame, kind: str, labels: list[str]) -> _Version:
         earlier = (version.folder.name for version in self._current)

@@ -35,7 +35,7 @@ class _Sink:
         schema: StructType,
         key: Sequence[str],
         view: View | None,
-        bucket_by: Sequence[str] = (),
+        bucket_by: Sequence[str] | None,
     ):
         self.view = view
         folder = output / ("details" if view else "result")
@@ -55,7 +55,7 @@ def keep_aggregate(
     aggregate: DataFrame, key: Sequence[str], output: Location, view: View | None = None
 ) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate, and return the final result."""
-    sink = _Sink(output, aggregate.schema, key, view)
+    sink = _Sink(output, aggregate.schema, key, view, bucket_by=())
 
     def write(changed: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
@@ -80,7 +80,7 @@ def keep_merged(
     key: Sequence[str],
     output: Location,
     view: View | None = None,
-    bucket_by: Sequence[str] = (),
+    bucket_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Summarise each batch, merge it with the saved rows of the same keys, and upsert those.
 

@@ -9,7 +9,10 @@ from runledger.catalog import jobs, writes_files
 from runledger.integrity.row_checks import check_enums, check_ranges
 from runledger.operators.joins import lookup
 from runledger.plans.scores import run_scores
+from runledger.reports.category_statistics import category_statistics
 from runledger.reports.model_lifecycle import latest_deployments
+from runledger.sources.location import Location
+from runledger.writes.deletes import delete_rows
 from tests.building import write_registry
 
 
@@ -63,6 +66,27 @@ def test_row_checks_filter_in_the_scan_and_never_shuffle(registry, plan_of):
     assert "Exchange" not in plan_of(check_ranges(registry)) + plan_of(check_enums(registry))
 
 
+def test_category_figures_and_deletes_each_read_the_snapshots_once(spark, registry, tmp_path):
+    snapshots, rows_read = registry.evaluation_metric, spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    watched = registry.replacing(
+        {"evaluation_metric": snapshots.mapInArrow(count, snapshots.schema)}
+    )
+    category_statistics(watched).collect()
+    assert rows_read.value == snapshots.count()
+
+    deletion = delete_rows(watched, {"model": registry.model.where("is_public").select("model_id")})
+    deletion.write(Location(spark, tmp_path), {})
+    assert rows_read.value == 2 * snapshots.count()
+    written = load_registry(spark, tmp_path).row_count("evaluation_metric")
+    assert 0 < written == deletion.remaining("evaluation_metric").count() < snapshots.count()
+
+
 @pytest.mark.parametrize(
     "name",
     [

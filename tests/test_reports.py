@@ -17,7 +17,7 @@ from runledger.reports.model_leaderboard import model_leaderboard
 from runledger.reports.model_lifecycle import LIFECYCLE_STATUSES, model_lifecycle
 from runledger.reports.monthly_activity import monthly_activity
 from runledger.reports.problem_type_champions import problem_type_champions
-from runledger.reports.user_scorecard import oversized_storage, user_scorecard
+from runledger.reports.user_scorecard import OVERSIZED, oversized_storage, user_scorecard
 from runledger.reports.version_deltas import version_deltas
 from tests.building import START, experiment, setting, write_registry
 from tests.comparing import rows_of
@@ -215,7 +215,7 @@ def test_a_stopped_suite_resumes_and_exports_in_order(
     finished = set(tmp_path.glob("*/part-*"))
     assert {
         path.name for path in tmp_path.iterdir()
-    } == {*ORDERS, QUARANTINE} - {"monthly_activity"}
+    } == {*ORDERS, QUARANTINE, OVERSIZED} - {"monthly_activity"}
 
     described = rows_of(suite.report_suite_export_job(spark, awkward_dir, tmp_path))
 

@@ -60,6 +60,20 @@ def test_every_calculation_matches_a_loop(rows):
     assert_same_rows(rows_of(window.scan(rows, ["key"], ["step"], calculations)), expected)
 
 
+def test_the_nearest_known_values_are_found_across_empty_segments(rows):
+    sparse = rows.selectExpr("key", "step", "if(value = 8, step, NULL) AS mark")
+    sides = {"before": window.last_before("mark"), "after": window.first_after("mark")}
+    expected = []
+    for key, step, _ in ROWS:
+        marks = [other for own, other, value in ROWS if own == key and value == 8]
+        before = max((mark for mark in marks if mark < step), default=None)
+        expected.append((step, before, min((mark for mark in marks if mark > step), default=None)))
+
+    found = window.scan(sparse, ["key"], ["step"], sides)
+
+    assert_same_rows(rows_of(found, "step", "before", "after"), expected)
+
+
 def test_as_of_counts_events_up_to_and_including_the_moment(spark, rows):
     moments = [(key, time) for key in ("hot", "cold1", "absent") for time in (-10, 0, 0, 3, 99)]
     totals = {
