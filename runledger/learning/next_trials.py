@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runledger.functions.text_forms import is_numeral
 from runledger.learning.fitting import clamp
 from runledger.learning.setting_effects import (
     LEVEL,
@@ -38,7 +39,8 @@ def next_trial_suggestions(registry: Registry, count: int = 3) -> DataFrame:
     pulled towards the model's own experience. A trial scores its optimistic gain in F1, less a cost
     for how often runs at the new level fail. Any combination of levels that the model has not run
     is a candidate, so a well-tuned model may get trials whose `expected_f1` is below its best.
-    `settings` is a JSON object of all the settings to use.
+    Trials that add a setting come last, since the model's code may not read it or may know it by
+    another name. `settings` is a JSON object of all the settings to use.
     """
     with ScratchScope() as scope:
         outcomes = run_outcomes(registry)
@@ -54,7 +56,7 @@ def next_trial_suggestions(registry: Registry, count: int = 3) -> DataFrame:
 
         tried = runs.select(*_MODEL, "combination").distinct()
         untried = _moves(bases, settings, levels, count).join(tried, tried.columns, "left_anti")
-        order = [F.desc("score"), "parameter_name", "level"]
+        order = [F.isnull("current_value"), F.desc("score"), "parameter_name", "level"]
         best = _with_full_settings(
             top_per_group(untried, ["model_id"], order, count), bases, all_settings
         )
@@ -154,6 +156,11 @@ def _level_effects(outcomes: DataFrame, settings: DataFrame) -> DataFrame:
     )
     spellings = settings.groupBy(*LEVEL, "value").count()
     usual = first_per_group(spellings, LEVEL, [F.desc("count"), "value"])
+    # Where a parameter is mostly numeric, other text is likely a slip, and ranks last.
+    numeric_share = F.sum(F.when(is_numeral("value"), F.col("count"))) / F.sum("count")
+    kinds = spellings.groupBy(*PARAMETER).agg((numeric_share > 0.9).alias("is_numeric"))
+    is_slip = F.col("is_numeric") & ~is_numeral("value")
+    usual = lookup(usual, kinds, PARAMETER).withColumn("is_slip", is_slip)
     trust = "zeroifnull(try_divide(runs * spread, runs * spread + noise / contrast))"
     uncertainty = f"zeroifnull(sqrt((1 - {trust}) * spread))"
     return lookup(level_sums.join(usual, LEVEL), priors, PARAMETER, "left").selectExpr(
@@ -161,7 +168,7 @@ def _level_effects(outcomes: DataFrame, settings: DataFrame) -> DataFrame:
         "value AS usual_value",
         f"zeroifnull({trust} * mean_lift / contrast) AS effect",
         "failure_rate",
-        f"{OPTIMISM} * {uncertainty} - {FAILURE_COST} * failure_rate AS bonus",
+        f"{OPTIMISM} * {uncertainty} - {FAILURE_COST} * failure_rate - if(is_slip, 1, 0) AS bonus",
     )
 
 
