@@ -34,6 +34,8 @@ from runledger.session import shuffle_partitions
 _LOW_BITS = 32
 _LOW_MASK = (1 << _LOW_BITS) - 1
 _ROW_BYTES = 32
+# Stretches are the bulk of what travels, and the shuffle's own codec hardly shrinks such scraps.
+_CODEC = "zstd"
 
 
 def _packed_schema(*keys: str, arrays: tuple[str, ...]) -> pa.Schema:
@@ -151,18 +153,18 @@ class _Job:
 
     def sort_bucket(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The repeats in one bucket. If it is oversized, repeats are dropped as they are found."""
-        held, room = _STRETCHES.empty_table(), 8 * self.shard_bytes
+        held, room = _STRETCHES.empty_table(), self.shard_bytes // 8
         for batch in batches:
             if batch["bucket"][0].as_py() < 0:
                 yield _repeats(_unpacked(batch, "origins", np.int64), _unpacked(batch, "counts"))
                 continue
             held = pa.concat_tables([held, pa.table(batch).cast(_STRETCHES)])
-            if held.nbytes > room:
+            if held["counts"].nbytes > room:
                 stretches = _unpack(held, self.length)
                 is_needed = stretches.any_window(~stretches.repeated_windows())
                 yield _repeats(stretches.origins[~is_needed], stretches.counts[~is_needed])
                 held = _pack(stretches.take(is_needed))
-                room = max(room, 2 * held.nbytes)
+                room = max(room, 2 * held["counts"].nbytes)
         stretches = _unpack(held, self.length)
         yield _repeats(*stretches.runs(stretches.repeated_windows()))
 
@@ -245,18 +247,23 @@ def _pack(stretches: Stretches) -> pa.Table:
     counts, anchors = stretches.counts.astype(np.uint8), stretches.anchors.astype(np.uint32)
     columns = stretches.origins, counts, anchors, stretches.doc_ids
     content_offsets = offsets_of(stretches.counts + stretches.length - 1)[offsets]
+    texts = binary_column(stretches.content(), content_offsets)
+    codec = pa.Codec(_CODEC)
+    content = pa.array([codec.compress(text.as_buffer(), True) for text in texts], pa.binary())
     arrays = [binary_column(column, offsets) for column in columns]
-    return pa.table([buckets, *arrays, binary_column(stretches.content(), content_offsets)], schema=_STRETCHES)
+    return pa.table([buckets, *arrays, content], schema=_STRETCHES)
 
 
 def _unpack(rows: pa.Table, length: int) -> Stretches:
     """The stretches in the rows of one bucket, sorted by anchor."""
-    counts = _unpacked(rows, "counts").astype(np.int64)
+    counts, row_offsets = flat_values(rows["counts"])
+    offsets, codec = offsets_of(counts.astype(np.int64) + length - 1), pa.Codec(_CODEC)
+    texts = map(codec.decompress, rows["content"].to_pylist(), np.diff(offsets[row_offsets]))
     stretches = Stretches(
-        data=_unpacked(rows, "content"),
+        data=np.frombuffer(b"".join(texts), np.uint8),
         length=length,
-        starts=offsets_of(counts + length - 1)[:-1],
-        counts=counts,
+        starts=offsets[:-1],
+        counts=counts.astype(np.int64),
         anchors=_unpacked(rows, "anchors", np.uint32).astype(np.int64),
         doc_ids=_unpacked(rows, "doc_ids", np.int64),
         origins=_unpacked(rows, "origins", np.int64),
