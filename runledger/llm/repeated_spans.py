@@ -79,13 +79,17 @@ def remove_repeated_spans(
         return shards().cogroup(packed.groupBy("shard"))
 
     def buckets(packed: DataFrame) -> GroupedData:
-        return packed.repartition(tasks, "bucket").groupBy("bucket")
+        # Dealt out in turn, since hashing would give some tasks several times their share.
+        numbered = packed.withColumn("bucket", F.col("bucket").cast("int"))
+        return numbered.repartitionById(tasks, "bucket").groupBy("bucket")
 
     def sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return job.sort_bucket(batches)
 
     # Spark reads each function's signature, in which a bound method's `self` would count.
-    anchors = shards().applyInArrow(lambda rows: job.list_anchors(rows), from_arrow_schema(_ANCHORS))
+    anchors = shards().applyInArrow(
+        lambda rows: job.list_anchors(rows), from_arrow_schema(_ANCHORS)
+    )
     shared = buckets(anchors).applyInArrow(lambda rows: job.shared_anchors(rows), anchors.schema)
     stretches = with_shards(shared).applyInArrow(
         lambda rows, found: job.sort_shard(rows, found), from_arrow_schema(_STRETCHES)
@@ -109,7 +113,9 @@ class _Job:
         """Each distinct anchor of a shard, with the number of its documents there."""
         anchors, documents, _ = _anchor_counts(self._stretches(shard))
         buckets, offsets = _split(anchors)
-        arrays = [binary_column(column.astype(np.uint32), offsets) for column in (anchors, documents)]
+        arrays = [
+            binary_column(column.astype(np.uint32), offsets) for column in (anchors, documents)
+        ]
         shards = np.full(len(buckets), shard["shard"][0].as_py())
         return pa.table([buckets, shards, *arrays], schema=_ANCHORS)
 
@@ -121,7 +127,9 @@ class _Job:
         is_shared = np.bincount(numbers)[numbers] > 1
         totals = np.minimum(np.bincount(numbers, documents), _LOW_MASK).astype(np.uint32)
         offsets = offsets_of(is_shared)[offsets]
-        arrays = [binary_column(column[is_shared], offsets) for column in (anchors, totals[numbers])]
+        arrays = [
+            binary_column(column[is_shared], offsets) for column in (anchors, totals[numbers])
+        ]
         answer = pa.table([bucket["bucket"], bucket["shard"], *arrays], schema=_ANCHORS)
         return answer.filter(np.diff(offsets) > 0)
 
@@ -137,7 +145,8 @@ class _Job:
         is_repeat = local.repeated_windows()
         travels = (totals > 0) & ~is_hot
         travels[is_sorted] &= local.any_window(~is_repeat)
-        hot = stretches.take(is_hot).cut(1).take(~is_repeat[np.repeat(is_hot[is_sorted], local.counts)])
+        is_hot_window = np.repeat(is_hot[is_sorted], local.counts)
+        hot = stretches.take(is_hot).cut(1).take(~is_repeat[is_hot_window])
         hot = self._bucketed(replace(hot, anchors=hot.window_hashes()))
 
         # Settled repeats pass through a bucket of their own, marked by a negative number.
@@ -148,7 +157,11 @@ class _Job:
             "counts": counts.astype(np.uint8).tobytes(),
         }
         return pa.concat_tables(
-            [_pack(stretches.take(travels)), _pack(hot), pa.Table.from_pylist([settled], _STRETCHES)]
+            [
+                _pack(stretches.take(travels)),
+                _pack(hot),
+                pa.Table.from_pylist([settled], _STRETCHES),
+            ]
         )
 
     def sort_bucket(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
