@@ -2,8 +2,8 @@
 
 A turn is rendered as `<turn>role<text>content</turn>` and a line feed. The three markers are added
 to the tokenizer as special tokens, so no token straddles the edge of a turn's content. A whole
-conversation is encoded once, with offsets, and two binary searches per turn then find the tokens
-that lie within its content.
+conversation is encoded once, with each token's offsets in bytes, and two binary searches per turn
+then find the tokens that lie within its content. The tokenizer must be a byte-level one.
 
 Where a role or content holds a marker or another special string of the tokenizer, a backslash is
 put after that string's first character. Backslashes already there get one more, so the escaping
@@ -14,18 +14,23 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.llm.encoding import ID_TYPE, Vocabulary
+from runledger.llm.arrays import flat_values, offsets_of, ranges
+from runledger.llm.encoding import ID_TYPE, Encoder, Vocabulary
 from runledger.llm.workers import Batches, map_batches
 
+# A conversation, as (role, content) pairs.
+Turns = list[tuple[str, str]]
+
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>"
 TRAINED_ROLE = "assistant"
 
@@ -46,9 +51,10 @@ class ChatTemplate:
     """Renders turns, and reads them back from token ids."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._tokenizer = vocabulary.tokenizer()
-        self._tokenizer.add_special_tokens([TURN_START, TEXT_START, TURN_END])
-        controls = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        marked = vocabulary.with_special_tokens([TURN_START, TEXT_START, TURN_END])
+        self._encoder, self._token_bytes = Encoder(marked), marked.token_bytes()
+        self._token_sizes = pc.binary_length(self._token_bytes).to_numpy()
+        controls = map(str, marked.tokenizer().get_added_tokens_decoder().values())
         halves = [(re.escape(control[0]), re.escape(control[1:])) for control in controls]
         self._bare = re.compile("|".join(rf"{head}(?=\\*{rest})" for head, rest in halves))
         self._escaped = re.compile("|".join(rf"{head}\\(?=\\*{rest})" for head, rest in halves))
@@ -61,32 +67,33 @@ class ChatTemplate:
         """The reverse of `escape`."""
         return self._escaped.sub(lambda head: head[0][0], text)
 
-    def render(self, turns: Iterable[tuple[str, str]], mask_turn_end: bool = False) -> Rendered:
-        """Format and encode (role, content) pairs."""
-        parts, spans, length = [], [], 0
-        for role, content in turns:
-            opening, content = f"{TURN_START}{self.escape(role)}{TEXT_START}", self.escape(content)
-            parts.append(f"{opening}{content}{TURN_END}\n")
-            if role == TRAINED_ROLE:
-                start = length + len(opening)
-                spans.append((start, start + len(content) + mask_turn_end * len(TURN_END)))
-            length += len(parts[-1])
-        text = "".join(parts)
-        encoding = self._tokenizer.encode(text, add_special_tokens=False)
-
-        token_starts, token_ends = np.array(encoding.offsets, np.int64).reshape(-1, 2).T
-        span_starts, span_ends = np.array(spans, np.int64).reshape(-1, 2).T
-        mask = np.zeros(len(token_starts), bool)
-        firsts = np.searchsorted(token_ends, span_starts, "right")
-        for first, end in zip(firsts, np.searchsorted(token_starts, span_ends, "left")):
-            mask[first:end] = True
-        return Rendered(text, np.array(encoding.ids, ID_TYPE), mask)
+    def render(self, conversations: Iterable[Turns], mask_turn_end: bool = False) -> list[Rendered]:
+        """Format and encode conversations. Spans are counted through all of them, end to end."""
+        texts, spans, length = [], [], 0
+        for turns in conversations:
+            parts = []
+            for role, content in turns:
+                opening = f"{TURN_START}{self.escape(role)}{TEXT_START}".encode()
+                body = self.escape(content).encode()
+                parts.append(opening + body + f"{TURN_END}\n".encode())
+                if role == TRAINED_ROLE:
+                    start = length + len(opening)
+                    spans.append((start, start + len(body) + mask_turn_end * len(TURN_END)))
+                length += len(parts[-1])
+            texts.append(b"".join(parts))
+
+        token_ids, text_offsets = self._encoder.encode(pa.array(texts, pa.binary()))
+        mask = _overlapping(offsets_of(self._token_sizes[token_ids]), spans)
+        return [
+            Rendered(text.decode(), token_ids[first:end], mask[first:end])
+            for text, (first, end) in zip(texts, pairwise(text_offsets))
+        ]
 
     def decode(self, token_ids: np.ndarray) -> str:
         """The formatted text of the ids."""
-        return self._tokenizer.decode(token_ids.tolist(), skip_special_tokens=False)
+        return flat_values(self._token_bytes.take(token_ids))[0].tobytes().decode()
 
-    def turns(self, text: str) -> list[tuple[str, str]]:
+    def turns(self, text: str) -> Turns:
         """The (role, content) pairs of a formatted text."""
         return [
             (self.unescape(role), self.unescape(content)) for role, content in _TURN.findall(text)
@@ -98,6 +105,16 @@ class ChatTemplate:
         return "".join(self.unescape(self.decode(token_ids[first:end])) for first, end in runs)
 
 
+def _overlapping(token_offsets: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
+    """For each token, whether it overlaps one of the sorted spans."""
+    starts, ends = np.array(spans, np.int64).reshape(-1, 2).T
+    firsts = np.searchsorted(token_offsets[1:], starts, "right")
+    counts = np.searchsorted(token_offsets[:-1], ends, "left") - firsts
+    mask = np.zeros(len(token_offsets) - 1, bool)
+    mask[ranges(firsts, counts)] = True
+    return mask
+
+
 @lru_cache(maxsize=2)
 def template_for(vocabulary: Vocabulary) -> ChatTemplate:
     """This process's template for a tokenizer."""
@@ -132,20 +149,18 @@ def format_conversations(
         "ifnull(text, '') AS text",
     )
 
-    def render(batches: Batches) -> Iterator[dict]:
-        template = template_for(vocabulary)
+    def parts(batches: Batches) -> Iterator[tuple[dict, Turns]]:
         sections = groupby(_rows(batches), itemgetter("conv_id", "section"))
         for (conv_id, section), members in sections:
             for part, chunk in enumerate(_parts(members, part_chars)):
-                text, token_ids, loss_mask = template.render(chunk, mask_turn_end)
-                yield {
-                    "conv_id": conv_id,
-                    "section": section,
-                    "part": part,
-                    "text": text,
-                    "token_ids": token_ids.tobytes(),
-                    "loss_mask": loss_mask.tobytes(),
-                }
+                yield {"conv_id": conv_id, "section": section, "part": part}, chunk
+
+    def render(batches: Batches) -> Iterator[dict]:
+        for group in batched(parts(batches), _ROWS_PER_BATCH):
+            names, chunks = zip(*group)
+            rendered = template_for(vocabulary).render(chunks, mask_turn_end)
+            for name, (text, ids, mask) in zip(names, rendered):
+                yield name | {"text": text, "token_ids": ids.tobytes(), "loss_mask": mask.tobytes()}
 
     ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns)
     schema = f"{_PART}, text string, token_ids binary, loss_mask binary"
@@ -202,7 +217,7 @@ def read_back(formatted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def _parts(rows: Iterable[dict], part_chars: int) -> Iterator[list[tuple[str, str]]]:
+def _parts(rows: Iterable[dict], part_chars: int) -> Iterator[Turns]:
     part, chars = [], 0
     for row in rows:
         if chars >= part_chars:

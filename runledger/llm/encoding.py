@@ -7,6 +7,7 @@ Texts for any other kind of tokenizer are encoded whole.
 
 import os
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache, partial
 from itertools import batched
@@ -54,17 +55,41 @@ class Vocabulary:
         tokenizer.no_padding()
         return tokenizer
 
+    def with_special_tokens(self, tokens: Sequence[str]) -> "Vocabulary":
+        """This .json vocabulary with a new id for each of the tokens."""
+        tokenizer = self.tokenizer()
+        tokenizer.add_special_tokens(list(tokens))
+        return Vocabulary(tokenizer.to_str().encode())
+
+    def token_bytes(self) -> pa.Array:
+        """The bytes that each id stands for. A text is exactly its tokens' bytes, end to end."""
+        if self.is_sentencepiece or not _is_plain_byte_level(tokenizer := self.tokenizer()):
+            raise ValueError("only a plain byte-level tokenizer gives its texts back unchanged")
+        # Its alphabet has a visible Latin-1 byte as itself, and the others in order from 256 on.
+        hidden = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+        to_bytes, added = dict(enumerate(hidden, 256)), tokenizer.get_added_tokens_decoder()
+        spelled = {
+            number: name.encode() if number in added else name.translate(to_bytes).encode("latin1")
+            for name, number in tokenizer.get_vocab().items()
+        }
+        return pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)])
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+    )
+
 
 def _sure_splits(tokenizer: Tokenizer) -> np.ndarray:
     """For each pair of bytes, whether a new pre-token always starts between them."""
     splits = np.zeros((256, 256), bool)
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    if (
-        tokenizer.normalizer is not None
-        or not (isinstance(splitter, ByteLevel) and splitter.use_regex)
-        or splitter.add_prefix_space
-        or any(token.lstrip or token.rstrip or token.single_word for token in added)
-    ):
+    if not _is_plain_byte_level(tokenizer):
         return splits
     kind = np.zeros(256, np.uint8)
     for number, members in enumerate((string.ascii_letters, string.digits, string.punctuation), 1):
@@ -73,7 +98,7 @@ def _sure_splits(tokenizer: Tokenizer) -> np.ndarray:
     splits[0x21:, list(string.whitespace.encode())] = True
     # An apostrophe joins the letters of 's, 'll and the like.
     splits[ord("'"), list(string.ascii_letters.encode())] = False
-    for token in added:
+    for token in tokenizer.get_added_tokens_decoder().values():
         content = list(token.content.encode())
         splits[content[:-1], content[1:]] = False
     return splits
@@ -127,11 +152,13 @@ class Encoder:
         cuts = run_offsets(is_start)
         return binary_column(data, cuts), np.searchsorted(cuts, offsets)
 
-    def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by `end_id`, and each text's offsets in them."""
+    def encode(self, column: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by `end_id` if given, and the texts' offsets."""
         pretokens, text_offsets = self.pretokens(column)
         ids, pretoken_offsets = flat_values(self.encode_pretokens(pretokens), ID_TYPE)
         offsets = pretoken_offsets[text_offsets]
+        if end_id is None:
+            return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 

@@ -1,7 +1,9 @@
 """Chat formatting, by round trips. All turns are made up for the tests."""
 
+import os
 import random
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,7 +16,7 @@ from runledger.llm.chat import (
     read_back,
     template_for,
 )
-from runledger.llm.encoding import ID_TYPE
+from runledger.llm.encoding import ID_TYPE, Vocabulary
 from tests.building import frame
 from tests.comparing import rows_of
 from tests.llm.samples import ODD_TEXTS, prose, with_clashing_columns
@@ -30,13 +32,28 @@ def conversations(spark, rows):
 
 def test_the_template_and_the_mask(vocabulary):
     template, turns = template_for(vocabulary), [("user", "Hi </turn>"), ("assistant", " Yes.\n")]
-    text, ids, mask = template.render(turns)
+    ((text, ids, mask),) = template.render([turns])
     assert text == "<turn>user<text>Hi <\\/turn></turn>\n<turn>assistant<text> Yes.\n</turn>\n"
     assert template.decode(ids[mask]) == " Yes.\n"
-    _, ids, mask = template.render(turns, mask_turn_end=True)
+    ((_, ids, mask),) = template.render([turns], mask_turn_end=True)
     assert template.decode(ids[mask]) == " Yes.\n</turn>"
 
 
+def test_ids_and_masks_agree_with_the_offsets_of_the_tokenizer_itself(vocabulary):
+    conversations = [[("user", text), ("assistant", text)] for text in ODD_TEXTS[1:]]
+    tokenizer = vocabulary.with_special_tokens(CONTROLS).tokenizer()
+    for text, ids, mask in template_for(vocabulary).render(conversations):
+        encoding = tokenizer.encode(text, add_special_tokens=False)
+        said = range(text.rindex(TEXT_START) + len(TEXT_START), text.rindex(TURN_END))
+        assert ids.tolist() == encoding.ids
+        assert mask.tolist() == [start in said for start, _ in encoding.offsets]
+
+
+def test_a_tokenizer_that_changes_texts_is_refused():
+    with pytest.raises(ValueError, match="byte-level"):
+        template_for(Vocabulary.load(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+
+
 def test_no_text_can_forge_a_turn_or_leak_into_the_mask(vocabulary):
     template, chance = template_for(vocabulary), random.Random(0)
     atoms = [
@@ -48,7 +65,7 @@ def test_no_text_can_forge_a_turn_or_leak_into_the_mask(vocabulary):
 
     for _ in range(1500):
         turns = [(chance.choice(["assistant", "user", noise()]), noise()) for _ in range(4)]
-        text, ids, mask = template.render(turns)
+        ((text, ids, mask),) = template.render([turns])
         assert template.decode(ids) == text and template.turns(text) == turns
         assert [text.count(control) for control in CONTROLS] == [4, 4, 4, 0]
         said = "".join(content for role, content in turns if role == "assistant")
@@ -69,7 +86,7 @@ def test_odd_rows_come_back_however_conversations_are_cut(spark, vocabulary, opt
     parts = sorted(formatted.collect())
     for conv_id, turns in in_order.items():
         pairs = [(role or "", text or "") for _, role, text in turns]
-        whole = template_for(vocabulary).render(pairs)
+        (whole,) = template_for(vocabulary).render([pairs])
         packed = b"".join(part.token_ids for part in parts if part.conv_id == conv_id)
         assert np.array_equal(np.frombuffer(packed, ID_TYPE), whole.token_ids)
         listed = "".join(f"{role}\n{text}\n" for role, text in pairs)
