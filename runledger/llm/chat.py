@@ -14,7 +14,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import batched, groupby, pairwise
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -23,10 +23,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from runledger.llm.arrays import flat_values, offsets_of, ranges
 from runledger.llm.encoding import ID_TYPE, Encoder, Vocabulary
 from runledger.llm.workers import Batches, map_batches
+from runledger.sources.scratch import materialize
 
 # A conversation, as (role, content) pairs.
 Turns = list[tuple[str, str]]
@@ -36,6 +39,9 @@ TRAINED_ROLE = "assistant"
 
 _TURN = re.compile(f"{TURN_START}(.*?){TEXT_START}(.*?){TURN_END}\n", re.DOTALL)
 _PART = "conv_id long, section long, part long"
+_SUMMARY = (
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+)
 _ROWS_PER_BATCH = 64
 
 
@@ -130,11 +136,11 @@ def format_conversations(
 ) -> DataFrame:
     """Format the conversations in rows (conv_id, turn, role, text).
 
-    Gives (conv_id, section, part, text, token_ids, loss_mask). Ids are packed as `ID_TYPE`, and the
-    mask has a byte per token. With `mask_turn_end` it also covers the marker that ends an
-    assistant's turn, which teaches a model to stop.
+    Gives (conv_id, section, part, is_whole, text, token_ids, loss_mask). Ids are packed as
+    `ID_TYPE`, and the mask has a byte per token. With `mask_turn_end` it also covers the marker
+    that ends an assistant's turn, which teaches a model to stop.
 
-    A conversation normally gives one row. An outsize one is spread over tasks in sections of
+    A conversation normally gives one whole row. An outsize one is spread over tasks in sections of
     `section_turns` turn numbers, and these are cut between turns into parts of about `part_chars`.
     Put end to end by section and part, the rows are exactly what one row would have been.
 
@@ -148,22 +154,18 @@ def format_conversations(
         "ifnull(role, '') AS role",
         "ifnull(text, '') AS text",
     )
-
-    def parts(batches: Batches) -> Iterator[tuple[dict, Turns]]:
-        sections = groupby(_rows(batches), itemgetter("conv_id", "section"))
-        for (conv_id, section), members in sections:
-            for part, chunk in enumerate(_parts(members, part_chars)):
-                yield {"conv_id": conv_id, "section": section, "part": part}, chunk
+    outsize = rows.where("section > 0").selectExpr("conv_id", "true AS is_spread").distinct()
+    rows = rows.join(materialize(outsize), "conv_id", "left")
 
     def render(batches: Batches) -> Iterator[dict]:
-        for group in batched(parts(batches), _ROWS_PER_BATCH):
+        for group in batched(_parts(_rows(batches), part_chars), _ROWS_PER_BATCH):
             names, chunks = zip(*group)
             rendered = template_for(vocabulary).render(chunks, mask_turn_end)
             for name, (text, ids, mask) in zip(names, rendered):
                 yield name | {"text": text, "token_ids": ids.tobytes(), "loss_mask": mask.tobytes()}
 
     ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns)
-    schema = f"{_PART}, text string, token_ids binary, loss_mask binary"
+    schema = f"{_PART}, is_whole boolean, text string, token_ids binary, loss_mask binary"
     return map_batches(ordered, lambda batches: _batches(render(batches)), schema)
 
 
@@ -172,65 +174,72 @@ def read_back(formatted: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Gives (conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars). The first
     digest covers role, line feed, content and line feed of each turn; the second the masked text.
-    A digest is sequential, so a conversation's decoded parts stream through one task in order.
+    A digest is sequential, so the decoded parts of an outsize conversation stream through one task.
     """
 
     def decode(batches: Batches) -> Iterator[dict]:
         template = template_for(vocabulary)
         for row in _rows(batches):
-            token_ids = np.frombuffer(row.pop("token_ids"), ID_TYPE)
-            loss_text = template.loss_text(token_ids, np.frombuffer(row.pop("loss_mask"), bool))
+            token_ids = np.frombuffer(row["token_ids"], ID_TYPE)
             text = template.decode(token_ids)
-            turns = [f"{role}\n{content}\n" for role, content in template.turns(text)]
-            yield row | {"turns": turns, "loss_text": loss_text, "chars": len(text)}
-
-    def digest(batches: Batches) -> Iterator[dict]:
-        for conv_id, parts in groupby(_rows(batches), itemgetter("conv_id")):
-            turns, loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for part in parts:
-                turns.update("".join(part["turns"]).encode())
-                loss.update(part["loss_text"].encode())
-                n_turns += len(part["turns"])
-                loss_chars += len(part["loss_text"])
-                formatted_chars += part["chars"]
-            yield {
-                "conv_id": conv_id,
-                "n_turns": n_turns,
-                "turns_sha256": turns.hexdigest(),
-                "loss_chars": loss_chars,
-                "loss_sha256": loss.hexdigest(),
-                "formatted_chars": formatted_chars,
+            decoded = {
+                "turns": [f"{role}\n{content}\n" for role, content in template.turns(text)],
+                "loss_text": template.loss_text(token_ids, np.frombuffer(row["loss_mask"], bool)),
+                "chars": len(text),
             }
+            yield row | ({"summary": _summary([decoded])} if row["is_whole"] else decoded)
 
-    key = ["conv_id", "section", "part"]
-    decoded = map_batches(
-        formatted.select(*key, "token_ids", "loss_mask"),
-        lambda batches: _batches(decode(batches)),
-        f"{_PART}, turns array<string>, loss_text string, chars long",
-    )
-    return map_batches(
-        decoded.repartition("conv_id").sortWithinPartitions(*key),
-        lambda batches: _batches(digest(batches)),
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-        "formatted_chars long",
+    def finish(batches: Batches) -> Iterator[dict]:
+        for conv_id, parts in groupby(_rows(batches), itemgetter("conv_id")):
+            first = next(parts)
+            yield {"conv_id": conv_id} | (first["summary"] or _summary(chain([first], parts)))
+
+    of_parts = "turns array<string>, loss_text string, chars long"
+    schema = f"{_PART}, {of_parts}, summary struct<{_SUMMARY}>"
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    rows = map_batches(
+        formatted.drop("text"), lambda batches: _batches(decode(batches), arrow_schema), schema
     )
-
-
-def _parts(rows: Iterable[dict], part_chars: int) -> Iterator[Turns]:
-    part, chars = [], 0
-    for row in rows:
-        if chars >= part_chars:
-            yield part
-            part, chars = [], 0
-        part.append((row["role"], row["text"]))
-        chars += len(TURN_START + TEXT_START + TURN_END) + len(row["role"]) + len(row["text"])
-    yield part
+    rows = rows.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    return map_batches(rows, lambda batches: _batches(finish(batches)), f"conv_id long, {_SUMMARY}")
+
+
+def _summary(parts: Iterable[dict]) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for part in parts:
+        turns.update("".join(part["turns"]).encode())
+        loss.update(part["loss_text"].encode())
+        n_turns += len(part["turns"])
+        loss_chars += len(part["loss_text"])
+        formatted_chars += part["chars"]
+    return {
+        "n_turns": n_turns,
+        "turns_sha256": turns.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": loss.hexdigest(),
+        "formatted_chars": formatted_chars,
+    }
+
+
+def _parts(rows: Iterable[dict], part_chars: int) -> Iterator[tuple[dict, Turns]]:
+    """The sorted rows as parts, each with the columns that name it."""
+    sections = groupby(rows, itemgetter("conv_id", "section", "is_spread"))
+    for (conv_id, section, is_spread), members in sections:
+        name, number, turns, chars = {"conv_id": conv_id, "section": section}, 0, [], 0
+        for row in members:
+            if chars >= part_chars:
+                yield name | {"part": number, "is_whole": False}, turns
+                number, turns, chars = number + 1, [], 0
+            turns.append((row["role"], row["text"]))
+            chars += len(TURN_START + TEXT_START + TURN_END) + len(row["role"]) + len(row["text"])
+        yield name | {"part": number, "is_whole": not (number or is_spread)}, turns
 
 
 def _rows(batches: Batches) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
-def _batches(rows: Iterable[dict]) -> Batches:
-    return (pa.RecordBatch.from_pylist(list(chunk)) for chunk in batched(rows, _ROWS_PER_BATCH))
+def _batches(rows: Iterable[dict], schema: pa.Schema | None = None) -> Batches:
+    for chunk in batched(rows, _ROWS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(chunk), schema)
