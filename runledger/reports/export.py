@@ -23,18 +23,20 @@ def export_report(
     report: Callable[[Registry], DataFrame],
     registry_dir: AnyPath,
     output_dir: AnyPath | None,
+    beside: Callable[[DataFrame], object] = lambda rows: None,
 ) -> DataFrame:
     """Publish a report as CSV under `output_dir/name` and return its rows, in order.
 
     The target is looked at first: a finished export of the same input is not computed again, and
-    one of other input raises FileExistsError at once.
+    one of other input raises FileExistsError at once. `beside` gets the computed rows and writes
+    whatever else belongs to the report, which is published only after that.
     """
     target, source = output_folder(spark, output_dir) / name, fingerprint(spark, registry_dir)
     if published_note(target) == source:
         return (target / _TYPED_COPY).read_parquet().orderBy("_line").drop("_line")
     with ScratchScope(), publishing(target, lambda: source) as staging:
         rows = keep_in_order(report(load_registry(spark, registry_dir)))
-        _write_both(rows, staging)
+        for_each(spark, call, [lambda: _write_both(rows, staging), lambda: beside(rows)])
     return rows
 
 

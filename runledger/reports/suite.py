@@ -56,6 +56,8 @@ def report_suite_export_job(
         target = output / name
         publish_once(target, source, lambda folder: export_csv(REPORTS[name](registry), folder))
         records = import_csv(spark, target)
+        if name == "user_scorecard":
+            export_oversized_storage(registry, records, output, source)
         return records.agg(
             F.lit(name).alias("report_name"),
             F.lit(",".join(records.columns)).alias("header"),
@@ -64,7 +66,6 @@ def report_suite_export_job(
 
     quarantine_unusable_rates(registry, output, source)
     with ScratchScope():
-        export_oversized_storage(registry, output, source)
         if sum(not (output / name).exists() for name in REPORTS) > 1:
             save_scored_runs(registry)
         return union_all(for_each(spark, export, REPORTS))

@@ -12,12 +12,12 @@ from runledger.sources.csv_files import export_csv
 from runledger.sources.location import AnyPath, Location
 from runledger.sources.publish import publish_once
 from runledger.sources.registry import Registry, fingerprint, load_registry
-from runledger.sources.scratch import materialize, output_folder
+from runledger.sources.scratch import output_folder
 
 OVERSIZED = "user_scorecard_oversized"
 
-_SAVED_ACTIVITY = "user_activity"
 _FANOUT_FACTORS = ("runs_triggered", "model_links", "datasets_contributed", "deployment_links")
+_OVERSIZED_COLUMNS = ("user_id", "stored_bytes", *_FANOUT_FACTORS, "total_storage_gb")
 
 
 def user_scorecard(registry: Registry, storage: Literal["fanout", "exact"] = "fanout") -> DataFrame:
@@ -61,24 +61,30 @@ def oversized_storage(registry: Registry) -> DataFrame:
     """The users whose fanned-out storage exceeds decimal(38,3): its parts, and itself as text."""
     factors = {name: F.greatest(name, F.lit(1)) for name in _FANOUT_FACTORS}
     users = _with_activity(registry).where(_storage(_FANOUT_FACTORS).isNull()).withColumns(factors)
-    figure = gibibytes_text("stored_bytes", _FANOUT_FACTORS).alias("total_storage_gb")
-    return users.select("user_id", "stored_bytes", *_FANOUT_FACTORS, figure)
+    figure = gibibytes_text("stored_bytes", _FANOUT_FACTORS)
+    return users.withColumn("total_storage_gb", figure).select(*_OVERSIZED_COLUMNS)
 
 
-def export_oversized_storage(registry: Registry, output: Location, source: str) -> None:
-    """Publish `oversized_storage` as CSV beside the report; normally it has just a header.
+def export_oversized_storage(
+    registry: Registry, report: DataFrame, output: Location, source: str
+) -> None:
+    """Publish `oversized_storage` as CSV beside the computed `report`.
 
-    The users' counts are saved on the way, so that the report itself need not compute them again.
+    Normally that is just a header. The users are counted again only if the report lacks a figure.
     """
-    if not (output / OVERSIZED).exists():
-        registry.derived[_SAVED_ACTIVITY] = materialize(_with_activity(registry))
-    publish_once(output / OVERSIZED, source, lambda to: export_csv(oversized_storage(registry), to))
+
+    def write(folder: Location) -> None:
+        if report.where("total_storage_gb IS NULL").isEmpty():
+            rows = report.limit(0).selectExpr(*(f"'' AS {name}" for name in _OVERSIZED_COLUMNS))
+        else:
+            rows = oversized_storage(registry)
+        export_csv(rows, folder)
+
+    publish_once(output / OVERSIZED, source, write)
 
 
 def _with_activity(registry: Registry) -> DataFrame:
     """The users with their counts. Each child table is reduced to a row per user first."""
-    if _SAVED_ACTIVITY in registry.derived:
-        return registry.derived[_SAVED_ACTIVITY]
     runs = registry.training_run.groupBy("user_id").agg(F.count("*").alias("runs_triggered"))
     artifacts = registry.model_artifact.groupBy("user_id").agg(
         F.count("*").alias("artifacts_uploaded"), wide_total("file_size").alias("stored_bytes")
@@ -109,10 +115,13 @@ def user_scorecard_job(
     output = output_folder(spark, output_dir)
 
     def report(registry: Registry) -> DataFrame:
-        export_oversized_storage(registry, output, fingerprint(spark, registry_dir))
         return user_scorecard(registry).drop("user_id")
 
-    return export_report(spark, "user_scorecard", report, registry_dir, output)
+    def beside(rows: DataFrame) -> None:
+        registry, source = load_registry(spark, registry_dir), fingerprint(spark, registry_dir)
+        export_oversized_storage(registry, rows, output, source)
+
+    return export_report(spark, "user_scorecard", report, registry_dir, output, beside)
 
 
 def user_scorecard_exact_job(spark: SparkSession, registry_dir: AnyPath) -> DataFrame:

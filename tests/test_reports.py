@@ -17,8 +17,16 @@ from runledger.reports.model_leaderboard import model_leaderboard
 from runledger.reports.model_lifecycle import LIFECYCLE_STATUSES, model_lifecycle
 from runledger.reports.monthly_activity import monthly_activity
 from runledger.reports.problem_type_champions import problem_type_champions
-from runledger.reports.user_scorecard import OVERSIZED, oversized_storage, user_scorecard
+from runledger.reports.user_scorecard import (
+    OVERSIZED,
+    export_oversized_storage,
+    oversized_storage,
+    user_scorecard,
+    user_scorecard_job,
+)
 from runledger.reports.version_deltas import version_deltas
+from runledger.sources.csv_files import import_csv
+from runledger.sources.location import Location
 from tests.building import START, experiment, setting, write_registry
 from tests.comparing import rows_of
 
@@ -166,7 +174,7 @@ ORDERS = {
 }
 
 
-def test_storage_beyond_its_column_is_given_in_full(spark, registry_of):
+def test_storage_beyond_its_column_is_given_in_full(spark, registry_of, tmp_path):
     count = 400_000
     registry = registry_of(
         users=[{}, {"user_id": "idle"}],
@@ -180,6 +188,16 @@ def test_storage_beyond_its_column_is_given_in_full(spark, registry_of):
     assert rows_of(oversized_storage(registry)) == [
         ("x", 2**72, *[count] * 4, f"{2**42 * count**4}.000")
     ]
+    export_oversized_storage(registry, user_scorecard(registry), Location(spark, tmp_path), "")
+    written = import_csv(spark, tmp_path / OVERSIZED)
+    assert rows_of(written, "user_id", "total_storage_gb") == [("x", f"{2**42 * count**4}.000")]
+
+
+def test_if_all_storage_figures_fit_only_a_header_stands_beside_them(spark, awkward_dir, tmp_path):
+    user_scorecard_job(spark, awkward_dir, tmp_path)
+    written = import_csv(spark, tmp_path / OVERSIZED)
+    assert written.columns == oversized_storage(load_registry(spark, awkward_dir)).columns
+    assert written.collect() == []
 
 
 def test_an_export_is_looked_for_before_its_report_is_computed(spark, awkward_dir, tmp_path):
