@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.functions.calendar import day_of, midnight_of
+from runledger.functions.calendar import day_of
 from runledger.functions.decimals import (
     SCORE_UNITS,
     mean_score,
@@ -13,7 +13,7 @@ from runledger.functions.decimals import (
     wide_total,
 )
 from runledger.operators.as_of import as_of
-from runledger.operators.joins import lookup
+from runledger.operators.joins import lookup, lookup_few
 from runledger.operators.scan import running_max, running_sum
 from runledger.plans.runs import completed_runs, deployments_by_version
 from runledger.plans.scores import scored_runs
@@ -52,22 +52,32 @@ def deployment_scores_as_of(registry: Registry) -> DataFrame:
 
 
 def _results_over_time(registry: Registry) -> DataFrame:
-    """F1 totals per version and day, or per instant on days when the model has a rollout."""
-    rollout_days = registry.deployment.select(
-        "model_id", day_of("deployed_at").alias("day"), F.lit(True).alias("has_rollout")
+    """F1 totals per version and the moment from which they are known.
+
+    A run's day counts as one result, unless a rollout may fall between its snapshots. Only the
+    snapshots of those days are fetched singly.
+    """
+    snapshots = registry.evaluation_metric.withColumn("day", day_of("recorded_at"))
+    totals = {
+        "snapshots": F.count("*"),
+        "f1_total": score_total("f1_score"),
+        "best_f1": F.max("f1_score"),
+    }
+    sums = [total.alias(name) for name, total in totals.items()]
+    run_days = snapshots.groupBy("run_id", "day").agg(
+        F.min("recorded_at").alias("first_at"), F.max("recorded_at").alias("known_at"), *sums
     )
-    snapshots = registry.evaluation_metric.join(completed_runs(registry), "run_id")
-    snapshots = snapshots.withColumn("day", day_of("recorded_at"))
-    known_at = F.when(F.col("has_rollout"), F.col("recorded_at")).otherwise(midnight_of("day"))
-    return (
-        lookup(snapshots, rollout_days.distinct(), ["model_id", "day"], "left")
-        .groupBy(*VERSION_KEY, known_at.alias("known_at"))
-        .agg(
-            F.count("*").alias("snapshots"),
-            score_total("f1_score").alias("f1_total"),
-            F.max("f1_score").alias("best_f1"),
-        )
+    rollout_days = registry.deployment.groupBy("model_id", day_of("deployed_at").alias("day")).agg(
+        F.min("deployed_at").alias("first_rollout"), F.max("deployed_at").alias("last_rollout")
     )
+    run_days = run_days.join(completed_runs(registry).select("run_id", *VERSION_KEY), "run_id")
+    run_days = materialize(lookup(run_days, rollout_days, ["model_id", "day"], "left"))
+
+    is_cut = F.expr("(first_rollout < known_at AND last_rollout >= first_at) IS TRUE")
+    cut_days = run_days.where(is_cut).select("run_id", "day", *VERSION_KEY)
+    instants = lookup_few(snapshots, cut_days, ["run_id", "day"])
+    instants = instants.groupBy(*VERSION_KEY, F.col("recorded_at").alias("known_at")).agg(*sums)
+    return run_days.where(~is_cut).select(*VERSION_KEY, "known_at", *totals).union(instants)
 
 
 def deployment_ab_significance(registry: Registry) -> DataFrame:

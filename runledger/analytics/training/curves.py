@@ -50,6 +50,7 @@ def early_stopping_points(registry: Registry, patience: int = 3) -> DataFrame:
             "lowest": running_min(F.struct("validation_loss", "snapshot_id", "f1_score")),
             "waiting_since": previous("snapshot_id", patience),
         },
+        only=completed_runs(registry),
     )
     stop_position = F.expr("if(lowest.snapshot_id = waiting_since, position, NULL)")
 
@@ -57,7 +58,7 @@ def early_stopping_points(registry: Registry, patience: int = 3) -> DataFrame:
         value = f"lowest.{column}"
         return F.coalesce(F.min_by(value, stop_position), F.max_by(value, "position"))
 
-    stops = curves.groupBy("run_id").agg(
+    return curves.groupBy("run_id").agg(
         F.count("*").alias("snapshots"),
         F.min_by("snapshot_id", stop_position).alias("stop_snapshot_id"),
         kept("snapshot_id").alias("kept_snapshot_id"),
@@ -65,7 +66,6 @@ def early_stopping_points(registry: Registry, patience: int = 3) -> DataFrame:
         F.max_by("f1_score", "position").alias("final_f1"),
         F.zeroifnull(F.count("*") - F.min(stop_position)).alias("snapshots_after_stop"),
     )
-    return stops.join(completed_runs(registry).select("run_id"), "run_id")
 
 
 def learning_curves_job(spark: SparkSession, registry_dir: AnyPath) -> DataFrame:

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The bitmap of `lookup_few` has at most this many words of 64 bits.
+_BITMAP_WORDS = 1 << 21
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables that have the same columns."""
@@ -24,6 +27,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(restated, list(on), how)
 
 
+def lookup_few(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner `lookup` that few of the rows survive. The keys' types must be the same.
+
+    `table`, which is read twice, may be too long to broadcast. A bitmap of its keys never is, and
+    drops most other rows before they are shuffled. A fuller bitmap only lets more of them through.
+    """
+    if rows.select(*on).dtypes != table.select(*on).dtypes:
+        raise TypeError(f"both tables must have the same types in {', '.join(on)}")
+    place = F.xxhash64(*on)
+    word = F.pmod(place, F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.expr("1L"), F.shiftrightunsigned(place, 58).cast("int"))
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return lookup(rows.join(F.broadcast(bitmap), may_match, "left_semi"), table, on)
+
+
 def with_children(parents: DataFrame, children: DataFrame, on: Sequence[str]) -> DataFrame:
     """A left join in which one parent may have very many children.
 

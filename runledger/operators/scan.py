@@ -172,6 +172,7 @@ def scan(
     order: Sequence[str],
     calculations: Mapping[str, Calculation],
     at_most: int | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Add a column per calculation, over the rows of each group in ascending `order`.
 
@@ -180,14 +181,19 @@ def scan(
     Finding large groups reads `rows` more than once, which is cheap for a stored table. For rows
     that are costly to compute, give an upper bound on their number as `at_most`: they are then
     computed just once, and saved first if they may hold a large group.
+
+    With `only`, a table of keys, all other groups and those with a null key are dropped before the
+    window. That join is on the window's own keys, so the rows are still shuffled just once.
     """
     segmented = None
     if at_most is None or at_most > min_segment_rows(rows.sparkSession):
         rows = rows if at_most is None else materialize(rows)
         segmented = split_large_groups(rows, by, order)
     if segmented is not None:
-        scanned = _scan_segments(segmented, by, order, calculations)
+        scanned = _scan_segments(segmented, by, order, calculations, only)
         return scanned.select(*rows.columns, *calculations)
+    if only is not None:
+        rows = rows.join(only, list(by), "left_semi").select(*rows.columns)
     window = Window.partitionBy(*by).orderBy(*order)
     return rows.withColumns({name: c.within(window) for name, c in calculations.items()})
 
@@ -197,12 +203,18 @@ def _scan_segments(
     by: Sequence[str],
     order: Sequence[str],
     calculations: Mapping[str, Calculation],
+    only: DataFrame | None,
 ) -> DataFrame:
+    # One row per segment, and their number is bounded by the number of shuffle partitions.
+    carries = _carries(segmented, calculations)
+    if only is not None:
+        carries = materialize(carries)
+        cut = carries.select(*(F.col(GROUP)[key].alias(key) for key in by), SEGMENT)
+        wanted = only.select(*by).join(F.broadcast(cut), list(by), "left").fillna({SEGMENT: 0})
+        segmented = segmented.join(wanted, [*by, SEGMENT], "left_semi")
     window = Window.partitionBy(*by, SEGMENT).orderBy(*order)
     local = segmented.withColumns({name: c.within(window) for name, c in calculations.items()})
     types = dict(local.dtypes)
-    # One row per segment, and their number is bounded by the number of shuffle partitions.
-    carries = F.broadcast(_carries(segmented, calculations))
     carried = F.col("_carried")
 
     def result(name: str) -> Column:
@@ -211,7 +223,7 @@ def _scan_segments(
 
     # The group is stated anew so that its struct does not have to pass through the shuffle.
     keyed = local.withColumn(GROUP, F.when(F.col(IS_SPLIT), group_of(by)))
-    joined = keyed.join(carries, [GROUP, SEGMENT], "left")
+    joined = keyed.join(F.broadcast(carries), [GROUP, SEGMENT], "left")
     return joined.withColumns({name: result(name) for name in calculations})
 
 

@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from runledger import load_registry
+from runledger.analytics.training.curves import early_stopping_points
 from runledger.analytics.training.run_summary import run_summary
 from runledger.catalog import jobs, writes_files
 from runledger.integrity.row_checks import check_enums, check_ranges
-from runledger.operators.joins import lookup
+from runledger.operators.joins import lookup, lookup_few
+from runledger.operators.segments import MIN_ROWS_SETTING
 from runledger.plans.scores import run_scores
 from runledger.reports.category_statistics import category_statistics
 from runledger.reports.model_lifecycle import latest_deployments
@@ -46,6 +48,28 @@ def test_a_lookup_splits_a_hot_key_that_a_plain_join_leaves_whole(spark, configu
         assert ("skew=true" in plan_of(joined)) == is_split
 
 
+def test_a_lookup_of_few_rows_drops_the_others_before_the_shuffle(spark, configure, plan_of):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(20_000).selectExpr("id", "nullif(id % 5000, 0) AS key")
+    table = spark.range(0, 5000, 100).selectExpr("nullif(id, 0) AS key", "-id AS value")
+
+    found = lookup_few(rows, table, ["key"])
+
+    plan = plan_of(found)
+    assert plan.index("SortMergeJoin") < plan.index("Exchange") < plan.index("BroadcastHashJoin")
+    assert sorted(found.collect()) == sorted(rows.join(table, "key").collect())
+    with pytest.raises(TypeError):
+        lookup_few(rows, table.selectExpr("int(key) AS key"), ["key"])
+
+
+@pytest.mark.parametrize("segment_rows", [3, 1_000_000])
+def test_early_stopping_windows_completed_runs_only(registry, configure, plan_of, segment_rows):
+    configure(MIN_ROWS_SETTING, segment_rows)
+    above_the_join, join, _ = plan_of(early_stopping_points(registry)).partition("LeftSemi")
+    assert join and "Window" in above_the_join
+    assert "Exchange" not in above_the_join.rpartition("Window")[2]
+
+
 def test_final_scores_need_no_sort_and_read_only_what_is_used(registry, plan_of):
     plan = plan_of(run_scores(registry.evaluation_metric).select("run_id", "final_f1"), "formatted")
     assert "Sort" not in plan

@@ -60,6 +60,14 @@ def test_every_calculation_matches_a_loop(rows):
     assert_same_rows(rows_of(window.scan(rows, ["key"], ["step"], calculations)), expected)
 
 
+@pytest.mark.parametrize("keys", [["hot", "hot", "cold7", "unknown"], ["cold7", "cold8", None]])
+def test_only_the_listed_groups_are_scanned(spark, rows, keys):
+    only = frame(spark, [(key,) for key in keys], "key string")
+    expected = [(key, n) for key in {*keys} - {None} for n, _ in enumerate(values_of(key), 1)]
+    found = window.scan(rows, ["key"], ["step"], {"position": window.position()}, only=only)
+    assert_same_rows(rows_of(found, "key", "position"), expected)
+
+
 def test_the_nearest_known_values_are_found_across_empty_segments(rows):
     sparse = rows.selectExpr("key", "step", "if(value = 8, step, NULL) AS mark")
     sides = {"before": window.last_before("mark"), "after": window.first_after("mark")}
