@@ -21,16 +21,18 @@ from pyspark.sql import functions as F
 
 from runledger.llm.arrays import binary_column, changes, offsets_of, ranges, run_offsets
 from runledger.llm.corpus import bounded_sample
-from runledger.llm.routing import Router
+from runledger.llm.routing import NestedRouter, Router
 from runledger.llm.workers import Batches, map_batches
 from runledger.operators.top import top_per_group
 from runledger.session import shuffle_partitions
 from runledger.sources.scratch import materialize
 
 BLOCK_ROWS = 8192
+SAMPLE_SIZE = 8192
 
 _MATCHES = "query_id long, vec_id long, score double"
 _QUERIES_AT_ONCE = 256
+_RANKS_AT_ONCE = 1 << 21
 _SAMPLES_PER_CELL = 32
 
 
@@ -39,12 +41,12 @@ class VectorIndex:
     """All usable rows as (vec_id, embedding, cell), with the router and the size of each cell."""
 
     rows: DataFrame
-    router: Router
+    router: NestedRouter
     cell_sizes: np.ndarray
 
     @property
     def dimensions(self) -> int:
-        return len(self.router.weights)
+        return len(self.router.outer.weights)
 
 
 def _usable(rows: DataFrame, dimensions: int | None = None) -> DataFrame:
@@ -64,28 +66,66 @@ def _cell_counts(rows: DataFrame, cells: int) -> np.ndarray:
     return np.array([counts.get(cell, 0) for cell in range(cells)])
 
 
-def build_index(embeddings: DataFrame, sample_size: int = 8192) -> VectorIndex | None:
+def _slices(batches: Batches, size: int) -> Batches:
+    return (batch.slice(first, size) for batch in batches for first in range(0, len(batch), size))
+
+
+def build_index(embeddings: DataFrame, sample_size: int = SAMPLE_SIZE) -> VectorIndex | None:
     """Index every usable row of (vec_id, embedding); None if there is none.
 
-    The router is fitted on at most `sample_size` rows. There are about a quarter as many cells as
-    the square root of the number of rows, and at most one for every 32 rows of the sample.
+    There are about a quarter as many cells as the square root of the number of rows. A router is
+    fitted on at most `sample_size` rows, and has at most one cell for every 32 of them. Two levels
+    of routers thus reach 65,536 cells by default, which is that number for 69 billion rows.
     """
     lengths = _usable(embeddings).groupBy(F.size("embedding").alias("size")).count()
     commonest = lengths.orderBy(F.desc("count"), "size").first()
     if commonest is None:
         return None
-    rows = _usable(embeddings, commonest["size"])
+    dimensions, count = commonest
+    rows = _usable(embeddings, dimensions)
     sample = _matrix(bounded_sample(rows, sample_size, "vec_id"))
-    cells = min(math.sqrt(commonest["count"]) / 4, len(sample) / _SAMPLES_PER_CELL)
-    router = Router.fit(sample, max(round(math.log2(cells)), 0))
+    wanted, supported = (
+        max(round(math.log2(cells)), 0)
+        for cells in (math.sqrt(count) / 4, len(sample) / _SAMPLES_PER_CELL)
+    )
+    outer = Router.fit(sample, min(wanted, supported))
+    router = NestedRouter(outer, (Router.indifferent(dimensions, 0),) * outer.cells)
+    if (levels := min(wanted - supported, supported)) > 0:
+        drawn = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(count)) < sample_size * outer.cells)
+        inner = _fit_regions(_housed(drawn, router), outer, levels, sample_size)
+        router = NestedRouter(outer, inner)
+
+    indexed = materialize(_housed(rows, router))
+    return VectorIndex(indexed, router, _cell_counts(indexed, router.cells))
+
 
+def _housed(rows: DataFrame, router: NestedRouter) -> DataFrame:
     def assign(batches: Batches) -> Batches:
         for batch in batches:
-            cell = router.logits(_matrix(batch)).argmax(axis=1)
-            yield batch.append_column("cell", pa.array(cell, pa.int32()))
+            yield batch.append_column("cell", pa.array(router.homes(_matrix(batch)), pa.int32()))
 
-    indexed = materialize(map_batches(rows, assign, f"{rows.schema.toDDL()}, cell int"))
-    return VectorIndex(indexed, router, _cell_counts(indexed, router.cells))
+    return map_batches(rows, assign, f"{rows.schema.toDDL()}, cell int")
+
+
+def _fit_regions(
+    rows: DataFrame, outer: Router, levels: int, sample_size: int
+) -> tuple[Router, ...]:
+    """A router for each `cell` of the outer one, each fitted in a task on a sample of its rows."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        router = Router.fit(_matrix(sample.sort_by("vec_id")), levels)
+        packed = np.vstack([router.weights, router.bias]).astype(np.float32).tobytes()
+        return pa.table({"cell": sample["cell"][:1], "router": [packed]})
+
+    dimensions = len(outer.weights)
+    spread = rows.repartition(outer.cells, "cell")
+    samples = top_per_group(spread, ["cell"], [F.hash("vec_id"), "vec_id"], sample_size)
+    fitted = samples.groupBy("cell").applyInArrow(fit, "cell int, router binary")
+    routers = [Router.indifferent(dimensions, levels)] * outer.cells
+    for region, packed in fitted.collect():
+        values = np.frombuffer(packed, np.float32).reshape(dimensions + 1, -1)
+        routers[region] = Router(values[:-1], values[-1])
+    return tuple(routers)
 
 
 def recall_by_probes(
@@ -100,11 +140,9 @@ def recall_by_probes(
     shared = queries.sparkSession.sparkContext.broadcast(sample)
 
     def compare(batches: Batches) -> Batches:
-        for batch in batches:
-            for first in range(0, len(batch), BLOCK_ROWS):
-                block = batch.slice(first, BLOCK_ROWS)
-                for matches, rows in _best_matches(shared.value, block, k):
-                    yield matches.append_column("cell", block["cell"].take(rows))
+        for block in _slices(batches, BLOCK_ROWS):
+            for matches, rows in _best_matches(shared.value, block, k):
+                yield matches.append_column("cell", block["cell"].take(rows))
 
     truth = _leaders(map_batches(index.rows, compare, f"{_MATCHES}, cell int"), k).toArrow()
     if not len(truth):
@@ -127,7 +165,7 @@ def search(
     router, cell_sizes = index.router, index.cell_sizes
 
     def route(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in _slices(batches, _RANKS_AT_ONCE // router.cells + 1):
             ranking = router.ranking(_matrix(batch))
             rows_before = np.cumsum(cell_sizes[ranking], axis=1) - cell_sizes[ranking]
             is_probed = (np.arange(router.cells) < probes) | (rows_before <= k)
@@ -142,7 +180,8 @@ def search(
     probing = routed.select("vec_id", "embedding", F.explode("cells").alias("cell"))
 
     def blocks(sizes: np.ndarray) -> Column:
-        return F.get(F.lit((sizes // block_rows + 1).tolist()), "cell")
+        listed = F.lit(",".join(map(str, sizes // block_rows + 1)))
+        return F.get(F.split(listed, ",").cast("array<int>"), "cell")
 
     def one(count: Column) -> Column:
         return F.pmod(F.xxhash64("vec_id"), count).cast("int")
@@ -164,10 +203,14 @@ def search(
 
 
 def nearest_neighbours(
-    embeddings: DataFrame, queries: DataFrame, k: int = 20, target_recall: float = 0.95
+    embeddings: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    target_recall: float = 0.95,
+    sample_size: int = SAMPLE_SIZE,
 ) -> DataFrame:
     """Build an index and `search` it, with the fewest probes that reach `target_recall`."""
-    index = build_index(embeddings)
+    index = build_index(embeddings, sample_size)
     if index is None:
         nothing = embeddings.sparkSession.range(0)
         return nothing.selectExpr("id AS query_id", "0 AS rank", "id AS vec_id", "0D AS score")

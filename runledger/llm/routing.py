@@ -2,7 +2,8 @@
 
 The neighbour graph of a sample is cut into equal parts with few edges between them. A softmax
 classifier then learns from the sample where a vector's neighbours lie, which extends the partition
-to all vectors and tells a query which parts are the most promising.
+to all vectors and tells a query which parts are the most promising. One sample supports only so many
+parts, so for more, each part is cut again by a classifier with a sample of its own.
 """
 
 from dataclasses import dataclass
@@ -100,14 +101,46 @@ class Router:
         slopes = whitening @ weights[:-1]
         return cls(slopes, weights[-1] - centre @ slopes)
 
+    @classmethod
+    def indifferent(cls, dimensions: int, levels: int) -> "Router":
+        """A router to which all of its 2**levels cells are equally probable."""
+        return cls(np.zeros((dimensions, 1 << levels)), np.zeros(1 << levels))
+
     @property
     def cells(self) -> int:
         return len(self.bias)
 
-    def logits(self, vectors: np.ndarray) -> np.ndarray:
-        """A row per vector, in which a more probable cell has a higher value."""
-        return directions(vectors).astype(np.float64) @ self.weights + self.bias
+    def log_chances(self, points: np.ndarray) -> np.ndarray:
+        """A row for each of the `directions`, with the logarithm of each cell's probability."""
+        logits = points.astype(np.float64) @ self.weights + self.bias
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+
+@dataclass(frozen=True)
+class NestedRouter:
+    """A router to regions, and for each region a router to its own, equally many cells."""
+
+    outer: Router
+    inner: tuple[Router, ...]
+
+    @property
+    def cells(self) -> int:
+        return self.outer.cells * self.inner[0].cells
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's most probable cell within its most probable region."""
+        points = directions(vectors)
+        regions = self.outer.log_chances(points).argmax(axis=1)
+        cells = regions * self.inner[0].cells
+        for region in np.unique(regions):
+            is_inside = regions == region
+            cells[is_inside] += self.inner[region].log_chances(points[is_inside]).argmax(axis=1)
+        return cells
 
     def ranking(self, vectors: np.ndarray) -> np.ndarray:
         """A row per vector with all cells, the most probable first."""
-        return np.argsort(-self.logits(vectors), axis=1, kind="stable")
+        points = directions(vectors)
+        within = np.stack([router.log_chances(points) for router in self.inner], axis=1)
+        overall = within + self.outer.log_chances(points)[:, :, None]
+        return np.argsort(-overall.reshape(len(points), self.cells), axis=1, kind="stable")

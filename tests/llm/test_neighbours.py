@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from runledger.llm.neighbours import build_index, nearest_neighbours, recall_by_probes, search
-from runledger.llm.routing import balanced_partition, directions, neighbour_graph
+from runledger.llm.routing import Router, balanced_partition, directions, neighbour_graph
 from tests.building import frame
 from tests.comparing import rows_of
 from tests.llm.samples import with_clashing_columns
@@ -55,6 +55,24 @@ def test_on_clustered_vectors_a_few_cells_are_enough(spark):
     assert reached == pytest.approx(recall_by_probes(index, queries, 10)[2]) and reached > 0.9
 
 
+def test_rows_beyond_what_one_sample_supports_get_a_second_level_of_cells(spark):
+    vectors = clustered(16_000)
+    vectors[::3] = vectors[0]
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    index, queries = build_index(rows, sample_size=256), rows.where("vec_id % 101 = 0")
+    assert index.cell_sizes.sum() == 16_000
+    assert (index.router.outer.cells, index.router.cells) == (8, 32)
+    assert np.count_nonzero(index.cell_sizes) > 16
+    found = rows_of(search(index, queries, 10, 6))
+    assert recall(found, exact_neighbours(vectors, range(0, 16_000, 101), 10)) > 0.9
+
+
+@pytest.mark.parametrize("sample", [clustered(1), clustered(3), np.ones((50, 16))])
+def test_a_region_with_too_few_different_vectors_still_gets_a_router(sample):
+    chances = np.exp(Router.fit(sample, 3).log_chances(directions(clustered(5))))
+    assert chances.shape == (5, 8) and chances.sum(axis=1) == pytest.approx(1)
+
+
 def test_recall_holds_for_shapeless_vectors_of_very_different_lengths(spark):
     random = np.random.default_rng(1)
     vectors = (random.normal(size=(3000, 32)) * random.lognormal(size=(3000, 1))).astype(np.float32)
