@@ -9,19 +9,15 @@ from runledger.operators.joins import lookup
 from runledger.operators.scan import group_sum, running_sum, scan
 
 
-def with_score_rank(
-    rows: DataFrame, score: str, name: str, by: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
+def with_score_rank(rows: DataFrame, score: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add 1 plus the number of rows with a higher score, in the group or in the whole table.
 
-    A row counts `weight` times if that column is given. `rows` is read twice.
-
     A decimal(5,4) score has at most 199,999 values. So, however many rows a group has, its counts
-    per score fit in one task, and those of the whole table in a broadcast.
+    per score fit in one task, and those of the whole table in a broadcast. `rows` is read twice.
     """
     if dict(rows.dtypes)[score] != "decimal(5,4)":
         raise TypeError(f"{score} must be a decimal(5,4) for its distinct values to be bounded")
-    counts = rows.groupBy(*by, score).agg(F.sum(weight or F.lit(1)).alias("count"))
+    counts = rows.groupBy(*by, score).count()
     downwards = Window.partitionBy(*by).orderBy(F.desc(score))
     rank = F.sum("count").over(downwards) - F.col("count") + 1
     ranks = counts.select(*by, score, rank.alias(name))

@@ -1,35 +1,25 @@
 """Models ranked by the best F1 score they ever reached."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from runledger.operators.joins import lookup
+from runledger.operators.joins import lookup_few
 from runledger.operators.ranks import with_score_rank
-from runledger.plans.runs import completed_runs, with_algorithm, with_model
+from runledger.operators.top import top_with_ties
+from runledger.plans.runs import with_algorithm, with_model
+from runledger.plans.scores import scored_runs
 from runledger.reports.export import export_report
 from runledger.sources.location import AnyPath
 from runledger.sources.registry import Registry
 from runledger.sources.scratch import materialize
 
-SNAPSHOT_BLOCK_BITS = 16
-
 
 def model_leaderboard(registry: Registry) -> DataFrame:
     """Every snapshot of a completed run that ties for its model's highest F1, in rank order.
 
     All four scores come from that one snapshot. Equal scores share a rank and leave a gap.
     """
-    contenders = materialize(_contenders(registry))
-    # Ranks are settled on one row per model, before its possibly very many ties are joined back.
-    peaks = (
-        contenders.groupBy("model_id", "best_f1")
-        .count()
-        .groupBy("model_id")
-        .agg(F.max("best_f1").alias("best_f1"), F.max_by("count", "best_f1").alias("ties"))
-    )
-    ranked = with_score_rank(with_model(peaks, registry), "best_f1", "global_rank", weight="ties")
     return (
-        lookup(contenders, ranked, ["model_id", "best_f1"])
+        with_score_rank(materialize(_peak_snapshots(registry)), "best_f1", "global_rank")
         .orderBy("global_rank", "model_name", "tie_break")
         .select(
             "model_name",
@@ -46,17 +36,14 @@ def model_leaderboard(registry: Registry) -> DataFrame:
     )
 
 
-def _contenders(registry: Registry) -> DataFrame:
-    """The snapshots that lead their own run: about one per run, found in a single scan."""
-    # A run whose F1 never changes ties on every snapshot, so long runs are taken in blocks.
-    block = F.shiftright("snapshot_id", SNAPSHOT_BLOCK_BITS)
-    standing = F.rank().over(Window.partitionBy("run_id", block).orderBy(F.desc("f1_score")))
-    leaders = registry.evaluation_metric.withColumn("standing", standing).where("standing = 1")
-    runs = with_algorithm(completed_runs(registry), registry)
-    return lookup(leaders, runs, ["run_id"]).selectExpr(
-        "model_id",
-        "version_no AS best_version",
-        "algorithm AS best_algorithm",
+def _peak_snapshots(registry: Registry) -> DataFrame:
+    """An aggregate finds each model's leading runs, and only their tying snapshots are fetched."""
+    runs = with_algorithm(scored_runs(registry), registry).selectExpr(
+        "model_id", "run_id", "version_no AS best_version", "algorithm AS best_algorithm", "best_f1"
+    )
+    leaders = with_model(top_with_ties(runs, ["model_id"], "best_f1"), registry)
+    snapshots = registry.evaluation_metric.selectExpr(
+        "run_id",
         "f1_score AS best_f1",
         "accuracy AS best_accuracy",
         "precision_score AS best_precision",
@@ -64,6 +51,7 @@ def _contenders(registry: Registry) -> DataFrame:
         # Lets the final sort spread even identical rows over many tasks.
         "hash(run_id, snapshot_id) AS tie_break",
     )
+    return lookup_few(snapshots, leaders, ["run_id", "best_f1"])
 
 
 def model_leaderboard_job(

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from runledger import load_registry
+from runledger.analytics.deployments.evidence import deployment_scores_as_of
 from runledger.analytics.training.failures import failure_spike_days
 from runledger.reports import suite
 from runledger.reports.category_statistics import category_statistics
@@ -174,6 +175,23 @@ ORDERS = {
 }
 
 
+def test_a_rollout_knows_the_snapshots_up_to_its_very_instant(registry_of):
+    midnight = START.replace(hour=0, minute=0)
+    snapshot_hours, rollout_hours = [2, 4, 6, 26], [1, 2, 3, 6, 7, 26]
+    tables = experiment(*((str(h), str(h), "v", [0.1, 0.2, 0.3, 0.4]) for h in rollout_hours))
+    for row in tables["evaluation_metric"]:
+        row["recorded_at"] = midnight + timedelta(hours=snapshot_hours[row["snapshot_id"] - 1])
+    rollouts = [
+        {"deployment_id": str(h), "model_id": str(h), "version_number": "v"}
+        | {"deployed_at": midnight + timedelta(hours=h)}
+        for h in rollout_hours
+    ]
+    known = deployment_scores_as_of(registry_of(**tables, deployment=rollouts))
+    assert dict(rows_of(known, "deployment_id", "version_snapshots")) == {
+        "1": 0, "2": 1, "3": 1, "6": 3, "7": 3, "26": 4
+    }
+
+
 def test_storage_beyond_its_column_is_given_in_full(spark, registry_of, tmp_path):
     count = 400_000
     registry = registry_of(
