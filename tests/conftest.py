@@ -1,6 +1,7 @@
 """Fixtures that all tests share."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -60,6 +61,33 @@ def registry_of(spark, tmp_path_factory):
     return build
 
 
+@pytest.fixture
+def with_shuffled_rows(spark, tmp_path_factory):
+    """Calls a function, and gives its result and the rows that Spark's event log saw shuffled."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+
+    def call(function, *arguments):
+        folder = tmp_path_factory.mktemp("events")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.addSparkListener(log)
+        try:
+            result = function(*arguments)
+            context.listenerBus().waitUntilEmpty(60_000)
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        counts = re.findall(rb'"Shuffle Records Written":(\d+)', (folder / "log").read_bytes())
+        return result, sum(map(int, counts))
+
+    return call
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of one test."""

@@ -8,7 +8,7 @@ from runledger.analytics.training.curves import early_stopping_points
 from runledger.analytics.training.run_summary import run_summary
 from runledger.catalog import jobs, writes_files
 from runledger.integrity.row_checks import check_enums, check_ranges
-from runledger.operators.joins import lookup, lookup_few
+from runledger.operators.joins import lookup, lookup_few, sift
 from runledger.operators.segments import MIN_ROWS_SETTING
 from runledger.plans.scores import run_scores
 from runledger.reports.category_statistics import category_statistics
@@ -62,6 +62,18 @@ def test_a_lookup_of_few_rows_drops_the_others_before_the_shuffle(spark, configu
         lookup_few(rows, table.selectExpr("int(key) AS key"), ["key"])
 
 
+def test_sifting_keeps_every_match_even_with_a_crowded_bitmap(spark, monkeypatch):
+    monkeypatch.setattr("runledger.operators.joins._BITMAP_WORDS", 4)
+    rows = spark.range(2000).selectExpr("id", "nullif(id % 500, 0) AS parent")
+    keys = spark.range(0, 500, 10)
+
+    near, far = (part.collect() for part in sift(rows, keys, "id - 1", "parent"))
+
+    matches = {row for row in near + far if {row.id - 1, row.parent} & set(range(0, 500, 10))}
+    assert sorted(near + far) == rows.collect()
+    assert far and matches < set(near)
+
+
 @pytest.mark.parametrize("segment_rows", [3, 1_000_000])
 def test_early_stopping_windows_completed_runs_only(registry, configure, plan_of, segment_rows):
     configure(MIN_ROWS_SETTING, segment_rows)

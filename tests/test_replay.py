@@ -99,6 +99,38 @@ def test_the_next_registry_equals_a_serial_replay(spark, awkward, tmp_path):
     )
 
 
+def test_rows_that_no_write_reaches_are_never_shuffled(
+    spark, tmp_path, configure, monkeypatch, with_shuffled_rows
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("runledger.writes.replay._PASSES_PER_SAVE", 2, raising=False)
+    writes = feed(
+        *(write[:3] for write in entangled_writes()[:7]),
+        ("delete", "evaluation_metric", {"run_id": "long", "snapshot_id": "7"}),
+        ("delete", "training_run", {"run_id": "short"}),
+        ("delete", "deployment", {"deployment_id": "x"}),
+    )
+    tables = experiment(("long", "x", "x", [0.5] * 20_000), ("short", "x", "x", [0.5]))
+    rollouts = [{}, {"deployment_id": "rival", "compared_with": "x"}]
+    write_registry(tmp_path / "in", **tables, deployment=rollouts, catalog_write=writes)
+
+    log, shuffled = with_shuffled_rows(apply_write_feed_job, spark, tmp_path / "in", tmp_path)
+
+    assert sorted(rows_of(log, "write_id", "row_key", "action")) == [
+        *((number, uuid_of(7, number), "inserted") for number in range(4)),
+        *((number, None, "refused") for number in range(4, 7)),
+        (7, "long|7", "deleted"),
+        (8, "short", "deleted"),
+        (8, "short|1", "deleted"),
+        (9, "rival", "unlinked"),
+        (9, "x", "deleted"),
+    ]
+    published = load_registry(spark, tmp_path / "next_registry")
+    assert published.evaluation_metric.count() == 19_999
+    assert rows_of(published.deployment, "deployment_id", "compared_with") == [("rival", None)]
+    assert 0 < shuffled < 2_000
+
+
 def catalog_verdicts(tables):
     rows = brute_force.unfolded(tables)
     held = {
