@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.operators.joins import lookup
-from runledger.sources.scratch import LoopState
+from runledger.operators.segments import min_segment_rows
+from runledger.session import shuffle_partitions
+from runledger.sources.scratch import LoopState, materialize
 
 _SMALLEST_TOLERANCE = 1e-10
+_LINKS_PER_TASK = 50_000
+_SLICE = ["other", "slice"]
 
 
 def solve_dominant(equations: DataFrame, couplings: DataFrame, relative_error: float) -> DataFrame:
@@ -17,31 +21,61 @@ def solve_dominant(equations: DataFrame, couplings: DataFrame, relative_error: f
     then further off than the largest residual, and the passes end once that is within
     `relative_error` of every value. The recurrences are those of Chronopoulos and Gear (1989),
     scaled by the diagonal; they need one join and one saved table per pass.
+
+    The passes are many, so they move only numbers: nodes go by an id, and the couplings are
+    partitioned once and cached. Those of a node that has very many are cut into slices.
     """
+    spark = equations.sparkSession
+    slices = F.ceil(F.count("*") / min_segment_rows(spark)).cast("int").alias("slices")
+    sliced = couplings.groupBy(F.col("other").alias("node")).agg(slices)
+    nodes = equations.join(sliced, "node", "left")
+    # Saved, because a task that is run again could number its rows differently.
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
+    links = lookup(couplings, nodes.select("node", "id"), ["node"]).select("id", "other", "weight")
+    links = lookup(links, nodes.selectExpr("node AS other", "id AS other_id", "slices"), ["other"])
+    links = materialize(
+        links.selectExpr(
+            "id", "other_id AS other", "int(pmod(xxhash64(id), slices)) AS slice", "weight"
+        )
+    )
+    # A single partition counts as not partitioned, and would be shuffled for every join.
+    tasks = max(2, min(shuffle_partitions(spark), links.count() // _LINKS_PER_TASK))
+    links = links.repartition(tasks, *_SLICE).sortWithinPartitions(*_SLICE).persist()
+    try:
+        # Spark relies on a cached table's partitioning only once the cache is filled.
+        links.count()
+        values = _iterate(nodes, links, relative_error)
+    finally:
+        links.unpersist()
+    return nodes.join(values, "id").select("node", "value")
+
+
+def _with_image(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add `image`, the left side of each equation with `scaled` put in for the values."""
+    offers = rows.selectExpr("id AS other", "explode(sequence(0, slices - 1)) AS slice", "scaled")
+    pulls = links.join(offers, _SLICE).groupBy("id").agg(F.expr("sum(weight * scaled) AS pull"))
+    return rows.join(pulls, "id", "left").selectExpr(
+        *rows.columns, "diagonal * scaled + zeroifnull(pull) AS image"
+    )
+
+
+def _iterate(nodes: DataFrame, links: DataFrame, relative_error: float) -> DataFrame:
     state, step, last_energy = LoopState(), None, None
-    rows = equations.selectExpr(
-        "node",
-        "diagonal",
-        "0D AS value",
-        "double(total) AS residual",
-        "0D AS way",
-        "0D AS way_image",
+    constants = ["id", "slices", "diagonal"]
+    rows = nodes.selectExpr(
+        *constants, "0D AS value", "double(total) AS residual", "0D AS way", "0D AS way_image"
     )
     while True:
         rows = rows.withColumn("scaled", F.col("residual") / F.col("diagonal"))
-        pulls = lookup(couplings, rows.selectExpr("node AS other", "scaled"), ["other"])
-        pulls = pulls.groupBy("node").agg(F.expr("sum(weight * scaled) AS pull"))
         rows, sums = state.save_and_measure(
-            rows.join(pulls, "node", "left").selectExpr(
-                *rows.columns, "diagonal * scaled + zeroifnull(pull) AS image"
-            ),
+            _with_image(rows, links),
             energy=F.expr("sum(residual * scaled)"),
             curvature=F.expr("sum(image * scaled)"),
             worst=F.expr("zeroifnull(max(abs(residual)))"),
             least=F.expr("zeroifnull(min(abs(value)))"),
         )
         if sums["worst"] <= max(relative_error * sums["least"], _SMALLEST_TOLERANCE):
-            return rows.select("node", "value")
+            return rows.select("id", "value")
 
         energy, curvature = sums["energy"], sums["curvature"]
         turn = energy / last_energy if step else 0.0
@@ -50,8 +84,7 @@ def solve_dominant(equations: DataFrame, couplings: DataFrame, relative_error: f
         way = F.col("scaled") + turn * F.col("way")
         way_image = F.col("image") + turn * F.col("way_image")
         rows = rows.select(
-            "node",
-            "diagonal",
+            *constants,
             (F.col("value") + step * way).alias("value"),
             (F.col("residual") - step * way_image).alias("residual"),
             way.alias("way"),
