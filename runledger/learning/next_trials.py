@@ -13,7 +13,7 @@ from runledger.learning.setting_effects import (
     run_levels,
     run_outcomes,
 )
-from runledger.operators.joins import lookup
+from runledger.operators.joins import lookup, lookup_few
 from runledger.operators.scan import position, scan
 from runledger.operators.top import first_per_group, top_per_group
 from runledger.sources.location import AnyPath
@@ -30,6 +30,7 @@ FAILURE_COST = 0.02
 SEED_NAMES = "(?i)(^|[^a-z])(seed|random.?state)$"
 
 _MODEL = ["model_id", "algorithm"]
+_MODEL_PARAMETER = ["model_id", *PARAMETER]
 
 
 def next_trial_suggestions(registry: Registry, count: int = 3) -> DataFrame:
@@ -53,13 +54,13 @@ def next_trial_suggestions(registry: Registry, count: int = 3) -> DataFrame:
         scored = outcomes.where("final_f1 IS NOT NULL").select("run_id", *_MODEL, "final_f1")
         bases = first_per_group(scored, ["model_id"], [F.desc("final_f1"), "run_id"])
         bases = materialize(bases.join(runs.select("run_id", "combination"), "run_id", "left"))
+        base_runs = bases.select("run_id").distinct()
+        base_settings = materialize(lookup_few(all_settings, base_runs, ["run_id"]))
 
-        tried = runs.select(*_MODEL, "combination").distinct()
-        untried = _moves(bases, settings, levels, count).join(tried, tried.columns, "left_anti")
+        untried = _untried(_moves(bases, base_settings, settings, levels, count), bases, runs)
         order = [F.isnull("current_value"), F.desc("score"), "parameter_name", "level"]
-        best = _with_full_settings(
-            top_per_group(untried, ["model_id"], order, count), bases, all_settings
-        )
+        best = top_per_group(untried, ["model_id"], order, count)
+        best = _with_full_settings(best.join(bases.drop("algorithm"), "model_id"), base_settings)
         return scope.keep(
             best.select(
                 "model_id",
@@ -77,8 +78,14 @@ def next_trial_suggestions(registry: Registry, count: int = 3) -> DataFrame:
         )
 
 
-def _moves(bases: DataFrame, settings: DataFrame, levels: DataFrame, count: int) -> DataFrame:
-    """Each contending level put into the base run, with its gain, score and combination."""
+def _moves(
+    bases: DataFrame, base_settings: DataFrame, settings: DataFrame, levels: DataFrame, count: int
+) -> DataFrame:
+    """Each contending level put into the base run: its gain, score and `change` of combination.
+
+    Moves far outnumber the trials that are picked from them. So they stay partitioned by model and
+    parameter, and carry nothing of the base run but the setting that they replace.
+    """
     experience = materialize(
         lookup(settings, bases.select(*_MODEL), _MODEL, "left_semi")
         .groupBy("model_id", *LEVEL)
@@ -87,27 +94,36 @@ def _moves(bases: DataFrame, settings: DataFrame, levels: DataFrame, count: int)
 
     def with_effect(rows: DataFrame) -> DataFrame:
         pooled = f"{PRIOR_RUNS} * effect + zeroifnull(own_lift)"
-        known = lookup(rows, levels, LEVEL).join(experience, ["model_id", *LEVEL], "left")
-        return known.withColumn(
+        return lookup(rows, levels, LEVEL).withColumn(
             "effect", F.expr(f"({pooled}) / ({PRIOR_RUNS} + zeroifnull(own_runs))")
         )
 
-    current = with_effect(settings.join(bases, "run_id", "left_semi")).selectExpr(
-        "run_id", "parameter_name", "level old_level", "value current_value", "effect old_effect"
+    current = with_effect(base_settings.join(experience, ["model_id", *LEVEL], "left")).selectExpr(
+        *_MODEL_PARAMETER, "level old_level", "value current_value", "effect old_effect"
     )
-    moves = with_effect(_contenders(bases, experience, levels, count)).join(bases, _MODEL)
+    moves = _contenders(bases, experience, levels, count).join(current, _MODEL_PARAMETER, "left")
     gain = F.col("effect") - F.zeroifnull("old_effect")
     removed = F.when(F.col("old_level").isNotNull(), _level_hash("old_level")).otherwise(0)
-    swapped = F.zeroifnull("combination").bitwiseXOR(removed).bitwiseXOR(_level_hash("level"))
-    return moves.join(current, ["run_id", "parameter_name"], "left").withColumns(
-        {"gain": gain, "score": F.round(gain + F.col("bonus"), 9), "combination": swapped}
+    change = removed.bitwiseXOR(_level_hash("level"))
+    return with_effect(moves).withColumns(
+        {"gain": gain, "score": F.round(gain + F.col("bonus"), 9), "change": change}
     )
 
 
+def _untried(moves: DataFrame, bases: DataFrame, runs: DataFrame) -> DataFrame:
+    """The moves that lead to no run of the model. One to a level that it never used cannot."""
+    origins = bases.selectExpr(*_MODEL, "zeroifnull(combination) AS origin")
+    tried = lookup(runs, origins, _MODEL).selectExpr("model_id", "combination ^ origin AS change")
+    familiar = moves.where("own_runs IS NOT NULL").join(
+        tried.distinct(), tried.columns, "left_anti"
+    )
+    return moves.where("own_runs IS NULL").unionByName(familiar)
+
+
 def _contenders(
     bases: DataFrame, experience: DataFrame, levels: DataFrame, count: int
 ) -> DataFrame:
-    """Per model, levels among which its best `count` moves are sure to be.
+    """Per model, levels among which its best `count` moves are sure to be, with its experience.
 
     An algorithm may have any number of parameters and levels. But those that a model has no
     experience of rank alike for all models, so beyond its own it needs just the `count` leaders.
@@ -126,17 +142,22 @@ def _contenders(
         ranks = F.explode(F.sequence(F.lit(1), F.zeroifnull("count") + count)).alias("rank")
         return lookup(rows.select("model_id", *by, ranks), ranking, [*by, "rank"])
 
-    own = experience.groupBy("model_id", *PARAMETER).count()
+    own = experience.groupBy(*_MODEL_PARAMETER).count()
     models = bases.join(own.groupBy(*_MODEL).count(), _MODEL, "left")
-    parameters = own.join(leading(models, leaders, ["algorithm"]), ["model_id", *PARAMETER], "full")
+    parameters = own.join(leading(models, leaders, ["algorithm"]), _MODEL_PARAMETER, "full")
     fresh = leading(parameters, ranked, PARAMETER).select("model_id", *LEVEL)
-    return materialize(fresh.union(experience.select("model_id", *LEVEL)).distinct())
+    return (
+        experience.unionByName(fresh, allowMissingColumns=True)
+        .repartition(*_MODEL_PARAMETER)
+        .groupBy("model_id", *LEVEL)
+        .agg(F.max("own_runs").alias("own_runs"), F.max("own_lift").alias("own_lift"))
+    )
 
 
-def _with_full_settings(trials: DataFrame, bases: DataFrame, settings: DataFrame) -> DataFrame:
+def _with_full_settings(trials: DataFrame, base_settings: DataFrame) -> DataFrame:
     """Add all the settings of the base run, with the trial's change applied."""
     chosen = F.collect_list(F.struct("parameter_name", "value")).alias("chosen")
-    lists = settings.join(bases, "run_id", "left_semi").groupBy("run_id").agg(chosen)
+    lists = base_settings.groupBy("run_id").agg(chosen)
     others = "filter(ifnull(chosen, array()), old -> old.parameter_name != parameter_name)"
     entries = F.expr(f"array_append({others}, struct(parameter_name, usual_value AS value))")
     as_json = F.to_json(F.map_from_entries(F.sort_array(entries)))

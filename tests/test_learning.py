@@ -251,6 +251,25 @@ def test_a_rare_best_level_is_proposed_to_every_scored_model_with_full_settings(
         assert json.loads(row.settings) == full and row.expected_f1 > 0.75
 
 
+def test_candidate_trials_are_not_shuffled_for_every_join(
+    registry_of, configure, with_shuffled_rows
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    models, names, levels = [str(number) for number in range(60)], "abcdefgh", 30
+    runs = [(model, model, "v", [0.5]) for model in models]
+    settings = [setting(m, name, f"l{int(m) % levels}", "string") for m in models for name in names]
+    registry = registry_of(**experiment(*runs, hyperparameter=settings))
+
+    found, shuffled = with_shuffled_rows(next_trial_suggestions, registry, levels - 1)
+
+    # All moves tie, so each model is offered the other levels of the first parameter.
+    assert_same_rows(
+        rows_of(found, "model_id", "parameter_name", "suggested_value"),
+        [(m, "a", f"l{n}") for m in models for n in range(levels) if n != int(m) % levels],
+    )
+    assert 0 < shuffled < 5 * len(settings) * levels
+
+
 def test_anomaly_scores_change_smoothly_with_the_number_of_peers(registry_of):
     sizes, runs = {"usual": 900, **{str(size): size for size in (18, 19, 20, 21)}}, []
     for name, size in sizes.items():
