@@ -18,9 +18,10 @@ def _spark_schema(relation: duckdb.DuckDBPyRelation) -> StructType:
 
 
 def duckdb_over(registry_dir: Path | str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view for each table of the registry folder."""
+    """An in-memory DuckDB with a view for each table of the registry folder, and its documents."""
     connection = duckdb.connect()
-    for name in TABLES:
+    corpus = ["documents"] if (Path(registry_dir) / "documents.parquet").exists() else []
+    for name in [*TABLES, *corpus]:
         table = Path(registry_dir) / f"{name}.parquet"
         connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).to_view(name)
     return connection
