@@ -1,12 +1,14 @@
 """Restoring the 15 tables from a dump that no rule was enforced on, and taking stock of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import sql_string, sql_strings
-from runledger.integrity.foreign_keys import TARGET, pointers, target
-from runledger.operators.joins import union_all
-from runledger.schema import Table
+from runledger.integrity.foreign_keys import TARGET, pointers
+from runledger.operators.joins import lookup_few
+from runledger.schema import ForeignKey, Table
 from runledger.sources.location import AnyPath, Location
 from runledger.sources.normalized import NORMALIZED, SCHEMAS
 from runledger.sources.publish import publish_once
@@ -30,60 +32,92 @@ _REFERENCES = [
     for key in table.foreign_keys
 ]
 _REFERENCE = ["table_name", "rule", "parent"]
+_INCOMING = {
+    parent: [start for *start, end in _REFERENCES if end == parent]
+    for parent in sorted(NORMALIZED.parents)
+}
+_KEY = ["first_part", "second_part"]
 _IS_NULL = "(first_part IS NULL OR second_part IS NULL)"
+_IS_MISSING = f"(parents = 0 AND NOT {_IS_NULL})"
 
 
 def reference_census(registry: Registry) -> dict[str, DataFrame]:
     """`references`, with a row of counts for each of the 19, and the `orphans` along them.
 
     Repeated rows each count, and repeated parents never multiply their children. An orphan comes
-    with the reference that it breaks and with its whole row as JSON.
+    with the reference that it breaks and with its whole row as JSON. Each table's keys are read
+    once, and only a table that has orphans is read again to fetch them.
     """
-    children = pointers(registry, NORMALIZED, "to_json(struct(*))")
-    sides = [
-        children.selectExpr("table_name", "rule", *TARGET, "1 AS children", "0 AS parents"),
-        *(_as_parents(registry, NORMALIZED.tables[name]) for name in sorted(NORMALIZED.parents)),
-    ]
-    keys = union_all(sides).groupBy("table_name", "rule", *TARGET)
-    keys = materialize(keys.agg(*(F.sum(side).alias(side) for side in ("children", "parents"))))
-
     counts = {
         "child_rows": "children",
         "parent_rows": "parents",
         "null_rows": f"if({_IS_NULL}, children, 0)",
-        "orphan_rows": f"if({_IS_NULL} OR parents > 0, 0, children)",
+        "orphan_rows": f"if({_IS_MISSING}, children, 0)",
         "childless_rows": f"if({_IS_NULL} OR children = 0, parents, 0)",
     }
+    # Each missing key keeps a row of its own. All other keys of a reference share one.
+    missing_key = [F.expr(f"if({_IS_MISSING}, {part}, NULL) AS {part}") for part in _KEY]
+    found = Observation()
+    tallies = materialize(
+        _rows_per_key(registry)
+        .groupBy(*_REFERENCE, *missing_key)
+        .agg(*(F.expr(f"sum({count}) AS {name}") for name, count in counts.items()))
+        .observe(found, F.expr("collect_set(if(orphan_rows > 0, table_name, NULL)) AS broken"))
+    )
     # A reference between two empty tables gets its row from here.
     listed = ", ".join(f"({sql_strings(reference)})" for reference in _REFERENCES)
     declared = registry.spark.sql(f"VALUES {listed}").toDF(*_REFERENCE)
     totals = (
-        keys.unionByName(declared, allowMissingColumns=True)
+        tallies.unionByName(declared, allowMissingColumns=True)
         .groupBy(*_REFERENCE)
-        .agg(*(F.expr(f"zeroifnull(sum({count})) AS {name}") for name, count in counts.items()))
+        .agg(*(F.expr(f"zeroifnull(sum({name})) AS {name}") for name in counts))
     )
-    missing = materialize(keys.where(f"parents = 0 AND NOT {_IS_NULL}").select(*TARGET))
-    orphans = children.join(missing, TARGET, "left_semi").select(*_REFERENCE, "row_key", "content")
+    missing = tallies.where("orphan_rows > 0").select(*_REFERENCE, *_KEY)
+    children = pointers(registry, NORMALIZED, with_content=True)
+    suspects = children.where(F.col("table_name").isin(found.get["broken"]))
+    orphans = lookup_few(suspects, missing, missing.columns)
     names = dict(zip(_REFERENCE, ("child_table", "reference", "parent_table")))
     return {
         "references": totals.withColumnsRenamed(names),
-        "orphans": orphans.withColumnsRenamed(names),
+        "orphans": orphans.select(*_REFERENCE, "row_key", "content").withColumnsRenamed(names),
     }
 
 
-def _as_parents(registry: Registry, table: Table) -> DataFrame:
-    incoming = (f"({sql_strings(start)})" for *start, end in _REFERENCES if end == table.name)
-    parts = (
-        f"{part} AS {name}" for part, name in zip(target(sql_string(table.name), table.key), TARGET)
+def _rows_per_key(registry: Registry) -> DataFrame:
+    """Per reference and `TARGET`, the `children` that name the key and the `parents` that have it.
+
+    A parent is shuffled once for all references into its table, whose counts lie side by side.
+    """
+
+    def unstacked(parent: str) -> str:
+        entries = (
+            f"({sql_strings(start)}, named[{place}])"
+            for place, start in enumerate(_INCOMING[parent])
+        )
+        return f"WHEN {sql_string(parent)} THEN array({', '.join(entries)})"
+
+    places = " ".join(
+        f"WHEN table_name = {sql_string(child)} AND rule = {sql_string(rule)} THEN {place}"
+        for incoming in _INCOMING.values()
+        for place, (child, rule) in enumerate(incoming)
     )
-    return registry.normalized_table(table.name).selectExpr(
-        f"inline(array({', '.join(incoming)})) AS (table_name, rule)",
-        *parts,
-        "0 AS children",
-        "1 AS parents",
+    named = (F.count_if(F.col("place") == n) for n in range(max(map(len, _INCOMING.values()))))
+    per_reference = f"inline(CASE parent {' '.join(map(unstacked, _INCOMING))} END)"
+    parents = {name: _as_parents(NORMALIZED.tables[name]) for name in _INCOMING}
+    return (
+        pointers(registry, replace(NORMALIZED, tables={**NORMALIZED.tables, **parents}))
+        .selectExpr(*TARGET, f"CASE {places} END AS place")
+        .groupBy(*TARGET)
+        .agg(F.count_if(F.isnull("place")).alias("parents"), F.array(*named).alias("named"))
+        .selectExpr(*TARGET, "parents", f"{per_reference} AS (table_name, rule, children)")
     )
 
 
+def _as_parents(table: Table) -> Table:
+    """The table with a pointer from each row to itself, so that one scan gives both its roles."""
+    return replace(table, foreign_keys=(*table.foreign_keys, ForeignKey(table.key, (table.name,))))
+
+
 def registry_restore_job(
     spark: SparkSession, registry_dir: AnyPath, output_dir: AnyPath | None = None
 ) -> DataFrame:

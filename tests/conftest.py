@@ -62,13 +62,13 @@ def registry_of(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def with_shuffled_rows(spark, tmp_path_factory):
-    """Calls a function, and gives its result and the rows that Spark's event log saw shuffled."""
+def with_task_counts(spark, tmp_path_factory):
+    """Calls a function, and gives its result and a counter of each task in Spark's event log."""
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false")
     settings.set("spark.eventLog.rolling.enabled", "false")
 
-    def call(function, *arguments):
+    def call(counter, function, *arguments):
         folder = tmp_path_factory.mktemp("events")
         log = jvm.org.apache.spark.scheduler.EventLoggingListener(
             "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
@@ -82,8 +82,19 @@ def with_shuffled_rows(spark, tmp_path_factory):
         finally:
             context.removeSparkListener(log)
             log.stop()
-        counts = re.findall(rb'"Shuffle Records Written":(\d+)', (folder / "log").read_bytes())
-        return result, sum(map(int, counts))
+        counts = re.findall(rf'"{counter}":(\d+)'.encode(), (folder / "log").read_bytes())
+        return result, list(map(int, counts))
+
+    return call
+
+
+@pytest.fixture
+def with_shuffled_rows(with_task_counts):
+    """Calls a function, and gives its result and the rows that Spark's event log saw shuffled."""
+
+    def call(function, *arguments):
+        result, counts = with_task_counts("Shuffle Records Written", function, *arguments)
+        return result, sum(counts)
 
     return call
 

@@ -14,6 +14,7 @@ from runledger.schema import STORED
 from runledger.sources.normalized import NORMALIZED
 from runledger.sources.transfer import save_registry
 from tests.brute_force import key_of, unfolded
+from tests.building import complete, setting
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -94,6 +95,68 @@ def test_references_between_empty_tables_are_listed_too(registry_of):
     assert_same_rows(found, list(census(dict.fromkeys(NORMALIZED.tables, []))))
 
 
+def collected_census(registry) -> dict[str, list[tuple]]:
+    return {name: rows_of(rows) for name, rows in reference_census(registry).items()}
+
+
+def test_the_census_counts_null_keys_and_repeated_rows_on_both_sides(registry_of):
+    tables = {
+        "users": [{"user_id": user} for user in ("x", "x", "idle", None)],
+        "model_version": [{"version_no": version} for version in ("x", "", None)],
+        "training_run": [{"user_id": "x"}, {"version_no": None}, {"run_id": None, "model_id": ""}],
+        "hyperparameter": [setting(run, "seed", "1") for run in ("x", "lost", "lost", "", None)],
+        "evaluation_metric": [{"run_id": "lost"}],
+        "deployment": [{"compared_with": "x"}, {"deployment_id": None, "compared_with": "lost"}],
+    }
+    rows = unfolded({name: complete(name, tables.get(name, [])) for name in STORED.tables})
+    expected = list(census(rows))
+
+    found = collected_census(registry_of(**tables))
+
+    assert_same_rows(found["references"], expected)
+    orphans = found["orphans"]
+    assert Counter(row[:3] for row in orphans) == Counter({row[:3]: row[6] for row in expected})
+    settings = [(row[3], json.loads(row[4])) for row in orphans if row[0] == "hyperparameter"]
+    assert sorted(settings, key=str) == [
+        (f"{run}|seed", setting(run, "seed", "1")) for run in ("lost", "lost", "")
+    ]
+
+
+@pytest.mark.parametrize("lost", [0, 1])
+def test_the_census_reads_again_only_tables_with_orphans(registry_of, with_task_counts, lost):
+    runs = [{"run_id": str(number)} for number in range(500)]
+    registry = registry_of(
+        model=[{}],
+        model_version=[{}],
+        training_run=runs,
+        evaluation_metric=runs,
+        hyperparameter=runs + [{"run_id": "lost"}] * lost,
+    )
+
+    found, rows_read = with_task_counts("Records Read", collected_census, registry)
+
+    assert len(found["orphans"]) == lost
+    assert sum(rows_read) // len(runs) == 3 + lost
+
+
+def test_fetching_orphans_builds_json_last_and_shuffles_no_other_rows(
+    registry_of, configure, with_shuffled_rows, capsys
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    snapshots = [{"snapshot_id": number} for number in range(500)] + [{"run_id": "lost"}]
+    registry = registry_of(
+        model=[{}], model_version=[{}], training_run=[{}], evaluation_metric=snapshots
+    )
+    orphans = reference_census(registry)["orphans"]
+    orphans.explain()
+    above_the_keys, _, below = capsys.readouterr().out.rpartition("Generate stack")
+
+    found, shuffled = with_shuffled_rows(rows_of, orphans, "row_key")
+
+    assert "Json" in above_the_keys and "Json" not in below
+    assert found == [("lost|1",)] and shuffled < 10
+
+
 def test_exporting_a_public_copy_again_changes_nothing(spark, awkward_dir, tmp_path):
     first = rows_of(public_registry_export_job(spark, awkward_dir, tmp_path))
     again = rows_of(
