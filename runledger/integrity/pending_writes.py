check_primary_keys: shuffle only the keys that can clash

Symptom: The key check shuffled 1.89 times its input to report a few thousand keys.
Evidence: On 0.10 GB, 148 of 194 MB were all 4,463,507 stored keys as text, and the rest was the pending keys, shuffled four times.
Fix: Bitmaps with a fixed upper size and a count of key hashes drop the keys that cannot clash; the rest are grouped and joined exactly as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 719 -> 524 s, shuffle 2.32 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.63 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 239 -> 76 MB; at 6 GB of input CPU 1891 -> 1257 s, shuffle 13.86 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 4.88 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 714 -> 532 s, shuffle 2.32 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.63 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 239 -> 76 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from runledger.functions.columns import computed_once
 from runledger.functions.text_forms import parse_sql
 from runledger.integrity.foreign_keys import address, stored_addresses
+from runledger.operators.joins import sift, union_all
 from runledger.schema import BIGINT, TARGET_TABLES, Table
 from runledger.sources.location import AnyPath
 from runledger.sources.registry import Registry, load_registry
@@ -18,6 +19,11 @@ from runledger.sources.write_feed import given, readable_writes, with_fields
 
 _CHANGES = ("insert", "update")
 
+# A bitmap of pending keys spends 16 bits on each, which lets about one other key in a hundred
+# through. It never grows past the 8 MB of bits that Spark allows its own runtime filters.
+_KEYS_PER_WORD = 4
+_MOST_WORDS = 1 << 20
+
 
 def _type_test() -> tuple[Column, Column]:
     """The number of the `form` that a payload's `name` calls for, and whether `text` misses it.
@@ -105,25 +111,38 @@ def check_primary_keys(registry: Registry) -> DataFrame:
         return f"WHEN '{table.name}' THEN ({row_key}, {address('table_name', parts)} AS address)"
 
     cases = " ".join(map(key_of, TARGET_TABLES.values()))
-    claimed = materialize(
+    claims = materialize(
         readable_writes(registry.registry_write, ["insert"], TARGET_TABLES)
         .selectExpr("table_name", "write_id", f"inline(array(CASE table_name {cases} END))")
         .where("address IS NOT NULL")
-        .groupBy("table_name", "row_key", "address")
+    )
+    claims, held = _possible_clashes(claims, stored_addresses(registry, TARGET_TABLES))
+    return (
+        claims.groupBy("table_name", "row_key", "address")
         .agg(
             F.count_distinct("write_id").alias("inserts"), F.min("write_id").alias("first_write_id")
         )
-    )
-    # The stored keys are filtered by the pending ones, which are usually few enough to broadcast.
-    taken = stored_addresses(registry, TARGET_TABLES).join(claimed.select("address"), "address")
-    return (
-        claimed.join(taken.withColumn("stored", F.lit(True)), "address", "left")
+        .join(held.withColumn("stored", F.lit(True)), "address", "left")
         .where("stored OR inserts > 1")
         .fillna(False, ["stored"])
         .select("table_name", "row_key", "stored", "inserts", "first_write_id")
     )
 
 
+def _possible_clashes(claims: DataFrame, held: DataFrame) -> list[DataFrame]:
+    """Both tables without most of the rows whose `address` cannot be part of a clash.
+
+    Only hashes are shuffled to find these. Equal hashes prove nothing, so the rows that remain
+    must still be compared exactly.
+    """
+    words = min(claims.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
+    near, _ = sift(held, claims.select("address"), "address", words=words)
+    sides = [claims, materialize(near)]
+    hashes = union_all(side.select(F.xxhash64("address").alias("hash")) for side in sides)
+    repeated = hashes.groupBy("hash").count().where("count > 1").select("hash")
+    return [sift(side, repeated, "xxhash64(address)", words=words)[0] for side in sides]
+
+
 def check_types_job(spark: SparkSession, registry_dir: AnyPath) -> DataFrame:
     """Find malformed ids, numbers, flags and times, and over-long text, in pending writes."""
     return check_types(load_registry(spark, registry_dir).registry_write)

@@ -43,13 +43,16 @@ def lookup_few(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFram
     return lookup(rows.join(F.broadcast(bitmap), may_match, "left_semi"), table, on)
 
 
-def sift(rows: DataFrame, keys: DataFrame, *probes: str) -> tuple[DataFrame, DataFrame]:
+def sift(
+    rows: DataFrame, keys: DataFrame, *probes: str, words: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Split rows without a shuffle: those where a probe may be among the keys, and all others.
 
     `keys` has one column, and each probe is SQL of the same type. The first part has every row
     that matches and a few that do not. Rows with equal probes always land in the same part.
+    A bitmap of fewer `words` is cheaper to broadcast, and lets more rows into the first part.
     """
-    word = F.expr(f"pmod(_hash, {_BITMAP_WORDS}) AS _word")
+    word = F.expr(f"pmod(_hash, {words or _BITMAP_WORDS}) AS _word")
     bits = " | ".join(f"shiftleft(1L, int((_hash >> {shift}) & 63))" for shift in (46, 52, 58))
     hashes = keys.select(F.xxhash64(*keys.columns).alias("_hash"))
     bitmap = F.broadcast(hashes.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits")))

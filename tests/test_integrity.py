@@ -1,10 +1,13 @@
-"""The checks that have no plain SQL, and the audit that combines the others."""
+"""What plain SQL does not say about the checks, and the audit that combines them."""
 
+import json
 from collections import defaultdict
 
+import pytest
+
 from runledger import load_registry
 from runledger.integrity.audit import CHECK_KINDS, registry_audit_job
-from runledger.integrity.pending_writes import check_types_job
+from runledger.integrity.pending_writes import check_primary_keys, check_types_job
 from runledger.integrity.row_checks import check_enums
 from runledger.integrity.stored_rows import check_stored_rows
 from runledger.plain_sql import plain_sql
@@ -48,6 +51,63 @@ def test_each_malformed_value_is_reported_once_per_write(spark, awkward, awkward
     assert_same_rows(rows_of(check_types_job(spark, awkward_dir)), expected)
 
 
+def insert(write_id: int | None, table: str, **fields: str | None) -> dict:
+    payload = json.dumps(fields)
+    return {"write_id": write_id, "table_name": table, "write_kind": "insert", "payload": payload}
+
+
+def repeated_keys(registry) -> list[tuple]:
+    return rows_of(check_primary_keys(registry))
+
+
+@pytest.mark.parametrize("is_crowded", [False, True])
+def test_keys_compare_exactly_among_nulls_and_repeats(registry_of, monkeypatch, is_crowded):
+    if is_crowded:
+        monkeypatch.setattr("runledger.integrity.pending_writes._MOST_WORDS", 1)
+    users = [(1, "held"), (2, "held twice"), (3, "resent"), (3, "resent"), (5, "new"), (4, "new")]
+    users += [(6, None), (7, None), (8, ""), (None, "held"), (None, "unnumbered")]
+    users += [(number, str(number)) for number in range(100, 300)]
+    stored = ("held", "held twice", "held twice", "", None, "unnumbered")
+    registry = registry_of(
+        users=[{"user_id": user} for user in stored],
+        hyperparameter=[setting("a|b", "c", "1"), setting("a", None, "1")],
+        evaluation_metric=[{"snapshot_id": 7}],
+        registry_write=[
+            *(insert(write_id, "users", user_id=user) for write_id, user in users),
+            insert(9, "model", model_id="held"),
+            insert(10, "hyperparameter", run_id="a", parameter_name="b|c"),
+            insert(11, "hyperparameter", run_id="a"),
+            insert(12, "evaluation_metric", run_id="x", snapshot_id=" +07"),
+        ],
+    )
+
+    assert sorted(repeated_keys(registry)) == [
+        ("evaluation_metric", "x|7", True, 1, 12),
+        ("users", "", True, 1, 8),
+        ("users", "held", True, 1, 1),
+        *[("users", "held twice", True, 1, 2)] * 2,
+        ("users", "new", False, 2, 4),
+        ("users", "unnumbered", True, 0, None),
+    ]
+
+
+def test_no_key_repeats_without_pending_inserts(registry_of):
+    assert repeated_keys(registry_of(users=[{}, {}])) == []
+
+
+def test_keys_that_cannot_clash_are_not_shuffled(registry_of, configure, with_shuffled_rows):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    registry = registry_of(
+        users=[{"user_id": str(number)} for number in range(5000)],
+        registry_write=[insert(n, "users", user_id=str(n)) for n in range(4999, 5199)],
+    )
+
+    found, shuffled = with_shuffled_rows(repeated_keys, registry)
+
+    assert found == [("users", "4999", True, 1, 4999)]
+    assert shuffled < 500
+
+
 def test_stored_rows_are_checked_for_types_nulls_and_repeated_keys(registry_of):
     run = uuid_of(1, 1)
     settings = [(run, "sound", "1"), (run, "twice", "1"), (run, "twice", "2"), (run, "empty", None)]
