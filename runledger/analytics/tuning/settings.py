hyperparameter_changes: compare settings where their run already is

Symptom: Comparing each run with the one before shuffled 232 MB for 0.02 GB of input.
Evidence: Settings went through four shuffles of 30, 57, 53 and 51 MB; the two by run and name scattered each run's rows, so its id no longer compressed.
Fix: Settings are shuffled once by run and once to the next run, then matched by a window without moving again; only very large runs are cut into parts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 546 -> 642 s, shuffle 2.52 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.54 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 235 -> 185 MB; at 6 GB of input CPU 1738 -> 1749 s, shuffle 15.32 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.62 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 310 -> 638 MB; with hot keys, at 1 GB of input CPU 584 -> 722 s, shuffle 2.67 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.60 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 185 MB.

@@ -2,17 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.decimals import mean_score, score_total
 from runledger.operators.joins import lookup
 from runledger.operators.scan import previous, scan
+from runledger.operators.segments import SAMPLES_PER_SEGMENT, min_segment_rows
 from runledger.operators.sets import set_fingerprints
 from runledger.plans.runs import decided_runs, with_algorithm
 from runledger.plans.scores import with_final_f1
 from runledger.plans.settings import COMMON_SETTINGS, with_settings
 from runledger.schema import VERSION_KEY
+from runledger.session import shuffle_partitions
 from runledger.sources.location import AnyPath
 from runledger.sources.registry import Registry, load_registry
 from runledger.sources.scratch import materialize
@@ -29,6 +31,9 @@ def hyperparameter_changes(registry: Registry) -> DataFrame:
     """What each run added, removed or changed compared with its model's run just before.
 
     Texts and type tags compare exactly, so 0.001 after 1e-3 is a change.
+
+    Settings are shuffled by run, which keeps their long ids together where they compress. A copy
+    then goes to the next run and is compared in place. Only very large runs are cut into parts.
     """
     earlier = {"previous_run_id": previous("run_id")}
     successions = materialize(
@@ -37,19 +42,74 @@ def hyperparameter_changes(registry: Registry) -> DataFrame:
         .select("model_id", "run_id", "previous_run_id")
     )
     key = ["run_id", "parameter_name"]
-    settings = registry.hyperparameter.select(*key, F.struct("value", "data_type"))
-    inherited = lookup(settings.toDF("previous_run_id", key[1], "old"), successions, list(earlier))
-    differences = (
-        settings.toDF(*key, "new")
-        .join(inherited.select(*key, "old"), key, "full")
+    settings = registry.hyperparameter.select(*key, F.struct("value", "data_type").alias("setting"))
+    cut_runs = _runs_to_cut(settings, successions)
+    # Twice the usual number, because a task holds its runs' settings and their predecessors'.
+    tasks = 2 * shuffle_partitions(registry.spark)
+
+    def by_run(rows: DataFrame) -> DataFrame:
+        part = "coalesce(pmod(hash(parameter_name), parts), 0) AS part"
+        placed = rows.join(cut_runs, "run_id", "left").selectExpr(part, *key, "setting")
+        return placed.repartition(tasks, "run_id", "part")
+
+    def with_succession(rows: DataFrame, role: str) -> DataFrame:
+        part = "explode(sequence(0, coalesce(parts, 1) - 1)) AS part"
+        counted = successions.join(cut_runs.withColumnRenamed("run_id", role), role, "left")
+        per_part = counted.selectExpr(part, *successions.columns)
+        return lookup(rows.withColumnRenamed("run_id", role), per_part, [role, "part"])
+
+    own = by_run(settings.where("run_id IS NOT NULL"))
+    inherited = by_run(with_succession(own, "previous_run_id"))
+    return (
+        with_succession(_match_names(inherited, own), "run_id")
+        .withColumn("old", F.explode_outer("olds"))
         .where("new IS DISTINCT FROM old")
+        .selectExpr(
+            *successions.columns,
+            "parameter_name",
+            "if(old IS NULL, 'added', if(new IS NULL, 'removed', 'changed')) AS change_type",
+            "old.value AS old_value",
+            "new.value AS new_value",
+        )
+    )
+
+
+def _runs_to_cut(settings: DataFrame, successions: DataFrame) -> DataFrame:
+    """The number of `parts` for each run that has or inherits too many settings for one task.
+
+    It gets one per sampled setting. The sample affects the balance of tasks, never a result.
+    """
+    most_rows = min_segment_rows(settings.sparkSession)
+    stride = min(SAMPLES_PER_SEGMENT, most_rows)
+    sample = settings.select("run_id").sample(stride / most_rows, seed=0)
+    large = sample.groupBy("run_id").count().where(f"run_id IS NOT NULL AND count > {stride}")
+    heirs = successions.join(large.toDF("previous_run_id", "count"), "previous_run_id")
+    runs = large.unionByName(heirs.select(*large.columns)).groupBy("run_id")
+    return materialize(runs.agg(F.sum("count").alias("parts")))
+
+
+def _match_names(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each `new` setting with the `olds` of its name, and each old one that has no new one.
+
+    This is a full join in which null names match nothing. Unlike a join, which Spark would shuffle
+    by name as well, a window leaves two tables that are partitioned alike where they are.
+    """
+    sides = old.withColumn("side", F.lit(0)).unionByName(new.withColumn("side", F.lit(1)))
+    name = Window.partitionBy("run_id", "part", "parameter_name").orderBy("side")
+    start, end = Window.unboundedPreceding, Window.unboundedFollowing
+    has_new = F.max("side").over(name.rangeBetween(start, end)) == 1
+    matched = sides.withColumns(
+        {
+            "is_kept": has_new & F.isnotnull("parameter_name"),
+            "earlier": F.collect_list("setting").over(name.rangeBetween(start, -1)),
+        }
     )
-    return lookup(differences, successions, ["run_id"]).selectExpr(
-        *successions.columns,
+    return matched.where("side = 1 OR NOT is_kept").selectExpr(
+        "run_id",
+        "part",
         "parameter_name",
-        "if(old IS NULL, 'added', if(new IS NULL, 'removed', 'changed')) AS change_type",
-        "old.value AS old_value",
-        "new.value AS new_value",
+        "if(side = 1, setting, NULL) AS new",
+        "CASE WHEN is_kept THEN earlier WHEN side = 0 THEN array(setting) END AS olds",
     )
 
 
